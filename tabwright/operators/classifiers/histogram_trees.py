@@ -1,0 +1,74 @@
+"""Choosing a tree's splits on one bounded shard, level by level from histograms. This runs inside tasks."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+
+import numpy as np
+
+from tabwright.operators.trees import Trees
+
+BINS = 32
+_MIN_GAIN = 1e-6
+
+Quality = Callable[[np.ndarray], np.ndarray]
+
+
+class BinnedRows:
+    """A shard's features, each cut at its own quantiles."""
+
+    def __init__(self, points: np.ndarray):
+        self.edges = np.array([_edges(values) for values in points.T])
+        self.bins = np.array([np.searchsorted(edges, values) for edges, values in zip(self.edges, points.T)], np.uint8)
+
+    def grow(
+        self, terms: np.ndarray, quality: Quality, max_depth: int, offer: Callable[[int], np.ndarray] | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Split wherever that raises the ``quality`` of the nodes' summed ``terms``, a matrix of terms by rows.
+
+        ``offer`` draws the features that each of so many nodes may use. Returns a row per node, breadth
+        first, with its feature, threshold, gain and summed terms; and each row's leaf.
+        """
+        rows, leaves = np.flatnonzero(terms.any(axis=0)), np.zeros(terms.shape[1], dtype=int)
+        slot, totals, levels, first = np.zeros(len(rows), dtype=int), terms.sum(axis=1)[:, None], [], 0
+        while n_nodes := totals.shape[1]:
+            leaves[rows], first = first + slot, first + n_nodes
+            if len(levels) == max_depth:
+                levels.append(np.vstack([np.zeros((3, n_nodes)), totals]))
+                break
+            nodes, offered = np.arange(n_nodes), offer(n_nodes) if offer else None
+            bins = self.bins.take(rows, axis=1) if offered is None else self.bins[offered[slot].T, rows]
+            shape = (n_nodes, len(bins), BINS)
+            cells = (bins + BINS * (np.arange(len(bins))[:, None] + len(bins) * slot)).ravel()
+            sums = np.array([np.bincount(cells, np.tile(term, len(bins)), math.prod(shape)) for term in terms[:, rows]])
+            left = sums.reshape(-1, *shape).cumsum(axis=3).reshape(len(terms), n_nodes, -1)
+            qualities = quality(left) + quality(totals[:, :, None] - left)
+            best = qualities.argmax(axis=1)
+            gain, (feature, cut) = qualities[nodes, best] - quality(totals), np.divmod(best, BINS)
+            feature, splits = feature if offered is None else offered[nodes, feature], gain > _MIN_GAIN
+            levels.append(np.vstack([feature, self.edges[feature, cut], gain * splits, totals]))
+
+            rows, slot = rows[splits[slot]], slot[splits[slot]]
+            slot = 2 * (splits.cumsum() - 1)[slot] + (self.bins[feature[slot], rows] > cut[slot])
+            kept = left[:, nodes, best]
+            totals = np.stack([kept, totals - kept], axis=2)[:, splits].reshape(len(terms), -1)
+        return np.hstack(levels).T, leaves
+
+
+def assemble(tables: Sequence[np.ndarray]) -> tuple[Trees, np.ndarray, np.ndarray]:
+    """The trees, each node's gain and each node's summed terms, from node tables of :meth:`BinnedRows.grow`."""
+    nodes = np.vstack(tables)
+    # Breadth first, the children of a tree's i-th split are its nodes 2i - 1 and 2i.
+    right = np.concatenate([np.where(table[:, 2] > 0, 2 * (table[:, 2] > 0).cumsum(), -1) for table in tables])
+    tree_no = np.arange(len(tables)).repeat([len(table) for table in tables])
+    trees = Trees.from_nodes(tree_no, nodes[:, 0], nodes[:, 1].copy(), np.column_stack([right - 1, right]))
+    return trees, nodes[:, 2].astype(np.float32), nodes[:, 3:].copy()
+
+
+def _edges(values: np.ndarray) -> np.ndarray:
+    """The upper ends of the bins. A feature with few values gets a bin for each, however rare."""
+    distinct = np.unique(values)
+    if len(distinct) <= BINS:
+        return np.pad(distinct, (0, BINS - len(distinct)), mode="edge")
+    return np.quantile(values, np.arange(1, BINS + 1) / BINS, method="lower")

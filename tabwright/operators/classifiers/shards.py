@@ -1,0 +1,109 @@
+"""Data-parallel training by periodic model averaging (Zinkevich et al. 2010; Stich 2019).
+
+A solver that synchronises after every step needs one Spark job per step, thousands for a study. Here the
+Train rows are dealt at random into bounded shards. In one job every shard advances every model by many
+steps, and Spark averages the results, weighted by rows.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
+from typing import TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabwright.functions.arrays import to_matrix
+from tabwright.functions.columns import column
+from tabwright.functions.randomness import DEFAULT_SEED, random_below
+from tabwright.operators.classifiers.model import places_by
+from tabwright.operators.labelled import Labelled
+from tabwright.operators.ordering import sum_parts
+from tabwright.operators.sampling import TRAIN
+from tabwright.runtime import materialize
+
+T = TypeVar("T")
+
+MAX_SHARD_ROWS = 65_536
+# Shards multiply up to this number before they start to grow.
+_SHARDS_BEFORE_GROWTH = 32
+
+
+@dataclass(frozen=True)
+class Shard:
+    """The rows of one shard inside a task, in order of id."""
+
+    number: int
+    points: np.ndarray
+    labels: np.ndarray
+    _forms: dict = field(default_factory=dict)
+
+    def prepared(self, prepare: Callable[[np.ndarray], T]) -> T:
+        """Another form of the points, made once for all models that the task works on."""
+        if prepare not in self._forms:
+            self._forms[prepare] = prepare(self.points)
+        return self._forms[prepare]
+
+
+Work = Callable[[int, Shard], np.ndarray]
+
+
+@dataclass(frozen=True)
+class Shards:
+    """Checkpointed Train rows with one partition per shard and lane.
+
+    While there are fewer shards than cores, each is copied into ``lanes`` that work on different models.
+    The shards themselves, and so the results, do not depend on the cluster.
+    """
+
+    rows: DataFrame
+    count: int
+    lanes: int
+
+    @classmethod
+    def of(cls, data: Labelled, n_models: int, min_rows: int) -> Shards:
+        """Deal the Train rows into shards of ``min_rows`` to ``MAX_SHARD_ROWS`` rows."""
+        n_rows = data.require_classes().size(TRAIN)
+        count = math.ceil(n_rows / min(max(n_rows / _SHARDS_BEFORE_GROWTH, min_rows), MAX_SHARD_ROWS))
+        lanes = min(n_models, math.ceil(2 * data.rows.sparkSession.sparkContext.defaultParallelism / count))
+        rows = data.train.select(
+            column(data.id_column).alias("id"),
+            column(data.label).alias("label"),
+            data.vector.alias("vector"),
+            random_below(count, "shards", DEFAULT_SEED, column(data.id_column)).cast("int").alias("shard"),
+            F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
+        )
+        placed = rows.repartitionById(count * lanes, F.col("shard") * lanes + F.col("lane"))
+        return cls(materialize(placed.sortWithinPartitions("id").drop("id")), count, lanes)
+
+    def average(self, models: Sequence[int], work: Work) -> dict[int, np.ndarray]:
+        """Run ``work`` for each numbered model on every shard, and average the results by rows."""
+
+        def weighted(model: int, shard: Shard) -> np.ndarray:
+            return len(shard.labels) * np.append(work(model, shard), 1.0)
+
+        sums = sum_parts(_run(self.rows, self.lanes, lambda shard_no: models, weighted), self.count)
+        return {model: total[:-1] / total[-1] for model, total in sums.items()}
+
+    def share_out(self, turns: Sequence[int], work: Work) -> dict[int, np.ndarray]:
+        """Run ``work`` for each item on the one shard whose turn it is; the shards take turns in a cycle."""
+        items = places_by(turns, lambda turn: turn % self.count)
+        rows = self.rows.where(f"shard IN ({', '.join(map(str, items))})")
+        return sum_parts(_run(rows, self.lanes, items.get, work), n_parts=1)
+
+
+def _run(rows: DataFrame, lanes: int, items_of: Callable[[int], Sequence[int]], work: Work) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches)
+        shard = Shard(table["shard"][0].as_py(), to_matrix(table["vector"]), table["label"].to_numpy())
+        if items := list(items_of(shard.number))[table["lane"][0].as_py() :: lanes]:
+            results = [work(item, shard) for item in items]
+            yield pa.record_batch({"item": items, "part": [shard.number] * len(items), "numbers": results})
+
+    return rows.mapInArrow(run, "item long, part long, numbers array<double>")
