@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
@@ -27,6 +28,16 @@ def sql_number(value: float | None) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"CAST('{float(value)}' AS DOUBLE)"
 
 
+def sql_array(elements: Iterable[str]) -> str:
+    """An array of SQL expressions."""
+    return "array(" + ", ".join(elements) + ")"
+
+
+def texts(values: Iterable[str]) -> Column:
+    """A constant array of strings, built in one call however many there are."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def sql_sum(terms: Iterable[str]) -> str:
     """A sum as a balanced SQL expression, which stays shallow for hundreds of terms."""
     terms = list(terms)
@@ -89,7 +100,7 @@ def all_present(names: Iterable[str]) -> Column:
 
 def vector(names: Iterable[str]) -> Column:
     """These columns as one array of doubles."""
-    return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in names) + ")")
+    return F.expr(sql_array(f"double({quoted(name)})" for name in names))
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
@@ -108,20 +119,22 @@ def position_in(value: Column, listed: Sequence) -> Column:
     return (F.array_position(F.lit(list(listed)), value) - 1).cast("int")
 
 
-def melt(df: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
-    """One row ``(keep..., variable, value)`` per input row and expression, so one scan serves all columns."""
-    ids = {f"_keep_{number}": name for number, name in enumerate(keep)}
-    wide = df.select(*[column(name).alias(alias) for alias, name in ids.items()], *named(values))
-    return wide.unpivot(list(ids), [quoted(name) for name in values], "variable", "value").withColumnsRenamed(ids)
+def melt(df: DataFrame, names: Sequence[str], values: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """One row ``(keep..., variable, value)`` per element of an array of named values, so one scan serves all.
+
+    Unlike ``unpivot``, this generates the code of the following steps once and not once per column.
+    """
+    cells = df.select(*map(column, keep), F.posexplode(values).alias("_place", "value"))
+    return cells.select(*map(column, keep), texts(names)[F.col("_place")].alias("variable"), "value")
 
 
 def melt_numbers(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """:func:`melt` for numeric columns; values that are not finite become null."""
-    return melt(df, {name: finite(name) for name in names}, keep)
+    return melt(df, names, vector(names), keep).withColumn("value", finite("value"))
 
 
 def melt_text(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """:func:`melt` for columns of any type, as text. NaN becomes null, and negative zero becomes zero."""
     floats = set(float_columns(df))
-    plain = {name: f"nanvl({quoted(name)}, NULL) + 0" if name in floats else quoted(name) for name in names}
-    return melt(df, {name: F.expr(f"string({value})") for name, value in plain.items()}, keep)
+    plain = (f"nanvl({quoted(name)}, NULL) + 0" if name in floats else quoted(name) for name in names)
+    return melt(df, names, F.expr(sql_array(f"string({value})" for value in plain)), keep)

@@ -53,7 +53,9 @@ def _interpolate(data: Labelled, label: int, numbers: range, k: int, seed: int)
     cases = members.select(column(data.id_column).alias("id"), data.vector.alias("vector"), data.vector.alias("point"))
     found = knn_join(cases, cases, k, exclude_self=True, sizes=(size, size))
     positions = number_rows(cases.select("id", F.lit(label).alias("label")), ["label"], ["id"], "base_no")
-    edges = found.join(positions, "id").select("base_no", "id", "point", F.posexplode("neighbours").alias("choice", "other"))
+    edges = found.join(positions, "id").select(
+        "base_no", "id", "point", F.posexplode("neighbours").alias("choice", "other")
+    )
     draws = spark.range(numbers.start, numbers.stop, numPartitions=task_count(spark, len(numbers))).select(
         F.col("id").alias("synthetic_no"),
         random_below(size, "smote base", seed, "id").alias("base_no"),

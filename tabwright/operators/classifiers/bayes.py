@@ -15,6 +15,7 @@ from tabwright.functions.columns import column, melt_numbers, quoted, sql_number
 from tabwright.operators.classifiers.model import Model, Setting, best_class_sql, places_by
 from tabwright.operators.joins import union_all
 from tabwright.operators.labelled import Labelled
+from tabwright.runtime import spread
 
 # Gaussian smoothing is a share of the largest feature variance; the others add to each count.
 DEFAULT_SMOOTHING = {"gaussian": 1e-9, "multinomial": 1.0, "bernoulli": 1.0}
@@ -63,15 +64,17 @@ class BayesModel(Model):
     smoothing: float
 
     @classmethod
-    def predict_all(cls, models: Sequence[Self], rows: DataFrame, id_column: str) -> DataFrame:
-        parts = []
+    def predict_all(cls, models: Sequence[Self], rows: DataFrame, id_column: str, n_rows: int) -> DataFrame:
+        rows, parts = spread(rows, n_rows) if len(models) > len(DEFAULT_SMOOTHING) else rows, []
         for places in places_by(models, lambda model: model.variant).values():
             model = models[places[0]]
             settings = ", ".join(f"({place}, {sql_number(models[place].smoothing)})" for place in places)
             # A lone smoothing is written as a constant, so that Spark takes the logarithms only once.
             scores = model._log_joint("_smoothing" if len(places) > 1 else sql_number(model.smoothing))
             swept = rows.selectExpr("*", f"inline(array({settings})) AS (model_no, _smoothing)")
-            parts.append(swept.withColumn("prediction", F.expr(best_class_sql(scores))).drop("_smoothing", *model.features))
+            parts.append(
+                swept.withColumn("prediction", F.expr(best_class_sql(scores))).drop("_smoothing", *model.features)
+            )
         return union_all(parts)
 
     def score(self, rows: DataFrame, positive: int = 1) -> DataFrame:
@@ -119,5 +122,6 @@ def fit_bayes(data: Labelled, settings: Sequence[Setting]) -> list[BayesModel]:
         raise ValueError(f"Unknown naive Bayes variants {sorted(unknown)}.")
     stats = ClassStats.of(data.require_classes())
     return [
-        BayesModel(data.features, stats, s["variant"], s.get("smoothing", DEFAULT_SMOOTHING[s["variant"]])) for s in settings
+        BayesModel(data.features, stats, s["variant"], s.get("smoothing", DEFAULT_SMOOTHING[s["variant"]]))
+        for s in settings
     ]

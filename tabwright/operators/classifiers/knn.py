@@ -9,10 +9,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import column, vector
+from tabwright.functions.columns import column, named, vector
 from tabwright.operators.classifiers.model import Model, Setting
 from tabwright.operators.labelled import Labelled
 from tabwright.operators.neighbours.join import knn_join
+from tabwright.operators.sampling import TRAIN
 
 
 @dataclass(frozen=True)
@@ -21,15 +22,17 @@ class KnnModel(Model):
 
     features: Sequence[str]
     pool: DataFrame
+    pool_size: int
     metric: str
     k: int
 
     @classmethod
-    def predict_all(cls, models: Sequence[Self], rows: DataFrame, id_column: str) -> DataFrame:
+    def predict_all(cls, models: Sequence[Self], rows: DataFrame, id_column: str, n_rows: int) -> DataFrame:
         features, pool = models[0].features, models[0].pool
         others = F.struct(*[column(name) for name in rows.columns if name not in features])
         queries = rows.select(column(id_column).alias("id"), vector(features).alias("vector"), others.alias("row"))
-        found = knn_join(queries, pool, max(model.k for model in models), sorted({model.metric for model in models}))
+        k, metrics = max(model.k for model in models), sorted({model.metric for model in models})
+        found = knn_join(queries, pool, k, metrics, sizes=(n_rows, models[0].pool_size))
         settings = ", ".join(f"({place}, '{model.metric}', {model.k})" for place, model in enumerate(models))
         ballots = found.selectExpr(
             "row", "metric", "neighbours.label AS labels", f"inline(array({settings})) AS (model_no, model_metric, k)"
@@ -49,9 +52,9 @@ def majority(labels: Column) -> Column:
 
 def fit_knn(data: Labelled, settings: Sequence[Setting]) -> list[KnnModel]:
     """Settings give ``k`` and may name a ``metric``."""
-    train = data.require_classes().train
-    pool = train.select(column(data.id_column).alias("id"), data.vector.alias("vector"), column(data.label).alias("label"))
-    return [KnnModel(data.features, pool, setting.get("metric", "euclidean"), setting["k"]) for setting in settings]
+    layout = {"id": column(data.id_column), "vector": data.vector, "label": column(data.label)}
+    pool = data.require_classes().train.select(named(layout))
+    return [KnnModel(data.features, pool, data.size(TRAIN), s.get("metric", "euclidean"), s["k"]) for s in settings]
 
 
 def leave_one_out(pool: DataFrame, k: int, metric: str = "euclidean") -> DataFrame:

@@ -1,0 +1,96 @@
+"""Many penalised logistic regressions at once, by proximal Newton steps (Friedman, Hastie and Tibshirani 2010).
+
+MLlib scans the rows about a hundred times for each setting. Here one scan sums the slope and curvature of
+the log loss for all settings, and about a dozen scans settle the whole grid.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+
+from tabwright.operators.classifiers.logistic import DEFAULTS, LogisticModel, fit_logistic
+from tabwright.operators.classifiers.model import Setting
+from tabwright.operators.classifiers.shards import Shard, Shards
+from tabwright.operators.labelled import Labelled
+
+SHARD_ROWS = 16_384
+# The curvature has an entry per pair of features; beyond this width MLlib's first-order solver is cheaper.
+_MAX_FEATURES = 128
+_COORDINATE_SWEEPS = 100
+
+
+@dataclass
+class _Descent:
+    """One setting's best point so far and the next one to try; a point is the intercept, then the weights."""
+
+    setting: Setting
+    best: np.ndarray
+    trial: np.ndarray
+    objective: float = np.inf
+    steps: int = 0
+    finished: bool = False
+
+    def absorb(self, measured: np.ndarray, n_rows: int) -> None:
+        """Step on from the trial point if it is better, or else try half the step."""
+        size, strength = len(self.trial), 1 / (self.setting["C"] * n_rows)
+        l1, l2 = (strength * (self.setting["penalty"] == name) * (np.arange(size) > 0) for name in ("l1", "l2"))
+        objective = measured[0] + l1 @ abs(self.trial) + l2 @ self.trial**2 / 2
+        gain = self.objective - objective
+        self.finished = abs(gain) <= self.setting["tolerance"] * objective or self.steps >= self.setting[
+            "max_iterations"
+        ]
+        self.steps += 1
+        if gain < 0:
+            self.trial = (self.best + self.trial) / 2
+            return
+        slope, curvature = measured[1 : 1 + size] + l2 * self.trial, measured[1 + size :].reshape(size, size)
+        self.best, self.objective = self.trial, objective
+        self.trial = _minimise_quadratic(self.best, slope, curvature + np.diag(l2 + 1e-12), l1)
+
+
+def fit_logistic_sweep(
+    data: Labelled, settings: Sequence[Setting], shard_rows: int = SHARD_ROWS
+) -> list[LogisticModel]:
+    """The models of :func:`fit_logistic`, which also takes over for many classes or very many features."""
+    sizes = data.require_classes().class_sizes()
+    if set(sizes) != {0, 1} or len(data.features) > _MAX_FEATURES:
+        return fit_logistic(data, settings)
+    centre, origin = np.array([stats.mean for stats in data.stats.values()]), np.zeros(len(data.features) + 1)
+    descents = [_Descent({**DEFAULTS, **setting}, origin, origin) for setting in settings]
+    shards = Shards.of(data, 1, shard_rows)
+    while active := [number for number, descent in enumerate(descents) if not descent.finished]:
+        trials = [descent.trial for descent in descents]
+        for number, measured in shards.average(active, partial(_measure, centre, trials)).items():
+            descents[number].absorb(measured, sum(sizes.values()))
+    return [LogisticModel.binary(data.features, d.best[1:], d.best[0] - centre @ d.best[1:], d.steps) for d in descents]
+
+
+def _measure(centre: np.ndarray, trials: Sequence[np.ndarray], number: int, shard: Shard) -> np.ndarray:
+    """The shard's mean log loss, slope and curvature at a trial point."""
+    inputs = np.column_stack([np.ones(len(shard.points)), shard.points - centre])
+    margins = inputs @ trials[number]
+    chances = 0.5 + 0.5 * np.tanh(margins / 2)
+    loss = np.logaddexp(0, margins).sum() - margins @ shard.labels
+    curvature = (inputs.T * (chances * (1 - chances))) @ inputs
+    return np.concatenate([[loss], (chances - shard.labels) @ inputs, curvature.ravel()]) / len(inputs)
+
+
+def _minimise_quadratic(start: np.ndarray, slope: np.ndarray, curvature: np.ndarray, l1: np.ndarray) -> np.ndarray:
+    """The minimum of a quadratic around ``start`` plus ``l1`` times each coordinate's size."""
+    if not l1.any():
+        return start - np.linalg.solve(curvature, slope)
+    point, slope = start.copy(), slope.copy()
+    for _ in range(_COORDINATE_SWEEPS):
+        before = point.copy()
+        for j, own in enumerate(curvature.diagonal()):
+            pull = own * point[j] - slope[j]
+            moved = np.sign(pull) * max(abs(pull) - l1[j], 0.0) / own
+            slope += (moved - point[j]) * curvature[j]
+            point[j] = moved
+        if abs(point - before).max() < 1e-9:
+            break
+    return point

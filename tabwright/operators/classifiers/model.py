@@ -27,12 +27,12 @@ class Model(ABC):
 
     @classmethod
     @abstractmethod
-    def predict_all(cls, models: Sequence[Self], rows: DataFrame, id_column: str) -> DataFrame:
+    def predict_all(cls, models: Sequence[Self], rows: DataFrame, id_column: str, n_rows: int) -> DataFrame:
         """Apply models of one fit together: ``rows`` without the features, with ``model_no`` and ``prediction``."""
 
     def predict(self, rows: DataFrame, id_column: str) -> DataFrame:
         """``rows`` with the features replaced by this model's ``prediction``."""
-        return self.predict_all([self], rows, id_column).drop("model_no")
+        return self.predict_all([self], rows, id_column, rows.count()).drop("model_no")
 
 
 Family = Callable[[Labelled, Sequence[Setting]], Sequence[Model]]
@@ -62,7 +62,9 @@ def with_predictions(rows: DataFrame, features: Sequence[str], predictions: Colu
     return rows.select("*", F.posexplode(predictions).alias("model_no", "prediction")).drop(*features)
 
 
-def predict_in_batches(rows: DataFrame, features: Sequence[str], predict: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def predict_in_batches(
+    rows: DataFrame, features: Sequence[str], predict: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
     """:func:`with_predictions` for models that SQL cannot express; ``predict`` gives a column per model."""
     scored = rows.withColumn("_predictions", apply_to_matrix(predict, vector(features), "array<int>"))
     # An outer generator keeps Spark from inferring a not-empty filter, which would run the models twice.

@@ -34,7 +34,10 @@ def tree_segments(data: Labelled, max_depth: int = 3) -> DataFrame:
     figures = []
     for tag in (TRAIN, TEST):
         in_set = F.col(TAG) == tag
-        figures += [F.count_if(in_set).alias(f"n_{tag.lower()}"), F.count_if(in_set & positive).alias(f"n_{tag.lower()}_positive")]
+        figures += [
+            F.count_if(in_set).alias(f"n_{tag.lower()}"),
+            F.count_if(in_set & positive).alias(f"n_{tag.lower()}_positive"),
+        ]
     counts = data.rows.groupBy((_leaf(rules) + 1).alias("leaf_no")).agg(*figures)
     schema = "leaf_no int, conditions array<struct<feature:string,op:string,threshold:double>>"
     leaves = small_table(data.rows.sparkSession, enumerate(map(list, rules), 1), schema)
@@ -49,7 +52,9 @@ def _candidate_thresholds(data: Labelled) -> list[list[float]]:
 
 
 def _leaf(rules: Sequence[Rule]) -> Column:
-    tests = [" AND ".join(["true", *(f"{quoted(name)} {op} {sql_number(cut)}" for name, op, cut in rule)]) for rule in rules]
+    tests = [
+        " AND ".join(["true", *(f"{quoted(name)} {op} {sql_number(cut)}" for name, op, cut in rule)]) for rule in rules
+    ]
     return F.expr("CASE " + " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(tests)) + " END")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
 from typing import TypeVar
 
 import numpy as np
@@ -31,6 +32,7 @@ T = TypeVar("T")
 MAX_SHARD_ROWS = 65_536
 # Shards multiply up to this number before they start to grow.
 _SHARDS_BEFORE_GROWTH = 32
+_MIN_BUNDLES, _MAX_BUNDLE_SHARDS = 4_096, 64
 
 
 @dataclass(frozen=True)
@@ -54,22 +56,25 @@ Work = Callable[[int, Shard], np.ndarray]
 
 @dataclass(frozen=True)
 class Shards:
-    """Checkpointed Train rows with one partition per shard and lane.
+    """Checkpointed Train rows in ``count`` shards, with one partition per bundle of shards and lane.
 
     While there are fewer shards than cores, each is copied into ``lanes`` that work on different models.
-    The shards themselves, and so the results, do not depend on the cluster.
+    Very many shards are bundled, and a task adds up its bundle before anything is shuffled. Shards and
+    bundles, and so the results, do not depend on the cluster.
     """
 
     rows: DataFrame
     count: int
+    bundles: int
     lanes: int
 
     @classmethod
-    def of(cls, data: Labelled, n_models: int, min_rows: int) -> Shards:
+    def of(cls, data: Labelled, n_models: int, min_rows: int, min_bundles: int = _MIN_BUNDLES) -> Shards:
         """Deal the Train rows into shards of ``min_rows`` to ``MAX_SHARD_ROWS`` rows."""
         n_rows = data.require_classes().size(TRAIN)
         count = math.ceil(n_rows / min(max(n_rows / _SHARDS_BEFORE_GROWTH, min_rows), MAX_SHARD_ROWS))
-        lanes = min(n_models, math.ceil(2 * data.rows.sparkSession.sparkContext.defaultParallelism / count))
+        bundles = max(min(count, min_bundles), math.ceil(count / _MAX_BUNDLE_SHARDS))
+        lanes = min(n_models, math.ceil(2 * data.rows.sparkSession.sparkContext.defaultParallelism / bundles))
         rows = data.train.select(
             column(data.id_column).alias("id"),
             column(data.label).alias("label"),
@@ -77,8 +82,8 @@ class Shards:
             random_below(count, "shards", DEFAULT_SEED, column(data.id_column)).cast("int").alias("shard"),
             F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
         )
-        placed = rows.repartitionById(count * lanes, F.col("shard") * lanes + F.col("lane"))
-        return cls(materialize(placed.sortWithinPartitions("id").drop("id")), count, lanes)
+        placed = rows.repartitionById(bundles * lanes, F.col("shard") % bundles * lanes + F.col("lane"))
+        return cls(materialize(placed.sortWithinPartitions("shard", "id").drop("id")), count, bundles, lanes)
 
     def average(self, models: Sequence[int], work: Work) -> dict[int, np.ndarray]:
         """Run ``work`` for each numbered model on every shard, and average the results by rows."""
@@ -86,24 +91,37 @@ class Shards:
         def weighted(model: int, shard: Shard) -> np.ndarray:
             return len(shard.labels) * np.append(work(model, shard), 1.0)
 
-        sums = sum_parts(_run(self.rows, self.lanes, lambda shard_no: models, weighted), self.count)
+        sums = sum_parts(self._run(self.rows, lambda shard_no: models, weighted), self.bundles)
         return {model: total[:-1] / total[-1] for model, total in sums.items()}
 
     def share_out(self, turns: Sequence[int], work: Work) -> dict[int, np.ndarray]:
         """Run ``work`` for each item on the one shard whose turn it is; the shards take turns in a cycle."""
         items = places_by(turns, lambda turn: turn % self.count)
         rows = self.rows.where(f"shard IN ({', '.join(map(str, items))})")
-        return sum_parts(_run(rows, self.lanes, items.get, work), n_parts=1)
-
-
-def _run(rows: DataFrame, lanes: int, items_of: Callable[[int], Sequence[int]], work: Work) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        table = pa.Table.from_batches(batches)
-        shard = Shard(table["shard"][0].as_py(), to_matrix(table["vector"]), table["label"].to_numpy())
-        if items := list(items_of(shard.number))[table["lane"][0].as_py() :: lanes]:
-            results = [work(item, shard) for item in items]
-            yield pa.record_batch({"item": items, "part": [shard.number] * len(items), "numbers": results})
-
-    return rows.mapInArrow(run, "item long, part long, numbers array<double>")
+        return sum_parts(self._run(rows, items.get, work), n_parts=1)
+
+    def _run(self, rows: DataFrame, items_of: Callable[[int], Sequence[int]], work: Work) -> DataFrame:
+        bundles, lanes = self.bundles, self.lanes
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, np.ndarray] = {}
+            for table in _by_shard(batches):
+                shard = Shard(table["shard"][0].as_py(), to_matrix(table["vector"]), table["label"].to_numpy())
+                for item in items_of(shard.number)[table["lane"][0].as_py() :: lanes]:
+                    sums[item] = sums.get(item, 0) + work(item, shard)
+            if sums:
+                parts = [shard.number % bundles] * len(sums)
+                yield pa.record_batch({"item": list(sums), "part": parts, "numbers": list(sums.values())})
+
+        return rows.mapInArrow(run, "item long, part long, numbers array<double>")
+
+
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by shard, holding one shard at a time."""
+    pieces = (
+        batch.slice(start, size)
+        for batch in batches
+        for start, size in zip(*np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)[1:])
+    )
+    for _, own_pieces in groupby(pieces, lambda piece: piece["shard"][0].as_py()):
+        yield pa.Table.from_batches(own_pieces)

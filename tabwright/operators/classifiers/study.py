@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 from tabwright.operators.choosing import MIN_GAIN, leader
 from tabwright.operators.classifiers.model import Family, Model, Setting
 from tabwright.operators.labelled import Labelled
-from tabwright.operators.metrics import BINARY_METRICS, averaged_metrics, binary_metrics, confusion_counts, metric_column
+from tabwright.operators.metrics import (
+    BINARY_METRICS,
+    averaged_metrics,
+    binary_metrics,
+    confusion_counts,
+    metric_column,
+)
 from tabwright.operators.sampling import TAG, TEST, TRAIN, folds
-from tabwright.runtime import map_concurrently, materialize, small_table, spread
+from tabwright.runtime import map_concurrently, materialize, small_table
 
 COUNTS = "tp long, fp long, fn long, tn long"
 EVALUATION = f"n long, {COUNTS}, accuracy double, precision_score double, recall double, f1 double, auc_hard double"
@@ -27,8 +33,8 @@ _SQL_TYPES = {int: "int", float: "double", str: "string"}
 
 
 def _confusions(data: Labelled, models: Sequence[Model], sets: Sequence[str]) -> DataFrame:
-    rows = spread(data.rows.where(F.col(TAG).isin(*sets)), data.size())
-    predictions = type(models[0]).predict_all(models, rows, data.id_column)
+    rows = data.rows.where(F.col(TAG).isin(*sets))
+    predictions = type(models[0]).predict_all(models, rows, data.id_column, sum(map(data.size, sets)))
     return confusion_counts(predictions, data.label, by=["model_no", TAG])
 
 

@@ -19,7 +19,7 @@ from tabwright.functions.columns import (
     quoted,
     sql_sum,
 )
-from tabwright.operators.encoding import label_encode
+from tabwright.operators.encoding import sorted_codes, with_codes
 from tabwright.operators.profiling import present_counts, variable_profile
 from tabwright.operators.sampling import exact_share
 
@@ -50,7 +50,9 @@ def drop_id_like_columns(df: DataFrame, by_name: bool = False) -> DataFrame:
     return drop_columns(df, [row.variable for row in variable_profile(df).where("id_like").collect()])
 
 
-def drop_sparse(df: DataFrame, column_share: float = 0.1, row_share: float = 0.0, ids: Collection[str] = ()) -> DataFrame:
+def drop_sparse(
+    df: DataFrame, column_share: float = 0.1, row_share: float = 0.0, ids: Collection[str] = ()
+) -> DataFrame:
     """Keep columns present in ``column_share`` of the rows, then rows that still hold ``row_share`` of all columns.
 
     The ``ids`` are always kept and never counted. Values stay as they are.
@@ -72,5 +74,5 @@ def clean_minimally(df: DataFrame, target: str) -> DataFrame:
     if target not in complete.columns:
         log.warning("The target column %r is absent.", target)
     elif target not in numeric_columns(complete):
-        complete = label_encode(complete, {target: target})
+        complete = with_codes(complete, {target: sorted_codes(complete, target)})
     return complete.select([column(name) for name in df.columns if name in numeric_columns(complete)])

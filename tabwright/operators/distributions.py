@@ -13,7 +13,7 @@ from tabwright.functions.columns import equal_width_bin, finite, melt_numbers, n
 from tabwright.operators.choosing import is_first
 from tabwright.operators.joins import align_join, join_by_part
 from tabwright.operators.ordering import PIECE, expand_range, running_sums, sorted_pieces
-from tabwright.runtime import materialize
+from tabwright.runtime import before_expanding, materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 IQR_FACTOR = 1.5
@@ -117,8 +117,7 @@ class Distribution:
         n = F.col("n")
         bandwidth = F.sqrt(F.col("_squares") / (n - 1)) * F.pow(n, -0.2)
         rows = self._beside(self._moments().withColumn("bandwidth", bandwidth), "inner")
-        tasks = rows.sparkSession.sparkContext.defaultParallelism
-        kernels = _even_points(rows.repartition(tasks, *self.keys, PIECE), points)
+        kernels = _even_points(before_expanding(rows, [*self.keys, PIECE]), points)
         share = F.col("weight") / n * normal_density(F.col("x"), F.col("value"), F.col("bandwidth"))
         return kernels.groupBy(*self.keys, "point_no").agg(
             F.min("x").alias("x"), F.min("bandwidth").alias("bandwidth"), F.sum(share).alias("density")
@@ -148,9 +147,11 @@ class Distribution:
     def _fit_lognormal(self, moments: DataFrame) -> DataFrame:
         """Score a grid of shifts in one aggregate and keep each group's likeliest."""
         low, std, shift, weight = map(F.col, ("min_value", "normal_std", "lognormal_loc", "weight"))
-        grid = F.concat(F.array(F.lit(0.0), low / 2, -std), F.transform(F.lit(_SHIFT_STEPS), lambda step: low - step * std))
+        grid = F.concat(
+            F.array(F.lit(0.0), low / 2, -std), F.transform(F.lit(_SHIFT_STEPS), lambda step: low - step * std)
+        )
         shifts = F.array_distinct(F.filter(grid, lambda candidate: candidate < low))
-        rows = self._beside(moments.withColumn("lognormal_loc", F.explode(shifts)), "inner")
+        rows = self._beside(moments.withColumn("lognormal_loc", F.explode(shifts)), "inner").where("value IS NOT NULL")
         # Logarithms are taken relative to the mean's, which keeps their variance from cancelling.
         offset = F.log((F.col("value") - shift) / (F.col("mean") - shift))
         mean_offset = F.sum(weight * offset) / F.sum(weight)
@@ -191,7 +192,9 @@ class Distribution:
         return varying.withColumn("_squares", F.col("std") ** 2 * (F.col("n") - 1))
 
     def _aggregate(self, rows: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
-        extent = {"min_value": F.min("value"), "max_value": F.max("value"), "_first": F.min(PIECE), "_last": F.max(PIECE)}
+        extent = {
+            "min_value": F.min("value"), "max_value": F.max("value"), "_first": F.min(PIECE), "_last": F.max(PIECE)
+        }
         return rows.groupBy(*self.keys).agg(*named(figures), *named(extent))
 
     def _beside(self, facts: DataFrame, how: str = "left") -> DataFrame:

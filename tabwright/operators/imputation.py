@@ -10,8 +10,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import column, finite, melt_text, nan_to_null, null_count, numeric_columns, quoted, sql_number
-from tabwright.operators.neighbours.join import knn_join
+from tabwright.functions.columns import (
+    column,
+    finite,
+    melt_text,
+    nan_to_null,
+    null_count,
+    numeric_columns,
+    quoted,
+    sql_number,
+)
+from tabwright.operators.neighbours.join import CELL_ROWS, knn_join
 
 
 class Fill(NamedTuple):
@@ -41,7 +50,9 @@ class Imputer:
             if name in numbers:
                 fills[name] = Fill("binary", mode.number, 0.0) if n_distinct == 2 else Fill("numeric", mean, -1.0)
             else:
-                fills[name] = Fill("binary", mode.value, "False") if n_distinct == 2 else Fill("symbolic", mode.value, "NA")
+                fills[name] = Fill("binary", mode.value, "False") if n_distinct == 2 else Fill(
+                    "symbolic", mode.value, "NA"
+                )
         return cls({name: fills[name] for name in names if name in fills})
 
     def transform(self, df: DataFrame, strategy: str) -> DataFrame:
@@ -56,13 +67,17 @@ class Imputer:
         return nan_to_null(df).withColumns(filled)
 
 
-def nearest_fills(df: DataFrame, id_column: str, names: Sequence[str], k: int = 5) -> DataFrame:
+def nearest_fills(
+    df: DataFrame, id_column: str, names: Sequence[str], k: int = 5, cell_rows: int = CELL_ROWS
+) -> DataFrame:
     """For each missing cell, the mean of the ``k`` nearest rows that have it (Troyanskaya et al. 2001).
 
     Returns ``(id_column, variable, n_donors, filled_value)``. A cell without donors gets its column's mean.
     """
     numbers = df.select(column(id_column), *[finite(name).alias(name) for name in names])
-    n_rows, n_gaps, *means = numbers.agg(F.count("*"), F.sum(null_count(names)), *[F.avg(column(x)) for x in names]).first()
+    n_rows, n_gaps, *means = numbers.agg(
+        F.count("*"), F.sum(null_count(names)), *[F.avg(column(x)) for x in names]
+    ).first()
     point = "array(" + ", ".join(f"coalesce({quoted(name)}, {sql_number(math.nan)})" for name in names) + ")"
     donors = numbers.selectExpr(f"{quoted(id_column)} AS id", f"{point} AS vector", f"{point} AS point")
     cells = numbers.where(null_count(names) > 0).selectExpr(
@@ -74,8 +89,10 @@ def nearest_fills(df: DataFrame, id_column: str, names: Sequence[str], k: int =
         "row_id",
         "axis",
     )
-    found = knn_join(gaps, donors, k, ["euclidean_with_gaps"], sizes=(n_gaps or 0, n_rows))
-    donated = F.expr("try_divide(aggregate(neighbours, 0D, (total, donor) -> total + donor.point[axis]), size(neighbours))")
+    found = knn_join(gaps, donors, k, ["euclidean_with_gaps"], sizes=(n_gaps or 0, n_rows), cell_rows=cell_rows)
+    donated = F.expr(
+        "try_divide(aggregate(neighbours, 0D, (total, donor) -> total + donor.point[axis]), size(neighbours))"
+    )
     return found.select(
         F.col("row_id").alias(id_column),
         F.lit(list(names))[F.col("axis")].alias("variable"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,25 +44,35 @@ def join_by_part(
     return align_join(rows, facts.withColumn(part, F.explode(F.sequence(first, last))), [*keys, part], how)
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A checkpointed table with one row per key, and whether it has been measured to be small."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> Lookup:
+        """Compute the table and weigh it against the limit for broadcasts."""
+        table = materialize(table)
+        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+        return cls(table, keys, (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes)
+
+    def join(self, rows: DataFrame, defaults: Mapping[str, object] | None = None) -> DataFrame:
+        """Add the table's columns, with ``defaults`` for unknown keys: by broadcast, or with frequent keys salted."""
+        if self.is_small:
+            joined = align_join(rows, F.broadcast(self.table), self.keys)
+        else:
+            joined = _salted_join(rows, self.table, self.keys)
+        return joined.withColumns({name: F.coalesce(column(name), F.lit(x)) for name, x in (defaults or {}).items()})
+
+
 def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    defaults: Mapping[str, object] | None = None,
-    *,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], defaults: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Add the columns of ``table``, which has one row per key, with ``defaults`` where there is none.
-
-    The table is measured first. A small one is broadcast; a large one is joined with frequent keys salted.
-    """
-    table = materialize(table)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
-        joined = align_join(rows, F.broadcast(table), keys)
-    else:
-        joined = _salted_join(rows, table, keys)
-    return joined.withColumns({name: F.coalesce(column(name), F.lit(value)) for name, value in (defaults or {}).items()})
+    """Join a table that is used only once through a :class:`Lookup`."""
+    return Lookup.of(table, keys).join(rows, defaults)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,6 +81,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     # Fewer than SALTS keys can each hold more than one part in SALTS of the rows.
     frequent = F.broadcast(materialize(salts.where(F.col("_salts") > 1)))
     n_salts = F.coalesce("_salts", F.lit(1))
-    salted = align_join(rows, frequent, keys).withColumn("_salt", F.pmod(F.xxhash64(*map(column, rows.columns)), n_salts))
+    salted = align_join(rows, frequent, keys).withColumn(
+        "_salt", F.pmod(F.xxhash64(*map(column, rows.columns)), n_salts)
+    )
     copies = align_join(table, frequent, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return align_join(salted.drop("_salts"), copies.drop("_salts").hint("merge"), [*keys, "_salt"]).drop("_salt")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -103,7 +103,9 @@ class Labelled:
     def require_classes(self) -> Labelled:
         """Refuse training data from which no classifier can learn."""
         if len(self.class_sizes()) < 2:
-            raise ValueError(f"Training needs at least two classes of {self.label!r}, found {list(self.class_sizes())}.")
+            raise ValueError(
+                f"Training needs at least two classes of {self.label!r}, found {list(self.class_sizes())}."
+            )
         return self
 
     def with_rows(self, rows: DataFrame) -> Labelled:
@@ -141,6 +143,9 @@ class Labelled:
         return changed
 
 
+Preparation = Callable[[Labelled], Labelled]
+
+
 def apply_formulas(df: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Compute one step of :attr:`Labelled.formulas`."""
     names = dict.fromkeys([*df.columns, *formulas])

@@ -48,7 +48,9 @@ def confusion_counts(df: DataFrame, label: str, prediction: str = "prediction",
 def confusion_matrix(counts: DataFrame) -> DataFrame:
     """All cells of one model's :func:`confusion_counts`, empty ones included."""
     cells = counts.select("true_label", "predicted_label", "n")
-    occupied = {(true, predicted): n for true, predicted, n in collect_bounded(cells, MAX_CLASSES**2, "confusion cells")}
+    occupied = {
+        (true, predicted): n for true, predicted, n in collect_bounded(cells, MAX_CLASSES**2, "confusion cells")
+    }
     labels = sorted({label for cell in occupied for label in cell})
     rows = [(*cell, occupied.get(cell, 0)) for cell in product(labels, repeat=2)]
     return small_table(counts.sparkSession, rows, cells.schema)

@@ -73,7 +73,9 @@ class EuclideanWithGaps(Distance):
     def screen(self, queries, points):
         ours, theirs = np.isfinite(queries).astype(float), np.isfinite(points).astype(float)
         a, b = np.where(ours, queries, 0), np.where(theirs, points, 0)
-        squares = np.hstack([(1 - _RELATIVE_ERROR) * np.hstack([a * a, ours]), -2 * a]) @ np.hstack([theirs, b * b, b]).T
+        squares = np.hstack(
+            [(1 - _RELATIVE_ERROR) * np.hstack([a * a, ours]), -2 * a]
+        ) @ np.hstack([theirs, b * b, b]).T
         lacking = np.isinf(queries).astype(float) @ (1 - theirs).T > 0
         return self._scaled(np.maximum(squares, 0), ours @ theirs.T, lacking, queries.shape[1])
 

@@ -146,13 +146,17 @@ class _Search:
     def _cut_into_cells(self, pool: DataFrame, n_pool: int) -> tuple[DataFrame, Regions]:
         """Drop the copies that can never be a neighbour, and place the rest by a bounded sample."""
         copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-        pool = materialize(spread(pool.withColumn("_copy", copy_no).where(F.col("_copy") <= self.k).drop("_copy"), n_pool))
+        pool = materialize(
+            spread(pool.withColumn("_copy", copy_no).where(F.col("_copy") <= self.k).drop("_copy"), n_pool)
+        )
         n_pool = pool.count()
         cell_rows = max(0.8 * self.cell_rows, n_pool / MAX_CELLS)
         share = min(_SAMPLE_PER_CELL / min(cell_rows, n_pool), 1.0)
         sample = pool.where(random_fraction("cells", DEFAULT_SEED, "id") < share).select("id", "vector").toArrow()
         regions = Regions.fit(to_matrix(sample.sort_by("id")["vector"]), share * cell_rows)
-        return materialize(pool.withColumn("_cell", apply_to_matrix(regions.of_points, F.col("vector"), "int"))), regions
+        return materialize(
+            pool.withColumn("_cell", apply_to_matrix(regions.of_points, F.col("vector"), "int"))
+        ), regions
 
     def _visits(
         self, boxes: Mapping[int, tuple], names: Sequence[str], batches: Iterator[pa.RecordBatch]
@@ -178,7 +182,9 @@ class _Search:
                 queries, distance = to_matrix(rows["vector"]), DISTANCES[metric]
                 query_no, point_no = block.nearest(queries, rows["_radius"].to_numpy(), self.k, distance, self.slack)
                 distances = distance.between(queries[query_no], block.points[point_no])
-            fields = [np.round(distances, DECIMALS), *(points[name].take(point_no).combine_chunks() for name in details)]
+            fields = [
+                np.round(distances, DECIMALS), *(points[name].take(point_no).combine_chunks() for name in details)
+            ]
             found = pa.StructArray.from_arrays([*fields, distances], ["rounded", *details, "distance"])
             offsets = np.searchsorted(query_no, np.arange(len(rows) + 1)).astype(np.int32)
             answers.append(rows.select(kept).append_column("neighbours", pa.ListArray.from_arrays(offsets, found)))

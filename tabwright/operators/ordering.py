@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import named
 from tabwright.functions.times import whole_quotient
 from tabwright.operators.joins import align_join
-from tabwright.runtime import materialize
+from tabwright.runtime import before_expanding, materialize
 
 PIECE = "_piece"
 FAN_IN = 32
+_FETCHED_PARTS = 8
 _SERIAL = "_serial"
 _RANGE_CHUNK = 65_536
 
@@ -73,9 +74,8 @@ def expand_range(df: DataFrame, count: Column, name: str) -> DataFrame:
     """Repeat each row ``count`` times, numbered from 0 in ``name``. Long ranges are shared among tasks."""
     starts = F.sequence(F.lit(0).cast("long"), count - 1, F.lit(_RANGE_CHUNK))
     chunks = df.where(count > 0).withColumn("_start", F.explode(starts))
-    tasks = df.sparkSession.sparkContext.defaultParallelism
     numbers = F.sequence("_start", F.least(F.col("_start") + _RANGE_CHUNK, count) - 1)
-    return chunks.repartition(tasks, *chunks.columns).withColumn(name, F.explode(numbers)).drop("_start")
+    return before_expanding(chunks, chunks.columns).withColumn(name, F.explode(numbers)).drop("_start")
 
 
 def reduce_parts(
@@ -97,7 +97,7 @@ def reduce_parts(
         merged = combine([numbers.values.to_numpy() for numbers in group["numbers"]])
         return group.select([*keys, "part"]).slice(0, 1).append_column("numbers", pa.array([merged]))
 
-    df = df.select(*keys, F.col("part").cast("long"), "numbers")
+    df = _as_parts(df, keys)
     while n_parts > leave:
         parents = df.withColumns({"_child": F.col("part"), "part": whole_quotient(F.col("part"), FAN_IN)})
         df = parents.groupBy(*keys, "part").applyInArrow(merge, df.schema)
@@ -122,7 +122,7 @@ def scan_parts(
         states = list(accumulate((numbers.values.to_numpy() for numbers in run["numbers"]), step))
         return run.select([*keys, "part"]).append_column("numbers", pa.array(states))
 
-    df = df.select(*keys, F.col("part").cast("long"), "numbers")
+    df = _as_parts(df, keys)
     runs = df.withColumn("_run", whole_quotient(F.col("part"), FAN_IN))
     if n_parts > FAN_IN:
         n_runs = math.ceil(n_parts / FAN_IN)
@@ -134,8 +134,12 @@ def scan_parts(
 
 def sum_parts(df: DataFrame, n_parts: int) -> dict[int, np.ndarray]:
     """Add up rows ``(item, part, numbers)`` on the cluster and fetch one array for each of a few items."""
-    partial = reduce_parts(df, ["item"], n_parts, sum, leave=FAN_IN).toArrow().sort_by("part")
+    partial = reduce_parts(df, ["item"], n_parts, sum, leave=_FETCHED_PARTS).toArrow().sort_by("part")
     totals: dict[int, np.ndarray] = {}
     for item, numbers in zip(partial["item"].to_pylist(), partial["numbers"]):
         totals[item] = totals.get(item, 0) + numbers.values.to_numpy()
     return totals
+
+
+def _as_parts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.select(*keys, F.col("part").cast("long"), F.col("numbers").cast("array<double>"))

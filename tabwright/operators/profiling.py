@@ -17,19 +17,22 @@ from tabwright.functions.columns import (
     columns_of_type,
     equal_width_bin,
     finite,
-    melt,
     melt_text,
     nan_to_null,
     non_finite_to_null,
     null_count,
     numeric_columns,
+    sql_array,
+    sql_number,
+    texts,
+    vector,
 )
 from tabwright.functions.text import parse_strictly
 from tabwright.functions.times import parse_iso_date, parse_us_timestamp
 from tabwright.operators.correlation import target_correlation
 from tabwright.operators.distributions import Distribution
 from tabwright.operators.joins import align_join, stack
-from tabwright.runtime import materialize, run_concurrently, small_table
+from tabwright.runtime import materialize, run_concurrently, small_table, spread
 
 # Texts that stand for a missing value, compared in upper case.
 MISSING_SENTINELS = ("UNKNOWN", "UNABLE TO DETERMINE", "NOT APPLICABLE", "?", "MISSING")
@@ -134,15 +137,19 @@ def level_counts(df: DataFrame, levels: Mapping[str, Column]) -> DataFrame:
 def histograms(df: DataFrame, names: Sequence[str], bins: int = 20) -> DataFrame:
     """Equal-width bins of each column, empty ones included, as counts and as densities."""
     ranges = {
-        name: (low - 0.5, high + 0.5) if low == high else (low, high) for name, (low, high) in extremes(df, names).items()
+        name: (low - 0.5, high + 0.5) if low == high else (low, high)
+        for name, (low, high) in extremes(df, names).items()
     }
     frame = small_table(
         df.sparkSession,
         [(name, number, low, (high - low) / bins) for name, (low, high) in ranges.items() for number in range(bins)],
         "variable string, bin_no int, low double, width double",
     )
-    placed = melt(df, {name: equal_width_bin(finite(name), *ranges.get(name, (0.0, 1.0)), bins) for name in names})
-    counts = placed.groupBy("variable", F.col("value").alias("bin_no")).count()
+    cells = df.select(F.posexplode(vector(names)).alias("place", "value"))
+    ends = zip(*(ranges.get(name, (0.0, 1.0)) for name in names))
+    low, high = (F.expr(sql_array(map(sql_number, end)) + "[place]") for end in ends)
+    counts = cells.groupBy("place", equal_width_bin(finite("value"), low, high, bins).alias("bin_no")).count()
+    counts = counts.withColumn("variable", texts(names)[F.col("place")])
     n, width = F.coalesce("count", F.lit(0)), F.col("width")
     bin_low = F.col("low") + F.col("bin_no") * width
     return frame.join(counts, ["variable", "bin_no"], "left").select(
@@ -252,15 +259,16 @@ def approximate_profile(df: DataFrame, numbers: Sequence[str]) -> DataFrame:
     def figures(name: str) -> Column:
         value = column(name)
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_LOG2_BUCKETS)
-        spread = [F.lit(None)] * 5
+        extent = [F.lit(None)] * 5
         if name in numbers:
             quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
-            spread = [F.min(value), quartiles[0], quartiles[1], quartiles[2], F.max(value)]
+            extent = [F.min(value), quartiles[0], quartiles[1], quartiles[2], F.max(value)]
         return F.struct(
             F.lit(name).alias("variable"),
             F.count(value).alias("n"),
             F.least(F.hll_sketch_estimate(sketch), F.count(value)).alias("approx_distinct"),
-            *[x.cast("double").alias(item) for x, item in zip(spread, ("min_value", "q1", "q2", "q3", "max_value"))],
+            *[x.cast("double").alias(item) for x, item in zip(extent, ("min_value", "q1", "q2", "q3", "max_value"))],
         )
 
-    return non_finite_to_null(df).agg(F.array(*map(figures, df.columns)).alias("columns")).select(F.inline("columns"))
+    rows = non_finite_to_null(spread(df, df.count()))
+    return rows.agg(F.array(*map(figures, df.columns)).alias("columns")).select(F.inline_outer("columns"))

@@ -129,7 +129,9 @@ def nested_samples(df: DataFrame, id_column: str, sizes: Sequence[int], seed: in
     return df.where(outgrown < len(sizes)).select(F.explode(holders).alias("sample_size"), "*")
 
 
-def holdout(df: DataFrame, id_column: str, test_share: float, by: str | None = None, seed: int = DEFAULT_SEED) -> Column:
+def holdout(
+    df: DataFrame, id_column: str, test_share: float, by: str | None = None, seed: int = DEFAULT_SEED
+) -> Column:
     """``Test`` for exactly ``test_share`` of the rows of ``df``, rounded up, and ``Train`` for the rest.
 
     With ``by``, each class gives its proportional part to within one row.

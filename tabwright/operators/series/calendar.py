@@ -76,14 +76,20 @@ def extent(series: Series, step_seconds: int) -> DataFrame:
     )
 
 
-def resample(df: DataFrame, keys: Sequence[str], values: Sequence[str], grains: Sequence[str], how: str = "sum") -> Series:
+def resample(
+    df: DataFrame, keys: Sequence[str], values: Sequence[str], grains: Sequence[str], how: str = "sum"
+) -> Series:
     """Each series at each of the ``grains``, which become the last key. See :func:`into_buckets`."""
     if unknown := set(grains) - set(SECONDS):
         raise ValueError(f"Unknown grains {sorted(unknown)}; choose from {list(SECONDS)}.")
-    return into_buckets(df.withColumn("grain", F.explode(F.lit(list(grains)))), [*keys, "grain"], values, F.lit(False), how)
+    return into_buckets(
+        df.withColumn("grain", F.explode(F.lit(list(grains)))), [*keys, "grain"], values, F.lit(False), how
+    )
 
 
-def into_buckets(df: DataFrame, keys: Sequence[str], values: Sequence[str], is_test: Column, how: str = "sum") -> Series:
+def into_buckets(
+    df: DataFrame, keys: Sequence[str], values: Sequence[str], is_test: Column, how: str = "sum"
+) -> Series:
     """Sum or average per clock bucket of the key ``grain``, from the first bucket to the last of each set.
 
     ``n_values`` counts a bucket's rows. An empty bucket has a sum of 0 and no mean. The sets are bucketed
@@ -107,7 +113,9 @@ def into_buckets(df: DataFrame, keys: Sequence[str], values: Sequence[str], is_t
         "row_index >= n_train AS _test",
         "row_index + IF(row_index < n_train, _train, _test_from - n_train) AS _bucket",
     )
-    filled = slots.join(buckets, [*keys, "_test", "_bucket"], "left").fillna(0, ["n_values", *(values if how == "sum" else ())])
+    filled = slots.join(buckets, [*keys, "_test", "_bucket"], "left").fillna(
+        0, ["n_values", *(values if how == "sum" else ())]
+    )
     rows = filled.withColumn("ts", bucket_start(F.col("_bucket"), seconds)).drop("_test", "_bucket")
     return Series(rows, tuple(keys), tuple(values))
 
@@ -120,7 +128,10 @@ def aggregate_periods(
     An aggregate is a column expression or the name of a SQL function of ``value``. ``median`` is exact
     and, unlike Spark's, does not gather a period's values in one task.
     """
-    starts = [F.struct(F.lit(kind).alias("period_kind"), period_start(F.col("ts"), kind).alias("period_start")) for kind in periods]
+    starts = [
+        F.struct(F.lit(kind).alias("period_kind"), period_start(F.col("ts"), kind).alias("period_start"))
+        for kind in periods
+    ]
     rows, groups = df.select("*", F.inline(F.array(*starts))), [*keys, "period_kind", "period_start"]
     medians = {name: 0.5 for name, how in aggregates.items() if isinstance(how, str) and how == "median"}
     plain = {

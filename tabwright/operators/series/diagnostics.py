@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tabwright.operators.sampling import TAG
-from tabwright.operators.series.frame import IS_TRAIN, Series
+from tabwright.operators.series.frame import IS_TRAIN, PLACE_IN_SET, Series
 from tabwright.operators.series.transforms import with_lags
 
 
@@ -50,7 +50,8 @@ def decompose(series: Series, period: int) -> DataFrame:
     trended = series.with_window(centred_mean, reach, reach).materialized()
     phases = trended.rows.groupBy(*series.keys, "n", "_phase").agg(F.avg(value - F.col("trend")).alias("_effect"))
     cycles = phases.groupBy(*series.keys, "n").agg(
-        F.sort_array(F.collect_list(F.struct("_phase", "_effect")))["_effect"].alias("_effects"), F.avg("_effect").alias("_mean")
+        F.sort_array(F.collect_list(F.struct("_phase", "_effect")))["_effect"].alias("_effects"),
+        F.avg("_effect").alias("_mean"),
     )
     seasonal = F.col("_effects")[F.col("_phase")] - F.col("_mean")
     return trended.beside(cycles).rows.select(
@@ -63,12 +64,24 @@ def decompose(series: Series, period: int) -> DataFrame:
     )
 
 
+def set_edges(series: Series, n_rows: int) -> DataFrame:
+    """The first and last ``n_rows`` of each set as ``edge`` ``head`` and ``tail``; ``place`` counts inwards from 1."""
+    from_the_end = f"IF({IS_TRAIN}, n_train, n) - row_index"
+    edges = f"stack(2, 'head', {PLACE_IN_SET} + 1, 'tail', {from_the_end}) AS (edge, place)"
+    return series.tagged().selectExpr(*series.keys, TAG, edges, "ts", *series.values).where(f"place <= {n_rows}")
+
+
 def boundary_cycles(series: Series, period: int, max_cycles: int) -> DataFrame:
     """The last whole cycles of Train and the first of Test, with each row's ``cycle_no`` and ``slot``."""
     taken = f"{period} * least({max_cycles}, IF({IS_TRAIN}, n_train, n - n_train) div {period})"
     placed = series.tagged().withColumn("_place", F.expr(f"row_index - n_train + IF({IS_TRAIN}, {taken}, 0)"))
     return placed.where(f"_place >= 0 AND _place < {taken}").selectExpr(
-        *series.keys, TAG, f"int(_place div {period} + 1) AS cycle_no", f"int(_place % {period}) AS slot", "ts", *series.values
+        *series.keys,
+        TAG,
+        f"int(_place div {period} + 1) AS cycle_no",
+        f"int(_place % {period}) AS slot",
+        "ts",
+        *series.values,
     )
 
 
@@ -81,6 +94,8 @@ def split_drift(series: Series, mean_limit: float = 0.1, std_limit: float = 0.2)
         figures |= {f"{part}_{name}": how(values) for part, values in parts.items() for name, how in aggregates.items()}
     summary = series.where("n_train >= 2 AND n - n_train >= 2").summarise(figures).drop("n")
     limits = {"mean": mean_limit, "std": std_limit}
-    shifts = summary.selectExpr("*", *[f"try_divide(abs(test_{x} - train_{x}), abs(train_{x})) AS {x}_shift" for x in limits])
+    shifts = summary.selectExpr(
+        "*", *[f"try_divide(abs(test_{x} - train_{x}), abs(train_{x})) AS {x}_shift" for x in limits]
+    )
     flags = [f"coalesce({x}_shift > {limit}D, test_{x} != train_{x}) AS {x}_drift" for x, limit in limits.items()]
     return shifts.selectExpr("*", *flags)

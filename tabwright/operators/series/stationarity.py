@@ -37,7 +37,12 @@ def dickey_fuller(series: Series, level: float = 0.05) -> DataFrame:
     tested = blocks.learn(Lesson("test", _measure, _solve)).rows.where("block = 0")
     figures = [f"nanvl(test[{place}], NULL) AS {name}" for place, name in enumerate(_FIGURES)]
     return tested.selectExpr(*series.keys, "n", *figures).selectExpr(
-        *series.keys, "n", "int(used_lag) AS used_lag", *_FIGURES[1:3], f"p_value <= {level} AS stationary", *CRITICAL_VALUES
+        *series.keys,
+        "n",
+        "int(used_lag) AS used_lag",
+        *_FIGURES[1:3],
+        f"p_value <= {level} AS stationary",
+        *CRITICAL_VALUES,
     )
 
 

@@ -10,7 +10,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tabwright.functions.features import map_values
@@ -66,7 +66,12 @@ def differenced(value: str, window: WindowSpec, order: int = 1, lag: int = 1) ->
 def trailing_mean(value: str, window: WindowSpec, size: int, across_sets: bool = False) -> Column:
     """The mean of the last ``size`` values, null until there are so many. Test may reach ``across_sets``."""
     available = F.expr("row_index" if across_sets else PLACE_IN_SET) + 1
-    return F.when(available >= size, F.avg(value).over(window.rowsBetween(1 - size, 0)))
+    # Spark sums a sliding frame anew for every row; running sums cost the same for any size. Whole and
+    # fractional parts are summed apart, so that a huge value does not blur the means that follow it.
+    so_far, whole = window.rowsBetween(Window.unboundedPreceding, 0), F.rint(value)
+    sums = [F.sum(part).over(so_far) for part in (whole, F.col(value) - whole)]
+    wholes, fractions = (running - F.lag(running, size, 0.0).over(window) for running in sums)
+    return F.when(available >= size, (wholes + fractions) / size)
 
 
 def regrain(series: Series, grains: Sequence[str]) -> Series:
@@ -88,7 +93,9 @@ def difference(series: Series, codes: Sequence[int]) -> Series:
     if unknown := set(codes) - set(DIFFERENCES):
         raise ValueError(f"A difference must be one of {list(DIFFERENCES)}, not {sorted(unknown)}.")
     lost = {code: math.prod(DIFFERENCES[code]) for code in codes}
-    changed = _windowed_options(series, "difference", lost, lambda name, window, code: differenced(name, window, *DIFFERENCES[code]))
+    changed = _windowed_options(
+        series, "difference", lost, lambda name, window, code: differenced(name, window, *DIFFERENCES[code])
+    )
     n_train = "greatest(n_train - _lost, 0)"
     return _renumbered(
         changed.where(f"{PLACE_IN_SET} >= _lost"),
@@ -108,7 +115,10 @@ def smooth(series: Series, sizes: Sequence[int]) -> Series:
 
     changed = _windowed_options(series, "window", {size: max(size - 1, 0) for size in sizes}, mean)
     return _renumbered(
-        changed.where("row_index >= _lost"), row_index="row_index - _lost", n="n - _lost", n_train="greatest(n_train - _lost, 0)"
+        changed.where("row_index >= _lost"),
+        row_index="row_index - _lost",
+        n="n - _lost",
+        n_train="greatest(n_train - _lost, 0)",
     )
 
 
@@ -128,7 +138,9 @@ def _windowed_options(
 
     offered = _with_options(series.with_window(all_options, max(lost.values())), key, list(lost))
     place = map_values(F.col(key), {option: place for place, option in enumerate(lost)})
-    return offered.with_columns({name: F.get(name, place) for name in series.values} | {"_lost": map_values(F.col(key), lost)})
+    return offered.with_columns(
+        {name: F.get(name, place) for name in series.values} | {"_lost": map_values(F.col(key), lost)}
+    )
 
 
 def _renumbered(series: Series, **formulas: str) -> Series:
@@ -138,7 +150,9 @@ def _renumbered(series: Series, **formulas: str) -> Series:
 
 def with_lags(series: Series, lags: Sequence[int]) -> Series:
     """Add the target's value some rows earlier as ``lag_<rows>``."""
-    return series.with_window(lambda window: {f"lag_{lag}": F.lag(series.target, lag).over(window) for lag in lags}, max(lags))
+    return series.with_window(
+        lambda window: {f"lag_{lag}": F.lag(series.target, lag).over(window) for lag in lags}, max(lags)
+    )
 
 
 def supervised_examples(series: Series, length: int) -> DataFrame:

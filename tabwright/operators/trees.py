@@ -83,7 +83,9 @@ class Trees:
     def first(self, n_trees: int) -> Trees:
         """The first trees; their nodes keep their numbers."""
         end = self.roots[n_trees] if n_trees < len(self.roots) else self.size
-        return Trees(self.roots[:n_trees], self.feature[:end], self.threshold[:end], self.children[:end], self.depth[:end])
+        return Trees(
+            self.roots[:n_trees], self.feature[:end], self.threshold[:end], self.children[:end], self.depth[:end]
+        )
 
     def cut(self, stop: np.ndarray) -> Trees:
         """Turn the flagged nodes into leaves."""

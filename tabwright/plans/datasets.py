@@ -6,10 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.operators.labelled import Labelled
+from tabwright.operators.balancing import undersample
+from tabwright.operators.cleaning import drop_columns
+from tabwright.operators.labelled import Labelled, Preparation
 from tabwright.operators.series.frame import Series, latest_versions
 from tabwright.sources.tables import load
 
+RAW_IDS = {"crashes": "crash_id", "flights": "flight_id"}
+
 CRASH_LABELS = {"NO INJURY / DRIVE AWAY": 0, "INJURY AND / OR TOW DUE TO CRASH": 1}
 CRASH_CONDITIONS = (
     "traffic_control_device",
@@ -71,6 +75,20 @@ def modelling_tables(spark: SparkSession, source: str) -> dict[str, Labelled]:
     return {"crashes": crash_cases(spark, source), "flights": flight_cases(spark, source)}
 
 
+def study_cases(spark: SparkSession, source: str, dataset: str, scale: Preparation | None = None) -> Labelled:
+    """A modelling table as the studies take it: scaled if asked for, and the rarely cancelled flights undersampled."""
+    if dataset not in RAW_IDS:
+        raise ValueError(f"Unknown data set {dataset!r}; choose from {list(RAW_IDS)}.")
+    data = crash_cases(spark, source) if dataset == "crashes" else flight_cases(spark, source)
+    data = scale(data) if scale else data
+    return data if dataset == "crashes" else undersample(data)
+
+
+def raw_variables(spark: SparkSession, source: str, dataset: str) -> DataFrame:
+    """A raw table without its id."""
+    return drop_columns(load(spark, source, dataset), RAW_IDS.values())
+
+
 def current_readings(spark: SparkSession, source: str, values: Sequence[str] = COUNTS) -> DataFrame:
     """Each counter's last word on each interval: corrections applied and repeated deliveries merged."""
     readings = load(spark, source, "counter_readings", declared=True).select(*COUNTER, "ts", "reading_id", *values)

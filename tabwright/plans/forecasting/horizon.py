@@ -62,13 +62,27 @@ def arima_study(
     """Search ARIMA orders for every series, and save the forecast of the one that does best on Test."""
     study = ForecastStudy.run(traffic_series(spark, source).split(), Arima.grid(ps, ds, qs))
     scores = study.scores.withColumn("is_best", has_highest_r2(COUNTER, "d", "q", "p"))
-    scores = _deliver(study, scores, Output.of(spark, output_dir, "arima_study"))
+    return _arima_table(_deliver(study, scores, Output.of(spark, output_dir, "arima_study")))
+
+
+def wide_arima_study(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+    """Search 72 ARIMA orders with long memories; a more complex order is chosen only for a clear gain in R2."""
+    study = ForecastStudy.run(traffic_series(spark, source).split(), Arima.grid((1, 2, 3, 5, 7, 10), qs=(1, 3, 5, 7)))
+    scores = study.scores.withColumn("is_best", is_leader(COUNTER, "setting_no", "r2", start=LOWEST_R2))
+    return _arima_table(_deliver(study, scores, Output.of(spark, output_dir, "wide_arima_study")))
+
+
+def _arima_table(scores: DataFrame) -> DataFrame:
     fitted = [f"IF(status = 'ok', {name}, NULL) AS {name}" for name in ("ar", "ma", "process_mean")]
     return scores.selectExpr(*COUNTER, "p", "d", "q", "n_train", "n_test", "status", *fitted, "r2", "is_best")
 
 
 def var_study(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, orders: Sequence[int] = VectorAutoregression.orders
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    orders: Sequence[int] = VectorAutoregression.orders,
 ) -> DataFrame:
     """Fit vector autoregressions of the five counts at several lag orders, and save the best forecast of the total."""
     study = ForecastStudy.run(traffic_series(spark, source, COUNTS).split(), VectorAutoregression(orders))

@@ -31,7 +31,10 @@ def clean_crashes_baseline(
     numbers = numeric_columns(crashes)
     types = {name: kind if name in numbers else "int" for name, kind in crashes.dtypes if name in (target, *numbers)}
     return cleaned.select(
-        [column(name) if name in cleaned.columns else F.lit(None).cast(kind).alias(name) for name, kind in types.items()]
+        [
+            column(name) if name in cleaned.columns else F.lit(None).cast(kind).alias(name)
+            for name, kind in types.items()
+        ]
     )
 
 

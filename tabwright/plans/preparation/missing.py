@@ -14,7 +14,12 @@ from tabwright.sources.tables import load
 
 
 def drop_by_completeness(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, column_share: float = 0.1, row_share: float = 0.9
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    column_share: float = 0.1,
+    row_share: float = 0.9,
 ) -> DataFrame:
     """Drop the columns, then the records, that hold too few values; returns what each kept record still lacks."""
     crashes = load(spark, source, "crashes")

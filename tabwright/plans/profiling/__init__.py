@@ -1 +1,4 @@
-"""Jobs that describe the crash and flight tables. Each returns the table behind a chart or report."""
+"""Jobs that describe the crash and flight tables. Each returns the table behind a chart or report.
+
+Where a job takes a ``dataset``, that is the name of any table in the source folder.
+"""

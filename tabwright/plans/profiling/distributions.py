@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.functions.columns import float_columns, numeric_columns
 from tabwright.operators.distributions import Distribution, fitted_densities
 from tabwright.operators.profiling import histograms
-from tabwright.plans.datasets import CRASH_INJURIES
+from tabwright.plans.datasets import CRASH_INJURIES, raw_variables
 from tabwright.runtime import materialize
 from tabwright.sources.output import Output
 from tabwright.sources.tables import load
@@ -15,11 +15,10 @@ from tabwright.sources.tables import load
 BOX_PLOT = ("n", "mean", "std", "min_value", "q1", "q2", "q3", "max_value", "whisker_low", "whisker_high")
 
 
-def profile_distribution(spark: SparkSession, source: str) -> DataFrame:
-    """Summary, box plot and outlier counts by the quartile and the deviation rule, for every flight number."""
-    flights = load(spark, source, "flights")
-    rules = {"std2_outliers": 2, "std3_outliers": 3}
-    stats = Distribution.of_columns(flights, numeric_columns(flights, ["flight_id"])).box_stats(rules)
+def profile_distribution(spark: SparkSession, source: str, *, dataset: str = "flights") -> DataFrame:
+    """Summary, box plot and outlier counts by the quartile and the deviation rule, for every numeric column."""
+    table, rules = raw_variables(spark, source, dataset), {"std2_outliers": 2, "std3_outliers": 3}
+    stats = Distribution.of_columns(table, numeric_columns(table)).box_stats(rules)
     return stats.select("variable", *BOX_PLOT, "iqr_outliers", *rules)
 
 
@@ -32,10 +31,10 @@ def delay_outliers_by_origin(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def numeric_histograms(spark: SparkSession, source: str, *, bins: int = 20) -> DataFrame:
-    """Equal-width histograms of every flight number, as counts and as densities."""
-    flights = load(spark, source, "flights")
-    return histograms(flights, numeric_columns(flights, ["flight_id"]), bins)
+def numeric_histograms(spark: SparkSession, source: str, *, dataset: str = "flights", bins: int = 20) -> DataFrame:
+    """Equal-width histograms of every numeric column, as counts and as densities."""
+    table = raw_variables(spark, source, dataset)
+    return histograms(table, numeric_columns(table), bins)
 
 
 def casualty_histograms(spark: SparkSession, source: str) -> DataFrame:
@@ -43,9 +42,11 @@ def casualty_histograms(spark: SparkSession, source: str) -> DataFrame:
     return Distribution.of_columns(load(spark, source, "crashes"), ["num_units", *CRASH_INJURIES]).integer_histogram()
 
 
-def fit_distributions(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Compare normal, exponential and log-normal fits of each continuous flight column, and save their curves."""
-    flights, output = load(spark, source, "flights"), Output.of(spark, output_dir, "fit_distributions")
-    fits = materialize(Distribution.of_columns(flights, float_columns(flights)).fit())
+def fit_distributions(
+    spark: SparkSession, source: str, output_dir: str | None = None, *, dataset: str = "flights"
+) -> DataFrame:
+    """Compare normal, exponential and log-normal fits of each continuous column, and save their curves."""
+    table, output = raw_variables(spark, source, dataset), Output.of(spark, output_dir, "fit_distributions")
+    fits = materialize(Distribution.of_columns(table, float_columns(table)).fit())
     output.write({"densities.parquet": fitted_densities(fits, ["variable"])})
     return fits.drop("min_value", "max_value")

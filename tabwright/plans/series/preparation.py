@@ -57,7 +57,13 @@ def series_recipe_tournament(spark: SparkSession, source: str, output_dir: str |
 
 
 def replay_series_recipe(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, grain: str = ORIGINAL, difference: int = 1, window: int = 50
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    grain: str = ORIGINAL,
+    difference: int = 1,
+    window: int = 50,
 ) -> DataFrame:
     """Standardise all five counts, apply one recipe to them, and save the multivariate series with their scalers."""
     recipe, output = Recipe(grain, difference, window), Output.of(spark, output_dir, "replay_series_recipe")

@@ -115,6 +115,11 @@ def split_drift_report(spark: SparkSession, source: str) -> DataFrame:
     return diagnostics.split_drift(traffic_series(spark, source).split())
 
 
+def series_head_tail(spark: SparkSession, source: str, *, n_rows: int = 5) -> DataFrame:
+    """The first and last values of the Train and Test part of every series, to check where the split fell."""
+    return diagnostics.set_edges(traffic_series(spark, source).split(), n_rows)
+
+
 def split_boundary_cycles(spark: SparkSession, source: str, *, max_cycles: int = 7) -> DataFrame:
     """The daily cycles on both sides of each series' Train and Test boundary, laid out by cycle and slot."""
     return diagnostics.boundary_cycles(traffic_series(spark, source).split(), DAILY_SEASON, max_cycles)

@@ -74,6 +74,13 @@ def spread(df: DataFrame, n_rows: int) -> DataFrame:
     return df.repartition(cores) if n_rows < cores * ROWS_PER_TASK else df
 
 
+def before_expanding(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows that are about to multiply. Left to itself, Spark would size the tasks by what goes in."""
+    spark = df.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *keys)
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit independent Spark actions side by side and return their results in order."""
     items = list(items)

@@ -45,7 +45,9 @@ def read_table(
         raise
 
 
-def read_series(spark: SparkSession, path: str, time: str, values: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def read_series(
+    spark: SparkSession, path: str, time: str, values: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
     """Read ``(keys..., ts, values...)`` from a file, with the time column parsed to a wall-clock ``ts``."""
     table = read_table(spark, path) if is_parquet(path) else spark.read.csv(path, **_CSV_OPTIONS)
     numbers = [column(name).cast("double").alias(name) for name in values]

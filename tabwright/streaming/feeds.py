@@ -56,14 +56,13 @@ class PeriodTable:
     name: str
     columns: str
 
-    def replace(self, df: DataFrame, *sub_partitions: str) -> None:
-        """Overwrite the partitions for which ``df`` has rows, and no others."""
-        writer = df.hint("rebalance", PERIOD).write.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(PERIOD, *sub_partitions).parquet(self.output.path(self.name), mode="overwrite")
+    def replace(self, df: DataFrame) -> None:
+        """Overwrite the periods for which ``df`` has rows, and no others. A large period is split into even files."""
+        self._overwrite(df.hint("rebalance", PERIOD), [PERIOD])
 
     def log(self, df: DataFrame, batch_id: int) -> list[dt.date]:
         """Store one batch under its number, and return the periods that it touches."""
-        self.replace(df.selectExpr("*", f"{batch_id}L AS batch_id"), "batch_id")
+        self._overwrite(df.selectExpr("*", f"{batch_id}L AS batch_id"), [PERIOD, "batch_id"])
         return sorted(row[0] for row in collect_bounded(df.select(PERIOD).distinct(), _MAX_PERIODS, "periods"))
 
     def read(self, periods: Sequence[dt.date] | None = None) -> DataFrame:
@@ -73,3 +72,7 @@ class PeriodTable:
         if not folders or not exists(spark, path):
             return small_table(spark, [], schema)
         return spark.read.schema(schema).option("basePath", path).parquet(*folders).drop("batch_id")
+
+    def _overwrite(self, df: DataFrame, partitions: Sequence[str]) -> None:
+        writer = df.write.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+        writer.parquet(self.output.path(self.name), mode="overwrite")

@@ -10,6 +10,7 @@ from tabwright.operators.classifiers.bayes import fit_bayes
 from tabwright.operators.classifiers.storage import MANIFEST, load_model, save_model
 from tabwright.operators.sampling import TAG, TEST
 from tabwright.plans.datasets import flight_cases
+from tabwright.runtime import materialize
 from tabwright.sources.files import read_table
 from tabwright.sources.output import Output
 from tabwright.streaming.feeds import PERIOD, PeriodTable, drain, replay
@@ -45,7 +46,7 @@ class DailyQuality:
         flights = nan_to_null(batch.dropna(subset=["flight_date", "airline"]))
         marked = flights.withColumns({"gaps": null_count(flights.columns), PERIOD: F.trunc("flight_date", "month")})
         counts = marked.groupBy(*self._KEYS).agg(*[F.expr(f"{sql} AS {name}") for name, sql in _QUALITY_COUNTS.items()])
-        touched = self.increments.read(self.increments.log(counts, batch_id))
+        touched = self.increments.read(self.increments.log(materialize(counts.hint("rebalance", PERIOD)), batch_id))
         totals = touched.groupBy(*self._KEYS).agg(*[F.sum(name).alias(name) for name in _QUALITY_COUNTS])
         self.table.replace(totals.withColumn("cancelled_share", F.try_divide("n_cancelled", "n_labelled")))
 
@@ -54,7 +55,9 @@ class DailyQuality:
         return self.table.read().drop(PERIOD)
 
 
-def stream_daily_flight_quality(spark: SparkSession, source: str, output_dir: str | None = None, *, batches: int = 3) -> DataFrame:
+def stream_daily_flight_quality(
+    spark: SparkSession, source: str, output_dir: str | None = None, *, batches: int = 3
+) -> DataFrame:
     """Keep a daily profile of arriving flights per airline: volume, class balance and missing values."""
     output = Output.of(spark, output_dir, "stream_daily_flight_quality")
     return DailyQuality(output).follow(replay(spark, source, "flights", "flight_id", output, batches))
@@ -68,7 +71,9 @@ def score_arrivals(cases: DataFrame, output: Output) -> DataFrame:
     return read_table(output.spark, output.path("scores.parquet"), scores.schema)
 
 
-def stream_score_cancellations(spark: SparkSession, source: str, output_dir: str | None = None, *, batches: int = 3) -> DataFrame:
+def stream_score_cancellations(
+    spark: SparkSession, source: str, output_dir: str | None = None, *, batches: int = 3
+) -> DataFrame:
     """Fit and save naive Bayes on the Train flights, then score the Test flights as they arrive."""
     output = Output.of(spark, output_dir, "stream_score_cancellations")
     if not output.below("model").has(MANIFEST):
