@@ -33,11 +33,6 @@ def sql_array(elements: Iterable[str]) -> str:
     return "array(" + ", ".join(elements) + ")"
 
 
-def texts(values: Iterable[str]) -> Column:
-    """A constant array of strings, built in one call however many there are."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
-
-
 def sql_sum(terms: Iterable[str]) -> str:
     """A sum as a balanced SQL expression, which stays shallow for hundreds of terms."""
     terms = list(terms)
@@ -119,22 +114,32 @@ def position_in(value: Column, listed: Sequence) -> Column:
     return (F.array_position(F.lit(list(listed)), value) - 1).cast("int")
 
 
-def melt(df: DataFrame, names: Sequence[str], values: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """One row ``(keep..., variable, value)`` per element of an array of named values, so one scan serves all.
+def melt(df: DataFrame, values: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """One row ``(keep..., variable, value)`` per element of an array, so that one scan serves many columns.
 
-    Unlike ``unpivot``, this generates the code of the following steps once and not once per column.
+    ``variable`` is the element's position, which is cheaper to group by than a name. Unlike ``unpivot``,
+    this generates the code of the following steps once and not once per column.
     """
-    cells = df.select(*map(column, keep), F.posexplode(values).alias("_place", "value"))
-    return cells.select(*map(column, keep), texts(names)[F.col("_place")].alias("variable"), "value")
+    return df.select(*map(column, keep), F.posexplode(values).alias("variable", "value"))
 
 
 def melt_numbers(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """:func:`melt` for numeric columns; values that are not finite become null."""
-    return melt(df, names, vector(names), keep).withColumn("value", finite("value"))
+    return melt(df, vector(names), keep).withColumn("value", finite("value"))
 
 
 def melt_text(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """:func:`melt` for columns of any type, as text. NaN becomes null, and negative zero becomes zero."""
     floats = set(float_columns(df))
     plain = (f"nanvl({quoted(name)}, NULL) + 0" if name in floats else quoted(name) for name in names)
-    return melt(df, names, F.expr(sql_array(f"string({value})" for value in plain)), keep)
+    return melt(df, F.expr(sql_array(f"string({value})" for value in plain)), keep)
+
+
+def name_at(names: Iterable[str], position: str = "variable") -> Column:
+    """The name that a column of positions stands for."""
+    return F.from_json(F.lit(json.dumps(list(names))), "array<string>")[F.col(position)]
+
+
+def name_variables(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Replace the positions that :func:`melt` gave by names, best after aggregating."""
+    return df.withColumn("variable", name_at(names))

@@ -38,9 +38,9 @@ class ClassStats:
         sizes, value = data.class_sizes(), F.col("value")
         cells = melt_numbers(data.train, data.features, [data.label]).groupBy(column(data.label), "variable")
         rows = cells.agg(F.avg(value), F.var_pop(value), F.sum(F.greatest(value, F.lit(0))), F.count_if(value > 0))
-        found = {(label, name): figures for label, name, *figures in rows.collect()}
-        cube = np.array([[found[label, name] for name in data.features] for label in sizes], dtype=float)
-        cube = cube.reshape(len(sizes), len(data.features), 4)
+        cube = np.zeros((len(sizes), len(data.features), 4))
+        for label, place, *figures in rows.collect():
+            cube[list(sizes).index(label), place] = figures
         return cls(list(sizes), np.array(list(sizes.values()), dtype=float), *cube.transpose(2, 0, 1))
 
     @property

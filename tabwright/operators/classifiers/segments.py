@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import column, quoted, sql_number
+from tabwright.functions.columns import column, quoted, sql_array, sql_number
 from tabwright.operators.distributions import Distribution
 from tabwright.operators.labelled import Labelled
 from tabwright.operators.sampling import TAG, TEST, TRAIN
@@ -60,7 +60,7 @@ def _leaf(rules: Sequence[Rule]) -> Column:
 
 def _split_level(data: Labelled, rules: Sequence[Rule], thresholds: Sequence[Sequence[float]]) -> list[Rule]:
     """Count Train by leaf, feature, bin and class, and split each leaf where that removes most entropy."""
-    cuts = "array(" + ", ".join("array(" + ", ".join(map(sql_number, values)) + ")" for values in thresholds) + ")"
+    cuts = sql_array(sql_array(map(sql_number, values)) for values in thresholds)
     positive = (column(data.label) == 1).cast("int").alias("positive")
     cells = data.train.select(_leaf(rules).alias("leaf"), positive, F.posexplode(data.vector).alias("feature", "value"))
     bin_no = F.expr(f"size(filter({cuts}[feature], cut -> cut < value))")

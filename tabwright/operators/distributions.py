@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import equal_width_bin, finite, melt_numbers, named
+from tabwright.functions.columns import equal_width_bin, finite, melt_numbers, name_variables, named
 from tabwright.operators.choosing import is_first
 from tabwright.operators.joins import align_join, join_by_part
 from tabwright.operators.ordering import PIECE, expand_range, running_sums, sorted_pieces
@@ -59,7 +59,9 @@ class Distribution:
     @classmethod
     def of_columns(cls, df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> Distribution:
         """The finite values of several columns, told apart by the key ``variable``."""
-        return cls.of(melt_numbers(df, names, by), "value", [*by, "variable"])
+        keys = (*by, "variable")
+        counts = melt_numbers(df, names, by).groupBy(*keys, "value").agg(F.count("*").alias("weight"))
+        return cls(sorted_pieces(name_variables(counts, names), keys, ["value"]), keys)
 
     def describe(self, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
         """``n_rows``, ``n`` values, ``mean``, sample ``std``, the extremes and interpolated quantiles."""

@@ -14,10 +14,13 @@ from tabwright.functions.columns import (
     column,
     finite,
     melt_text,
+    name_at,
+    name_variables,
     nan_to_null,
     null_count,
     numeric_columns,
     quoted,
+    sql_array,
     sql_number,
 )
 from tabwright.operators.neighbours.join import CELL_ROWS, knn_join
@@ -42,7 +45,7 @@ class Imputer:
         """Learn the fills of those number, text and boolean columns that have any value."""
         numbers, n = numeric_columns(df), F.col("count")
         number = F.when(F.col("variable").isin(numbers), F.col("value").cast("double"))
-        counts = melt_text(df, names).dropna().groupBy("variable", "value").count()
+        counts = name_variables(melt_text(df, names).dropna().groupBy("variable", "value").count(), names)
         commonest = F.min(F.struct(-n, number.alias("number"), "value"))
         summaries = counts.groupBy("variable").agg(F.count("*"), F.sum(number * n) / F.sum(n), commonest)
         fills = {}
@@ -78,7 +81,7 @@ def nearest_fills(
     n_rows, n_gaps, *means = numbers.agg(
         F.count("*"), F.sum(null_count(names)), *[F.avg(column(x)) for x in names]
     ).first()
-    point = "array(" + ", ".join(f"coalesce({quoted(name)}, {sql_number(math.nan)})" for name in names) + ")"
+    point = sql_array(f"coalesce({quoted(name)}, {sql_number(math.nan)})" for name in names)
     donors = numbers.selectExpr(f"{quoted(id_column)} AS id", f"{point} AS vector", f"{point} AS point")
     cells = numbers.where(null_count(names) > 0).selectExpr(
         f"{quoted(id_column)} AS row_id", f"{point} AS point", f"posexplode({point}) AS (axis, value)"
@@ -95,9 +98,9 @@ def nearest_fills(
     )
     return found.select(
         F.col("row_id").alias(id_column),
-        F.lit(list(names))[F.col("axis")].alias("variable"),
+        name_at(names, "axis").alias("variable"),
         F.size("neighbours").alias("n_donors"),
-        F.coalesce(donated, F.expr("array(" + ", ".join(map(sql_number, means)) + ")[axis]")).alias("filled_value"),
+        F.coalesce(donated, F.expr(sql_array(map(sql_number, means)) + "[axis]")).alias("filled_value"),
     )
 
 

@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructType
 
 from tabwright.functions.columns import column
 from tabwright.runtime import materialize
@@ -56,7 +57,7 @@ class Lookup:
     def of(cls, table: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> Lookup:
         """Compute the table and weigh it against the limit for broadcasts."""
         table = materialize(table)
-        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+        row_bytes = _size_in_bytes(F.struct("*"), table.schema) + _ROW_OVERHEAD_BYTES
         return cls(table, keys, (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes)
 
     def join(self, rows: DataFrame, defaults: Mapping[str, object] | None = None) -> DataFrame:
@@ -75,6 +76,17 @@ def lookup_join(
     return Lookup.of(table, keys).join(rows, defaults)
 
 
+def _size_in_bytes(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        return sum((_size_in_bytes(value[field.name], field.dataType) for field in data_type), F.lit(16))
+    if isinstance(data_type, ArrayType):
+        sizes = F.transform(value, lambda element: _size_in_bytes(element, data_type.elementType))
+        return F.coalesce(F.aggregate(sizes, F.lit(16), lambda total, size: total + size), F.lit(8))
+    if isinstance(data_type, NumericType | BooleanType):
+        return F.lit(8)
+    return F.coalesce(F.octet_length(value.cast("string")), F.lit(0)) + 16
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     share = F.count("*") / max(rows.count(), 1)
     salts = rows.groupBy(*map(column, keys)).agg(F.ceil(share * SALTS).alias("_salts"))

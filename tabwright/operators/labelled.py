@@ -32,8 +32,8 @@ def feature_stats(df: DataFrame, names: Collection[str]) -> dict[str, FeatureSta
     mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
     variables = melt_numbers(df, list(names)).groupBy("variable")
     rows = variables.agg(F.min(value), F.max(value), mean, F.stddev_pop(value), F.var_samp(value)).collect()
-    found = {name: FeatureStats(*figures) for name, *figures in rows}
-    return {name: found.get(name, FeatureStats()) for name in names}
+    found = {place: FeatureStats(*figures) for place, *figures in rows}
+    return {name: found.get(place, FeatureStats()) for place, name in enumerate(names)}
 
 
 @dataclass(frozen=True)

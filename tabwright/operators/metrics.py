@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import column, melt_numbers
+from tabwright.functions.columns import column, melt_numbers, name_at
 from tabwright.operators.ordering import running_sums, sorted_pieces
 from tabwright.operators.sampling import MAX_CLASSES
 from tabwright.runtime import collect_bounded, small_table
@@ -99,7 +99,8 @@ def roc_curves(df: DataFrame, scorers: Sequence[str], label: str) -> DataFrame:
     strip = "try_divide(negatives, total_fp) * try_divide(running_tp - positives / 2, total_tp)"
     # The areas are one row per scorer.
     areas = F.broadcast(points.groupBy("scorer").agg(F.expr(f"sum({strip}) AS auc")))
-    return points.join(areas, "scorer").selectExpr(
+    curves = points.join(areas, "scorer").withColumn("scorer", name_at(scorers, "scorer"))
+    return curves.selectExpr(
         "scorer",
         "running_points AS point_no",
         "threshold",

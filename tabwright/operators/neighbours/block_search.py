@@ -8,8 +8,8 @@ from tabwright.operators.neighbours.distances import DECIMALS, Distance
 from tabwright.operators.neighbours.regions import Regions, bounding_box
 
 UNIT = 10.0**-DECIMALS
-_TILE_POINTS = 1024
-_STEP_CELLS = 49_152
+_TILE_POINTS = 512
+_STEP_CELLS = 131_072
 
 
 class Block:

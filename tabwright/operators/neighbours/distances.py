@@ -24,22 +24,36 @@ class Distance:
         return self.between(queries, np.clip(queries, low, high))
 
 
-class Coordinatewise(Distance):
-    """Absolute coordinate differences, added up (Manhattan) or maximised (Chebyshev)."""
+class Manhattan(Distance):
+    """The sum of the coordinate differences, screened in single precision as a + b - 2 min(a, b)."""
 
-    def __init__(self, combine: np.ufunc):
-        self.combine = combine
+    def between(self, a, b):
+        return np.abs(a - b).sum(axis=1)
+
+    def screen(self, queries, points):
+        queries, points = (np.clip(side - points[0], -1e30, 1e30) for side in (queries, points))
+        overlap = np.zeros((len(queries), len(points)), dtype=np.float32)
+        least = np.empty_like(overlap)
+        for ours, theirs in zip(queries.T.astype(np.float32), points.T.astype(np.float32, order="C")):
+            overlap += np.minimum(ours[:, None], theirs, out=least)
+        allowance = 2 * (points.shape[1] + 1) * float(np.finfo(np.float32).eps)
+        ours, theirs = ((side - allowance * np.abs(side)).sum(axis=1) for side in (queries, points))
+        return np.maximum(ours[:, None] + theirs - 2 * overlap, 0)
+
+
+class Chebyshev(Distance):
+    """The largest coordinate difference."""
 
     def between(self, a, b):
-        return self.combine.reduce(np.abs(a - b), axis=1)
+        return np.abs(a - b).max(axis=1)
 
     def screen(self, queries, points):
-        total = np.zeros((len(queries), len(points)))
-        gap = np.empty_like(total)
+        largest = np.zeros((len(queries), len(points)))
+        gap = np.empty_like(largest)
         for ours, theirs in zip(queries.T, np.ascontiguousarray(points.T)):
             np.subtract(ours[:, None], theirs, out=gap)
-            self.combine(total, np.abs(gap, out=gap), out=total)
-        return total
+            np.maximum(largest, np.abs(gap, out=gap), out=largest)
+        return largest
 
 
 class Euclidean(Distance):
@@ -85,8 +99,8 @@ class EuclideanWithGaps(Distance):
 
 
 DISTANCES = {
-    "manhattan": Coordinatewise(np.add),
+    "manhattan": Manhattan(),
     "euclidean": Euclidean(),
-    "chebyshev": Coordinatewise(np.maximum),
+    "chebyshev": Chebyshev(),
     "euclidean_with_gaps": EuclideanWithGaps(),
 }

@@ -116,6 +116,7 @@ class _Search:
             lanes, slices = max(math.ceil(count / lane_rows), 1), max(math.ceil(pool_sizes[cell] / self.cell_rows), 1)
             layout.append((cell, lanes, slices, n_tasks))
             n_tasks += lanes * slices
+        # The layout is one row per cell, and the cells come from a sample of bounded size.
         cells = F.broadcast(small_table(spark, layout, "_cell int, _lanes int, _slices int, _first_task int"))
 
         def dealt(side: DataFrame, own: str, other: str, task: Column) -> DataFrame:
@@ -145,7 +146,8 @@ class _Search:
 
     def _cut_into_cells(self, pool: DataFrame, n_pool: int) -> tuple[DataFrame, Regions]:
         """Drop the copies that can never be a neighbour, and place the rest by a bounded sample."""
-        copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+        # The hash only speeds up the sort, which would otherwise compare whole vectors.
+        copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
         pool = materialize(
             spread(pool.withColumn("_copy", copy_no).where(F.col("_copy") <= self.k).drop("_copy"), n_pool)
         )

@@ -8,7 +8,7 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, TimestampNTZType, TimestampType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, TimestampNTZType, TimestampType
 
 from tabwright.functions.columns import (
     all_present,
@@ -17,29 +17,33 @@ from tabwright.functions.columns import (
     columns_of_type,
     equal_width_bin,
     finite,
+    melt_numbers,
     melt_text,
+    name_at,
+    name_variables,
     nan_to_null,
     non_finite_to_null,
     null_count,
     numeric_columns,
+    quoted,
     sql_array,
     sql_number,
-    texts,
-    vector,
 )
 from tabwright.functions.text import parse_strictly
 from tabwright.functions.times import parse_iso_date, parse_us_timestamp
 from tabwright.operators.correlation import target_correlation
 from tabwright.operators.distributions import Distribution
 from tabwright.operators.joins import align_join, stack
-from tabwright.runtime import materialize, run_concurrently, small_table, spread
+from tabwright.operators.sampling import MAX_CLASSES
+from tabwright.runtime import collect_bounded, materialize, run_concurrently, small_table, spread
 
 # Texts that stand for a missing value, compared in upper case.
 MISSING_SENTINELS = ("UNKNOWN", "UNABLE TO DETERMINE", "NOT APPLICABLE", "?", "MISSING")
 ID_LIKE_SHARE = 0.9
 
-_HLL_LOG2_BUCKETS = 14
-_QUANTILE_ACCURACY = 5_000
+# Sketch sizes for a standard error of 0.8% in distinct counts and a rank error below 0.04% in quantiles.
+_HLL_LOG2_BUCKETS, _KLL_ITEMS = 14, 8_192
+_SKETCH_GROUPS = 512
 
 
 def present_counts(df: DataFrame) -> tuple[int, dict[str, int]]:
@@ -77,6 +81,7 @@ def variable_profile(df: DataFrame, sentinels: Sequence[str] = MISSING_SENTINELS
     """
     variable, value, n = F.col("variable"), F.col("value"), F.col("n")
     counts = melt_text(df, df.columns).groupBy(variable, value).agg(F.count("*").alias("n"))
+    counts = name_variables(counts, df.columns)
     every_column = small_table(df.sparkSession, [(name, None, 0) for name in df.columns], counts.schema.toNullable())
     dates = columns_of_type(df, (DateType, TimestampType, TimestampNTZType))
     is_number = variable.isin(numeric_columns(df)) | parse_strictly(value, DoubleType()).isNotNull()
@@ -125,7 +130,7 @@ def value_counts(df: DataFrame, names: Sequence[str], by: Sequence[str] = (), to
         counts = counts.withColumn("rank_no", rank).where(F.col("rank_no") <= top)
     # Without groups, the totals are one row per column.
     joined = align_join(counts, totals if by else F.broadcast(totals), keys)
-    return joined.withColumn("share", F.col("n") / F.col("_total")).drop("_total")
+    return name_variables(joined, names).withColumn("share", F.col("n") / F.col("_total")).drop("_total")
 
 
 def level_counts(df: DataFrame, levels: Mapping[str, Column]) -> DataFrame:
@@ -145,11 +150,10 @@ def histograms(df: DataFrame, names: Sequence[str], bins: int = 20) -> DataFrame
         [(name, number, low, (high - low) / bins) for name, (low, high) in ranges.items() for number in range(bins)],
         "variable string, bin_no int, low double, width double",
     )
-    cells = df.select(F.posexplode(vector(names)).alias("place", "value"))
     ends = zip(*(ranges.get(name, (0.0, 1.0)) for name in names))
-    low, high = (F.expr(sql_array(map(sql_number, end)) + "[place]") for end in ends)
-    counts = cells.groupBy("place", equal_width_bin(finite("value"), low, high, bins).alias("bin_no")).count()
-    counts = counts.withColumn("variable", texts(names)[F.col("place")])
+    low, high = (F.expr(sql_array(map(sql_number, end)) + "[variable]") for end in ends)
+    bin_no = equal_width_bin(F.col("value"), low, high, bins).alias("bin_no")
+    counts = name_variables(melt_numbers(df, names).groupBy("variable", bin_no).count(), names)
     n, width = F.coalesce("count", F.lit(0)), F.col("width")
     bin_low = F.col("low") + F.col("bin_no") * width
     return frame.join(counts, ["variable", "bin_no"], "left").select(
@@ -182,8 +186,8 @@ def pair_sparsity(df: DataFrame, names: Sequence[str], label: str, bins: int = 2
     shares = counts.groupBy("x", "y").agg((occupied / bins**2).alias("occupied_share"))
     # The shares are one row per pair of columns.
     return counts.join(F.broadcast(shares), ["x", "y"]).select(
-        F.lit(names)[F.col("x")].alias("var_x"),
-        F.lit(names)[F.col("y")].alias("var_y"),
+        name_at(names, "x").alias("var_x"),
+        name_at(names, "y").alias("var_y"),
         "bin_x",
         "bin_y",
         column(label),
@@ -219,26 +223,27 @@ def missing_by_class(df: DataFrame, label: str) -> DataFrame:
 
 
 def overview(df: DataFrame, target: str, top: int = 10) -> DataFrame:
-    """A first look at a table with a boolean target, as rows ``(section, variable, item, amount)``."""
+    """A first look at a table and its target, as rows ``(section, variable, item, amount)``."""
     spark, df = df.sparkSession, non_finite_to_null(df)
     numbers, categories = numeric_columns(df, [target]), categorical_columns(df)
-    flagged = df.withColumn(target, column(target).try_cast("boolean"))
-    (n_rows, present), n_different, summary, commonest, correlations, positive_share = run_concurrently(
+    labels = value_counts(df, [target]).select("value", "share")
+    (n_rows, present), n_different, summary, commonest, correlations, shares = run_concurrently(
         spark,
         lambda: present_counts(df),
         lambda: df.distinct().count(),
         lambda: materialize(Distribution.of_columns(df, numbers).describe()),
         lambda: value_counts(df, categories, top=top).collect() if categories else [],
-        lambda: materialize(target_correlation(flagged, numbers, target)),
-        lambda: flagged.agg(F.avg(column(target).cast("int"))).first()[0],
+        lambda: materialize(target_correlation(df, numbers, target)),
+        lambda: dict(collect_bounded(labels, MAX_CLASSES, f"classes of {target!r}")),
     )
+    if target in columns_of_type(df, BooleanType):
+        shares = dict.fromkeys(("true", "false"), 0.0 if shares else None) | shares
     n_distinct = {row.variable: row.n_distinct for row in commonest}
     facts = [
         ("shape", "*", "rows", n_rows),
         ("shape", "*", "columns", len(df.columns)),
         ("shape", "*", "duplicates", n_rows - n_different),
-        ("target", target, "true", positive_share),
-        ("target", target, "false", None if positive_share is None else 1 - positive_share),
+        *[("target", target, label, share) for label, share in shares.items()],
         *[("missing", name, "nulls", n_rows - count) for name, count in present.items() if count < n_rows],
         *[("distinct", name, "count", n_distinct.get(name, 0)) for name in categories],
         *[("top", row.variable, row.value, row.n) for row in commonest],
@@ -254,21 +259,35 @@ def overview(df: DataFrame, target: str, top: int = 10) -> DataFrame:
 
 
 def approximate_profile(df: DataFrame, numbers: Sequence[str]) -> DataFrame:
-    """Sketched distinct counts of all columns and quartiles of ``numbers``; only the sketches are shuffled."""
+    """Sketched distinct counts of all columns and quartiles of ``numbers``.
 
-    def figures(name: str) -> Column:
-        value = column(name)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_LOG2_BUCKETS)
-        extent = [F.lit(None)] * 5
+    Only sketches are shuffled, and they are merged in two steps so that no task receives them all.
+    """
+    sketches, profiles = [], []
+    for i, name in enumerate(df.columns):
+        x, extent = quoted(name), "array_repeat(double(NULL), 5)"
+        sketches += [
+            f"count({x}) AS n{i}",
+            f"hll_sketch_agg(IF({x} IS NULL, NULL, xxhash64({x})), {_HLL_LOG2_BUCKETS}) AS hll{i}",
+        ]
         if name in numbers:
-            quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
-            extent = [F.min(value), quartiles[0], quartiles[1], quartiles[2], F.max(value)]
-        return F.struct(
-            F.lit(name).alias("variable"),
-            F.count(value).alias("n"),
-            F.least(F.hll_sketch_estimate(sketch), F.count(value)).alias("approx_distinct"),
-            *[x.cast("double").alias(item) for x, item in zip(extent, ("min_value", "q1", "q2", "q3", "max_value"))],
-        )
-
-    rows = non_finite_to_null(spread(df, df.count()))
-    return rows.agg(F.array(*map(figures, df.columns)).alias("columns")).select(F.inline_outer("columns"))
+            sketches += [
+                f"double(min({x})) AS min{i}",
+                f"double(max({x})) AS max{i}",
+                f"kll_sketch_agg_double(double({x}), {_KLL_ITEMS}) AS kll{i}",
+            ]
+            quartiles = f"kll_sketch_get_quantile_double(kll_merge_agg_double(kll{i}), array(0.25D, 0.5D, 0.75D))"
+            extent = f"IF(sum(n{i}) > 0, concat(array(min(min{i})), {quartiles}, array(max(max{i}))), {extent})"
+        profiles.append(f"(coalesce(sum(n{i}), 0), hll_sketch_estimate(hll_union_agg(hll{i})), {extent})")
+    rows = non_finite_to_null(spread(df, df.count())).withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS)
+    merged = rows.groupBy("_group").agg(*map(F.expr, sketches)).agg(F.expr(f"{sql_array(profiles)} AS profiles"))
+    columns = name_variables(merged.selectExpr("posexplode_outer(profiles) AS (variable, profile)"), df.columns)
+    return columns.selectExpr(
+        "variable",
+        "profile.col1 AS n",
+        "least(profile.col1, profile.col2) AS approx_distinct",
+        *[
+            f"profile.col3[{place}] AS {name}"
+            for place, name in enumerate(("min_value", "q1", "q2", "q3", "max_value"))
+        ],
+    )

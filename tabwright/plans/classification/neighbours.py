@@ -19,7 +19,7 @@ def knn_join(spark: SparkSession, source: str, *, k: int = 5, metrics: Sequence[
     return _nearest_cases(spark, source, k, metrics, slack=0.0)
 
 
-def approx_knn_join(spark: SparkSession, source: str, *, k: int = 5, slack: float = 0.75) -> DataFrame:
+def approx_knn_join(spark: SparkSession, source: str, *, k: int = 5, slack: float = 0.5) -> DataFrame:
     """Near Train cases of every Test case at less cost; none is over ``1 + slack`` times as far as the exact one."""
     return _nearest_cases(spark, source, k, ["euclidean"], slack).drop("metric")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import column, melt_numbers, numeric_columns, position_in
+from tabwright.functions.columns import column, melt_numbers, name_at, numeric_columns
 from tabwright.operators.cleaning import clean_minimally
 from tabwright.operators.joins import stack
 from tabwright.operators.labelled import Labelled
@@ -49,12 +49,14 @@ def split_tagged_table(spark: SparkSession, source: str, output_dir: str | None
         loaded = Labelled.of_sets(train, test, data.label, data.id_column)
         folder.report("layout.json", {"features": loaded.features, "train_labels": list(loaded.class_sizes())})
         values = melt_numbers(loaded.rows, loaded.features, [TAG, loaded.label])
-        return values.groupBy(TAG, column(loaded.label).alias("class_value"), F.col("variable").alias("feature")).agg(
-            (position_in(F.col("variable"), loaded.features) + 1).alias("feature_no"),
+        groups = values.groupBy(TAG, column(loaded.label).alias("class_value"), "variable")
+        return groups.agg(
+            name_at(loaded.features).alias("feature"),
+            (F.col("variable") + 1).alias("feature_no"),
             F.count("*").alias("n"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             F.avg("value").alias("mean"),
-        )
+        ).drop("variable")
 
     return stack(dict(zip(tables, map_concurrently(spark, round_trip, tables))), "dataset")

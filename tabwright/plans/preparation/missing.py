@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import column, melt_text, nan_to_null, null_count, numeric_columns
+from tabwright.functions.columns import column, melt_text, name_variables, nan_to_null, null_count, numeric_columns
 from tabwright.operators.cleaning import drop_sparse
 from tabwright.operators.imputation import Imputer, apply_fills, nearest_fills
 from tabwright.runtime import materialize, small_table
@@ -46,7 +46,8 @@ def impute_by_filling(spark: SparkSession, source: str, output_dir: str | None =
         rows.append({"variable": name, "kind": kind, f"frequent_{form}": frequent, f"constant_{form}": constant})
     values = "frequent_number double, constant_number double, frequent_text string, constant_text string"
     fills = small_table(spark, rows, f"variable string, kind string, {values}")
-    gaps = melt_text(crashes, crashes.columns, ["crash_id"]).where("value IS NULL")
+    gaps = name_variables(melt_text(crashes, crashes.columns, ["crash_id"]).where("value IS NULL"), crashes.columns)
+    # The fills are one row per column.
     return gaps.join(F.broadcast(fills), "variable").select("crash_id", *fills.columns)
 
 

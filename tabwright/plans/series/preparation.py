@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 
 from tabwright.operators.sampling import TAG
 from tabwright.operators.series.frame import IS_TRAIN, Series
-from tabwright.operators.series.recipes import Recipe, choose_recipes
+from tabwright.operators.series.recipes import Recipe, apply_recipes, choose_recipes
 from tabwright.operators.series.transforms import (
     DAILY_SEASON,
     ORIGINAL,
@@ -21,6 +21,8 @@ from tabwright.operators.series.transforms import (
 from tabwright.plans.datasets import COUNTER, COUNTS, traffic_series
 from tabwright.sources.output import Output
 
+_SAVED_RECIPES = "counter_id long, grain string, difference int, window int"
+
 
 def difference_and_smooth(spark: SparkSession, source: str) -> DataFrame:
     """Differences and trailing means of every series, with and without carrying Train history into Test."""
@@ -64,10 +66,18 @@ def replay_series_recipe(
     grain: str = ORIGINAL,
     difference: int = 1,
     window: int = 50,
+    recipes_path: str | None = None,
 ) -> DataFrame:
-    """Standardise all five counts, apply one recipe to them, and save the multivariate series with their scalers."""
+    """Standardise all five counts, apply a recipe to them, and save the multivariate series with their scalers.
+
+    With ``recipes_path``, the ``recipes.json`` of :func:`series_recipe_tournament`, each counter gets its own.
+    """
     recipe, output = Recipe(grain, difference, window), Output.of(spark, output_dir, "replay_series_recipe")
-    series = recipe.apply(_standardised(traffic_series(spark, source, COUNTS).split(), output)).materialized()
+    series = _standardised(traffic_series(spark, source, COUNTS).split(), output)
+    if recipes_path:
+        series = apply_recipes(series, spark.read.json(recipes_path, _SAVED_RECIPES)).materialized()
+    else:
+        series = recipe.apply(series).materialized()
     output.write(_both_sets(series))
     return series.tagged().select(*COUNTER, "ts", TAG, *COUNTS)
 

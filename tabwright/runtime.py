@@ -21,6 +21,7 @@ R = TypeVar("R")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 ROWS_PER_TASK = 500_000
+_ROWS_PER_SCAN_TASK = 200_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,7 +72,7 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
 def spread(df: DataFrame, n_rows: int) -> DataFrame:
     """Use all cores on an input so small that its scan has few partitions; leave a large one unshuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if n_rows < cores * ROWS_PER_TASK else df
+    return df.repartition(cores) if n_rows < cores * _ROWS_PER_SCAN_TASK else df
 
 
 def before_expanding(df: DataFrame, keys: Sequence[str]) -> DataFrame:

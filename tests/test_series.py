@@ -12,6 +12,7 @@ from tabwright.operators.series import calendar, diagnostics, transforms
 from tabwright.operators.series.frame import Series
 from tabwright.operators.series.recipes import Recipe, apply_recipes
 from tabwright.plans.datasets import traffic_series
+from tabwright.plans.series.preparation import replay_series_recipe
 from tests import brute_force
 from tests.comparison import assert_same_rows, assert_same_table
 
@@ -118,3 +119,9 @@ def test_recipes_are_chosen_greedily(run):
     assert_same_rows(run.rows.itertuples(index=False), expected)
     final = run.rows.query("chosen and step_no == 3")
     assert len(run.saved("recipes.json")) == len(final) and len(run.saved("train.csv")) == final.n_train.sum()
+
+
+@pytest.mark.job("series_recipe_tournament", "odd")
+def test_saved_recipes_can_be_replayed_on_all_counts(spark, run):
+    replayed = replay_series_recipe(spark, run.source, recipes_path=str(run.output / "recipes.json")).toPandas()
+    assert set(replayed.counter_id) == set(run.rows.counter_id) and replayed.notna().all(axis=None)
