@@ -48,7 +48,8 @@ def synthetic_cases(data: Labelled, k: int = 5, seed: int = DEFAULT_SEED) -> Dat
 
 
 def _interpolate(data: Labelled, label: int, numbers: range, k: int, seed: int) -> DataFrame:
-    spark, size = data.rows.sparkSession, data.class_sizes()[label]
+    spark = data.rows.sparkSession
+    size = data.class_sizes()[label]
     members = data.train.where(column(data.label) == label)
     cases = members.select(column(data.id_column).alias("id"), data.vector.alias("vector"), data.vector.alias("point"))
     found = knn_join(cases, cases, k, exclude_self=True, sizes=(size, size))

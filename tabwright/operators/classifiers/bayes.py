@@ -65,7 +65,8 @@ class BayesModel(Model):
 
     @classmethod
     def predict_all(cls, models: Sequence[Self], rows: DataFrame, id_column: str, n_rows: int) -> DataFrame:
-        rows, parts = spread(rows, n_rows) if len(models) > len(DEFAULT_SMOOTHING) else rows, []
+        rows = spread(rows, n_rows) if len(models) > len(DEFAULT_SMOOTHING) else rows
+        parts = []
         for places in places_by(models, lambda model: model.variant).values():
             model = models[places[0]]
             settings = ", ".join(f"({place}, {sql_number(models[place].smoothing)})" for place in places)
@@ -89,7 +90,8 @@ class BayesModel(Model):
 
     def _log_joint(self, smoothing: str) -> dict[int, str]:
         """SQL for each class's log prior plus the row's log likelihood, up to a common constant."""
-        stats, names = self.stats, [quoted(name) for name in self.features]
+        stats = self.stats
+        names = [quoted(name) for name in self.features]
         joint = {}
         for c, label in enumerate(stats.classes):
             if self.variant == "gaussian":

@@ -30,14 +30,19 @@ class BinnedRows:
         ``offer`` draws the features that each of so many nodes may use. Returns a row per node, breadth
         first, with its feature, threshold, gain and summed terms; and each row's leaf.
         """
-        rows, leaves = np.flatnonzero(terms.any(axis=0)), np.zeros(terms.shape[1], dtype=int)
-        slot, totals, levels, first = np.zeros(len(rows), dtype=int), terms.sum(axis=1)[:, None], [], 0
+        rows = np.flatnonzero(terms.any(axis=0))
+        leaves = np.zeros(terms.shape[1], dtype=int)
+        slot = np.zeros(len(rows), dtype=int)
+        totals = terms.sum(axis=1)[:, None]
+        levels = []
+        first = 0
         while n_nodes := totals.shape[1]:
             leaves[rows], first = first + slot, first + n_nodes
             if len(levels) == max_depth:
                 levels.append(np.vstack([np.zeros((3, n_nodes)), totals]))
                 break
-            nodes, offered = np.arange(n_nodes), offer(n_nodes) if offer else None
+            nodes = np.arange(n_nodes)
+            offered = offer(n_nodes) if offer else None
             bins = self.bins.take(rows, axis=1) if offered is None else self.bins[offered[slot].T, rows]
             shape = (n_nodes, len(bins), BINS)
             cells = (bins + BINS * (np.arange(len(bins))[:, None] + len(bins) * slot)).ravel()
@@ -45,8 +50,10 @@ class BinnedRows:
             left = sums.reshape(-1, *shape).cumsum(axis=3).reshape(len(terms), n_nodes, -1)
             qualities = quality(left) + quality(totals[:, :, None] - left)
             best = qualities.argmax(axis=1)
-            gain, (feature, cut) = qualities[nodes, best] - quality(totals), np.divmod(best, BINS)
-            feature, splits = feature if offered is None else offered[nodes, feature], gain > _MIN_GAIN
+            gain = qualities[nodes, best] - quality(totals)
+            feature, cut = np.divmod(best, BINS)
+            feature = feature if offered is None else offered[nodes, feature]
+            splits = gain > _MIN_GAIN
             levels.append(np.vstack([feature, self.edges[feature, cut], gain * splits, totals]))
 
             rows, slot = rows[splits[slot]], slot[splits[slot]]

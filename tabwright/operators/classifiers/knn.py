@@ -31,7 +31,8 @@ class KnnModel(Model):
         features, pool = models[0].features, models[0].pool
         others = F.struct(*[column(name) for name in rows.columns if name not in features])
         queries = rows.select(column(id_column).alias("id"), vector(features).alias("vector"), others.alias("row"))
-        k, metrics = max(model.k for model in models), sorted({model.metric for model in models})
+        k = max(model.k for model in models)
+        metrics = sorted({model.metric for model in models})
         found = knn_join(queries, pool, k, metrics, sizes=(n_rows, models[0].pool_size))
         settings = ", ".join(f"({place}, '{model.metric}', {model.k})" for place, model in enumerate(models))
         ballots = found.selectExpr(

@@ -36,7 +36,8 @@ class _Descent:
 
     def absorb(self, measured: np.ndarray, n_rows: int) -> None:
         """Step on from the trial point if it is better, or else try half the step."""
-        size, strength = len(self.trial), 1 / (self.setting["C"] * n_rows)
+        size = len(self.trial)
+        strength = 1 / (self.setting["C"] * n_rows)
         l1, l2 = (strength * (self.setting["penalty"] == name) * (np.arange(size) > 0) for name in ("l1", "l2"))
         objective = measured[0] + l1 @ abs(self.trial) + l2 @ self.trial**2 / 2
         gain = self.objective - objective
@@ -47,7 +48,8 @@ class _Descent:
         if gain < 0:
             self.trial = (self.best + self.trial) / 2
             return
-        slope, curvature = measured[1 : 1 + size] + l2 * self.trial, measured[1 + size :].reshape(size, size)
+        slope = measured[1 : 1 + size] + l2 * self.trial
+        curvature = measured[1 + size :].reshape(size, size)
         self.best, self.objective = self.trial, objective
         self.trial = _minimise_quadratic(self.best, slope, curvature + np.diag(l2 + 1e-12), l1)
 
@@ -59,7 +61,8 @@ def fit_logistic_sweep(
     sizes = data.require_classes().class_sizes()
     if set(sizes) != {0, 1} or len(data.features) > _MAX_FEATURES:
         return fit_logistic(data, settings)
-    centre, origin = np.array([stats.mean for stats in data.stats.values()]), np.zeros(len(data.features) + 1)
+    centre = np.array([stats.mean for stats in data.stats.values()])
+    origin = np.zeros(len(data.features) + 1)
     descents = [_Descent({**DEFAULTS, **setting}, origin, origin) for setting in settings]
     shards = Shards.of(data, 1, shard_rows)
     while active := [number for number, descent in enumerate(descents) if not descent.finished]:

@@ -71,7 +71,8 @@ class Study:
         min_gain: float = MIN_GAIN,
     ) -> Study:
         """Fit and score every setting; a later one leads only by a gain above ``min_gain``."""
-        metric, models = metric_column(metric), family(data, settings)
+        metric = metric_column(metric)
+        models = family(data, settings)
         scores = evaluate(data, models, sets)
         return cls(data, settings, models, scores, leader([score[TEST][metric] for score in scores], min_gain))
 
@@ -144,7 +145,8 @@ def cross_validate(
     data: Labelled, grids: Mapping[str, tuple[Family, Sequence[Setting]]], n_folds: int = 3
 ) -> dict[str, Search]:
     """Pick each family's setting by mean accuracy over the same stratified folds of Train, the first on ties."""
-    spark, train = data.rows.sparkSession, data.require_classes().train
+    spark = data.rows.sparkSession
+    train = data.require_classes().train
     folded = materialize(train.withColumn("_fold", folds(train, data.id_column, n_folds, by=data.label)))
     splits = [
         data.with_rows(folded.withColumn(TAG, F.when(F.col("_fold") == fold, TEST).otherwise(TRAIN)))

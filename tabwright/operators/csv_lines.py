@@ -54,7 +54,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
     Lines are summarised by file and width first, so headers are joined to summaries and not to lines.
     """
-    value, width = F.col("value"), F.array_size("_fields").alias("width")
+    value = F.col("value")
+    width = F.array_size("_fields").alias("width")
     cells = _data_lines(lines).select("file_name", width, F.posexplode("_fields").alias("position", "field"))
     fits = [
         F.bool_and(value.isNull() | parse_strictly(value, data_type).isNotNull()).alias(name)

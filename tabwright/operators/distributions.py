@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import equal_width_bin, finite, melt_numbers, name_variables, named
 from tabwright.operators.choosing import is_first
-from tabwright.operators.joins import align_join, join_by_part
+from tabwright.operators.joins import align_join
 from tabwright.operators.ordering import PIECE, expand_range, running_sums, sorted_pieces
 from tabwright.runtime import before_expanding, materialize
 
@@ -200,7 +200,9 @@ class Distribution:
         return rows.groupBy(*self.keys).agg(*named(figures), *named(extent))
 
     def _beside(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        return join_by_part(self.counts, facts, self.keys, PIECE, F.col("_first"), F.col("_last"), how)
+        """Join per-group facts. Each piece gets its own copy, so a large group stays in many tasks."""
+        copies = facts.withColumn(PIECE, F.explode(F.sequence("_first", "_last")))
+        return align_join(self.counts, copies, [*self.keys, PIECE], how)
 
 
 def exact_quantile(df: DataFrame, name: str, p: float) -> float | None:
@@ -211,7 +213,9 @@ def exact_quantile(df: DataFrame, name: str, p: float) -> float | None:
 
 def fitted_densities(fits: DataFrame, keys: Sequence[str], points: int = 1000) -> DataFrame:
     """The three densities of :meth:`Distribution.fit` at even points from the minimum to the maximum."""
-    x, scale, shifted = F.col("x"), F.col("exp_scale"), F.col("x") - F.col("lognormal_loc")
+    x = F.col("x")
+    scale = F.col("exp_scale")
+    shifted = F.col("x") - F.col("lognormal_loc")
     return _even_points(fits, points).select(
         *keys,
         "point_no",

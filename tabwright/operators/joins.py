@@ -35,16 +35,6 @@ def align_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
-def join_by_part(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], part: str, first: Column, last: Column, how: str = "left"
-) -> DataFrame:
-    """Join per-group ``facts`` to groups that are cut into parts, numbered ``first`` to ``last``.
-
-    Each part gets its own copy of the facts, so the parts of a large group stay in different tasks.
-    """
-    return align_join(rows, facts.withColumn(part, F.explode(F.sequence(first, last))), [*keys, part], how)
-
-
 @dataclass(frozen=True)
 class Lookup:
     """A checkpointed table with one row per key, and whether it has been measured to be small."""

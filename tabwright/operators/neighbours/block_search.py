@@ -30,7 +30,8 @@ class Block:
         """
         # A complex number holds a rounded distance and a point number, and sorts by both in that order.
         best = np.empty((len(queries), k), dtype=complex)
-        best.real, best.imag = radii[:, None], len(self.points)
+        best.real = radii[:, None]
+        best.imag = len(self.points)
         home = self.regions.of_queries(queries)
         for tile, members in self.tiles.items():
             self._improve(best, queries, np.flatnonzero(home == tile), members, distance)
@@ -50,7 +51,8 @@ class Block:
         step = max(_STEP_CELLS // len(members), 1)
         for start in range(0, len(visitors), step):
             rows = visitors[start : start + step]
-            screened, worst = distance.screen(queries[rows], points), best[rows, -1]
+            screened = distance.screen(queries[rows], points)
+            worst = best[rows, -1]
             radius = worst.real.copy()
             unbounded = np.flatnonzero(np.isinf(radius))
             if len(unbounded) and len(members) > k:

@@ -64,7 +64,8 @@ class Euclidean(Distance):
         return np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
 
     def screen(self, queries, points):
-        queries, points = queries - points[0], points - points[0]
+        queries = queries - points[0]
+        points = points - points[0]
         # Shrinking the squared lengths covers what their sum with the product loses to cancellation.
         ours, theirs = ((1 - _RELATIVE_ERROR) * (side * side).sum(axis=1) for side in (queries, points))
         left = np.column_stack([-2 * queries, ours, np.ones(len(queries))])
@@ -85,8 +86,10 @@ class EuclideanWithGaps(Distance):
         return self._scaled((gaps * gaps).sum(axis=1), shared.sum(axis=1), lacking, a.shape[1])
 
     def screen(self, queries, points):
-        ours, theirs = np.isfinite(queries).astype(float), np.isfinite(points).astype(float)
-        a, b = np.where(ours, queries, 0), np.where(theirs, points, 0)
+        ours = np.isfinite(queries).astype(float)
+        theirs = np.isfinite(points).astype(float)
+        a = np.where(ours, queries, 0)
+        b = np.where(theirs, points, 0)
         squares = np.hstack(
             [(1 - _RELATIVE_ERROR) * np.hstack([a * a, ours]), -2 * a]
         ) @ np.hstack([theirs, b * b, b]).T

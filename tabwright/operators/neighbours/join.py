@@ -113,7 +113,8 @@ class _Search:
         lane_rows = min(max(per_core, _MIN_LANE_ROWS), CELL_ROWS)
         layout, n_tasks = [], 0
         for cell, count in sorted(visit_counts.items()):
-            lanes, slices = max(math.ceil(count / lane_rows), 1), max(math.ceil(pool_sizes[cell] / self.cell_rows), 1)
+            lanes = max(math.ceil(count / lane_rows), 1)
+            slices = max(math.ceil(pool_sizes[cell] / self.cell_rows), 1)
             layout.append((cell, lanes, slices, n_tasks))
             n_tasks += lanes * slices
         # The layout is one row per cell, and the cells come from a sample of bounded size.
@@ -166,7 +167,9 @@ class _Search:
         """Copy each query to every other cell that may hold a nearer point than its home cell did."""
         for batch in batches:
             for metric, rows in _by_metric(batch):
-                queries, radii, home = to_matrix(rows["vector"]), rows["_radius"].to_numpy(), rows["_cell"].to_numpy()
+                queries = to_matrix(rows["vector"])
+                radii = rows["_radius"].to_numpy()
+                home = rows["_cell"].to_numpy()
                 for cell, box in boxes.items():
                     wanted = (home != cell) & within_reach(DISTANCES[metric].to_box(queries, *box), radii, self.slack)
                     if wanted.any():
@@ -179,9 +182,12 @@ class _Search:
         block = Block(to_matrix(points["vector"])) if len(points) and len(lane) else None
         answers = []
         for metric, rows in _by_metric(lane) or [(None, lane)]:
-            query_no, point_no, distances = np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0)
+            query_no = np.zeros(0, dtype=int)
+            point_no = np.zeros(0, dtype=int)
+            distances = np.zeros(0)
             if block:
-                queries, distance = to_matrix(rows["vector"]), DISTANCES[metric]
+                queries = to_matrix(rows["vector"])
+                distance = DISTANCES[metric]
                 query_no, point_no = block.nearest(queries, rows["_radius"].to_numpy(), self.k, distance, self.slack)
                 distances = distance.between(queries[query_no], block.points[point_no])
             fields = [

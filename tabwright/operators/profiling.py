@@ -79,7 +79,9 @@ def variable_profile(df: DataFrame, sentinels: Sequence[str] = MISSING_SENTINELS
     The kind is the first that fits: ``binary`` (two values), ``numeric``, ``date``, ``symbolic``.
     Text is tested once per distinct value, not once per row.
     """
-    variable, value, n = F.col("variable"), F.col("value"), F.col("n")
+    variable = F.col("variable")
+    value = F.col("value")
+    n = F.col("n")
     counts = melt_text(df, df.columns).groupBy(variable, value).agg(F.count("*").alias("n"))
     counts = name_variables(counts, df.columns)
     every_column = small_table(df.sparkSession, [(name, None, 0) for name in df.columns], counts.schema.toNullable())
@@ -154,7 +156,8 @@ def histograms(df: DataFrame, names: Sequence[str], bins: int = 20) -> DataFrame
     low, high = (F.expr(sql_array(map(sql_number, end)) + "[variable]") for end in ends)
     bin_no = equal_width_bin(F.col("value"), low, high, bins).alias("bin_no")
     counts = name_variables(melt_numbers(df, names).groupBy("variable", bin_no).count(), names)
-    n, width = F.coalesce("count", F.lit(0)), F.col("width")
+    n = F.coalesce("count", F.lit(0))
+    width = F.col("width")
     bin_low = F.col("low") + F.col("bin_no") * width
     return frame.join(counts, ["variable", "bin_no"], "left").select(
         "variable",
@@ -225,7 +228,8 @@ def missing_by_class(df: DataFrame, label: str) -> DataFrame:
 def overview(df: DataFrame, target: str, top: int = 10) -> DataFrame:
     """A first look at a table and its target, as rows ``(section, variable, item, amount)``."""
     spark, df = df.sparkSession, non_finite_to_null(df)
-    numbers, categories = numeric_columns(df, [target]), categorical_columns(df)
+    numbers = numeric_columns(df, [target])
+    categories = categorical_columns(df)
     labels = value_counts(df, [target]).select("value", "share")
     (n_rows, present), n_different, summary, commonest, correlations, shares = run_concurrently(
         spark,
@@ -265,7 +269,8 @@ def approximate_profile(df: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """
     sketches, profiles = [], []
     for i, name in enumerate(df.columns):
-        x, extent = quoted(name), "array_repeat(double(NULL), 5)"
+        x = quoted(name)
+        extent = "array_repeat(double(NULL), 5)"
         sketches += [
             f"count({x}) AS n{i}",
             f"hll_sketch_agg(IF({x} IS NULL, NULL, xxhash64({x})), {_HLL_LOG2_BUCKETS}) AS hll{i}",

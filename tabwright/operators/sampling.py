@@ -90,7 +90,8 @@ class RandomOrder:
 
     def _cutting_keys(self, cuts: Mapping[object, Sequence[int]]) -> dict[object, list[int]]:
         searches = [_Search(stratum, rank) for stratum, ranks in cuts.items() for rank in ranks]
-        histogram, found = self._top_histogram, defaultdict(list)
+        histogram = self._top_histogram
+        found = defaultdict(list)
         for wider, shift in zip((64, *_SHIFTS), _SHIFTS):
             if not searches:
                 break

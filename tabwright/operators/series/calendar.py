@@ -101,7 +101,8 @@ def into_buckets(
     buckets = placed.groupBy(*keys, "_test", "_bucket").agg(F.count("*").alias("n_values"), *combined)
     # Naming every aggregate keeps both uses of the buckets identical, so Spark computes them once.
     occupied = buckets.where(F.concat_ws("", "n_values", *values) != "")
-    train, test = "IF(_test, NULL, _bucket)", "IF(_test, _bucket, NULL)"
+    train = "IF(_test, NULL, _bucket)"
+    test = "IF(_test, _bucket, NULL)"
     n_train, n_test = (f"coalesce(max({bucket}) - min({bucket}) + 1, 0)" for bucket in (train, test))
     ends = {"_train": f"min({train})", "_test_from": f"min({test})", "n_train": n_train, "n": f"{n_train} + {n_test}"}
     extents = occupied.groupBy(*keys).agg(*[F.expr(f"{formula} AS {name}") for name, formula in ends.items()])
@@ -132,7 +133,8 @@ def aggregate_periods(
         F.struct(F.lit(kind).alias("period_kind"), period_start(F.col("ts"), kind).alias("period_start"))
         for kind in periods
     ]
-    rows, groups = df.select("*", F.inline(F.array(*starts))), [*keys, "period_kind", "period_start"]
+    rows = df.select("*", F.inline(F.array(*starts)))
+    groups = [*keys, "period_kind", "period_start"]
     medians = {name: 0.5 for name, how in aggregates.items() if isinstance(how, str) and how == "median"}
     plain = {
         name: F.call_function(how, F.col(value)) if isinstance(how, str) else how

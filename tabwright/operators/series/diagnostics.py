@@ -12,7 +12,8 @@ from tabwright.operators.series.transforms import with_lags
 
 def autocorrelations(series: Series, max_lag: int) -> DataFrame:
     """``acf`` at each ``lag_no`` below the length, about the whole series' mean; null if it is constant."""
-    value, lags = F.col(series.target), range(max_lag + 1)
+    value = F.col(series.target)
+    lags = range(max_lag + 1)
     mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
     centred = series.with_summary({"_mean": mean}).with_columns({series.target: value - F.col("_mean")})
     sums = with_lags(centred, lags).summarise({"_sums": F.array(*[F.sum(value * F.col(f"lag_{lag}")) for lag in lags])})
@@ -87,7 +88,8 @@ def boundary_cycles(series: Series, period: int, max_cycles: int) -> DataFrame:
 
 def split_drift(series: Series, mean_limit: float = 0.1, std_limit: float = 0.2) -> DataFrame:
     """Summaries of both parts of each series, flagged where mean or deviation moved by more than its limit."""
-    value, in_train = F.col(series.target), F.expr(IS_TRAIN)
+    value = F.col(series.target)
+    in_train = F.expr(IS_TRAIN)
     parts = {"train": F.when(in_train, value), "test": F.when(~in_train, value)}
     figures = {"n_test": F.count(parts["test"])}
     for aggregates in ({"mean": F.avg, "std": F.stddev_samp}, {"min": F.min, "max": F.max}):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tabwright.functions.columns import column, named
 from tabwright.operators.cleaning import drop_incomplete_rows
 from tabwright.operators.ordering import number_rows
 from tabwright.operators.sampling import TAG, TEST, TRAIN, exact_share
-from tabwright.runtime import materialize
+from tabwright.runtime import materialize, task_count
 
 BLOCK_ROWS = 16_384
 IS_TRAIN = "row_index < n_train"
@@ -26,18 +27,38 @@ def latest_versions(df: DataFrame, keys: Sequence[str], version: str) -> DataFra
     return df.groupBy(*keys).agg(*[F.max_by(column(name), version).alias(name) for name in others])
 
 
+def copies_per_block(facts: DataFrame, block_rows: int, name: str) -> DataFrame:
+    """Repeat per-series facts for each block of their series' length ``n``, and drop the lengths."""
+    return facts.withColumn(name, F.expr(f"explode(sequence(0, (n - 1) div {block_rows}))")).drop("n", "n_train")
+
+
+class Volume(NamedTuple):
+    """Upper bounds of the rows of a table of series, and of its longest series."""
+
+    rows: int
+    longest: int
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str]) -> Volume:
+        """Count, reading only the keys."""
+        rows, longest = df.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+        return cls(rows or 0, longest or 1)
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows ``(keys..., ts, values..., row_index, n, n_train)``; keys are never null.
 
     ``row_index`` counts each series from 0, ``n`` is its length and the first ``n_train`` rows are Train.
-    Windows and joins work on blocks of ``block_rows`` consecutive rows, never on a whole series.
+    No window or join ever gathers more than a block of ``block_rows`` consecutive rows and its context.
+    Where the measured ``volume`` shows that every series is a single block, one shuffle serves all steps.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     values: tuple[str, ...]
     block_rows: int = BLOCK_ROWS
+    volume: Volume | None = None
 
     @classmethod
     def of(
@@ -46,12 +67,33 @@ class Series:
         keys: Sequence[str],
         values: Sequence[str],
         order: Sequence[str] = ("ts",),
+        version: str | None = None,
         block_rows: int = BLOCK_ROWS,
     ) -> Series:
-        """Line up the rows that have a time and all values. ``order`` must leave no ties within a series."""
+        """Line up the rows that have a time and all values.
+
+        ``order`` must leave no ties within a series, unless ``version`` tells which of the tied rows counts.
+        """
+        volume = Volume.of(df, keys)
+        single_blocks = volume.longest <= block_rows
+        if single_blocks:
+            df = df.repartition(task_count(df.sparkSession, volume.rows), *keys)
+        if version:
+            df = latest_versions(df, [*keys, *order], version)
         complete = drop_incomplete_rows(df.select(*dict.fromkeys([*keys, "ts", *order, *values])))
-        rows = number_rows(complete, keys, order, "row_index", "n").withColumn("n_train", F.col("n"))
-        return cls(rows, tuple(keys), tuple(values), block_rows)
+        if single_blocks:
+            in_order = Window.partitionBy(*keys).orderBy(*order)
+            whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            position = (F.row_number().over(in_order) - 1).cast("long")
+            rows = complete.withColumns({"n": F.count("*").over(whole), "row_index": position})
+        else:
+            rows = number_rows(complete, keys, order, "row_index", "n")
+        return cls(rows.withColumn("n_train", F.col("n")), tuple(keys), tuple(values), block_rows, volume)
+
+    @property
+    def single_blocks(self) -> bool:
+        """Whether every series is known to fit in one block."""
+        return self.volume is not None and self.volume.longest <= self.block_rows
 
     @property
     def target(self) -> str:
@@ -99,8 +141,9 @@ class Series:
 
     def beside(self, facts: DataFrame, how: str = "left") -> Series:
         """Set per-series ``facts``, which carry ``n``, beside the rows. Each block joins its own copy."""
-        blocks = F.expr(f"explode(sequence(0, (n - 1) div {self.block_rows}))")
-        copies = facts.withColumn("_block", blocks).drop("n", "n_train")
+        if self.single_blocks:
+            return replace(self, rows=self.rows.join(facts.drop("n", "n_train"), list(self.keys), how))
+        copies = copies_per_block(facts, self.block_rows, "_block")
         rows = self.rows.withColumn("_block", F.expr(f"row_index div {self.block_rows}"))
         return replace(self, rows=rows.join(copies, [*self.keys, "_block"], how).drop("_block"))
 

@@ -68,7 +68,8 @@ def trailing_mean(value: str, window: WindowSpec, size: int, across_sets: bool =
     available = F.expr("row_index" if across_sets else PLACE_IN_SET) + 1
     # Spark sums a sliding frame anew for every row; running sums cost the same for any size. Whole and
     # fractional parts are summed apart, so that a huge value does not blur the means that follow it.
-    so_far, whole = window.rowsBetween(Window.unboundedPreceding, 0), F.rint(value)
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    whole = F.rint(value)
     sums = [F.sum(part).over(so_far) for part in (whole, F.col(value) - whole)]
     wholes, fractions = (running - F.lag(running, size, 0.0).over(window) for running in sums)
     return F.when(available >= size, (wholes + fractions) / size)
@@ -79,13 +80,16 @@ def regrain(series: Series, grains: Sequence[str]) -> Series:
     if unknown := set(grains) - {ORIGINAL, *SECONDS}:
         raise ValueError(f"Unknown grains {sorted(unknown)}.")
     series = _with_options(series, "grain", grains)
-    names, parts = [*series.keys, "ts", *series.values, "row_index", "n", "n_train"], []
+    names = [*series.keys, "ts", *series.values, "row_index", "n", "n_train"]
+    parts = []
     if ORIGINAL in grains:
         parts.append(series.rows.where(F.col("grain") == ORIGINAL))
     if set(grains) != {ORIGINAL}:
         coarse = series.rows.where(F.col("grain") != ORIGINAL)
         parts.append(into_buckets(coarse, series.keys, series.values, ~F.expr(IS_TRAIN)).rows)
-    return replace(series, rows=union_all([part.select(*names) for part in parts]))
+    # Empty buckets can make a sparse series longer than it was.
+    volume = series.volume if set(grains) == {ORIGINAL} else None
+    return replace(series, rows=union_all([part.select(*names) for part in parts]), volume=volume)
 
 
 def difference(series: Series, codes: Sequence[int]) -> Series:

@@ -29,7 +29,9 @@ class Trees:
     @classmethod
     def grow(cls, points: np.ndarray, choose: Callable[[np.ndarray, int], Split | None]) -> Trees:
         """Split a small matrix level by level, as ``choose`` says for the rows and depth of each node."""
-        members, depths, nodes = [np.arange(len(points))], [0], []
+        members = [np.arange(len(points))]
+        depths = [0]
+        nodes = []
         for node, rows in enumerate(members):
             split = choose(points[rows], depths[node])
             left = points[rows, split[0]] <= split[1] if split else None
@@ -47,7 +49,8 @@ class Trees:
         _, roots, tree = np.unique(tree_no, return_index=True, return_inverse=True)
         splits = children[:, 0] >= 0
         children = np.where(splits[:, None], children + roots[tree, None], np.arange(len(tree))[:, None])
-        depth, level = np.zeros(len(tree), dtype=np.int16), roots
+        depth = np.zeros(len(tree), dtype=np.int16)
+        level = roots
         while len(level := level[splits[level]]):
             depth[children[level]] = depth[level, None] + 1
             level = children[level].ravel()
@@ -95,7 +98,8 @@ class Trees:
     def apply(self, points: np.ndarray, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Find the leaves of a few rows at a time, as a matrix of rows by trees, and stack their summaries."""
         levels = self.depth[~self.is_leaf].max(initial=-1) + 1
-        children, step = self.children.ravel(), max(_STEP_CELLS // len(self.roots), 1)
+        children = self.children.ravel()
+        step = max(_STEP_CELLS // len(self.roots), 1)
         summaries = []
         for start in range(0, max(len(points), 1), step):
             chunk = np.ascontiguousarray(points[start : start + step])

@@ -26,7 +26,8 @@ def approx_knn_join(spark: SparkSession, source: str, *, k: int = 5, slack: floa
 
 def _nearest_cases(spark: SparkSession, source: str, k: int, metrics: Sequence[str], slack: float) -> DataFrame:
     data = standard_scale(flight_cases(spark, source))
-    point, sizes = [F.col(data.id_column).alias("id"), data.vector.alias("vector")], (data.size(TEST), data.size(TRAIN))
+    point = [F.col(data.id_column).alias("id"), data.vector.alias("vector")]
+    sizes = (data.size(TEST), data.size(TRAIN))
     found = join.knn_join(data.test.select(point), data.train.select(point), k, metrics, slack=slack, sizes=sizes)
     return found.selectExpr("*", "posexplode(neighbours) AS (place, neighbour)").selectExpr(
         f"id AS {data.id_column}",

@@ -97,4 +97,4 @@ def current_readings(spark: SparkSession, source: str, values: Sequence[str] = C
 
 def traffic_series(spark: SparkSession, source: str, values: Sequence[str] = TOTAL) -> Series:
     """One series per counter, of the current readings that have all ``values``."""
-    return Series.of(current_readings(spark, source, values), COUNTER, values)
+    return Series.of(load(spark, source, "counter_readings", declared=True), COUNTER, values, version="reading_id")

@@ -114,7 +114,8 @@ def arima_vs_sarima_forecast(spark: SparkSession, source: str, output_dir: str |
         "orders": F.when(F.col("status") == "ok", F.col("orders")),
         "is_winner": has_highest_r2(COUNTER, position_in(F.col("family"), families)),
     }
-    best, results = materialize(best.withColumns(verdict)), ["mse", "mae", "r2", "is_winner"]
+    best = materialize(best.withColumns(verdict))
+    results = ["mse", "mae", "r2", "is_winner"]
     forecasts = {
         family: study.forecasts(best.where(F.col("family") == family), ["orders", *results])
         for family, study in studies.items()

@@ -45,7 +45,8 @@ def split_tagged_table(spark: SparkSession, source: str, output_dir: str | None
 
     def round_trip(name: str) -> DataFrame:
         data, folder = tables[name], output.below(name)
-        train, test = folder.keep("train.csv", data.train.drop(TAG)), folder.keep("test.csv", data.test.drop(TAG))
+        train = folder.keep("train.csv", data.train.drop(TAG))
+        test = folder.keep("test.csv", data.test.drop(TAG))
         loaded = Labelled.of_sets(train, test, data.label, data.id_column)
         folder.report("layout.json", {"features": loaded.features, "train_labels": list(loaded.class_sizes())})
         values = melt_numbers(loaded.rows, loaded.features, [TAG, loaded.label])

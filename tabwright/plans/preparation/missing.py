@@ -25,11 +25,13 @@ def drop_by_completeness(
     crashes = load(spark, source, "crashes")
     output = Output.of(spark, output_dir, "drop_by_completeness")
     kept = output.keep("kept.parquet", drop_sparse(crashes, column_share, row_share, ids=["crash_id"]))
-    names, dropped = sorted(kept.drop("crash_id").columns), sorted(set(crashes.columns) - set(kept.columns))
+    names = sorted(kept.drop("crash_id").columns)
+    dropped = sorted(set(crashes.columns) - set(kept.columns))
+    lacking = F.array(*[F.when(column(name).isNull(), name) for name in names]).cast("array<string>")
     return nan_to_null(kept).select(
         "crash_id",
         (len(names) - null_count(names)).alias("n_present"),
-        F.array_compact(F.array(*[F.when(column(name).isNull(), name) for name in names])).alias("still_missing"),
+        F.array_compact(lacking).alias("still_missing"),
         F.lit(dropped).cast("array<string>").alias("dropped_columns"),
     )
 
@@ -53,7 +55,8 @@ def impute_by_filling(spark: SparkSession, source: str, output_dir: str | None =
 
 def impute_knn(spark: SparkSession, source: str, output_dir: str | None = None, *, k: int = 5) -> DataFrame:
     """Fill each missing crash number from the most similar records that have it, and save the filled table."""
-    crashes, output = load(spark, source, "crashes"), Output.of(spark, output_dir, "impute_knn")
+    crashes = load(spark, source, "crashes")
+    output = Output.of(spark, output_dir, "impute_knn")
     names = numeric_columns(crashes, ["crash_id"])
     fills = materialize(nearest_fills(crashes, "crash_id", names, k))
     output.write({"filled.parquet": apply_fills(crashes, "crash_id", names, fills)})

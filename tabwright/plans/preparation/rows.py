@@ -53,7 +53,8 @@ def smote_oversample(
     spark: SparkSession, source: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Balance the flight Train set with cases placed between near minority neighbours; returns those cases."""
-    data, output = flight_cases(spark, source), Output.of(spark, output_dir, "smote_oversample")
+    data = flight_cases(spark, source)
+    output = Output.of(spark, output_dir, "smote_oversample")
     synthetic = materialize(synthetic_cases(data, seed=seed))
     output.write({"balanced.parquet": with_synthetic_cases(data, synthetic).rows})
     return synthetic

@@ -17,7 +17,8 @@ BOX_PLOT = ("n", "mean", "std", "min_value", "q1", "q2", "q3", "max_value", "whi
 
 def profile_distribution(spark: SparkSession, source: str, *, dataset: str = "flights") -> DataFrame:
     """Summary, box plot and outlier counts by the quartile and the deviation rule, for every numeric column."""
-    table, rules = raw_variables(spark, source, dataset), {"std2_outliers": 2, "std3_outliers": 3}
+    table = raw_variables(spark, source, dataset)
+    rules = {"std2_outliers": 2, "std3_outliers": 3}
     stats = Distribution.of_columns(table, numeric_columns(table)).box_stats(rules)
     return stats.select("variable", *BOX_PLOT, "iqr_outliers", *rules)
 
@@ -46,7 +47,8 @@ def fit_distributions(
     spark: SparkSession, source: str, output_dir: str | None = None, *, dataset: str = "flights"
 ) -> DataFrame:
     """Compare normal, exponential and log-normal fits of each continuous column, and save their curves."""
-    table, output = raw_variables(spark, source, dataset), Output.of(spark, output_dir, "fit_distributions")
+    table = raw_variables(spark, source, dataset)
+    output = Output.of(spark, output_dir, "fit_distributions")
     fits = materialize(Distribution.of_columns(table, float_columns(table)).fit())
     output.write({"densities.parquet": fitted_densities(fits, ["variable"])})
     return fits.drop("min_value", "max_value")

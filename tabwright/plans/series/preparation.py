@@ -72,7 +72,8 @@ def replay_series_recipe(
 
     With ``recipes_path``, the ``recipes.json`` of :func:`series_recipe_tournament`, each counter gets its own.
     """
-    recipe, output = Recipe(grain, difference, window), Output.of(spark, output_dir, "replay_series_recipe")
+    recipe = Recipe(grain, difference, window)
+    output = Output.of(spark, output_dir, "replay_series_recipe")
     series = _standardised(traffic_series(spark, source, COUNTS).split(), output)
     if recipes_path:
         series = apply_recipes(series, spark.read.json(recipes_path, _SAVED_RECIPES)).materialized()

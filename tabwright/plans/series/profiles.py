@@ -99,7 +99,8 @@ def autocorrelation(
     spark: SparkSession, source: str, output_dir: str | None = None, *, max_lag: int = 10, max_pair_lag: int = 8
 ) -> DataFrame:
     """The autocorrelation of every series at three grains; the points for lag plots are saved."""
-    series, output = _at_all_grains(spark, source), Output.of(spark, output_dir, "autocorrelation")
+    series = _at_all_grains(spark, source)
+    output = Output.of(spark, output_dir, "autocorrelation")
     output.write({"lag_pairs.parquet": diagnostics.lag_pairs(series, max_pair_lag)})
     return diagnostics.autocorrelations(series, max_lag)
 

@@ -21,6 +21,7 @@ R = TypeVar("R")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 ROWS_PER_TASK = 500_000
+MAX_TASKS = 100_000
 _ROWS_PER_SCAN_TASK = 200_000
 
 
@@ -66,7 +67,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema:
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """Tasks for compute-heavy work: at least one per core, and more as the rows grow."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+    return max(spark.sparkContext.defaultParallelism, min(math.ceil(n_rows / ROWS_PER_TASK), MAX_TASKS))
 
 
 def spread(df: DataFrame, n_rows: int) -> DataFrame:

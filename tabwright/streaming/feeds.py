@@ -67,7 +67,9 @@ class PeriodTable:
 
     def read(self, periods: Sequence[dt.date] | None = None) -> DataFrame:
         """The whole table, or some stored periods without listing the others."""
-        spark, path, schema = self.output.spark, self.output.path(self.name), f"{self.columns}, {PERIOD} date"
+        spark = self.output.spark
+        path = self.output.path(self.name)
+        schema = f"{self.columns}, {PERIOD} date"
         folders = [path] if periods is None else [f"{path}/{PERIOD}={period}" for period in periods]
         if not folders or not exists(spark, path):
             return small_table(spark, [], schema)

@@ -134,7 +134,7 @@ def assert_scores_follow_from_coefficients(run, n_orders: int) -> None:
 def test_a_longer_arima_order_has_to_earn_its_place(run):
     assert_scores_follow_from_coefficients(run, 72)
     for _, rows in run.rows.sort_values(["d", "q", "p"]).groupby("counter_id"):
-        assert np.flatnonzero(rows.is_best).tolist() == [leader(rows.r2, start=-100_000)]
+        assert rows.is_best.tolist() == [place == leader(rows.r2, start=-100_000) for place in range(72)]
 
 
 @pytest.mark.job("arima_study", "odd")

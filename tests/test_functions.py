@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType
 
 from tabwright.functions import features, text, times
-from tabwright.functions.columns import equal_width_bin, melt_text, sql_number
+from tabwright.functions.columns import equal_width_bin, melt_text, name_variables, sql_number
 from tabwright.operators.generation import interactions, quadrant
 
 
@@ -82,7 +82,8 @@ def test_numbers_survive_being_written_as_sql(spark):
 
 def test_melting_copes_with_awkward_names(table):
     df = table([(-0.0, math.nan, True)], "`a.b` double, `it's, ``x``` double, value boolean")
-    assert dict(melt_text(df, df.columns).collect()) == {"a.b": "0.0", "it's, `x`": None, "value": "true"}
+    cells = name_variables(melt_text(df, df.columns), df.columns)
+    assert dict(cells.collect()) == {"a.b": "0.0", "it's, `x`": None, "value": "true"}
 
 
 def test_zero_counts_as_positive_in_quadrants(table):

@@ -1,7 +1,6 @@
 """Series operators give the same rows however a series is cut into blocks."""
 
 import datetime as dt
-from dataclasses import replace
 
 import pandas as pd
 import pytest
@@ -31,6 +30,12 @@ def traffic(spark, folders):
     return traffic_series(spark, folders["odd"]).split().materialized()
 
 
+@pytest.fixture(scope="module")
+def cut_traffic(spark, folders):
+    readings = spark.read.parquet(f"{folders['odd']}/counter_readings.parquet")
+    return Series.of(readings, ["counter_id"], ["total"], version="reading_id", block_rows=37).split()
+
+
 @pytest.fixture
 def series_of(table):
     def build(values, train_share, minutes=15):
@@ -45,12 +50,19 @@ def tagged_values(series: Series) -> list[tuple]:
 
 
 @pytest.mark.parametrize("name", OPERATIONS)
-def test_block_size_does_not_matter(traffic, name):
-    assert_same_table(OPERATIONS[name](replace(traffic, block_rows=37)).toArrow(), OPERATIONS[name](traffic).toArrow())
+def test_block_size_does_not_matter(traffic, cut_traffic, name):
+    assert traffic.single_blocks and not cut_traffic.single_blocks
+    assert_same_table(OPERATIONS[name](cut_traffic).toArrow(), OPERATIONS[name](traffic).toArrow())
+
+
+def test_short_series_are_shuffled_once_and_read_only_what_they_need(spark, folders):
+    prepared = Recipe(difference=1, window=50).apply(traffic_series(spark, folders["tiny"]).split())
+    plan = prepared.rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "car_count" not in plan
 
 
-def test_no_window_sees_more_than_a_block_and_its_context(traffic):
-    sizes = replace(traffic, block_rows=37).overlapping_blocks(5, 2).groupBy("counter_id", "block").count()
+def test_no_window_sees_more_than_a_block_and_its_context(cut_traffic):
+    sizes = cut_traffic.overlapping_blocks(5, 2).groupBy("counter_id", "block").count()
     assert sizes.agg(F.max("count")).first()[0] == 37 + 5 + 2
 
 
