@@ -98,11 +98,6 @@ def vector(names: Iterable[str]) -> Column:
     return F.expr(sql_array(f"double({quoted(name)})" for name in names))
 
 
-def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
-    """A quotient that is 0 where the denominator is."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
 def equal_width_bin(value: Column, low: Column | float, high: Column | float, bins: int) -> Column:
     """The zero-based bin of a value in ``low..high``; the last bin is closed, an empty range gives null."""
     position = F.floor(F.try_divide(bins * (value - low), F.lit(high) - low))

@@ -85,7 +85,7 @@ class Distribution:
             "iqr_outliers": count(~inside),
         }
         for name, factor in (std_factors or {}).items():
-            figures[name] = count(F.abs(value - F.col("mean")) > factor * F.col("std"))
+            figures[name] = count(~value.between(*std_bounds(F.col("mean"), F.col("std"), factor)))
         summary = self._describe(QUARTILES)
         rows = self._beside(summary)
         if bins:

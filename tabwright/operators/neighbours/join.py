@@ -8,26 +8,30 @@ bounded slice of a cell with one bounded lane of its visitors and returns at mos
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tabwright.functions.arrays import apply_to_matrix, to_matrix
+from tabwright.functions.columns import sql_array
 from tabwright.functions.randomness import DEFAULT_SEED, random_below, random_fraction
-from tabwright.operators.neighbours.block_search import Block, within_reach
-from tabwright.operators.neighbours.distances import DECIMALS, DISTANCES
-from tabwright.operators.neighbours.regions import Regions, bounding_box
-from tabwright.runtime import materialize, run_concurrently, small_table, spread
+from tabwright.operators.neighbours.distances import DISTANCES
+from tabwright.operators.neighbours.regions import Box, Regions, bounding_box
+from tabwright.operators.neighbours.tasks import route, search
+from tabwright.runtime import before_expanding, materialize, run_concurrently, small_table, spread
 
 CELL_ROWS = 32_768
 MAX_CELLS = 4_096
 _SAMPLE_PER_CELL = 64
+# Cells are aimed a little below their limit, since a sample misjudges their sizes.
+_CELL_FILL = 0.8
 _MIN_LANE_ROWS = 512
 
 
@@ -54,14 +58,15 @@ def knn_join(
     if unknown := set(metrics) - set(DISTANCES):
         raise ValueError(f"Unknown metrics {sorted(unknown)}.")
     n_queries, n_pool = sizes or run_concurrently(pool.sparkSession, queries.count, pool.count)
-    search = _Search(k + exclude_self, slack, cell_rows)
     kept = [*queries.drop("vector").columns, "metric"]
     asked = queries.withColumns({"metric": F.explode(F.lit(list(metrics))), "_radius": F.lit(math.inf)})
+    wanted = k + 1 if exclude_self else k
     if n_pool <= cell_rows:
-        asked, pool = (side.withColumn("_cell", F.lit(0)) for side in (asked, pool))
-        found = search.in_cells(asked, {0: n_queries * len(metrics)}, pool, {0: n_pool}, kept)
+        one_cell = _Cells(pool.withColumn("_cell", F.lit(0)), {0: n_pool}, cell_rows, wanted, slack)
+        found = one_cell.visit(asked.withColumn("_cell", F.lit(0)), {0: n_queries * len(metrics)}, kept)
     else:
-        found = search.across_cells(spread(asked, n_queries), pool, n_pool, kept)
+        pool = materialize(spread(_without_surplus_copies(pool, wanted), n_pool))
+        found = _search_across_cells(spread(asked, n_queries), pool, kept, cell_rows, wanted, slack)
     neighbours = F.transform("neighbours", lambda neighbour: neighbour.dropFields("rounded"))
     if exclude_self:
         neighbours = F.slice(F.filter(neighbours, lambda neighbour: neighbour["id"] != F.col("id")), 1, k)
@@ -69,140 +74,116 @@ def knn_join(
 
 
 @dataclass(frozen=True)
-class _Search:
+class _Cells:
+    """The pool with each row's ``_cell``, and the number of rows of each cell."""
+
+    pool: DataFrame
+    sizes: Mapping[int, int]
+    slice_rows: int
     k: int
     slack: float
-    cell_rows: int
-
-    def across_cells(self, asked: DataFrame, pool: DataFrame, n_pool: int, kept: Sequence[str]) -> DataFrame:
-        """Search the home cells, then the other cells in reach, and merge the lists."""
-        pool, regions = self._cut_into_cells(pool, n_pool)
-        asked = materialize(asked.withColumn("_cell", apply_to_matrix(regions.of_queries, F.col("vector"), "int")))
-        coordinates = [f"vector[{axis}]" for axis in range(len(regions.centre))]
-        corners = [F.expr("array(" + ", ".join(f"{end}({x})" for x in coordinates) + ")") for end in ("min", "max")]
-        cells = pool.groupBy("_cell").agg(F.count("*"), *corners).collect()
-        pool_sizes = {cell: size for cell, size, _, _ in cells}
-        boxes = {cell: bounding_box(np.array(low), np.array(high)) for cell, _, low, high in cells}
-
-        at_home = materialize(self.in_cells(asked, _cell_sizes(asked), pool, pool_sizes, [*kept, "vector", "_cell"]))
-        radius = F.coalesce(F.get("neighbours", self.k - 1)["rounded"], F.lit(math.inf))
-        bounded = at_home.select("id", "metric", "vector", "_cell", radius.alias("_radius"))
-        visits = bounded.mapInArrow(partial(self._visits, boxes, bounded.columns), bounded.schema)
-        visit_counts = _cell_sizes(bounded.mapInArrow(partial(self._visits, boxes, ["_cell"]), "_cell int"))
-        abroad = self.in_cells(visits, visit_counts, pool, pool_sizes, ["id", "metric"])
-
-        # Spark applies the rank filter on the map side too, so at most k rows per query and task are shuffled.
-        nearest_first = Window.partitionBy("id", "metric").orderBy("_other.rounded", "_other.id")
-        others = abroad.select("id", "metric", F.explode("neighbours").alias("_other"))
-        others = others.withColumn("_rank", F.row_number().over(nearest_first)).where(F.col("_rank") <= self.k)
-        others = others.groupBy("id", "metric").agg(F.collect_list("_other").alias("_others"))
-        merged = F.slice(F.sort_array(F.concat("neighbours", F.coalesce("_others", F.array()))), 1, self.k)
-        return at_home.join(others, ["id", "metric"], "left").withColumn("neighbours", merged)
-
-    def in_cells(
-        self,
-        visits: DataFrame,
-        visit_counts: Mapping[int, int],
-        pool: DataFrame,
-        pool_sizes: Mapping[int, int],
-        kept: Sequence[str],
-    ) -> DataFrame:
-        """Search each visit's ``_cell``. A visit to a cell of several slices gets a list from each."""
-        spark = pool.sparkSession
-        per_core = math.ceil(sum(visit_counts.values()) / spark.sparkContext.defaultParallelism)
+
+    def visit(self, visitors: DataFrame, counts: Mapping[int, int], kept: Sequence[str]) -> DataFrame:
+        """Search each visitor's ``_cell`` within its ``_radius``; every slice of the cell gives it a list."""
+        layout, n_tasks = self._layout(counts)
+        lanes = _deal(visitors, layout, n_tasks, own="_lane", other="_slice")
+        slices = _deal(self.pool, layout, n_tasks, own="_slice", other="_lane")
+        details = self.pool.select("id", *self.pool.drop("id", "vector", "_cell").columns).schema
+        entry = StructType([StructField("rounded", DoubleType()), *details, StructField("distance", DoubleType())])
+        schema = StructType([*visitors.select(*kept).schema, StructField("neighbours", ArrayType(entry))]).toNullable()
+        k, slack = self.k, self.slack
+
+        def search_slice(lane: pa.Table, points: pa.Table) -> pa.Table:
+            return search(lane, points, k, slack, kept, details.names).cast(to_arrow_schema(schema))
+
+        return lanes.groupBy("_task").cogroup(slices.groupBy("_task")).applyInArrow(search_slice, schema)
+
+    def _layout(self, visitor_counts: Mapping[int, int]) -> tuple[DataFrame, int]:
+        """Give every cell a task for each pair of a lane of its visitors and a slice of its rows."""
+        spark = self.pool.sparkSession
+        per_core = math.ceil(sum(visitor_counts.values()) / spark.sparkContext.defaultParallelism)
         lane_rows = min(max(per_core, _MIN_LANE_ROWS), CELL_ROWS)
-        layout, n_tasks = [], 0
-        for cell, count in sorted(visit_counts.items()):
+        cells, n_tasks = [], 0
+        for cell, count in sorted(visitor_counts.items()):
             lanes = max(math.ceil(count / lane_rows), 1)
-            slices = max(math.ceil(pool_sizes[cell] / self.cell_rows), 1)
-            layout.append((cell, lanes, slices, n_tasks))
+            slices = max(math.ceil(self.sizes[cell] / self.slice_rows), 1)
+            cells.append((cell, lanes, slices, n_tasks))
             n_tasks += lanes * slices
-        # The layout is one row per cell, and the cells come from a sample of bounded size.
-        cells = F.broadcast(small_table(spark, layout, "_cell int, _lanes int, _slices int, _first_task int"))
-
-        def dealt(side: DataFrame, own: str, other: str, task: Column) -> DataFrame:
-            """Give each row one of its ``own`` kind of share, and copy it to all of the ``other`` kind."""
-            shares = {
-                "_own": random_below(F.col(own), own, DEFAULT_SEED, "id"),
-                "_other": F.explode(F.sequence(F.lit(0), F.col(other) - 1)),
-            }
-            copies = side.join(cells, "_cell").withColumns(shares)
-            tasks = copies.select(*side.columns, (F.col("_first_task") + task).cast("int").alias("_task"))
-            # Fresh column identities let a table be paired with itself.
-            return tasks.toDF(*tasks.columns).repartitionById(max(n_tasks, 1), "_task")
-
-        lanes = dealt(visits, "_lanes", "_slices", F.expr("_own * _slices + _other"))
-        slices = dealt(pool, "_slices", "_lanes", F.expr("_other * _slices + _own"))
-        details = ["id", *pool.drop("id", "vector", "_cell").columns]
-        neighbour = StructType().add("rounded", "double")
-        for name in details:
-            neighbour.add(name, pool.schema[name].dataType)
-        schema = StructType([visits.schema[name] for name in kept])
-        schema.add("neighbours", ArrayType(neighbour.add("distance", "double")))
-
-        def search(lane: pa.Table, block: pa.Table) -> pa.Table:
-            return self._search_block(lane, block, kept, details)
-
-        return lanes.groupBy("_task").cogroup(slices.groupBy("_task")).applyInArrow(search, schema)
-
-    def _cut_into_cells(self, pool: DataFrame, n_pool: int) -> tuple[DataFrame, Regions]:
-        """Drop the copies that can never be a neighbour, and place the rest by a bounded sample."""
-        # The hash only speeds up the sort, which would otherwise compare whole vectors.
-        copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
-        pool = materialize(
-            spread(pool.withColumn("_copy", copy_no).where(F.col("_copy") <= self.k).drop("_copy"), n_pool)
-        )
-        n_pool = pool.count()
-        cell_rows = max(0.8 * self.cell_rows, n_pool / MAX_CELLS)
-        share = min(_SAMPLE_PER_CELL / min(cell_rows, n_pool), 1.0)
-        sample = pool.where(random_fraction("cells", DEFAULT_SEED, "id") < share).select("id", "vector").toArrow()
-        regions = Regions.fit(to_matrix(sample.sort_by("id")["vector"]), share * cell_rows)
-        return materialize(
-            pool.withColumn("_cell", apply_to_matrix(regions.of_points, F.col("vector"), "int"))
-        ), regions
-
-    def _visits(
-        self, boxes: Mapping[int, tuple], names: Sequence[str], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        """Copy each query to every other cell that may hold a nearer point than its home cell did."""
-        for batch in batches:
-            for metric, rows in _by_metric(batch):
-                queries = to_matrix(rows["vector"])
-                radii = rows["_radius"].to_numpy()
-                home = rows["_cell"].to_numpy()
-                for cell, box in boxes.items():
-                    wanted = (home != cell) & within_reach(DISTANCES[metric].to_box(queries, *box), radii, self.slack)
-                    if wanted.any():
-                        copies = rows.select(names).filter(wanted)
-                        target = pa.array(np.full(len(copies), cell, dtype=np.int32))
-                        yield copies.set_column(names.index("_cell"), "_cell", target)
-
-    def _search_block(self, lane: pa.Table, points: pa.Table, kept: Sequence[str], details: Sequence[str]) -> pa.Table:
-        points = points.sort_by("id")
-        block = Block(to_matrix(points["vector"])) if len(points) and len(lane) else None
-        answers = []
-        for metric, rows in _by_metric(lane) or [(None, lane)]:
-            query_no = np.zeros(0, dtype=int)
-            point_no = np.zeros(0, dtype=int)
-            distances = np.zeros(0)
-            if block:
-                queries = to_matrix(rows["vector"])
-                distance = DISTANCES[metric]
-                query_no, point_no = block.nearest(queries, rows["_radius"].to_numpy(), self.k, distance, self.slack)
-                distances = distance.between(queries[query_no], block.points[point_no])
-            fields = [
-                np.round(distances, DECIMALS), *(points[name].take(point_no).combine_chunks() for name in details)
-            ]
-            found = pa.StructArray.from_arrays([*fields, distances], ["rounded", *details, "distance"])
-            offsets = np.searchsorted(query_no, np.arange(len(rows) + 1)).astype(np.int32)
-            answers.append(rows.select(kept).append_column("neighbours", pa.ListArray.from_arrays(offsets, found)))
-        return pa.concat_tables(answers)
-
-
-def _cell_sizes(df: DataFrame) -> dict[int, int]:
-    return dict(df.groupBy("_cell").count().collect())
-
-
-def _by_metric(rows: pa.Table | pa.RecordBatch) -> list[tuple[str, pa.Table | pa.RecordBatch]]:
-    metrics = rows["metric"].to_numpy(zero_copy_only=False)
-    return [(metric, rows.filter(metrics == metric)) for metric in sorted(set(metrics))]
+        return small_table(spark, cells, "_cell int, _lanes int, _slices int, _first_task int"), max(n_tasks, 1)
+
+
+def _deal(rows: DataFrame, layout: DataFrame, n_tasks: int, own: str, other: str) -> DataFrame:
+    """Put each row in one random share of its ``own`` kind, and copy it to every share of the ``other`` kind."""
+    shares = {
+        own: random_below(F.col(f"{own}s"), own, DEFAULT_SEED, "id"),
+        other: F.expr(f"explode(sequence(0, {other}s - 1))"),
+    }
+    # The layout is one row per cell, and the cells come from a sample of bounded size.
+    copies = rows.join(F.broadcast(layout), "_cell").withColumns(shares)
+    tasks = copies.select(*rows.columns, F.expr("int(_first_task + _lane * _slices + _slice) AS _task"))
+    # Fresh column identities let a table be paired with itself.
+    return tasks.toDF(*tasks.columns).repartitionById(n_tasks, "_task")
+
+
+def _search_across_cells(
+    asked: DataFrame, pool: DataFrame, kept: Sequence[str], cell_rows: int, k: int, slack: float
+) -> DataFrame:
+    """Search the home cells, then the other cells in reach, and merge the lists."""
+    regions = _sample_regions(pool, cell_rows)
+    pool, asked = run_concurrently(
+        pool.sparkSession,
+        lambda: materialize(pool.withColumn("_cell", apply_to_matrix(regions.of_points, F.col("vector"), "int"))),
+        lambda: materialize(asked.withColumn("_cell", apply_to_matrix(regions.of_queries, F.col("vector"), "int"))),
+    )
+    sizes, boxes = _measure_cells(pool, len(regions.centre))
+    cells = _Cells(pool, sizes, cell_rows, k, slack)
+    at_home = cells.visit(asked, _count_by_cell(asked), ["id", "metric"])
+    if max(sizes.values()) > cell_rows:
+        at_home = _merge_lists(at_home, k)
+    at_home = materialize(before_expanding(asked, ["id", "metric"]).join(at_home, ["id", "metric"], "left"))
+
+    radius = F.coalesce(F.get("neighbours", k - 1)["rounded"], F.lit(math.inf))
+    bounded = at_home.select("id", "metric", "vector", "_cell", radius.alias("_radius"))
+
+    def visitors(*names: str) -> DataFrame:
+        return bounded.mapInArrow(partial(route, boxes=boxes, slack=slack, names=names), bounded.select(*names).schema)
+
+    abroad = cells.visit(visitors(*bounded.columns), _count_by_cell(visitors("_cell")), ["id", "metric"])
+    nearest = _merge_lists(abroad.unionByName(at_home.select(abroad.columns)), k)
+    found = at_home.select(*kept).join(nearest, ["id", "metric"], "left")
+    return found.withColumn("neighbours", F.coalesce("neighbours", F.array()))
+
+
+def _without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
+    """Keep the ``k`` lowest ids of each vector. Ties go to the lower id, so no other copy can be a neighbour."""
+    # The hash only speeds up the sort. Spark applies the rank filter before the shuffle too.
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
+    return pool.withColumn("_copy", copy_no).where(F.col("_copy") <= k).drop("_copy")
+
+
+def _sample_regions(pool: DataFrame, cell_rows: int) -> Regions:
+    """Cut space into cells by a sample of at most ``MAX_CELLS * _SAMPLE_PER_CELL`` rows, give or take chance."""
+    n_pool = pool.count()
+    target_rows = max(_CELL_FILL * cell_rows, n_pool / MAX_CELLS)
+    share = min(_SAMPLE_PER_CELL / min(target_rows, n_pool), 1.0)
+    sample = pool.where(random_fraction("cells", DEFAULT_SEED, "id") < share).select("id", "vector").toArrow()
+    return Regions.fit(to_matrix(sample.sort_by("id")["vector"]), share * target_rows)
+
+
+def _measure_cells(pool: DataFrame, width: int) -> tuple[dict[int, int], dict[int, Box]]:
+    corners = [F.expr(sql_array(f"{end}(vector[{axis}])" for axis in range(width))) for end in ("min", "max")]
+    cells = pool.groupBy("_cell").agg(F.count("*"), *corners).collect()
+    boxes = {cell: bounding_box(np.array(low), np.array(high)) for cell, _, low, high in cells}
+    return {cell: size for cell, size, _, _ in cells}, boxes
+
+
+def _count_by_cell(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy("_cell").count().collect())
+
+
+def _merge_lists(lists: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of all ``neighbours`` lists of each query that has any."""
+    entries = lists.select("id", "metric", F.explode("neighbours").alias("_entry"))
+    rank = F.row_number().over(Window.partitionBy("id", "metric").orderBy("_entry.rounded", "_entry.id"))
+    nearest = entries.withColumn("_rank", rank).where(F.col("_rank") <= k)
+    return nearest.groupBy("id", "metric").agg(F.sort_array(F.collect_list("_entry")).alias("neighbours"))

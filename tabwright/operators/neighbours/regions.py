@@ -8,6 +8,8 @@ import numpy as np
 
 from tabwright.operators.trees import Split, Trees
 
+Box = tuple[np.ndarray, np.ndarray]
+
 # Missing coordinates are placed far out, so rows with the same gaps end up in the same regions.
 _FAR_OUT = -1e100
 
@@ -43,7 +45,7 @@ class Regions:
         return self.cuts.leaves(np.where(np.isfinite(queries), queries, self.centre))[:, 0]
 
 
-def bounding_box(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def bounding_box(low: np.ndarray, high: np.ndarray) -> Box:
     """A box from extremes in which NaN counts as the largest value.
 
     A coordinate that some points lack bounds nothing; one that all points lack stays NaN.

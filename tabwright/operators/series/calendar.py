@@ -26,8 +26,9 @@ from tabwright.functions.times import (
 from tabwright.operators.distributions import Distribution
 from tabwright.operators.ordering import expand_range
 from tabwright.operators.series.frame import Series
+from tabwright.runtime import materialize
 
-COMBINERS = {"sum": lambda name: F.sum(name), "mean": lambda name: F.avg(name)}
+COMBINERS = {"sum": F.sum, "mean": F.avg}
 
 
 def assemble_timestamps(df: DataFrame, line: str, day: str, clock: str, months: Mapping[int, dt.date]) -> DataFrame:
@@ -82,9 +83,8 @@ def resample(
     """Each series at each of the ``grains``, which become the last key. See :func:`into_buckets`."""
     if unknown := set(grains) - set(SECONDS):
         raise ValueError(f"Unknown grains {sorted(unknown)}; choose from {list(SECONDS)}.")
-    return into_buckets(
-        df.withColumn("grain", F.explode(F.lit(list(grains)))), [*keys, "grain"], values, F.lit(False), how
-    )
+    at_each_grain = df.withColumn("grain", F.explode(F.lit(list(grains))))
+    return into_buckets(at_each_grain, [*keys, "grain"], values, F.lit(False), how)
 
 
 def into_buckets(
@@ -98,14 +98,13 @@ def into_buckets(
     seconds = map_values(F.col("grain"), SECONDS)
     placed = df.withColumns({"_test": is_test, "_bucket": bucket_number(F.col("ts"), seconds)})
     combined = [COMBINERS[how](name).alias(name) for name in values]
-    buckets = placed.groupBy(*keys, "_test", "_bucket").agg(F.count("*").alias("n_values"), *combined)
-    # Naming every aggregate keeps both uses of the buckets identical, so Spark computes them once.
-    occupied = buckets.where(F.concat_ws("", "n_values", *values) != "")
+    grouped = placed.groupBy(*keys, "_test", "_bucket")
+    buckets = materialize(grouped.agg(F.count("*").alias("n_values"), *combined))
     train = "IF(_test, NULL, _bucket)"
     test = "IF(_test, _bucket, NULL)"
     n_train, n_test = (f"coalesce(max({bucket}) - min({bucket}) + 1, 0)" for bucket in (train, test))
     ends = {"_train": f"min({train})", "_test_from": f"min({test})", "n_train": n_train, "n": f"{n_train} + {n_test}"}
-    extents = occupied.groupBy(*keys).agg(*[F.expr(f"{formula} AS {name}") for name, formula in ends.items()])
+    extents = buckets.groupBy(*keys).agg(*[F.expr(f"{formula} AS {name}") for name, formula in ends.items()])
     slots = expand_range(extents, F.col("n"), "row_index").selectExpr(
         *keys,
         "row_index",
@@ -114,9 +113,8 @@ def into_buckets(
         "row_index >= n_train AS _test",
         "row_index + IF(row_index < n_train, _train, _test_from - n_train) AS _bucket",
     )
-    filled = slots.join(buckets, [*keys, "_test", "_bucket"], "left").fillna(
-        0, ["n_values", *(values if how == "sum" else ())]
-    )
+    zero_if_empty = ["n_values", *values] if how == "sum" else ["n_values"]
+    filled = slots.join(buckets, [*keys, "_test", "_bucket"], "left").fillna(0, zero_if_empty)
     rows = filled.withColumn("ts", bucket_start(F.col("_bucket"), seconds)).drop("_test", "_bucket")
     return Series(rows, tuple(keys), tuple(values))
 

@@ -75,12 +75,18 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to this folder has finished."""
-    return exists(spark, f"{path}/_SUCCESS")
+    file_system, marker = _locate(spark, f"{path}/_SUCCESS")
+    return file_system.exists(marker)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

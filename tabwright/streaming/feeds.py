@@ -6,18 +6,18 @@ import datetime as dt
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabwright.runtime import collect_bounded, small_table
-from tabwright.sources.files import exists
+from tabwright.sources.files import is_folder
 from tabwright.sources.output import Output
-from tabwright.sources.tables import SCHEMAS, load
+from tabwright.sources.tables import SCHEMAS, load, table_path
 
 PERIOD = "period"
 _MAX_PERIODS = 100_000
-_FEED_FILE_ROWS = 2_000_000
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -27,19 +27,18 @@ def read_feed(spark: SparkSession, path: str, schema: str | StructType, files_pe
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def replay(spark: SparkSession, source: str, name: str, arrival: str, output: Output, batches: int) -> DataFrame:
-    """A stored table as a stream of about so many batches, to backfill from an archive.
+def stream_table(spark: SparkSession, source: str, name: str, arrival: str, output: Output, batches: int) -> DataFrame:
+    """An input table as a stream that takes what is there now in about so many batches.
 
-    Its rows are laid out once in the output folder, as files of consecutive stretches of ``arrival``.
+    A folder is read where it lies, and files that land in it later are picked up by the next run. A batch
+    is at least one file, so a single archive file is first cut into stretches of ``arrival``.
     """
-
-    def lay_out() -> DataFrame:
-        table = load(spark, source, name, declared=True)
-        n_files = max(batches, math.ceil(table.count() / _FEED_FILE_ROWS))
-        return table.repartitionByRange(n_files, arrival, table.columns[0])
-
-    n_files = len(output.stage("feed.parquet", lay_out).inputFiles())
-    return read_feed(spark, output.path("feed.parquet"), SCHEMAS[name], max(math.ceil(n_files / batches), 1))
+    path = table_path(source, name)
+    table = load(spark, source, name, declared=True)
+    if not is_folder(spark, path):
+        path = output.path("archive.parquet")
+        table = output.stage("archive.parquet", partial(table.repartitionByRange, batches, arrival, table.columns[0]))
+    return read_feed(spark, path, SCHEMAS[name], max(math.ceil(len(table.inputFiles()) / batches), 1))
 
 
 def drain(stream: DataFrame, handle: BatchHandler, output: Output) -> None:
@@ -71,7 +70,7 @@ class PeriodTable:
         path = self.output.path(self.name)
         schema = f"{self.columns}, {PERIOD} date"
         folders = [path] if periods is None else [f"{path}/{PERIOD}={period}" for period in periods]
-        if not folders or not exists(spark, path):
+        if not folders or not is_folder(spark, path):
             return small_table(spark, [], schema)
         return spark.read.schema(schema).option("basePath", path).parquet(*folders).drop("batch_id")
 

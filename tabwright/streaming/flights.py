@@ -13,7 +13,7 @@ from tabwright.plans.datasets import flight_cases
 from tabwright.runtime import materialize
 from tabwright.sources.files import read_table
 from tabwright.sources.output import Output
-from tabwright.streaming.feeds import PERIOD, PeriodTable, drain, replay
+from tabwright.streaming.feeds import PERIOD, PeriodTable, drain, stream_table
 
 _QUALITY_COUNTS = {
     "n": "count(*)",
@@ -60,7 +60,7 @@ def stream_daily_flight_quality(
 ) -> DataFrame:
     """Keep a daily profile of arriving flights per airline: volume, class balance and missing values."""
     output = Output.of(spark, output_dir, "stream_daily_flight_quality")
-    return DailyQuality(output).follow(replay(spark, source, "flights", "flight_id", output, batches))
+    return DailyQuality(output).follow(stream_table(spark, source, "flights", "flight_id", output, batches))
 
 
 def score_arrivals(cases: DataFrame, output: Output) -> DataFrame:
@@ -78,5 +78,5 @@ def stream_score_cancellations(
     output = Output.of(spark, output_dir, "stream_score_cancellations")
     if not output.below("model").has(MANIFEST):
         save_model(fit_bayes(flight_cases(spark, source), [{"variant": "gaussian"}])[0], output.below("model"))
-    cases = replay(spark, source, "flight_features", "case_id", output, batches)
+    cases = stream_table(spark, source, "flight_features", "case_id", output, batches)
     return score_arrivals(cases.where(F.col(TAG) == TEST), output)

@@ -15,7 +15,7 @@ from tabwright.plans.datasets import COUNTER, COUNTS, TOTAL
 from tabwright.runtime import materialize
 from tabwright.sources.output import Output
 from tabwright.sources.tables import SCHEMAS
-from tabwright.streaming.feeds import PERIOD, PeriodTable, drain, replay
+from tabwright.streaming.feeds import PERIOD, PeriodTable, drain, stream_table
 
 _INTERVAL = (PERIOD, *COUNTER, "ts")
 
@@ -157,4 +157,4 @@ def stream_one_step_errors(
 
 
 def _backfill(view: ReadingsView, source: str, batches: int) -> DataFrame:
-    return view.follow(replay(view.output.spark, source, "counter_readings", "received_at", view.output, batches))
+    return view.follow(stream_table(view.output.spark, source, "counter_readings", "received_at", view.output, batches))

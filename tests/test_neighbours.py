@@ -36,7 +36,9 @@ def as_pool(table, points):
     return table(enumerate(points.tolist()), "id long, vector array<double>")
 
 
-def test_the_join_across_cells_is_exact(table, points):
+@pytest.mark.parametrize("max_cells", [2, 100], ids=["cells cut into slices", "cells of one slice"])
+def test_the_join_across_cells_is_exact(table, points, monkeypatch, max_cells):
+    monkeypatch.setattr("tabwright.operators.neighbours.join.MAX_CELLS", max_cells)
     pool = as_pool(table, points)
     found = knn_join(pool, pool, 4, list(NORMS), exclude_self=True, cell_rows=100).collect()
     assert len(found) == 3 * len(points)

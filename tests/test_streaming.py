@@ -63,6 +63,14 @@ def test_a_late_or_withdrawn_value_changes_its_successors_error(deliver, output)
     assert errors(deliver((4, day(1), None))) == {9: 5}
 
 
+def test_a_job_on_a_folder_picks_up_files_that_land_later(spark, table, tmp_path):
+    for flight_id in (1, 2):
+        flight = {"flight_id": flight_id, "flight_date": day(1).date(), "airline": "A", "cancelled": flight_id == 1}
+        table([flight], SCHEMAS["flights"]).write.mode("append").parquet(f"{tmp_path}/flights.parquet")
+        (profile,) = stream_daily_flight_quality(spark, str(tmp_path), f"{tmp_path}/out").collect()
+        assert (profile.n, profile.cancelled_share) == (flight_id, 1 / flight_id)
+
+
 def test_an_empty_feed_gives_an_empty_table(deliver, output):
     assert HourlyTotals(output).follow(deliver()).collect() == []
 
