@@ -33,6 +33,7 @@ _SAMPLE_PER_CELL = 64
 # Cells are aimed a little below their limit, since a sample misjudges their sizes.
 _CELL_FILL = 0.8
 _MIN_LANE_ROWS = 512
+_QUERY = ["id", "metric"]
 
 
 def knn_join(
@@ -137,21 +138,22 @@ def _search_across_cells(
     )
     sizes, boxes = _measure_cells(pool, len(regions.centre))
     cells = _Cells(pool, sizes, cell_rows, k, slack)
-    at_home = cells.visit(asked, _count_by_cell(asked), ["id", "metric"])
-    if max(sizes.values()) > cell_rows:
-        at_home = _merge_lists(at_home, k)
-    at_home = materialize(before_expanding(asked, ["id", "metric"]).join(at_home, ["id", "metric"], "left"))
+    if max(sizes.values()) <= cell_rows:
+        at_home = materialize(cells.visit(asked, _count_by_cell(asked), asked.columns))
+    else:
+        lists = _merge_lists(cells.visit(asked, _count_by_cell(asked), _QUERY), k)
+        at_home = materialize(before_expanding(asked, _QUERY).join(lists, _QUERY, "left"))
 
     radius = F.coalesce(F.get("neighbours", k - 1)["rounded"], F.lit(math.inf))
-    bounded = at_home.select("id", "metric", "vector", "_cell", radius.alias("_radius"))
+    bounded = at_home.select(*_QUERY, "vector", "_cell", radius.alias("_radius"))
 
     def visitors(*names: str) -> DataFrame:
         return bounded.mapInArrow(partial(route, boxes=boxes, slack=slack, names=names), bounded.select(*names).schema)
 
-    abroad = cells.visit(visitors(*bounded.columns), _count_by_cell(visitors("_cell")), ["id", "metric"])
-    nearest = _merge_lists(abroad.unionByName(at_home.select(abroad.columns)), k)
-    found = at_home.select(*kept).join(nearest, ["id", "metric"], "left")
-    return found.withColumn("neighbours", F.coalesce("neighbours", F.array()))
+    abroad = _merge_lists(cells.visit(visitors(*bounded.columns), _count_by_cell(visitors("_cell")), _QUERY), k)
+    both = at_home.join(abroad.withColumnRenamed("neighbours", "_abroad"), _QUERY, "left")
+    entries = F.flatten(F.array_compact(F.array("neighbours", "_abroad")))
+    return both.withColumn("neighbours", F.slice(F.sort_array(entries), 1, k))
 
 
 def _without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
@@ -183,7 +185,7 @@ def _count_by_cell(rows: DataFrame) -> dict[int, int]:
 
 def _merge_lists(lists: DataFrame, k: int) -> DataFrame:
     """The ``k`` nearest of all ``neighbours`` lists of each query that has any."""
-    entries = lists.select("id", "metric", F.explode("neighbours").alias("_entry"))
-    rank = F.row_number().over(Window.partitionBy("id", "metric").orderBy("_entry.rounded", "_entry.id"))
+    entries = lists.select(*_QUERY, F.explode("neighbours").alias("_entry"))
+    rank = F.row_number().over(Window.partitionBy(*_QUERY).orderBy("_entry.rounded", "_entry.id"))
     nearest = entries.withColumn("_rank", rank).where(F.col("_rank") <= k)
-    return nearest.groupBy("id", "metric").agg(F.sort_array(F.collect_list("_entry")).alias("neighbours"))
+    return nearest.groupBy(*_QUERY).agg(F.sort_array(F.collect_list("_entry")).alias("neighbours"))

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Rows times trees per step; larger steps fall out of the processor's cache.
-_STEP_CELLS = 32_768
+# Rows and trees that are walked together; more would fall out of the processor's cache.
+_STEP_CELLS, _STEP_TREES = 16_384, 64
 
 Split = tuple[int, float]
 
@@ -98,17 +98,21 @@ class Trees:
     def apply(self, points: np.ndarray, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Find the leaves of a few rows at a time, as a matrix of rows by trees, and stack their summaries."""
         levels = self.depth[~self.is_leaf].max(initial=-1) + 1
-        children = self.children.ravel()
-        step = max(_STEP_CELLS // len(self.roots), 1)
+        feature = self.feature.astype(np.intp)
+        children = self.children.astype(np.intp).ravel()
+        step = _STEP_CELLS // min(len(self.roots), _STEP_TREES)
         summaries = []
         for start in range(0, max(len(points), 1), step):
             chunk = np.ascontiguousarray(points[start : start + step])
-            row_starts = np.arange(len(chunk))[:, None] * chunk.shape[1]
-            nodes = np.broadcast_to(self.roots, (len(chunk), len(self.roots)))
-            for _ in range(levels):
-                right = chunk.take(self.feature.take(nodes) + row_starts) > self.threshold.take(nodes)
-                nodes = children.take(2 * nodes + right)
-            summaries.append(summarise(nodes))
+            row_starts = np.arange(len(chunk)) * chunk.shape[1]
+            leaves = np.empty((len(chunk), len(self.roots)), dtype=np.intp)
+            for first in range(0, len(self.roots), _STEP_TREES):
+                nodes = self.roots[first : first + _STEP_TREES, None]
+                for _ in range(levels):
+                    right = _take(chunk, _take(feature, nodes) + row_starts) > _take(self.threshold, nodes)
+                    nodes = _take(children, 2 * nodes + right)
+                leaves[:, first : first + _STEP_TREES] = nodes.T
+            summaries.append(summarise(leaves))
         return np.concatenate(summaries)
 
     def leaves(self, points: np.ndarray) -> np.ndarray:
@@ -120,3 +124,8 @@ class Trees:
         sums = np.zeros((len(self.roots), n_features))
         np.add.at(sums, (self.tree_of_node, self.feature), np.where(self.is_leaf, 0.0, gains[: self.size]))
         return sums
+
+
+def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Look up places that are known to be valid; NumPy's bounds check would double the time."""
+    return values.take(places, mode="clip")

@@ -136,24 +136,24 @@ class OneStepErrors(_TotalsView):
 
 
 def stream_upsert_readings(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, batches: int = 3
+    spark: SparkSession, source: str, output_dir: str | None = None, *, batches: int = 3, period: str = "day"
 ) -> DataFrame:
     """Keep a clean series table current from the feed, merging late rows, corrections and repeated deliveries."""
-    return _backfill(CurrentReadings(Output.of(spark, output_dir, "stream_upsert_readings")), source, batches)
+    return _backfill(CurrentReadings(Output.of(spark, output_dir, "stream_upsert_readings"), period), source, batches)
 
 
 def stream_hourly_totals(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, batches: int = 3
+    spark: SparkSession, source: str, output_dir: str | None = None, *, batches: int = 3, period: str = "day"
 ) -> DataFrame:
     """Keep hourly sums per counter current from the feed, revising hours when late rows or corrections come."""
-    return _backfill(HourlyTotals(Output.of(spark, output_dir, "stream_hourly_totals")), source, batches)
+    return _backfill(HourlyTotals(Output.of(spark, output_dir, "stream_hourly_totals"), period), source, batches)
 
 
 def stream_one_step_errors(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, batches: int = 3
+    spark: SparkSession, source: str, output_dir: str | None = None, *, batches: int = 3, period: str = "day"
 ) -> DataFrame:
     """Monitor the feed by the daily errors of the previous-value forecast, revised as late rows come."""
-    return _backfill(OneStepErrors(Output.of(spark, output_dir, "stream_one_step_errors")), source, batches)
+    return _backfill(OneStepErrors(Output.of(spark, output_dir, "stream_one_step_errors"), period), source, batches)
 
 
 def _backfill(view: ReadingsView, source: str, batches: int) -> DataFrame:

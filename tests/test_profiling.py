@@ -8,6 +8,7 @@ from tabwright.operators.cleaning import clean_minimally, drop_id_like_columns,
 from tabwright.operators.correlation import correlation_matrix
 from tabwright.operators.distributions import Distribution
 from tabwright.operators.profiling import possible_leaks, variable_profile
+from tabwright.plans.profiling.structure import dataset_overview
 
 
 def test_kinds_and_disguised_gaps(table):
@@ -67,6 +68,12 @@ def test_cleaning_warns_of_an_absent_target(table, caplog):
     assert "'label' is absent" in caplog.text
 
 
+def test_the_overview_takes_any_table_and_a_text_target(spark, folders):
+    report = dataset_overview(spark, folders["tiny"], dataset="crashes", target="crash_type").toPandas()
+    shares = pd.read_parquet(f"{folders['tiny']}/crashes.parquet").crash_type.value_counts(normalize=True)
+    assert report.query("section == 'target'").set_index("item").amount.to_dict() == pytest.approx(shares.to_dict())
+
+
 @pytest.mark.job("fit_distributions", "odd")
 def test_fitted_distributions_have_the_stated_likelihoods(run):
     def lognormal(values, shift):
