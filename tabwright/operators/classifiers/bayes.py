@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -73,10 +73,8 @@ class BayesModel(Model):
             # A lone smoothing is written as a constant, so that Spark takes the logarithms only once.
             scores = model._log_joint("_smoothing" if len(places) > 1 else sql_number(model.smoothing))
             swept = rows.selectExpr("*", f"inline(array({settings})) AS (model_no, _smoothing)")
-            parts.append(
-                swept.withColumn("prediction", F.expr(best_class_sql(scores))).drop("_smoothing", *model.features)
-            )
-        return union_all(parts)
+            parts.append(swept.withColumn("prediction", F.expr(best_class_sql(scores))))
+        return union_all(parts).drop("_smoothing", *models[0].features)
 
     def score(self, rows: DataFrame, positive: int = 1) -> DataFrame:
         """Add the posterior ``probability`` of one class and the ``prediction``. Works on streams too."""
@@ -84,40 +82,42 @@ class BayesModel(Model):
         names = {label: f"_log_joint_{number}" for number, label in enumerate(joint)}
         odds = sql_sum(f"exp({name} - {names[positive]})" for name in names.values())
         scored = rows.withColumns({names[label]: F.expr(formula) for label, formula in joint.items()})
-        return scored.selectExpr("*", f"1 / {odds} AS probability", f"{best_class_sql(names)} AS prediction").drop(
-            *names.values()
-        )
+        scored = scored.selectExpr("*", f"1 / {odds} AS probability", f"{best_class_sql(names)} AS prediction")
+        return scored.drop(*names.values())
 
     def _log_joint(self, smoothing: str) -> dict[int, str]:
         """SQL for each class's log prior plus the row's log likelihood, up to a common constant."""
-        stats = self.stats
-        names = [quoted(name) for name in self.features]
+        values = [quoted(name) for name in self.features]
         joint = {}
-        for c, label in enumerate(stats.classes):
-            if self.variant == "gaussian":
-                added = f"{smoothing} * {sql_number(stats.largest_variance)}"
-                variances = [f"({sql_number(variance)} + {added})" for variance in stats.variance[c]]
-                terms = [
-                    f"-0.5D * (ln({variance}) + pow({x} - {sql_number(mean)}, 2) * pow({variance}, -1))"
-                    for x, mean, variance in zip(names, stats.mean[c], variances)
-                ]
-            elif self.variant == "multinomial":
-                total = f"({sql_number(stats.positive_sum[c].sum())} + {len(names)} * {smoothing})"
-                terms = [
-                    f"greatest({x}, 0D) * ln(({sql_number(count)} + {smoothing}) / {total})"
-                    for x, count in zip(names, stats.positive_sum[c])
-                ]
-            else:
-                size = stats.sizes[c]
-                terms = [
-                    f"IF({x} > 0, ln({sql_number(count)} + {smoothing}), ln({sql_number(size - count)} + {smoothing}))"
-                    for x, count in zip(names, stats.positive_rows[c])
-                ]
-                terms.append(f"-{len(names)} * ln({sql_number(size)} + 2 * {smoothing})")
-            joint[label] = f"{sql_number(math.log(stats.priors[c]))} + {sql_sum(terms)}"
+        for place, (label, prior) in enumerate(zip(self.stats.classes, self.stats.priors)):
+            terms = _LOG_LIKELIHOODS[self.variant](self.stats, place, values, smoothing)
+            joint[label] = f"{sql_number(math.log(prior))} + {sql_sum(terms)}"
         return joint
 
 
+def _gaussian_terms(stats: ClassStats, place: int, values: Sequence[str], smoothing: str) -> Iterator[str]:
+    added = f"{smoothing} * {sql_number(stats.largest_variance)}"
+    for x, mean, own_variance in zip(values, stats.mean[place], stats.variance[place]):
+        variance = f"{sql_number(own_variance)} + {added}"
+        yield f"-0.5D * (ln({variance}) + pow({x} - {sql_number(mean)}, 2) * pow({variance}, -1))"
+
+
+def _multinomial_terms(stats: ClassStats, place: int, values: Sequence[str], smoothing: str) -> Iterator[str]:
+    total = f"{sql_number(stats.positive_sum[place].sum())} + {len(values)} * {smoothing}"
+    for x, count in zip(values, stats.positive_sum[place]):
+        yield f"greatest({x}, 0D) * ln(({sql_number(count)} + {smoothing}) / ({total}))"
+
+
+def _bernoulli_terms(stats: ClassStats, place: int, values: Sequence[str], smoothing: str) -> Iterator[str]:
+    size = stats.sizes[place]
+    for x, count in zip(values, stats.positive_rows[place]):
+        yield f"IF({x} > 0, ln({sql_number(count)} + {smoothing}), ln({sql_number(size - count)} + {smoothing}))"
+    yield f"-{len(values)} * ln({sql_number(size)} + 2 * {smoothing})"
+
+
+_LOG_LIKELIHOODS = {"gaussian": _gaussian_terms, "multinomial": _multinomial_terms, "bernoulli": _bernoulli_terms}
+
+
 def fit_bayes(data: Labelled, settings: Sequence[Setting]) -> list[BayesModel]:
     """Settings name a ``variant`` and may give its ``smoothing``."""
     if unknown := {setting["variant"] for setting in settings} - set(DEFAULT_SMOOTHING):

@@ -30,38 +30,45 @@ class BinnedRows:
         ``offer`` draws the features that each of so many nodes may use. Returns a row per node, breadth
         first, with its feature, threshold, gain and summed terms; and each row's leaf.
         """
+        # The rows that are still moving down, and the place of each one's node within the present level.
         rows = np.flatnonzero(terms.any(axis=0))
+        places = np.zeros(len(rows), dtype=int)
         leaves = np.zeros(terms.shape[1], dtype=int)
-        slot = np.zeros(len(rows), dtype=int)
         totals = terms.sum(axis=1)[:, None]
-        levels = []
-        first = 0
+        levels, n_earlier = [], 0
         while n_nodes := totals.shape[1]:
-            leaves[rows], first = first + slot, first + n_nodes
+            leaves[rows] = n_earlier + places
+            n_earlier += n_nodes
             if len(levels) == max_depth:
                 levels.append(np.vstack([np.zeros((3, n_nodes)), totals]))
                 break
-            nodes = np.arange(n_nodes)
             offered = offer(n_nodes) if offer else None
-            bins = self.bins.take(rows, axis=1) if offered is None else self.bins[offered[slot].T, rows]
-            shape = (n_nodes, len(bins), BINS)
-            cells = (bins + BINS * (np.arange(len(bins))[:, None] + len(bins) * slot)).ravel()
-            sums = np.array([np.bincount(cells, np.tile(term, len(bins)), math.prod(shape)) for term in terms[:, rows]])
-            left = sums.reshape(-1, *shape).cumsum(axis=3).reshape(len(terms), n_nodes, -1)
+            left = self._left_sums(terms, rows, places, n_nodes, offered)
             qualities = quality(left) + quality(totals[:, :, None] - left)
-            best = qualities.argmax(axis=1)
+            nodes, best = np.arange(n_nodes), qualities.argmax(axis=1)
             gain = qualities[nodes, best] - quality(totals)
-            feature, cut = np.divmod(best, BINS)
-            feature = feature if offered is None else offered[nodes, feature]
+            choice, cut = np.divmod(best, BINS)
+            feature = choice if offered is None else offered[nodes, choice]
             splits = gain > _MIN_GAIN
             levels.append(np.vstack([feature, self.edges[feature, cut], gain * splits, totals]))
 
-            rows, slot = rows[splits[slot]], slot[splits[slot]]
-            slot = 2 * (splits.cumsum() - 1)[slot] + (self.bins[feature[slot], rows] > cut[slot])
-            kept = left[:, nodes, best]
-            totals = np.stack([kept, totals - kept], axis=2)[:, splits].reshape(len(terms), -1)
+            rows, places = rows[splits[places]], places[splits[places]]
+            places = 2 * (splits.cumsum() - 1)[places] + (self.bins[feature[places], rows] > cut[places])
+            gone_left = left[:, nodes, best]
+            totals = np.stack([gone_left, totals - gone_left], axis=2)[:, splits].reshape(len(terms), -1)
         return np.hstack(levels).T, leaves
 
+    def _left_sums(
+        self, terms: np.ndarray, rows: np.ndarray, places: np.ndarray, n_nodes: int, offered: np.ndarray | None
+    ) -> np.ndarray:
+        """What would go left at each possible split, as terms by nodes by pairs of offered feature and bin."""
+        bins = self.bins.take(rows, axis=1) if offered is None else self.bins[offered[places].T, rows]
+        n_offered = len(bins)
+        shape = (n_nodes, n_offered, BINS)
+        cells = (bins + BINS * np.arange(n_offered)[:, None] + BINS * n_offered * places).ravel()
+        sums = np.array([np.bincount(cells, np.tile(term, n_offered), math.prod(shape)) for term in terms[:, rows]])
+        return sums.reshape(-1, *shape).cumsum(axis=3).reshape(len(terms), n_nodes, -1)
+
 
 def assemble(tables: Sequence[np.ndarray]) -> tuple[Trees, np.ndarray, np.ndarray]:
     """The trees, each node's gain and each node's summed terms, from node tables of :meth:`BinnedRows.grow`."""

@@ -74,7 +74,7 @@ class Shards:
         n_rows = data.require_classes().size(TRAIN)
         count = math.ceil(n_rows / min(max(n_rows / _SHARDS_BEFORE_GROWTH, min_rows), MAX_SHARD_ROWS))
         bundles = max(min(count, min_bundles), math.ceil(count / _MAX_BUNDLE_SHARDS))
-        lanes = min(n_models, math.ceil(2 * data.rows.sparkSession.sparkContext.defaultParallelism / bundles))
+        lanes = min(n_models, max(data.rows.sparkSession.sparkContext.defaultParallelism // bundles, 1))
         rows = data.train.select(
             column(data.id_column).alias("id"),
             column(data.label).alias("label"),

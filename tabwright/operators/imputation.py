@@ -50,12 +50,11 @@ class Imputer:
         summaries = counts.groupBy("variable").agg(F.count("*"), F.sum(number * n) / F.sum(n), commonest)
         fills = {}
         for name, n_distinct, mean, mode in summaries.collect():
-            if name in numbers:
-                fills[name] = Fill("binary", mode.number, 0.0) if n_distinct == 2 else Fill("numeric", mean, -1.0)
+            if n_distinct == 2:
+                fill = Fill("binary", mode.number, 0.0) if name in numbers else Fill("binary", mode.value, "False")
             else:
-                fills[name] = Fill("binary", mode.value, "False") if n_distinct == 2 else Fill(
-                    "symbolic", mode.value, "NA"
-                )
+                fill = Fill("numeric", mean, -1.0) if name in numbers else Fill("symbolic", mode.value, "NA")
+            fills[name] = fill
         return cls({name: fills[name] for name in names if name in fills})
 
     def transform(self, df: DataFrame, strategy: str) -> DataFrame:
@@ -78,14 +77,14 @@ def nearest_fills(
     Returns ``(id_column, variable, n_donors, filled_value)``. A cell without donors gets its column's mean.
     """
     numbers = df.select(column(id_column), *[finite(name).alias(name) for name in names])
-    n_rows, n_gaps, *means = numbers.agg(
-        F.count("*"), F.sum(null_count(names)), *[F.avg(column(x)) for x in names]
-    ).first()
+    averages = [F.avg(column(name)) for name in names]
+    n_rows, n_gaps, *means = numbers.agg(F.count("*"), F.sum(null_count(names)), *averages).first()
     point = sql_array(f"coalesce({quoted(name)}, {sql_number(math.nan)})" for name in names)
     donors = numbers.selectExpr(f"{quoted(id_column)} AS id", f"{point} AS vector", f"{point} AS point")
     cells = numbers.where(null_count(names) > 0).selectExpr(
         f"{quoted(id_column)} AS row_id", f"{point} AS point", f"posexplode({point}) AS (axis, value)"
     )
+    # Each gap is a query of its own, in which infinity marks the coordinate that donors must have.
     gaps = cells.where("isnan(value)").selectExpr(
         "concat(axis, ':', row_id) AS id",
         f"transform(point, (x, i) -> IF(i = axis, {sql_number(math.inf)}, x)) AS vector",

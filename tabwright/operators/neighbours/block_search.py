@@ -20,6 +20,8 @@ class Block:
         self.regions = Regions.fit(points, _TILE_POINTS)
         tile_of_point = self.regions.of_points(points)
         self.tiles = {tile: np.flatnonzero(tile_of_point == tile) for tile in np.unique(tile_of_point)}
+        # Many copies of one point end up in a tile of their own, of which only the first k can matter.
+        self.of_copies = {tile for tile, members in self.tiles.items() if _all_equal(points[members])}
 
     def nearest(
         self, queries: np.ndarray, radii: np.ndarray, k: int, distance: Distance, slack: float
@@ -33,9 +35,10 @@ class Block:
         best.real = radii[:, None]
         best.imag = len(self.points)
         home = self.regions.of_queries(queries)
-        for tile, members in self.tiles.items():
+        tiles = {tile: members[:k] if tile in self.of_copies else members for tile, members in self.tiles.items()}
+        for tile, members in tiles.items():
             self._improve(best, queries, np.flatnonzero(home == tile), members, distance)
-        for tile, members in self.tiles.items():
+        for tile, members in tiles.items():
             points = self.points[members]
             bound = distance.to_box(queries, *bounding_box(np.fmin.reduce(points), points.max(axis=0)))
             visitors = (home != tile) & within_reach(bound, best[:, -1].real, slack)
@@ -73,7 +76,12 @@ def within_reach(bound: np.ndarray, radius: np.ndarray, slack: float) -> np.ndar
     return np.isfinite(bound) & (bound * (1 + slack) <= radius + UNIT)
 
 
+def _all_equal(points: np.ndarray) -> bool:
+    return np.array_equal(points[1:], points[:-1], equal_nan=True)
+
+
 def _merge(best: np.ndarray, owners: np.ndarray, found: np.ndarray) -> None:
+    """Sort each found entry into its owner's row of ``best``; the owners are in ascending order."""
     rows, starts, counts = np.unique(owners, return_index=True, return_counts=True)
     k = best.shape[1]
     merged = np.full((len(rows), k + counts.max()), complex(np.inf, np.inf))

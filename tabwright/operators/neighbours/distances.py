@@ -90,9 +90,8 @@ class EuclideanWithGaps(Distance):
         theirs = np.isfinite(points).astype(float)
         a = np.where(ours, queries, 0)
         b = np.where(theirs, points, 0)
-        squares = np.hstack(
-            [(1 - _RELATIVE_ERROR) * np.hstack([a * a, ours]), -2 * a]
-        ) @ np.hstack([theirs, b * b, b]).T
+        lengths = (a * a) @ theirs.T + ours @ (b * b).T
+        squares = (1 - _RELATIVE_ERROR) * lengths - 2 * a @ b.T
         lacking = np.isinf(queries).astype(float) @ (1 - theirs).T > 0
         return self._scaled(np.maximum(squares, 0), ours @ theirs.T, lacking, queries.shape[1])
 

@@ -55,19 +55,25 @@ def running_sums(
     pieces: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add ``running_<name>``, up to and with the row, and the group's ``total_<name>`` to :func:`sorted_pieces`."""
-    group = Window.partitionBy(*keys)
-    earlier_pieces = group.orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    in_piece = Window.partitionBy(*keys, PIECE).orderBy(*order)
+    in_group = Window.partitionBy(*keys).orderBy(PIECE)
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
     subtotals = pieces.groupBy(*keys, PIECE).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-    offsets = subtotals.select(
-        *keys,
-        PIECE,
-        *[F.coalesce(F.sum(name).over(earlier_pieces), F.lit(0)).alias(f"running_{name}") for name in amounts],
-        *[F.sum(name).over(group).alias(f"total_{name}") for name in amounts],
-    )
-    so_far = Window.partitionBy(*keys, PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return align_join(pieces, offsets, [*keys, PIECE]).withColumns(
-        {f"running_{name}": F.col(f"running_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    )
+    elsewhere = {"_pieces": F.count("*").over(in_group.rowsBetween(first, last))}
+    sums = {}
+    for name, amount in amounts.items():
+        before, after = f"_before_{name}", f"_after_{name}"
+        elsewhere[before] = F.sum(name).over(in_group.rowsBetween(first, -1))
+        elsewhere[after] = F.sum(name).over(Window.partitionBy(*keys).orderBy(F.desc(PIECE)).rowsBetween(first, -1))
+        sums[f"running_{name}"] = _plus(F.sum(amount).over(in_piece.rowsBetween(first, 0)), before)
+        sums[f"total_{name}"] = _plus(F.sum(amount).over(in_piece.rowsBetween(first, last)), before, after)
+    # Only the first and last group of a piece can reach into others, so this has at most two rows per piece.
+    straddling = subtotals.select(*keys, PIECE, *named(elsewhere)).where("_pieces > 1")
+    return align_join(pieces, F.broadcast(straddling), [*keys, PIECE]).withColumns(sums).drop(*elsewhere)
+
+
+def _plus(*terms: Column | str) -> Column:
+    return sum(F.coalesce(term, F.lit(0)) for term in terms)
 
 
 def expand_range(df: DataFrame, count: Column, name: str) -> DataFrame:

@@ -74,6 +74,7 @@ class Series:
 
         ``order`` must leave no ties within a series, unless ``version`` tells which of the tied rows counts.
         """
+        df = df.withColumn("ts", F.col("ts").cast("timestamp_ntz"))
         volume = Volume.of(df, keys)
         single_blocks = volume.longest <= block_rows
         if single_blocks:
@@ -88,6 +89,8 @@ class Series:
             rows = complete.withColumns({"n": F.count("*").over(whole), "row_index": position})
         else:
             rows = number_rows(complete, keys, order, "row_index", "n")
+            # A key may have been large only through its superseded versions.
+            volume = Volume.of(rows, keys)
         return cls(rows.withColumn("n_train", F.col("n")), tuple(keys), tuple(values), block_rows, volume)
 
     @property

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabwright.operators.choosing import leader
-from tabwright.operators.forecasting.arima import Arima, Order
+from tabwright.operators.forecasting.arima import Arima
+from tabwright.operators.forecasting.arima_model import Order
 from tabwright.operators.forecasting.autoregression import VectorAutoregression
 from tabwright.operators.forecasting.smoothing import ExponentialSmoothing
 from tabwright.operators.forecasting.study import ForecastStudy
