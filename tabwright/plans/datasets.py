@@ -14,7 +14,9 @@ from tabwright.sources.tables import load
 
 RAW_IDS = {"crashes": "crash_id", "flights": "flight_id"}
 
+# The outcomes of a crash report and their codes.
 CRASH_LABELS = {"NO INJURY / DRIVE AWAY": 0, "INJURY AND / OR TOW DUE TO CRASH": 1}
+# The categories that describe a crash's circumstances.
 CRASH_CONDITIONS = (
     "traffic_control_device",
     "weather_condition",
@@ -35,6 +37,7 @@ CRASH_INJURIES = (
 )
 # Recorded after the crash, so they give the label away.
 CRASH_POST_EVENT = ("damage", "most_severe_injury", *CRASH_INJURIES)
+# The period of each cyclic crash column.
 CRASH_CYCLES = {"crash_hour": 24, "crash_day_of_week": 7, "crash_month": 12}
 
 # Known only once the flight has been flown or called off.
@@ -51,6 +54,7 @@ FLIGHT_POST_EVENT = (
     "arr_delay",
     "actual_elapsed_time",
 )
+# The period of each cyclic flight column; clock times are written as HHMM.
 FLIGHT_CYCLES = {"flight_month": 12, "day_of_week": 7, "day_of_month": 31, "crs_dep_time": 2400, "crs_arr_time": 2400}
 
 COUNTER = ("counter_id",)

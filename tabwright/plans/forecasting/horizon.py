@@ -21,6 +21,7 @@ from tabwright.plans.datasets import COUNTER, COUNTS, traffic_series
 from tabwright.runtime import map_concurrently, materialize
 from tabwright.sources.output import Output
 
+# The weights that simple exponential smoothing gives to a new value.
 SMOOTHING_WEIGHTS = (0.1, 0.2, 0.3, 0.5, 0.7, 0.9)
 # An R2 below this never leads a study.
 LOWEST_R2 = -100_000

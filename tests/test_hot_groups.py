@@ -31,6 +31,14 @@ def test_rows_are_numbered_within_groups(skewed):
     assert rows["size"].tolist() == groups.transform("size").tolist()
 
 
+def test_numbering_survives_the_loss_of_all_shuffle_files(spark, skewed):
+    numbered = number_rows(skewed, ["key"], ["x"], "position").select("x", "position")
+    before = sorted(numbered.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(numbered.collect()) == before
+
+
 def test_running_sums_continue_across_pieces(skewed):
     order = [F.desc("x")]
     rows = running_sums(sorted_pieces(skewed, ["key"], order), ["key"], order, {"x": F.col("x")}).toPandas()
