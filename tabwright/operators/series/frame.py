@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column, named
 from tabwright.operators.cleaning import drop_incomplete_rows
+from tabwright.operators.joins import Lookup, union_all
 from tabwright.operators.ordering import number_rows
 from tabwright.operators.sampling import TAG, TEST, TRAIN, exact_share
 from tabwright.runtime import materialize, task_count
@@ -73,24 +74,25 @@ class Series:
         """Line up the rows that have a time and all values.
 
         ``order`` must leave no ties within a series, unless ``version`` tells which of the tied rows counts.
+        The series are counted first: short ones are each gathered in a task, long ones are range-partitioned.
         """
         df = df.withColumn("ts", F.col("ts").cast("timestamp_ntz"))
         volume = Volume.of(df, keys)
-        single_blocks = volume.longest <= block_rows
-        if single_blocks:
-            df = df.repartition(task_count(df.sparkSession, volume.rows), *keys)
-        if version:
-            df = latest_versions(df, [*keys, *order], version)
-        complete = drop_incomplete_rows(df.select(*dict.fromkeys([*keys, "ts", *order, *values])))
-        if single_blocks:
-            in_order = Window.partitionBy(*keys).orderBy(*order)
-            whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            position = (F.row_number().over(in_order) - 1).cast("long")
-            rows = complete.withColumns({"n": F.count("*").over(whole), "row_index": position})
-        else:
-            rows = number_rows(complete, keys, order, "row_index", "n")
+
+        def usable(rows: DataFrame) -> DataFrame:
+            rows = latest_versions(rows, [*keys, *order], version) if version else rows
+            return drop_incomplete_rows(rows.select(*dict.fromkeys([*keys, "ts", *order, *values])))
+
+        short, long = (df, None) if volume.longest <= block_rows else _split_by_length(df, keys, block_rows)
+        parts = []
+        if short is not None:
+            together = short.repartition(task_count(df.sparkSession, volume.rows), *keys)
+            parts.append(_number_short(usable(together), keys, order))
+        if long is not None:
+            parts.append(number_rows(usable(long), keys, order, "row_index", "n"))
             # A key may have been large only through its superseded versions.
-            volume = Volume.of(rows, keys)
+            volume = Volume(volume.rows, max(Volume.of(parts[-1], keys).longest, block_rows))
+        rows = union_all(parts)
         return cls(rows.withColumn("n_train", F.col("n")), tuple(keys), tuple(values), block_rows, volume)
 
     @property
@@ -165,3 +167,19 @@ class Series:
         window = Window.partitionBy(*self.keys, "block").orderBy("row_index")
         computed = self.overlapping_blocks(before, after).withColumns(dict(columns(window)))
         return replace(self, rows=computed.where(f"block = row_index div {self.block_rows}").drop("block"))
+
+
+def _number_short(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number the rows of series that have been measured to fit in a block, each in one window."""
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    length = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return df.withColumns({"n": length, "row_index": (F.row_number().over(in_order) - 1).cast("long")})
+
+
+def _split_by_length(df: DataFrame, keys: Sequence[str], block_rows: int) -> tuple[DataFrame | None, DataFrame]:
+    """The rows of series that fit in a block, and the rest. With too many long series to list, all count as long."""
+    long_keys = Lookup.of(df.groupBy(*keys).count().where(f"count > {block_rows}").select(*keys), keys)
+    if not long_keys.is_small:
+        return None, df
+    listed = F.broadcast(long_keys.table)
+    return df.join(listed, list(keys), "left_anti"), df.join(listed, list(keys), "left_semi")

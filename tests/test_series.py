@@ -55,6 +55,13 @@ def test_block_size_does_not_matter(traffic, cut_traffic, name):
     assert_same_table(OPERATIONS[name](cut_traffic).toArrow(), OPERATIONS[name](traffic).toArrow())
 
 
+def test_series_line_up_alike_when_the_long_ones_are_too_many_to_list(spark, folders, traffic, monkeypatch):
+    monkeypatch.setattr("tabwright.operators.joins._ROW_OVERHEAD_BYTES", 10**9)
+    readings = spark.read.parquet(f"{folders['odd']}/counter_readings.parquet")
+    series = Series.of(readings, ["counter_id"], ["total"], version="reading_id", block_rows=37).split()
+    assert_same_table(series.rows.toArrow(), traffic.rows.toArrow())
+
+
 def test_short_series_are_shuffled_once_and_read_only_what_they_need(spark, folders):
     prepared = Recipe(difference=1, window=50).apply(traffic_series(spark, folders["tiny"]).split())
     plan = prepared.rows._jdf.queryExecution().executedPlan().toString()
