@@ -19,6 +19,8 @@ from tabwright.operators.joins import align_join
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, weak: boolean>>"
 BLANK_LINE = r"\n[ \t\r]*\n"
+REACH = 200
+MASK = "[REDACTED]"
 _SCOPE_BREAK = -1
 
 
@@ -55,7 +57,7 @@ RULES = (*STRONG_RULES, *WEAK_RULES)
 
 
 def find_secrets(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, *, reach: int = 200, scope_break: str = BLANK_LINE
+    docs: DataFrame, rules: Sequence[Rule] = RULES, *, reach: int = REACH, scope_break: str = BLANK_LINE
 ) -> DataFrame:
     """Add ``secrets``: the spans ``(kind, start, end, weak)`` in code points, by start and then by rule.
 
@@ -66,6 +68,20 @@ def find_secrets(
     Every row stays, and its text alone decides: null and empty texts have no spans, texts of any length are read
     whole, and null or repeated ids change nothing. An empty table stays empty.
     """
+    found = attach(docs, _reported_spans(docs, rules, reach, scope_break))
+    return found.withColumn("secrets", F.coalesce("secrets", F.array().cast(SPANS_TYPE)))
+
+
+def redact_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, *, reach: int = REACH, scope_break: str = BLANK_LINE, mask: str = MASK
+) -> DataFrame:
+    """Put one ``mask`` in place of each stretch of text that :func:`find_secrets` reports. Nothing else changes."""
+    spans = unused_name(docs, "secrets")
+    found = attach(docs, _reported_spans(docs, rules, reach, scope_break).withColumnRenamed("secrets", spans))
+    return found.withColumn("text", _redacted(F.col("text"), F.col(spans), mask)).drop(spans)
+
+
+def _reported_spans(docs: DataFrame, rules: Sequence[Rule], reach: int, scope_break: str) -> DataFrame:
     if reach < 1:
         raise ValueError("The reach must be at least one code point.")
     parts = stage(_parts(docs, rules, scope_break), "credential-parts")
@@ -76,13 +92,10 @@ def find_secrets(
 
     only_weak = F.min("weak").over(Window.partitionBy(*IDENTITY, "start", "end"))
     found = reported.withColumn("only_weak", only_weak).where(F.col("weak") == F.col("only_weak"))
-    found = found.groupBy(*IDENTITY).agg(spans.cast(SPANS_TYPE).alias("secrets"))
-    return attach(docs, found).withColumn("secrets", F.coalesce("secrets", F.array().cast(SPANS_TYPE)))
-
+    return found.groupBy(*IDENTITY).agg(spans.cast(SPANS_TYPE).alias("secrets"))
 
-def redacted(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
-    """The text with one ``mask`` in place of each stretch that the spans, sorted by start, cover. Null stays null."""
 
+def _redacted(text: Column, spans: Column, mask: str) -> Column:
     def step(state: Column, span: Column) -> Column:
         clear = F.substring(text, (state.end + 1).cast("int"), (span.start - state.end).cast("int"))
         apart = (span.start > state.end) | (state.end == 0)

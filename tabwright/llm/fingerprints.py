@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import column
+from tabwright.functions.columns import column, sql_number
 from tabwright.llm.frames import text_key, text_or_empty
 
 N_SAMPLES = 64
@@ -74,16 +74,16 @@ def _draw(sample: int) -> Column:
     """Ioffe's ``a = c / exp(r * (t - beta + 1))`` with ``t = floor(ln(weight) / r + beta)``.
 
     ``r = -ln(u1 * u2)`` and ``c = -ln(u3 * u4)`` are Gamma(2, 1), and ``beta = -ln(u1) / r`` is uniform and
-    independent of r. Then ``a = c * u2 * (u1 * u2) ** t``, and t is 0 exactly if ``weight * u2 < 1 <= weight / u1``,
+    independent of r. Then ``a = c * u2 * (u1 * u2) ** t``, and t is 0 if ``weight * u2 < 1 <= weight``,
     which spares most terms two logarithms.
     """
-    weight = F.col("weight")
     u1, u2, u3, u4 = (_uniform(4 * sample + stream) for stream in range(4))
-    c = -F.log(u3 * u4)
-    t = F.floor((F.log(u1) - F.col("log_weight")) / F.log(u1 * u2))
-    may_win = (1 - u3 * u4) * u2 < F.col("ceiling")
-    return F.when((weight * u2 < 1) & (weight >= u1), F.when(may_win, c * u2)).otherwise(c * u2 * F.pow(u1 * u2, t))
+    c, t = f"-ln({u3} * {u4})", f"floor((ln({u1}) - log_weight) / ln({u1} * {u2}))"
+    return F.expr(f"""
+        CASE WHEN weight * {u2} >= 1 OR weight < 1 THEN {c} * {u2} * pow({u1} * {u2}, {t})
+             WHEN (1 - {u3} * {u4}) * {u2} < ceiling THEN {c} * {u2} END
+    """)
 
 
-def _uniform(stream: int) -> Column:
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(stream), "term"), 12) + 0.5) * 2.0**-52
+def _uniform(stream: int) -> str:
+    return f"((shiftrightunsigned(xxhash64(term ^ {stream}), 12) + 0.5D) * {sql_number(2.0**-52)})"

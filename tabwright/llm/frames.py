@@ -55,6 +55,11 @@ def with_fields(df: DataFrame, fields: Column) -> DataFrame:
     return df.withColumns({field: F.col(name)[field] for field in df.schema[name].dataType.names}).drop(name)
 
 
+def keep_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The documents that meet a condition on the columns that ``judge`` adds, with their own columns unchanged."""
+    return judge(docs.select("doc_id", "text", F.struct("*").alias("row"))).where(condition).select("row.*")
+
+
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and continue from that copy.
 

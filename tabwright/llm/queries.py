@@ -8,8 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.credentials import STRONG_RULES, find_secrets
+from tabwright.llm.decontamination import find_leaks
 from tabwright.llm.frames import TASK_BYTES, corpus_bytes, parts_for, text_or_empty
+from tabwright.llm.jaccard import JaccardJoin
+from tabwright.llm.language import LanguageModel
 from tabwright.llm.packing import best_fit_decreasing, cut_windows
+from tabwright.llm.quality import QualityModel
+from tabwright.llm.repeats import remove_repeats
 from tabwright.llm.sharding import assign_shards
 from tabwright.llm.token_files import read_token_files, write_token_files
 from tabwright.llm.tokens import tokenize, tokenizer_file
@@ -21,6 +26,52 @@ WINDOW = 4096
 PACKED_END_ID = 2
 FILE_END_ID = 1
 N_SHARDS = 16
+GOOD_SCORE = 0.3
+
+
+def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
+    components = JaccardJoin.of(load(spark, source, "documents")).components()
+    return components.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Cut every 50 bytes that an earlier document has; returns how much each document lost and what it keeps."""
+    return remove_repeats(load(spark, source, "documents")).select(
+        "doc_id",
+        F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Flag the documents that contain a benchmark item, and name the closest item with its distance in words."""
+    closest = F.array_min(F.transform("leaks", lambda leak: F.struct(leak.distance, leak.item_id)))
+    closest = closest.cast("struct<distance: int, item_id: bigint>")
+    return find_leaks(load(spark, source, "documents"), load(spark, source, "benchmark")).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        closest.item_id.alias("item_id"),
+        closest.distance.alias("distance"),
+    )
+
+
+def language_predictions(spark: SparkSession, source: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents and identify that of every document."""
+    docs = load(spark, source, "documents").withColumn("held_out", _in_fold(1, 3))
+    model = LanguageModel.fit(docs.where("NOT held_out"))
+    return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Learn quality from four fifths of the labels and score every document."""
+    docs, held_out = load(spark, source, "documents"), _in_fold(0, 5)
+    model = QualityModel.fit(docs, load(spark, source, "labels").where(~held_out))
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -74,3 +125,8 @@ def shard_assignment(spark: SparkSession, source: str, n_shards: int = N_SHARDS)
     )
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return assign_shards(digests, n_shards).select(*digests.columns, law, "shard", "slot", grown_shard, "hops")
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the checksum of the id puts a row in this fold. A row without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

@@ -8,24 +8,27 @@ same route, so the overflow is planned from one count per arc and a row needs on
 from __future__ import annotations
 
 import hashlib
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import column, sql_array
-from tabwright.llm.frames import count_leading
+from tabwright.functions.columns import column, named
 from tabwright.operators.ordering import number_rows
 
+_LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
+
 
 class Stretch(NamedTuple):
-    """The rows from ``first_rank`` on the ring up to the next stretch fill ``shard`` from ``first_slot``."""
+    """``n_rows`` rows of an arc, from ``first_rank`` on, fill ``shard`` from ``first_slot`` on."""
 
+    arc: int
     first_rank: int
+    n_rows: int
     shard: int
     first_slot: int
     hops: int
@@ -44,27 +47,31 @@ class Ring:
         nodes = sorted((_point(shard, node), shard) for shard in range(n_shards) for node in range(virtual_nodes))
         return cls(*zip(*nodes))
 
-    def arc(self, position: Column) -> Column:
-        """Arc i ends at node i. The arc after the last node leads round to the first."""
-        return count_leading(_longs(self.points), len(self.points), lambda point: point < position)
-
-    def route(self, arc_rows: Sequence[int], capacities: Sequence[int]) -> list[Stretch]:
+    def with_arcs(self, rows: DataFrame) -> DataFrame:
+        """Add the ``arc`` of each ``position``. Arc i ends at node i; the one after the last leads to the first."""
+        bounds = zip([_LOWEST, *(point + 1 for point in self.points)], [*self.points, _HIGHEST])
+        arcs = _literal_table(rows.sparkSession, ["arc", "low", "high"], [(i, *ends) for i, ends in enumerate(bounds)])
+        # The ring is cut into about as many equal sectors as it has arcs, which makes the lookup an equi-join.
+        shift = 64 - len(self.points).bit_length()
+        arcs = arcs.withColumn("sector", F.explode(F.sequence(F.shiftright("low", shift), F.shiftright("high", shift))))
+        joined = rows.withColumn("sector", F.shiftright("position", shift)).join(F.broadcast(arcs), "sector")
+        return joined.where("position BETWEEN low AND high").select(*rows.columns, "arc")
+
+    def route(self, arc_rows: Mapping[int, int], capacities: Sequence[int]) -> list[Stretch]:
         """Place the rows of every arc. Rows that are at home are served first, then those one node away, and so on."""
-        next_rank = list(accumulate(arc_rows, initial=0))
-        waiting = {arc: count for arc, count in enumerate(arc_rows) if count}
+        waiting = dict(sorted(arc_rows.items()))
         loads = [0] * len(capacities)
         stretches = []
         for hops in range(len(self.points)):
             for arc in list(waiting):
                 shard = self.owners[(arc + hops) % len(self.points)]
                 if admitted := min(waiting[arc], capacities[shard] - loads[shard]):
-                    stretches.append(Stretch(next_rank[arc], shard, loads[shard], hops))
-                    next_rank[arc] += admitted
+                    stretches.append(Stretch(arc, arc_rows[arc] - waiting[arc], admitted, shard, loads[shard], hops))
                     loads[shard] += admitted
                     waiting[arc] -= admitted
                     if not waiting[arc]:
                         del waiting[arc]
-        return sorted(stretches)
+        return stretches
 
 
 def assign_shards(
@@ -85,23 +92,22 @@ def assign_shards(
     placed = rows.select(
         F.struct("*").alias("row"), F.xxhash64(*map(column, keys)).alias("position"), F.xxhash64(*hashable).alias("tie")
     )
-    ranked = number_rows(placed.withColumn("arc", ring.arc(F.col("position"))), ["arc"], ["position", "tie"], "on_arc")
+    ranked = number_rows(ring.with_arcs(placed), ["arc"], ["position", "tie"], "rank")
 
-    counts = dict(ranked.groupBy("arc").count().collect())
-    arc_rows = [counts.get(arc, 0) for arc in range(len(ring.points) + 1)]
-    stretches = ring.route(arc_rows, _capacities(sum(arc_rows), n_shards, slack))
-    plan = {field: _longs(getattr(stretch, field) for stretch in stretches) for field in Stretch._fields}
+    # There is one count per virtual node, and at most one more stretch per shard.
+    arc_rows = dict(ranked.groupBy("arc").count().collect())
+    stretches = ring.route(arc_rows, _capacities(sum(arc_rows.values()), n_shards, slack))
+    plan = _literal_table(rows.sparkSession, Stretch._fields, stretches)
 
-    ranked = ranked.withColumn("rank", F.get(_longs(accumulate(arc_rows, initial=0)), "arc") + F.col("on_arc"))
-    stretch = count_leading(plan["first_rank"], len(stretches), lambda first: first <= F.col("rank")) - 1
-    own = {field: F.get(values, "stretch") for field, values in plan.items()}
+    into_stretch = F.col("rank") - F.col("first_rank")
+    routed = ranked.join(F.broadcast(plan), "arc").where((into_stretch >= 0) & (into_stretch < F.col("n_rows")))
     added = {
-        "shard": own["shard"].cast("int"),
-        "slot": own["first_slot"] + F.col("rank") - own["first_rank"],
-        "hops": own["hops"].cast("int"),
+        "shard": F.col("shard").cast("int"),
+        "slot": F.col("first_slot") + into_stretch,
+        "hops": F.col("hops").cast("int"),
     }
-    kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in added]
-    return ranked.withColumn("stretch", stretch).select(*kept, *(value.alias(name) for name, value in added.items()))
+    kept = {name: F.col("row")[name] for name in rows.columns if name.lower() not in added}
+    return routed.select(named(kept | added))
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -119,5 +125,7 @@ def _point(shard: int, node: int) -> int:
     return int.from_bytes(hashlib.blake2b(f"{shard}:{node}".encode(), digest_size=8).digest(), signed=True)
 
 
-def _longs(values: Iterable[int]) -> Column:
-    return F.expr(sql_array(f"{value}L" for value in values)).cast("array<bigint>")
+def _literal_table(spark: SparkSession, names: Sequence[str], rows: Sequence[Sequence[int]]) -> DataFrame:
+    values = F.explode(F.from_json(F.lit(json.dumps(rows)), "array<array<bigint>>"))
+    table = spark.range(1, numPartitions=1).select(values.alias("values"))
+    return table.select(*(F.col("values")[number].alias(name) for number, name in enumerate(names)))
