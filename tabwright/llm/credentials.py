@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.llm.frames import IDENTITY, attach, identity, stage, text_or_empty
+from tabwright.llm.frames import IDENTITY, attach, identity, stage, text_or_empty, unused_name
 from tabwright.operators.joins import align_join
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
