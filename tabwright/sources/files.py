@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabwright.functions.columns import column
+from tabwright.runtime import fresh_folder
 
 # RFC 4180 quoting with nothing trimmed or rounded, so a table survives the round trip.
 _CSV_OPTIONS = {
@@ -81,10 +83,27 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to this folder has finished."""
-    file_system, marker = _locate(spark, f"{path}/_SUCCESS")
-    return file_system.exists(marker)
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path, which may hold wildcards."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new, uniquely named path in the shared folder, which is removed again when the block ends."""
+    path = fresh_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:

@@ -5,23 +5,28 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.runtime import fresh_folder, map_concurrently
-from tabwright.sources.files import is_complete, read_table, write_table
+from tabwright.runtime import fresh_folder, map_concurrently, shared_folder
+from tabwright.sources.files import exists, read_table, touch, write_table
+from tabwright.sources.origin import origin_of
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Output:
-    """A job's output folder. A rerun replaces the job's own entries and leaves anything else in it alone."""
+    """A job's output folder. A rerun replaces the job's own entries and leaves anything else in it alone.
+
+    With an ``origin``, every entry is stamped with it, and entries of another origin count as not written.
+    """
 
     spark: SparkSession
     folder: str
+    origin: str | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str | None, job: str) -> Output:
@@ -30,13 +35,22 @@ class Output:
         log.info("%s writes to %s", job, output.folder)
         return output
 
+    @classmethod
+    def resumable(cls, spark: SparkSession, folder: str | None, job: str, table: str, settings: object) -> Output:
+        """The output of a job that reuses its stages for as long as the files of ``table`` and the settings stay.
+
+        Without a ``folder``, runs of one application with the same files and settings share theirs.
+        """
+        origin = origin_of(spark, table, settings)
+        return replace(cls.of(spark, folder or f"{shared_folder(spark)}/{job}-{origin}", job), origin=origin)
+
     def path(self, name: str) -> str:
         """Where an entry lies."""
         return f"{self.folder}/{name}"
 
     def below(self, name: str) -> Output:
         """A sub-folder."""
-        return Output(self.spark, self.path(name))
+        return replace(self, folder=self.path(name))
 
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Write tables side by side, each in the format of its name's suffix."""
@@ -44,6 +58,7 @@ class Output:
         def write_one(name: str) -> None:
             table = tables[name]
             write_table(table.coalesce(1) if table.isLocal() else table, self.path(name), mode="overwrite")
+            self._stamp(name)
 
         map_concurrently(self.spark, write_one, tables)
 
@@ -53,8 +68,9 @@ class Output:
         return read_table(self.spark, self.path(name), df.schema)
 
     def has(self, name: str) -> bool:
-        """Whether an entry has been written in full."""
-        return is_complete(self.spark, self.path(name))
+        """Whether an entry has been written in full, and from this output's origin."""
+        markers = ["_SUCCESS", f"_ORIGIN_{self.origin}"] if self.origin else ["_SUCCESS"]
+        return all(exists(self.spark, self.path(f"{name}/{marker}")) for marker in markers)
 
     def stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """One stage of a restartable job: its Parquet table is computed unless an earlier run finished it."""
@@ -68,7 +84,12 @@ class Output:
         document = json.dumps(facts, default=str)
         log.info("%s: %s", name, document)
         self.spark.range(1, numPartitions=1).select(F.lit(document)).write.mode("overwrite").text(self.path(name))
+        self._stamp(name)
 
     def read_report(self, name: str) -> dict:
         """The inverse of :meth:`report`."""
         return json.loads(self.spark.read.text(self.path(name)).first().value)
+
+    def _stamp(self, name: str) -> None:
+        if self.origin:
+            touch(self.spark, self.path(f"{name}/_ORIGIN_{self.origin}"))

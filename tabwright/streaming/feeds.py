@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from tabwright.runtime import collect_bounded, small_table
-from tabwright.sources.files import is_folder
+from tabwright.sources.files import exists, is_folder
+from tabwright.sources.origin import origin_of
 from tabwright.sources.output import Output
 from tabwright.sources.tables import SCHEMAS, load, table_path
 
-PERIOD = "period"
-_MAX_PERIODS = 100_000
+PERIOD, BUCKET = "period", "bucket"
+_PARTITION_TYPES = {PERIOD: "date", BUCKET: "int"}
+_MAX_CELLS = 1_000_000
+_ARCHIVE = "archive.parquet"
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -31,13 +33,17 @@ def stream_table(spark: SparkSession, source: str, name: str, arrival: str, outp
     """An input table as a stream that takes what is there now in about so many batches.
 
     A folder is read where it lies, and files that land in it later are picked up by the next run. A batch
-    is at least one file, so a single archive file is first cut into stretches of ``arrival``.
+    is at least one file, so a single archive file is first cut into stretches of ``arrival``. Nothing tells
+    which rows of a changed archive are new, so a stream refuses to resume from one.
     """
     path = table_path(source, name)
     table = load(spark, source, name, declared=True)
     if not is_folder(spark, path):
-        path = output.path("archive.parquet")
-        table = output.stage("archive.parquet", partial(table.repartitionByRange, batches, arrival, table.columns[0]))
+        copy = replace(output, origin=origin_of(spark, path))
+        if exists(spark, output.path("progress")) and not copy.has(_ARCHIVE):
+            raise ValueError(f"{path} has changed since {output.folder} was started. Use a new output, or a folder.")
+        path = copy.path(_ARCHIVE)
+        table = copy.stage(_ARCHIVE, partial(table.repartitionByRange, batches, arrival, table.columns[0]))
     return read_feed(spark, path, SCHEMAS[name], max(math.ceil(len(table.inputFiles()) / batches), 1))
 
 
@@ -48,29 +54,35 @@ def drain(stream: DataFrame, handle: BatchHandler, output: Output) -> None:
 
 
 @dataclass(frozen=True)
-class PeriodTable:
-    """A Parquet table of the given ``columns`` with a folder per ``period``, a date."""
+class CellTable:
+    """A Parquet table of the given ``columns`` with a folder per cell, which is a value of the ``partitions``."""
 
     output: Output
     name: str
     columns: str
+    partitions: Sequence[str] = (PERIOD,)
+
+    def cells_of(self, df: DataFrame) -> list[Row]:
+        """The cells for which ``df`` has rows."""
+        return sorted(collect_bounded(df.select(*self.partitions).distinct(), _MAX_CELLS, "partitions in one batch"))
 
     def replace(self, df: DataFrame) -> None:
-        """Overwrite the periods for which ``df`` has rows, and no others. A large period is split into even files."""
-        self._overwrite(df.hint("rebalance", PERIOD), [PERIOD])
+        """Overwrite the cells for which ``df`` has rows, and no others. A large cell is split into even files."""
+        self._overwrite(df.hint("rebalance", *self.partitions), self.partitions)
 
-    def log(self, df: DataFrame, batch_id: int) -> list[dt.date]:
-        """Store one batch under its number, and return the periods that it touches."""
-        self._overwrite(df.selectExpr("*", f"{batch_id}L AS batch_id"), [PERIOD, "batch_id"])
-        return sorted(row[0] for row in collect_bounded(df.select(PERIOD).distinct(), _MAX_PERIODS, "periods"))
+    def log(self, df: DataFrame, batch_id: int) -> list[Row]:
+        """Store one batch under its number, and return the cells that it touches."""
+        self._overwrite(df.selectExpr("*", f"{batch_id}L AS batch_id"), [*self.partitions, "batch_id"])
+        return self.cells_of(df)
 
-    def read(self, periods: Sequence[dt.date] | None = None) -> DataFrame:
-        """The whole table, or some stored periods without listing the others."""
+    def read(self, cells: Sequence[Sequence] | None = None) -> DataFrame:
+        """The whole table, or some cells without listing the others. ``*`` in a cell stands for any value."""
         spark = self.output.spark
         path = self.output.path(self.name)
-        schema = f"{self.columns}, {PERIOD} date"
-        folders = [path] if periods is None else [f"{path}/{PERIOD}={period}" for period in periods]
-        if not folders or not is_folder(spark, path):
+        schema = ", ".join([self.columns, *(f"{name} {_PARTITION_TYPES[name]}" for name in self.partitions)])
+        wanted = [[path, *map("{}={}".format, self.partitions, cell)] for cell in ([()] if cells is None else cells)]
+        folders = [folder for folder in map("/".join, wanted) if exists(spark, folder)]
+        if not folders:
             return small_table(spark, [], schema)
         return spark.read.schema(schema).option("basePath", path).parquet(*folders).drop("batch_id")
 

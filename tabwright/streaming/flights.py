@@ -13,7 +13,7 @@ from tabwright.plans.datasets import flight_cases
 from tabwright.runtime import materialize
 from tabwright.sources.files import read_table
 from tabwright.sources.output import Output
-from tabwright.streaming.feeds import PERIOD, PeriodTable, drain, stream_table
+from tabwright.streaming.feeds import PERIOD, CellTable, drain, stream_table
 
 _QUALITY_COUNTS = {
     "n": "count(*)",
@@ -33,8 +33,8 @@ class DailyQuality:
         volume = "flight_date date, airline string, n long, n_labelled long, n_cancelled long"
         gaps = "missing_cells long, incomplete_rows long"
         self.output = output
-        self.increments = PeriodTable(output, "increments", f"{volume}, {gaps}")
-        self.table = PeriodTable(output, "quality", f"{volume}, cancelled_share double, {gaps}")
+        self.increments = CellTable(output, "increments", f"{volume}, {gaps}")
+        self.table = CellTable(output, "quality", f"{volume}, cancelled_share double, {gaps}")
 
     def follow(self, stream: DataFrame) -> DataFrame:
         """Take in what a stream of flights has delivered since the last call, and return the current table."""

@@ -2,36 +2,50 @@
 
 from __future__ import annotations
 
-import datetime as dt
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.times import period_start
 from tabwright.operators.series.frame import Series, latest_versions
 from tabwright.plans.datasets import COUNTER, COUNTS, TOTAL
-from tabwright.runtime import materialize
+from tabwright.runtime import run_concurrently
 from tabwright.sources.output import Output
 from tabwright.sources.tables import SCHEMAS
-from tabwright.streaming.feeds import PERIOD, PeriodTable, drain, stream_table
+from tabwright.streaming.feeds import BUCKET, PERIOD, CellTable, drain, stream_table
 
-_INTERVAL = (PERIOD, *COUNTER, "ts")
+CELL_ROWS = 1_000_000
+_CELL = (PERIOD, BUCKET)
+_INTERVAL = (*_CELL, *COUNTER, "ts")
+_LAYOUT = "layout.json"
 
 
 class ReadingsView(ABC):
-    """A stored table that follows from the messages so far. It is partitioned and rebuilt by ``period`` of ``ts``."""
+    """A stored table that follows from the messages so far.
+
+    It is cut into cells by ``period`` of ``ts`` and by ``buckets`` of counters, and a batch rewrites only the cells
+    that it changes. By default the first batch sets as many buckets as keep its cells at ``CELL_ROWS`` messages.
+    """
 
     name: str
     columns: str
+    message_columns: str
 
-    def __init__(self, output: Output, period: str = "day"):
+    def __init__(self, output: Output, period: str = "day", buckets: int | None = None):
         if period not in ("day", "week", "month"):
             raise ValueError(f"Cannot partition by {period!r}.")
-        self.output, self.period = output, period
-        self.messages = PeriodTable(output, "messages", SCHEMAS["counter_readings"])
-        self.table = PeriodTable(output, self.name, self.columns)
+        if output.has(_LAYOUT):
+            layout = output.read_report(_LAYOUT)
+            buckets = buckets or layout["buckets"]
+            if layout != {"period": period, "buckets": buckets}:
+                raise ValueError(f"{output.folder} is laid out as {layout}; another layout needs a new folder.")
+        self.output, self.period, self.buckets = output, period, buckets
+        self.messages = CellTable(output, "messages", self.message_columns, _CELL)
+        self.table = CellTable(output, self.name, self.columns, _CELL)
 
     def follow(self, stream: DataFrame) -> DataFrame:
         """Take in what a stream of messages has delivered since the last call, and return the current table."""
@@ -39,18 +53,45 @@ class ReadingsView(ABC):
         return self.current()
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the table up to date with one batch."""
-        dated = batch.withColumn(PERIOD, period_start(F.col("ts"), self.period).cast("date"))
-        if periods := self.messages.log(dated, batch_id):
-            self.table.replace(self.rebuild(self.messages.read(periods), periods))
+        """Merge one batch into the stored messages and bring the table up to date.
+
+        The merged cells are saved under the batch's number before any is overwritten, so a retry loses nothing.
+        """
+        if batch.isEmpty():
+            return
+        placed = self._placed(batch)
+        cells = self.messages.cells_of(placed)
+
+        def merge() -> DataFrame:
+            stored = self.messages.read(cells)
+            return self.compact(stored.unionByName(placed.select(stored.columns)))
+
+        merged = replace(self.output, origin=f"batch-{batch_id}").stage("pending.parquet", merge)
+        run_concurrently(
+            self.output.spark,
+            lambda: self.messages.replace(merged),
+            lambda: self.table.replace(self.rebuild(merged, cells)),
+        )
 
     def current(self) -> DataFrame:
         """The table as it stands."""
-        return self.table.read().drop(PERIOD)
+        return self.table.read().drop(*_CELL)
+
+    @abstractmethod
+    def compact(self, messages: DataFrame) -> DataFrame:
+        """As few of the messages as the table needs, now and after any later message."""
 
     @abstractmethod
-    def rebuild(self, messages: DataFrame, periods: Sequence[dt.date]) -> DataFrame:
-        """The new rows of every period that changes, given all messages of the touched ``periods``."""
+    def rebuild(self, messages: DataFrame, cells: Sequence[Row]) -> DataFrame:
+        """The new rows of every cell that changes, given the compacted messages of the touched ``cells``."""
+
+    def _placed(self, batch: DataFrame) -> DataFrame:
+        dated = batch.withColumn(PERIOD, period_start(F.col("ts"), self.period).cast("date"))
+        if not self.output.has(_LAYOUT):
+            busiest = dated.groupBy(PERIOD).count().agg(F.max("count"))
+            self.buckets = self.buckets or math.ceil(busiest.first()[0] / CELL_ROWS)
+            self.output.report(_LAYOUT, {"period": self.period, "buckets": self.buckets})
+        return dated.withColumn(BUCKET, F.pmod(F.hash(*COUNTER), F.lit(self.buckets)))
 
 
 class CurrentReadings(ReadingsView):
@@ -60,8 +101,12 @@ class CurrentReadings(ReadingsView):
     columns = "counter_id long, ts timestamp_ntz, reading_id long, received_at timestamp_ntz, " + ", ".join(
         f"{name} long" for name in (*COUNTS, "n_versions")
     )
+    message_columns = SCHEMAS["counter_readings"]
 
-    def rebuild(self, messages: DataFrame, periods: Sequence[dt.date]) -> DataFrame:
+    def compact(self, messages: DataFrame) -> DataFrame:
+        return messages.distinct()
+
+    def rebuild(self, messages: DataFrame, cells: Sequence[Row]) -> DataFrame:
         latest = [F.max_by(name, "reading_id").alias(name) for name in ("reading_id", "received_at", *COUNTS)]
         return messages.groupBy(*_INTERVAL).agg(*latest, F.count_distinct("reading_id").alias("n_versions"))
 
@@ -69,13 +114,14 @@ class CurrentReadings(ReadingsView):
 class _TotalsView(ReadingsView):
     """A summary of the current totals. Rows with ``n`` = 0 are stored, so that withdrawn values get overwritten."""
 
+    message_columns = "counter_id long, ts timestamp_ntz, reading_id long, total long"
+
     def current(self) -> DataFrame:
         return super().current().where("n > 0")
 
-    @staticmethod
-    def totals(messages: DataFrame) -> DataFrame:
+    def compact(self, messages: DataFrame) -> DataFrame:
         """The latest total of each interval, even if it is null."""
-        return latest_versions(messages.select(*_INTERVAL, "reading_id", "total"), _INTERVAL, "reading_id")
+        return latest_versions(messages, _INTERVAL, "reading_id")
 
 
 class HourlyTotals(_TotalsView):
@@ -84,8 +130,8 @@ class HourlyTotals(_TotalsView):
     name = "hourly"
     columns = "counter_id long, hour_start timestamp_ntz, n long, total_sum long, total_mean double"
 
-    def rebuild(self, messages: DataFrame, periods: Sequence[dt.date]) -> DataFrame:
-        hours = self.totals(messages).groupBy(PERIOD, *COUNTER, period_start(F.col("ts"), "hour").alias("hour_start"))
+    def rebuild(self, messages: DataFrame, cells: Sequence[Row]) -> DataFrame:
+        hours = messages.groupBy(*_CELL, *COUNTER, period_start(F.col("ts"), "hour").alias("hour_start"))
         return hours.agg(
             F.count("total").alias("n"), F.sum("total").alias("total_sum"), F.avg("total").alias("total_mean")
         )
@@ -95,22 +141,28 @@ class OneStepErrors(_TotalsView):
     """Each counter's daily errors of forecasting every total by the one before it.
 
     A day's first error depends on an earlier day. So each day is first summarised on its own, with its
-    first and last total; days are then linked through these summaries without rereading their messages.
+    first and last total; the days of the touched buckets are then linked through these summaries. Besides
+    the touched days, only each counter's next day with a value can change.
     """
 
     name = "errors"
     columns = "counter_id long, reading_date date, n long, mae double, rmse double, max_abs_error long"
 
-    _DAY = (PERIOD, *COUNTER, "reading_date")
+    _DAY = (*_CELL, *COUNTER, "reading_date")
     _SUMMARY = "first_total long, last_total long, n_errors long, sizes double, squares double, largest long"
 
-    def rebuild(self, messages: DataFrame, periods: Sequence[dt.date]) -> DataFrame:
-        days = PeriodTable(self.output, "days", f"counter_id long, reading_date date, {self._SUMMARY}")
+    def rebuild(self, messages: DataFrame, cells: Sequence[Row]) -> DataFrame:
+        days = CellTable(self.output, "days", f"counter_id long, reading_date date, {self._SUMMARY}", _CELL)
         days.replace(self._summarise_days(messages))
+        history = days.read([("*", bucket) for bucket in sorted({cell[BUCKET] for cell in cells})])
+        touched = days.read(cells).select(*self._DAY, F.lit(True).alias("touched"))
         # A counter has one summary per calendar day, so this window is small however many messages it sends.
         earlier = Window.partitionBy(*COUNTER).orderBy("reading_date").rowsBetween(Window.unboundedPreceding, -1)
         overnight = F.abs(F.col("first_total") - F.last("last_total", ignorenulls=True).over(earlier))
-        linked = days.read().withColumn("overnight", overnight).where(F.col(PERIOD) >= periods[0])
+        passes_on = F.coalesce("touched", F.when(F.col("last_total").isNotNull(), False))
+        changed = F.col("touched") | F.last(passes_on, ignorenulls=True).over(earlier)
+        linked = history.join(touched, list(self._DAY), "left").withColumns({"overnight": overnight, "changed": changed})
+        linked = linked.join(linked.where("changed").select(*_CELL).distinct(), list(_CELL), "semi")
         return linked.withColumn("n", F.expr("n_errors + int(overnight IS NOT NULL)")).selectExpr(
             *self._DAY,
             "n",
@@ -120,7 +172,7 @@ class OneStepErrors(_TotalsView):
         )
 
     def _summarise_days(self, messages: DataFrame) -> DataFrame:
-        totals = materialize(self.totals(messages).withColumn("reading_date", F.col("ts").cast("date")))
+        totals = messages.withColumn("reading_date", F.col("ts").cast("date"))
         series = Series.of(totals, self._DAY, TOTAL)
         errors = series.with_window(lambda window: {"error": F.abs(F.col("total") - F.lag("total").over(window))}, 1)
         withdrawn = totals.where("total IS NULL").select(*self._DAY)
@@ -136,24 +188,45 @@ class OneStepErrors(_TotalsView):
 
 
 def stream_upsert_readings(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, batches: int = 3, period: str = "day"
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = 3,
+    period: str = "day",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep a clean series table current from the feed, merging late rows, corrections and repeated deliveries."""
-    return _backfill(CurrentReadings(Output.of(spark, output_dir, "stream_upsert_readings"), period), source, batches)
+    view = CurrentReadings(Output.of(spark, output_dir, "stream_upsert_readings"), period, buckets)
+    return _backfill(view, source, batches)
 
 
 def stream_hourly_totals(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, batches: int = 3, period: str = "day"
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = 3,
+    period: str = "day",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep hourly sums per counter current from the feed, revising hours when late rows or corrections come."""
-    return _backfill(HourlyTotals(Output.of(spark, output_dir, "stream_hourly_totals"), period), source, batches)
+    view = HourlyTotals(Output.of(spark, output_dir, "stream_hourly_totals"), period, buckets)
+    return _backfill(view, source, batches)
 
 
 def stream_one_step_errors(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, batches: int = 3, period: str = "day"
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = 3,
+    period: str = "day",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Monitor the feed by the daily errors of the previous-value forecast, revised as late rows come."""
-    return _backfill(OneStepErrors(Output.of(spark, output_dir, "stream_one_step_errors"), period), source, batches)
+    view = OneStepErrors(Output.of(spark, output_dir, "stream_one_step_errors"), period, buckets)
+    return _backfill(view, source, batches)
 
 
 def _backfill(view: ReadingsView, source: str, batches: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -18,10 +19,10 @@ def day(number: int) -> dt.datetime:
 
 @pytest.fixture
 def deliver(spark, table, tmp_path):
-    """Add a file of messages ``(reading_id, ts, total)`` from one counter to a feed, and return the feed."""
+    """Add a file of messages ``(reading_id, ts, total)`` from some counters to a feed, and return the feed."""
 
-    def add(*messages):
-        rows = [(reading_id, 1, ts, ts, total, 0, 0, 0, 0) for reading_id, ts, total in messages]
+    def add(*messages, counters=(1,)):
+        rows = [(number, counter, ts, ts, total, 0, 0, 0, 0) for number, ts, total in messages for counter in counters]
         table(rows, SCHEMAS["counter_readings"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
         return read_feed(spark, f"{tmp_path}/feed", SCHEMAS["counter_readings"], files_per_batch=1)
 
@@ -71,6 +72,35 @@ def test_a_job_on_a_folder_picks_up_files_that_land_later(spark, table, tmp_path
         assert (profile.n, profile.cancelled_share) == (flight_id, 1 / flight_id)
 
 
+def test_a_late_message_rewrites_only_its_own_bucket_and_leaves_a_compact_log(deliver, output, tmp_path):
+    def files() -> set:
+        return {path.relative_to(output.folder).parts for path in (tmp_path / "out").glob("*/period=*/*/*.parquet")}
+
+    view = OneStepErrors(output, buckets=3)
+    view.follow(deliver((1, day(1), 10), (2, day(3), 20), (3, day(4), 50), counters=range(12)))
+    before = files()
+    errors = view.follow(deliver((4, day(1), 15), (4, day(1), 15), (1, day(1), 10)))
+    assert {row.counter_id for row in errors.where("mae = 5").collect()} == {1} and errors.count() == 24
+    rewritten = files() - before
+    assert len({bucket for _, _, bucket, _ in before}) == 3 and len({bucket for _, _, bucket, _ in rewritten}) == 1
+    days = sorted((name, int(period[-2:])) for name, period, _, _ in rewritten)
+    assert days == [("days", 1), ("errors", 1), ("errors", 3), ("messages", 1)]
+    assert len(files()) == len(before) and view.messages.read().count() == 36
+    with pytest.raises(ValueError, match="laid out"):
+        OneStepErrors(output, buckets=4)
+
+
+def test_a_stream_refuses_to_resume_from_a_changed_archive(spark, table, tmp_path):
+    def run_on(n_flights: int):
+        rows = [{"flight_id": number, "flight_date": day(1).date(), "airline": "A"} for number in range(n_flights)]
+        pq.write_table(table(rows, SCHEMAS["flights"]).toArrow(), tmp_path / "flights.parquet")
+        return stream_daily_flight_quality(spark, str(tmp_path), f"{tmp_path}/out", batches=1)
+
+    assert run_on(2).first().n == 2
+    with pytest.raises(ValueError, match="has changed"):
+        run_on(4)
+
+
 def test_an_empty_feed_gives_an_empty_table(deliver, output):
     assert HourlyTotals(output).follow(deliver()).collect() == []
 
