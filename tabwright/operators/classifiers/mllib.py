@@ -1,32 +1,77 @@
-"""Handing Train rows to MLlib."""
+"""Handing Train rows to MLlib, and fetching the trees that it grows."""
 
 from __future__ import annotations
 
 import math
 
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
+from tabwright.functions.arrays import to_matrix
 from tabwright.functions.columns import column
+from tabwright.operators.classifiers.ensembles import MAX_NODES, Ensemble
 from tabwright.operators.labelled import Labelled
 from tabwright.operators.sampling import TRAIN
+from tabwright.operators.trees import Trees
 from tabwright.runtime import ROWS_PER_TASK, materialize
+from tabwright.sources.files import scratch_folder
 
 _MIN_TASK_ROWS = 4_096
 _SMALL_INPUT_TASKS = 8
 
 
+def training_tasks(data: Labelled) -> int:
+    """Into how many partitions to cut the Train rows for a fit that scans them many times."""
+    n_rows = data.require_classes().size(TRAIN)
+    return max(min(math.ceil(n_rows / _MIN_TASK_ROWS), _SMALL_INPUT_TASKS), math.ceil(n_rows / ROWS_PER_TASK))
+
+
 def training_frame(data: Labelled) -> DataFrame:
     """The Train rows as ``(label, features)``; labels must be small non-negative integers.
 
     MLlib draws its samples partition by partition, so the layout here depends on nothing but the ids:
     the same seed then gives the same model on any cluster.
     """
-    n_rows = data.require_classes().size(TRAIN)
-    tasks = max(min(math.ceil(n_rows / _MIN_TASK_ROWS), _SMALL_INPUT_TASKS), math.ceil(n_rows / ROWS_PER_TASK))
-    rows = data.train.repartition(tasks, column(data.id_column)).sortWithinPartitions(column(data.id_column))
+    ids = column(data.id_column)
+    rows = data.train.repartition(training_tasks(data), ids).sortWithinPartitions(ids)
     # Declaring the sizes saves MLlib the scans by which it would find them.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(data.class_sizes()) + 1}}
     width = {"ml_attr": {"num_attrs": len(data.features)}}
     label = column(data.label).cast("double").alias("label", metadata=classes)
     return materialize(rows.select(label, array_to_vector(data.vector).alias("features", metadata=width)))
+
+
+def grow_trees(
+    train: DataFrame, grower: DecisionTreeClassifier | RandomForestClassifier, max_nodes: int = MAX_NODES
+) -> Ensemble:
+    """Fit on all rows of a :func:`training_frame`, and fetch the nodes with their class counts.
+
+    MLlib takes only the candidate thresholds from a sample, of 10,000 rows; every split is chosen on all rows.
+    Where the depth alone does not keep the trees within ``max_nodes``, every leaf must hold the share of the rows
+    that does. So the model, which travels to the driver and the tasks, has the same bound for any table.
+    """
+    is_forest = isinstance(grower, RandomForestClassifier)
+    max_leaves = max(max_nodes // (2 * (grower.getNumTrees() if is_forest else 1)), 2)
+    leaf_share = 1 / max_leaves if 2 ** grower.getMaxDepth() > max_leaves else 0.0
+    model = grower.fit(train, {grower.minWeightFractionPerNode: leaf_share})
+
+    # Only the saved form shows Python the class counts of inner nodes, by which shallower trees are read off.
+    spark = train.sparkSession
+    with scratch_folder(spark, "trees") as folder:
+        model.write().session(spark).save(folder)
+        saved = spark.read.parquet(f"{folder}/data")
+        saved = saved.select("treeID", "nodeData.*") if is_forest else saved.selectExpr("0 AS treeID", "*")
+        nodes = saved.selectExpr(
+            "treeID AS tree_no",
+            "id",
+            "split.featureIndex AS feature",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+            "array(leftChild, rightChild) AS children",
+            "impurityStats AS counts",
+            "greatest(gain, 0D) * rawCount AS gain",
+        ).toArrow()
+    nodes = nodes.sort_by([("tree_no", "ascending"), ("id", "ascending")])
+    splits = (nodes[name].to_numpy() for name in ("tree_no", "feature", "threshold"))
+    trees = Trees.from_nodes(*splits, to_matrix(nodes["children"]))
+    return Ensemble.voting(trees, nodes["gain"].to_numpy(), to_matrix(nodes["counts"]))

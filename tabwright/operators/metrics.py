@@ -52,6 +52,8 @@ def confusion_matrix(counts: DataFrame) -> DataFrame:
         (true, predicted): n for true, predicted, n in collect_bounded(cells, MAX_CLASSES**2, "confusion cells")
     }
     labels = sorted({label for cell in occupied for label in cell})
+    if len(labels) > MAX_CLASSES:
+        raise ValueError(f"Found more than {MAX_CLASSES} labels; use the occupied cells instead of the full matrix.")
     rows = [(*cell, occupied.get(cell, 0)) for cell in product(labels, repeat=2)]
     return small_table(counts.sparkSession, rows, cells.schema)
 

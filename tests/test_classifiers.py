@@ -1,34 +1,37 @@
-"""Every family learns a planted signal, also when its rows are spread over shards, and can be saved."""
-
-from functools import partial
+"""Every family learns a planted signal from all its Train rows, and can be saved."""
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
+from tabwright.operators.classifiers import boosting
 from tabwright.operators.classifiers.bayes import fit_bayes
 from tabwright.operators.classifiers.boosting import fit_boosting
 from tabwright.operators.classifiers.decision_trees import fit_trees
 from tabwright.operators.classifiers.forests import fit_forests
 from tabwright.operators.classifiers.knn import fit_knn
 from tabwright.operators.classifiers.logistic import fit_logistic
-from tabwright.operators.classifiers.logistic_sweep import fit_logistic_sweep
+from tabwright.operators.classifiers.mllib import training_frame
 from tabwright.operators.classifiers.model import grid
 from tabwright.operators.classifiers.networks import fit_networks
-from tabwright.operators.classifiers.shards import Shards
 from tabwright.operators.classifiers.storage import load_model, save_model
 from tabwright.operators.classifiers.study import evaluate
 from tabwright.operators.labelled import Labelled
+from tabwright.operators.metrics import confusion_matrix
+from tabwright.operators.sampling import MAX_CLASSES
 from tabwright.sources.output import Output
 
 FAMILIES = {
     "bayes": (fit_bayes, {"variant": "gaussian"}),
     "knn": (fit_knn, {"k": 7}),
-    "logistic": (fit_logistic_sweep, {}),
+    "logistic": (fit_logistic, {}),
     "tree": (fit_trees, {"max_depth": 5}),
-    "forest": (partial(fit_forests, shard_rows=250), {"n_trees": 30, "max_depth": 6}),
-    "boosting": (partial(fit_boosting, shard_rows=250), {"n_trees": 30, "max_depth": 2, "rate_pct": 30}),
-    "network": (partial(fit_networks, shard_rows=250), {"hidden": (8, 8), "activation": "relu", "max_iterations": 40}),
+    "forest": (fit_forests, {"n_trees": 30, "max_depth": 6}),
+    "boosting": (fit_boosting, {"n_trees": 30, "max_depth": 2, "rate_pct": 30}),
+    "network": (fit_networks, {"hidden": (8, 8), "learning_rate": 1.0, "max_iterations": 40}),
 }
 
 
@@ -75,39 +78,78 @@ def test_one_class_is_refused(data, name):
         family(data.keep_train(data.rows.label == 1), [setting])
 
 
-def test_bundled_shards_average_over_every_train_row_once(data, frame):
-    shards = Shards.of(data, n_models=2, min_rows=50, min_bundles=3)
-    means = shards.average([0, 1], lambda model, shard: shard.points[:, model].mean(keepdims=True))
-    assert (shards.count, shards.bundles) == (14, 3)
-    assert [*means[0], *means[1]] == pytest.approx(frame.query("set_tag == 'Train'").iloc[:, :2].mean().tolist())
+@pytest.mark.parametrize("name, smaller", [("tree", {"max_depth": 3}), ("boosting", {"n_trees": 7})])
+def test_a_model_read_off_a_larger_one_equals_one_grown_alone(data, name, smaller):
+    family, large = FAMILIES[name]
+    small = large | smaller
+    assert evaluate(data, family(data, [small, large]))[0] == evaluate(data, family(data, [small]))[0]
 
 
-def test_the_sweep_and_mllib_find_the_same_logistic_models(data):
-    settings = grid(penalty=["l1", "l2"], C=[0.02], tolerance=[1e-10])
-    for ours, theirs in zip(fit_logistic_sweep(data, settings, shard_rows=250), fit_logistic(data, settings)):
-        np.testing.assert_allclose(ours.weights, theirs.weights, atol=1e-3)
-        np.testing.assert_allclose(ours.intercepts, theirs.intercepts, atol=1e-3)
+def test_a_fetched_forest_predicts_like_the_one_in_mllib(data):
+    (model,) = fit_forests(data, [{"n_trees": 30, "max_depth": 6, "seed": 1}])
+    forest = RandomForestClassifier(numTrees=30, maxDepth=6, featureSubsetStrategy="2", seed=1)
+    expected = forest.fit(training_frame(data)).transform(data.test.withColumn("features", array_to_vector(data.vector)))
+    found = model.predict(data.test, "id")
+    assert dict(found.select("id", "prediction").collect()) == dict(expected.select("id", "prediction").collect())
+    assert model.importances().ranking[2:].tolist() == [2, 3] and model.importances().share[3] == 0
 
 
-@pytest.mark.parametrize("name", ["tree", "forest"])
-def test_a_model_read_off_a_larger_one_equals_one_grown_alone(data, name):
-    family, large = FAMILIES[name]
-    small = {"n_trees": 7, "max_depth": 3}
-    assert evaluate(data, family(data, [small, large]))[0] == evaluate(data, family(data, [small]))[0]
+@pytest.mark.parametrize("name", ["forest", "boosting"])
+def test_labels_anywhere_in_train_change_the_splits(spark, name):
+    """Each of twelve flags marks 100 positive rows of 70,000, so it is only split on if those rows are seen."""
+    flags = {f"flag_{n}": F.col("id").between(5_800 * n, 5_800 * n + 99) for n in range(12)}
+    rows = spark.range(70_000).withColumns({**flags, "set_tag": F.lit("Train"), "label": F.greatest(*flags.values())})
+    setting = {"n_trees": 14, "max_depth": 12 if name == "forest" else 6, "rate_pct": 90, "feature_pct": 100}
+    (model,) = FAMILIES[name][0](Labelled.of(rows, "label", "id"), [setting])
+    assert model.importances().share.min() > 0.02
+    if name == "forest":
+        np.testing.assert_allclose(model.ensemble.counts[model.trees.roots].sum(axis=1), 70_000, rtol=0.02)
 
 
-def test_every_tree_of_a_sharded_forest_counts_all_rows(data):
-    family, setting = FAMILIES["forest"]
-    (model,) = family(data, [setting])
-    assert (model.ensemble.counts[model.trees.roots] == list(data.class_sizes().values())).all()
-    assert model.importances().ranking[2:].tolist() == [2, 3] and model.importances().share[3] == 0
+def test_deep_trees_stay_within_the_node_limit(data):
+    (model,) = fit_forests(data, [{"n_trees": 5, "max_depth": 30}], max_nodes=80)
+    assert 15 < model.trees.size <= 80
+    with pytest.raises(ValueError, match="more than 80 nodes"):
+        fit_boosting(data, [{"n_trees": 5, "max_depth": 4, "rate_pct": 10}], max_nodes=80)
 
 
-def test_a_sharded_network_reports_its_loss_on_all_rows_and_repeats(data, frame):
+def test_boosted_leaves_are_newton_steps_on_all_rows_in_any_partitioning(data, frame, monkeypatch):
+    setting = {"n_trees": 32, "max_depth": 3, "rate_pct": 50}
+    (model,) = fit_boosting(data, [setting])
+    train = frame.query("set_tag == 'Train'")
+    prior = np.log(train.label.mean() / (1 - train.label.mean()))
+    values = model.ensemble.margins[0] - prior * (model.trees.tree_of_node == 0)
+    margins = np.full(len(train), prior)
+    for leaves in model.trees.leaves(train[list(data.features)].to_numpy()).T:
+        chances = 1 / (1 + np.exp(-margins))
+        steps = np.bincount(leaves, train.label - chances) / (np.bincount(leaves, chances * (1 - chances)) + 1)
+        np.testing.assert_allclose(values[leaves], 0.5 * steps[leaves], atol=1e-4)
+        margins += values[leaves]
+
+    monkeypatch.setattr(boosting, "training_tasks", lambda data: 3)
+    np.testing.assert_array_equal(fit_boosting(data, [setting])[0].ensemble.margins, model.ensemble.margins)
+
+
+def test_a_network_ends_its_curve_with_its_own_loss_and_repeats(data, frame):
     family, setting = FAMILIES["network"]
     (model,), (again,) = family(data, [setting]), family(data.with_rows(data.train.repartition(5)), [setting])
-    train, network = frame.query("set_tag == 'Train'"), model.network
-    scores = network.outputs(model.inputs(train[list(data.features)].to_numpy()), network.layers(network.weights))[-1]
+    train = frame.query("set_tag == 'Train'")
+    scores = model.scores(train[list(data.features)].to_numpy())
     margins = (scores[:, 1] - scores[:, 0]) * np.where(train.label, 1, -1)
-    assert model.losses[20:].min() == pytest.approx(np.logaddexp(0, -margins).mean(), rel=1e-4)
+    assert len(model.losses) == 40 and model.losses[-1] == pytest.approx(np.logaddexp(0, -margins).mean(), rel=1e-2)
     np.testing.assert_allclose(model.losses, again.losses, rtol=1e-4)
+
+
+def test_one_more_row_and_task_barely_changes_a_loss_curve(spark):
+    def curve(n_rows: int) -> np.ndarray:
+        rows = spark.range(n_rows).selectExpr("id", "'Train' AS set_tag", "sin(id) AS x", "cos(3 * id) AS y")
+        data = Labelled.of(rows.withColumn("label", F.expr("x > y")), "label", "id")
+        return fit_networks(data, grid(hidden=[(10,)], learning_rate=[0.5], max_iterations=[30]))[0].losses
+
+    np.testing.assert_allclose(curve(4_096), curve(4_097), rtol=0.01)
+
+
+def test_a_full_confusion_matrix_of_too_many_labels_is_refused(spark):
+    diagonal = spark.range(MAX_CLASSES + 1).selectExpr("id AS true_label", "id AS predicted_label", "1L AS n")
+    with pytest.raises(ValueError, match="labels"):
+        confusion_matrix(diagonal)
