@@ -24,7 +24,7 @@ class Block:
         self.of_copies = {tile for tile, members in self.tiles.items() if _all_equal(points[members])}
 
     def nearest(
-        self, queries: np.ndarray, radii: np.ndarray, k: int, distance: Distance, slack: float
+        self, queries: np.ndarray, radii: np.ndarray, k: int, distance: Distance
     ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of query and point numbers: each query's up to ``k`` nearest within its radius, nearest first.
 
@@ -41,7 +41,7 @@ class Block:
         for tile, members in tiles.items():
             points = self.points[members]
             bound = distance.to_box(queries, *bounding_box(np.fmin.reduce(points), points.max(axis=0)))
-            visitors = (home != tile) & within_reach(bound, best[:, -1].real, slack)
+            visitors = (home != tile) & within_reach(bound, best[:, -1].real)
             self._improve(best, queries, np.flatnonzero(visitors), members, distance)
         query_no, place = np.nonzero(best.imag < len(self.points))
         return query_no, best.imag[query_no, place].astype(int)
@@ -71,9 +71,9 @@ class Block:
                 _merge(best, rows[row], found)
 
 
-def within_reach(bound: np.ndarray, radius: np.ndarray, slack: float) -> np.ndarray:
-    """Whether a box at distance ``bound`` may hold a point more than ``1 + slack`` times nearer than ``radius``."""
-    return np.isfinite(bound) & (bound * (1 + slack) <= radius + UNIT)
+def within_reach(bound: np.ndarray, radius: np.ndarray) -> np.ndarray:
+    """Whether a box at distance ``bound`` may hold a point within ``radius``."""
+    return np.isfinite(bound) & (bound <= radius + UNIT)
 
 
 def _all_equal(points: np.ndarray) -> bool:

@@ -42,7 +42,6 @@ def knn_join(
     k: int,
     metrics: Sequence[str] = ("euclidean",),
     *,
-    slack: float = 0.0,
     exclude_self: bool = False,
     sizes: tuple[int, int] | None = None,
     cell_rows: int = CELL_ROWS,
@@ -52,9 +51,7 @@ def knn_join(
     Both sides have a unique ``id`` and a ``vector``. The result has a row per query and ``metric``, with
     the query's other columns and ``neighbours``: an array, nearest first, of the pool's ``id``, its other
     columns and the ``distance``. Distances are compared at nine decimals, and ties go to the lower id.
-
-    With ``slack`` the search is approximate and cheaper: no neighbour is more than ``1 + slack`` times
-    as far as the exact one of its rank. ``sizes`` are the row counts of both sides, if already known.
+    ``sizes`` are the row counts of both sides, if already known.
     """
     if unknown := set(metrics) - set(DISTANCES):
         raise ValueError(f"Unknown metrics {sorted(unknown)}.")
@@ -63,11 +60,11 @@ def knn_join(
     asked = queries.withColumns({"metric": F.explode(F.lit(list(metrics))), "_radius": F.lit(math.inf)})
     wanted = k + 1 if exclude_self else k
     if n_pool <= cell_rows:
-        one_cell = _Cells(pool.withColumn("_cell", F.lit(0)), {0: n_pool}, cell_rows, wanted, slack)
+        one_cell = _Cells(pool.withColumn("_cell", F.lit(0)), {0: n_pool}, cell_rows, wanted)
         found = one_cell.visit(asked.withColumn("_cell", F.lit(0)), {0: n_queries * len(metrics)}, kept)
     else:
-        pool = materialize(spread(_without_surplus_copies(pool, wanted), n_pool))
-        found = _search_across_cells(spread(asked, n_queries), pool, kept, cell_rows, wanted, slack)
+        pool = materialize(spread(without_surplus_copies(pool, wanted), n_pool))
+        found = _search_across_cells(spread(asked, n_queries), pool, kept, cell_rows, wanted)
     neighbours = F.transform("neighbours", lambda neighbour: neighbour.dropFields("rounded"))
     if exclude_self:
         neighbours = F.slice(F.filter(neighbours, lambda neighbour: neighbour["id"] != F.col("id")), 1, k)
@@ -82,7 +79,6 @@ class _Cells:
     sizes: Mapping[int, int]
     slice_rows: int
     k: int
-    slack: float
 
     def visit(self, visitors: DataFrame, counts: Mapping[int, int], kept: Sequence[str]) -> DataFrame:
         """Search each visitor's ``_cell`` within its ``_radius``; every slice of the cell gives it a list."""
@@ -92,10 +88,10 @@ class _Cells:
         details = self.pool.select("id", *self.pool.drop("id", "vector", "_cell").columns).schema
         entry = StructType([StructField("rounded", DoubleType()), *details, StructField("distance", DoubleType())])
         schema = StructType([*visitors.select(*kept).schema, StructField("neighbours", ArrayType(entry))]).toNullable()
-        k, slack = self.k, self.slack
+        k = self.k
 
         def search_slice(lane: pa.Table, points: pa.Table) -> pa.Table:
-            return search(lane, points, k, slack, kept, details.names).cast(to_arrow_schema(schema))
+            return search(lane, points, k, kept, details.names).cast(to_arrow_schema(schema))
 
         return lanes.groupBy("_task").cogroup(slices.groupBy("_task")).applyInArrow(search_slice, schema)
 
@@ -126,9 +122,7 @@ def _deal(rows: DataFrame, layout: DataFrame, n_tasks: int, own: str, other: str
     return tasks.toDF(*tasks.columns).repartitionById(n_tasks, "_task")
 
 
-def _search_across_cells(
-    asked: DataFrame, pool: DataFrame, kept: Sequence[str], cell_rows: int, k: int, slack: float
-) -> DataFrame:
+def _search_across_cells(asked: DataFrame, pool: DataFrame, kept: Sequence[str], cell_rows: int, k: int) -> DataFrame:
     """Search the home cells, then the other cells in reach, and merge the lists."""
     regions = _sample_regions(pool, cell_rows)
     pool, asked = run_concurrently(
@@ -137,7 +131,7 @@ def _search_across_cells(
         lambda: materialize(asked.withColumn("_cell", apply_to_matrix(regions.of_queries, F.col("vector"), "int"))),
     )
     sizes, boxes = _measure_cells(pool, len(regions.centre))
-    cells = _Cells(pool, sizes, cell_rows, k, slack)
+    cells = _Cells(pool, sizes, cell_rows, k)
     if max(sizes.values()) <= cell_rows:
         at_home = materialize(cells.visit(asked, _count_by_cell(asked), asked.columns))
     else:
@@ -146,17 +140,16 @@ def _search_across_cells(
 
     radius = F.coalesce(F.get("neighbours", k - 1)["rounded"], F.lit(math.inf))
     bounded = at_home.select(*_QUERY, "vector", "_cell", radius.alias("_radius"))
-
-    def visitors(*names: str) -> DataFrame:
-        return bounded.mapInArrow(partial(route, boxes=boxes, slack=slack, names=names), bounded.select(*names).schema)
-
-    abroad = _merge_lists(cells.visit(visitors(*bounded.columns), _count_by_cell(visitors("_cell")), _QUERY), k)
+    schema = StructType([*bounded.schema, *StructType.fromDDL("_in_reach array<int>")])
+    routed = materialize(bounded.mapInArrow(partial(route, boxes=boxes), schema))
+    visitors = routed.withColumn("_cell", F.explode("_in_reach")).drop("_in_reach")
+    abroad = _merge_lists(cells.visit(visitors, _count_by_cell(visitors), _QUERY), k)
     both = at_home.join(abroad.withColumnRenamed("neighbours", "_abroad"), _QUERY, "left")
     entries = F.flatten(F.array_compact(F.array("neighbours", "_abroad")))
     return both.withColumn("neighbours", F.slice(F.sort_array(entries), 1, k))
 
 
-def _without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
+def without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
     """Keep the ``k`` lowest ids of each vector. Ties go to the lower id, so no other copy can be a neighbour."""
     # The hash only speeds up the sort. Spark applies the rank filter before the shuffle too.
     copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))

@@ -16,25 +16,18 @@ from tabwright.operators.neighbours.regions import Box
 Rows = TypeVar("Rows", pa.Table, pa.RecordBatch)
 
 
-def route(
-    batches: Iterator[pa.RecordBatch], boxes: Mapping[int, Box], slack: float, names: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """Copy the named columns of each query to every other ``_cell`` whose box lies within its ``_radius``."""
+def route(batches: Iterator[pa.RecordBatch], boxes: Mapping[int, Box]) -> Iterator[pa.RecordBatch]:
+    """Add ``_in_reach``: the cells other than the query's own whose box lies within its ``_radius``."""
+    cells = np.array(list(boxes), np.int32)
     for metric, rows in (part for batch in batches for part in _by_metric(batch)):
-        queries = to_matrix(rows["vector"])
-        radii = rows["_radius"].to_numpy()
-        home = rows["_cell"].to_numpy()
-        for cell, box in boxes.items():
-            wanted = (home != cell) & within_reach(DISTANCES[metric].to_box(queries, *box), radii, slack)
-            if wanted.any():
-                copies = rows.select(names).filter(wanted)
-                target = pa.array(np.full(len(copies), cell, dtype=np.int32))
-                yield copies.set_column(names.index("_cell"), "_cell", target)
-
-
-def search(
-    lane: pa.Table, points: pa.Table, k: int, slack: float, kept: Sequence[str], details: Sequence[str]
-) -> pa.Table:
+        queries, radii = to_matrix(rows["vector"]), rows["_radius"].to_numpy()
+        wanted = np.array([within_reach(DISTANCES[metric].to_box(queries, *box), radii) for box in boxes.values()]).T
+        wanted &= cells != rows["_cell"].to_numpy()[:, None]
+        offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
+        yield rows.append_column("_in_reach", pa.ListArray.from_arrays(offsets, cells[wanted.nonzero()[1]]))
+
+
+def search(lane: pa.Table, points: pa.Table, k: int, kept: Sequence[str], details: Sequence[str]) -> pa.Table:
     """The ``kept`` columns of a lane of queries, with the ``details`` of their ``neighbours`` among the points."""
     if not len(lane) or not len(points):
         nothing = np.zeros(0, dtype=int)
@@ -44,7 +37,7 @@ def search(
     answers = []
     for metric, rows in _by_metric(lane):
         queries = to_matrix(rows["vector"])
-        query_no, point_no = block.nearest(queries, rows["_radius"].to_numpy(), k, DISTANCES[metric], slack)
+        query_no, point_no = block.nearest(queries, rows["_radius"].to_numpy(), k, DISTANCES[metric])
         distances = DISTANCES[metric].between(queries[query_no], block.points[point_no])
         answers.append(_with_neighbours(rows.select(kept), query_no, points.select(details).take(point_no), distances))
     return pa.concat_tables(answers)

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.operators.labelled import Labelled
 from tabwright.operators.neighbours import join
+from tabwright.operators.neighbours.inverted_file import PROBES, InvertedFile
 from tabwright.operators.sampling import TEST, TRAIN
 from tabwright.operators.scaling import standard_scale
 from tabwright.plans.classification.studies import METRICS
@@ -16,19 +18,8 @@ from tabwright.plans.datasets import flight_cases
 
 def knn_join(spark: SparkSession, source: str, *, k: int = 5, metrics: Sequence[str] = METRICS) -> DataFrame:
     """The exact nearest Train cases of every Test case under each distance."""
-    return _nearest_cases(spark, source, k, metrics, slack=0.0)
-
-
-def approx_knn_join(spark: SparkSession, source: str, *, k: int = 5, slack: float = 0.5) -> DataFrame:
-    """Near Train cases of every Test case at less cost; none is over ``1 + slack`` times as far as the exact one."""
-    return _nearest_cases(spark, source, k, ["euclidean"], slack).drop("metric")
-
-
-def _nearest_cases(spark: SparkSession, source: str, k: int, metrics: Sequence[str], slack: float) -> DataFrame:
     data = standard_scale(flight_cases(spark, source))
-    point = [F.col(data.id_column).alias("id"), data.vector.alias("vector")]
-    sizes = (data.size(TEST), data.size(TRAIN))
-    found = join.knn_join(data.test.select(point), data.train.select(point), k, metrics, slack=slack, sizes=sizes)
+    found = join.knn_join(*_points(data), k, metrics, sizes=(data.size(TEST), data.size(TRAIN)))
     return found.selectExpr("*", "posexplode(neighbours) AS (place, neighbour)").selectExpr(
         f"id AS {data.id_column}",
         "metric",
@@ -36,3 +27,16 @@ def _nearest_cases(spark: SparkSession, source: str, k: int, metrics: Sequence[s
         "neighbour.id AS neighbour_id",
         "neighbour.distance AS neighbour_distance",
     )
+
+
+def approx_knn_join(spark: SparkSession, source: str, *, k: int = 5, probes: int = PROBES) -> DataFrame:
+    """Near Train cases of every Test case, from the few clusters nearest to it; the cost per case stays level."""
+    data = standard_scale(flight_cases(spark, source))
+    test, train = _points(data)
+    found = InvertedFile.of(train, k).search(test, probes)
+    return found.withColumnsRenamed({"id": data.id_column, "distance": "neighbour_distance"})
+
+
+def _points(data: Labelled) -> list[DataFrame]:
+    point = [F.col(data.id_column).alias("id"), data.vector.alias("vector")]
+    return [data.test.select(point), data.train.select(point)]

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tabwright.operators.imputation import nearest_fills
 from tabwright.operators.neighbours.block_search import Block
 from tabwright.operators.neighbours.distances import DISTANCES
+from tabwright.operators.neighbours.inverted_file import InvertedFile
 from tabwright.operators.neighbours.join import knn_join
 from tests.brute_force import NORMS, Cases, nearest
 from tests.comparison import assert_same_rows
@@ -20,7 +21,7 @@ def test_a_block_finds_the_exact_neighbours(n, width, k, metric, many_ties):
     random = np.random.default_rng(n)
     points = random.integers(3, size=(n + 60, width)) / 3 if many_ties else random.normal(1e5, 10, size=(n + 60, width))
     queries, pool = points[:60], points[60:]
-    _, found = Block(pool).nearest(queries, np.full(60, np.inf), k, DISTANCES[metric], 0.0)
+    _, found = Block(pool).nearest(queries, np.full(60, np.inf), k, DISTANCES[metric])
     np.testing.assert_array_equal(found.reshape(60, -1), nearest(queries, pool, k, metric)[0])
 
 
@@ -46,11 +47,23 @@ def test_the_join_across_cells_is_exact(table, points, monkeypatch, max_cells):
     assert all([other.id for other in row.neighbours] == expected[row.metric][row.id].tolist() for row in found)
 
 
-def test_the_approximate_join_keeps_its_guarantee(table, points):
-    queries = points + np.random.default_rng(2).normal(size=points.shape)
-    found = sorted(knn_join(as_pool(table, queries), as_pool(table, points), 5, slack=1.0, cell_rows=100).collect())
-    distances = np.array([[other.distance for other in row.neighbours] for row in found])
-    assert (distances <= 2 * nearest(queries, points, 5)[1] + 1e-8).all()
+def test_the_inverted_file_keeps_its_recall_and_its_cost_at_ten_times_the_rows(table):
+    candidates = []
+    for n_pool in (1_500, 15_000):
+        queries, pool = np.split(np.random.default_rng(2).normal(size=(100 + n_pool, 6)), [100])
+        pool[::3], queries[0] = 0.0, 1e4
+        index = InvertedFile.of(as_pool(table, pool), 5, cell_rows=16, max_children=32)
+        found = index.search(as_pool(table, queries), probes=12).sort("id", "rank_no").toPandas()
+        assert found.rank_no.tolist() == [1, 2, 3, 4, 5] * 100
+        np.testing.assert_allclose(found.distance, np.linalg.norm(queries[found.id] - pool[found.neighbour_id], axis=1))
+        assert np.mean(found.distance <= nearest(queries, pool, 5)[1][found.id, -1] + 1e-9) > 0.9
+        candidates.append(index.probed(as_pool(table, queries), probes=12).join(index.rows, "cell").count())
+    assert len(index.levels) > 1 and candidates[1] < 1.5 * candidates[0]
+
+
+@pytest.mark.parametrize("n_pool", [0, 2])
+def test_a_small_inverted_file_gives_all_it_has(table, points, n_pool):
+    assert InvertedFile.of(as_pool(table, points[:n_pool]), 5).search(as_pool(table, points[:3])).count() == 3 * n_pool
 
 
 @pytest.mark.parametrize("n_pool", [0, 2])
