@@ -28,11 +28,6 @@ def cyclic(periods: Mapping[str, float | None], decimals: int | None = None) ->
     return {name: F.rint(value * 10**decimals) / 10**decimals + 0.0 for name, value in encoded.items()}
 
 
-def cross_categories(*parts: Column, separator: str = "_", null_text: str = "(none)") -> Column:
-    """One readable category out of several, such as a route out of origin and destination."""
-    return F.concat_ws(separator, *[F.coalesce(part.cast("string"), F.lit(null_text)) for part in parts])
-
-
 def clip(value: Column, low: Column | float | None = None, high: Column | float | None = None) -> Column:
     """Clamp to the bounds that are given. Unlike ``greatest`` and ``least``, null stays null."""
     return F.when(value < F.lit(low), low).when(value > F.lit(high), high).otherwise(value)

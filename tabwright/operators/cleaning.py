@@ -20,7 +20,7 @@ from tabwright.functions.columns import (
     sql_sum,
 )
 from tabwright.operators.encoding import sorted_codes, with_codes
-from tabwright.operators.profiling import present_counts, variable_profile
+from tabwright.operators.profiling import id_like_columns, present_counts
 from tabwright.operators.sampling import exact_share
 
 log = logging.getLogger(__name__)
@@ -44,10 +44,9 @@ def drop_incomplete_rows(df: DataFrame) -> DataFrame:
 
 
 def drop_id_like_columns(df: DataFrame, by_name: bool = False) -> DataFrame:
-    """Drop columns in which nearly every row has its own value, or, ``by_name``, those with the word ``id``."""
-    if by_name:
-        return drop_columns(df, [name for name in df.columns if "id" in name.lower().replace(" ", "_").split("_")])
-    return drop_columns(df, [row.variable for row in variable_profile(df).where("id_like").collect()])
+    """Drop the numbers of which nearly every row has its own, or, ``by_name``, those with the word ``id``."""
+    flagged = id_like_columns(df).where("named_id" if by_name else "nearly_unique")
+    return drop_columns(df, [row.variable for row in flagged.collect()])
 
 
 def drop_sparse(

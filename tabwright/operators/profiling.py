@@ -1,4 +1,7 @@
-"""Profiles of a table's shape, variables and gaps. The number of scans never grows with the columns."""
+"""Profiles of a table's shape, variables and gaps. The number of scans never grows with the columns.
+
+With ``by``, a profile is made for each group from its rows alone. The grouping columns are not profiled themselves.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +11,10 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, DoubleType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, TimestampNTZType, TimestampType
 
 from tabwright.functions.columns import (
     all_present,
-    categorical_columns,
     column,
     columns_of_type,
     equal_width_bin,
@@ -27,15 +29,12 @@ from tabwright.functions.columns import (
     numeric_columns,
     quoted,
     sql_array,
-    sql_number,
 )
 from tabwright.functions.text import parse_strictly
 from tabwright.functions.times import parse_iso_date, parse_us_timestamp
-from tabwright.operators.correlation import target_correlation
-from tabwright.operators.distributions import Distribution
-from tabwright.operators.joins import align_join, stack
-from tabwright.operators.sampling import MAX_CLASSES
-from tabwright.runtime import collect_bounded, materialize, run_concurrently, small_table, spread
+from tabwright.operators.joins import align_join, lookup_join
+from tabwright.operators.sampling import exact_share
+from tabwright.runtime import materialize, small_table, spread
 
 # Texts that stand for a missing value, compared in upper case.
 MISSING_SENTINELS = ("UNKNOWN", "UNABLE TO DETERMINE", "NOT APPLICABLE", "?", "MISSING")
@@ -62,10 +61,16 @@ def shape(df: DataFrame) -> dict[str, int]:
     return {"rows": df.count(), "columns": len(df.columns)}
 
 
-def extremes(df: DataFrame, names: Sequence[str]) -> dict[str, tuple[float, float]]:
-    """The smallest and largest finite value of each column that has one."""
-    row = df.agg(*[F.array(F.min(finite(name)), F.max(finite(name))) for name in names]).first()
-    return {name: (low, high) for name, (low, high) in zip(names, row) if low is not None}
+def extremes(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the smallest and largest finite value of each column in the arrays ``_lows`` and ``_highs``."""
+    lows, highs = (F.array(*[end(finite(name)) for name in names]) for end in (F.min, F.max))
+    return materialize(df.groupBy(*by).agg(lows.alias("_lows"), highs.alias("_highs")))
+
+
+def _beside_group(df: DataFrame, ranges: DataFrame, by: Sequence[str]) -> DataFrame:
+    if by:
+        return lookup_join(df, ranges, by)
+    return df.withColumns({name: F.lit(ends).cast("array<double>") for name, ends in ranges.first().asDict().items()})
 
 
 def possible_leaks(df: DataFrame, target: str) -> list[str]:
@@ -73,7 +78,21 @@ def possible_leaks(df: DataFrame, target: str) -> list[str]:
     return [name for name in df.columns if name != target and target.lower() in name.lower()]
 
 
-def variable_profile(df: DataFrame, sentinels: Sequence[str] = MISSING_SENTINELS) -> DataFrame:
+def id_like_columns(df: DataFrame, share: float = ID_LIKE_SHARE) -> DataFrame:
+    """Per column, whether it is a number that is ``nearly_unique`` by its exact distinct count, or is ``named_id``."""
+    values = melt_text(df, df.columns).dropna().distinct()
+    n_rows, n_distinct = df.count(), Counter(dict(values.groupBy("variable").count().collect()))
+    rows = []
+    for place, name in enumerate(df.columns):
+        is_number = name in numeric_columns(df)
+        nearly_unique = is_number and n_distinct[place] >= exact_share(share) * n_rows
+        named_id = is_number and "id" in name.lower().split("_")
+        rows.append((name, n_rows, n_distinct[place], nearly_unique, named_id, not (nearly_unique or named_id)))
+    flags = "nearly_unique boolean, named_id boolean, kept boolean"
+    return small_table(df.sparkSession, rows, f"variable string, n_rows long, n_distinct long, {flags}")
+
+
+def variable_profile(df: DataFrame, sentinels: Sequence[str] = MISSING_SENTINELS, by: Sequence[str] = ()) -> DataFrame:
     """One row per column with its kind, distinct values, and explicit and disguised missing values.
 
     The kind is the first that fits: ``binary`` (two values), ``numeric``, ``date``, ``symbolic``.
@@ -82,9 +101,10 @@ def variable_profile(df: DataFrame, sentinels: Sequence[str] = MISSING_SENTINELS
     variable = F.col("variable")
     value = F.col("value")
     n = F.col("n")
-    counts = melt_text(df, df.columns).groupBy(variable, value).agg(F.count("*").alias("n"))
-    counts = name_variables(counts, df.columns)
-    every_column = small_table(df.sparkSession, [(name, None, 0) for name in df.columns], counts.schema.toNullable())
+    names = df.drop(*by).columns
+    counts = name_variables(melt_text(df, names, by).groupBy(*by, variable, value).agg(F.count("*").alias("n")), names)
+    if not by:
+        counts = counts.union(small_table(df.sparkSession, [(x, None, 0) for x in names], counts.schema.toNullable()))
     dates = columns_of_type(df, (DateType, TimestampType, TimestampNTZType))
     is_number = variable.isin(numeric_columns(df)) | parse_strictly(value, DoubleType()).isNotNull()
     is_date = variable.isin(dates) | parse_us_timestamp(value).isNotNull() | parse_iso_date(value).isNotNull()
@@ -95,19 +115,19 @@ def variable_profile(df: DataFrame, sentinels: Sequence[str] = MISSING_SENTINELS
         .otherwise("symbolic")
     )
     disguised = F.sum(F.when(F.upper(value).isin(*sentinels), n).otherwise(0))
-    columns = counts.union(every_column).groupBy(variable)
-    profile = columns.agg(
+    profile = counts.groupBy(*by, variable).agg(
         kind.alias("kind"),
         F.sum(n).alias("n_rows"),
         F.count(value).alias("n_distinct"),
         F.sum(F.when(value.isNull(), n)).alias("n_null"),
         F.when(kind.isin("binary", "symbolic"), disguised).otherwise(0).alias("n_implicit"),
     )
-    by_missing = Window.partitionBy("n_rows").orderBy((F.col("n_null") + F.col("n_implicit")).desc(), variable)
+    by_missing = Window.partitionBy(*by, "n_rows").orderBy((F.col("n_null") + F.col("n_implicit")).desc(), variable)
     return profile.select(
+        *by,
         variable,
         "kind",
-        F.count("*").over(Window.partitionBy("n_rows", "kind")).cast("int").alias("kind_count"),
+        F.count("*").over(Window.partitionBy(*by, "n_rows", "kind")).cast("int").alias("kind_count"),
         "n_rows",
         "n_distinct",
         "n_null",
@@ -141,59 +161,56 @@ def level_counts(df: DataFrame, levels: Mapping[str, Column]) -> DataFrame:
     return counts.select(F.col("variable").alias("level_name"), F.col("value").alias("level_value"), "n", "share")
 
 
-def histograms(df: DataFrame, names: Sequence[str], bins: int = 20) -> DataFrame:
+def histograms(df: DataFrame, names: Sequence[str], bins: int = 20, by: Sequence[str] = ()) -> DataFrame:
     """Equal-width bins of each column, empty ones included, as counts and as densities."""
-    ranges = {
-        name: (low - 0.5, high + 0.5) if low == high else (low, high)
-        for name, (low, high) in extremes(df, names).items()
-    }
-    frame = small_table(
-        df.sparkSession,
-        [(name, number, low, (high - low) / bins) for name, (low, high) in ranges.items() for number in range(bins)],
-        "variable string, bin_no int, low double, width double",
-    )
-    ends = zip(*(ranges.get(name, (0.0, 1.0)) for name in names))
-    low, high = (F.expr(sql_array(map(sql_number, end)) + "[variable]") for end in ends)
-    bin_no = equal_width_bin(F.col("value"), low, high, bins).alias("bin_no")
-    counts = name_variables(melt_numbers(df, names).groupBy("variable", bin_no).count(), names)
-    n = F.coalesce("count", F.lit(0))
-    width = F.col("width")
-    bin_low = F.col("low") + F.col("bin_no") * width
-    return frame.join(counts, ["variable", "bin_no"], "left").select(
-        "variable",
+    ranges, keys = extremes(df, names, by), [*by, "variable", "bin_no"]
+    low, high = (F.col(ends)[F.col("variable")] for ends in ("_lows", "_highs"))
+    margin = F.when(low == high, 0.5).otherwise(0.0)
+    low, high = low - margin, high + margin
+    values = _beside_group(melt_numbers(df, names, by), ranges, by)
+    counts = values.withColumn("bin_no", equal_width_bin(F.col("value"), low, high, bins)).groupBy(*keys).count()
+    frame = ranges.withColumn("variable", F.explode(F.lit(list(range(len(names)))))).where(low.isNotNull())
+    n, width = F.coalesce("count", F.lit(0)), (high - low) / bins
+    bin_low = low + F.col("bin_no") * width
+    return align_join(frame.withColumn("bin_no", F.explode(F.lit(list(range(bins))))), counts, keys).select(
+        *by,
+        name_at(names).alias("variable"),
         "bin_no",
         bin_low.alias("bin_low"),
         (bin_low + width).alias("bin_high"),
         n.alias("n"),
-        F.try_divide(n, F.sum(n).over(Window.partitionBy("variable")) * width).alias("density"),
+        F.try_divide(n, F.sum(n).over(Window.partitionBy(*by, "variable")) * width).alias("density"),
     )
 
 
-def pair_sparsity(df: DataFrame, names: Sequence[str], label: str, bins: int = 20) -> DataFrame:
+def pair_sparsity(
+    df: DataFrame, names: Sequence[str], label: str | None = None, bins: int = 20, by: Sequence[str] = ()
+) -> DataFrame:
     """The table behind a scatter matrix: complete rows per class and grid cell of every pair of columns."""
-    names = sorted(names)
-    rows = df.select(*[finite(name).alias(name) for name in names], column(label))
-    rows = rows.where(all_present(rows.columns))
-    ranges = extremes(rows, names)
+    names, classes = sorted(names), [label] if label else []
+    rows = df.select(*[finite(name).alias(name) for name in names], *map(column, classes), *by)
+    rows = rows.where(all_present([*names, *classes]))
     cells = [
-        F.coalesce(equal_width_bin(column(name), *ranges.get(name, (0.0, 0.0)), bins), F.lit(0)).alias(f"_bin_{i}")
+        F.coalesce(equal_width_bin(column(name), F.col("_lows")[i], F.col("_highs")[i], bins), F.lit(0)).alias(f"_bin_{i}")
         for i, name in enumerate(names)
     ]
-    planes = ", ".join(
-        f"named_struct('x', {x}, 'y', {y}, 'bin_x', _bin_{x}, 'bin_y', _bin_{y})"
-        for x, y in combinations(range(len(names)), 2)
+    binned = _beside_group(rows, extremes(rows, names, by), by).select(*by, *map(column, classes), *cells)
+    # One integer names a pair of columns and a cell of their plane.
+    planes = sql_array(
+        f"({x * len(names) + y}L * {bins} + _bin_{x}) * {bins} + _bin_{y}" for x, y in combinations(range(len(names)), 2)
     )
-    projected = rows.select(*cells, column(label)).select(F.expr(f"inline(array({planes}))"), column(label))
-    counts = projected.groupBy("x", "y", "bin_x", "bin_y", column(label)).agg(F.count("*").alias("n"))
-    occupied = F.count_distinct(F.when(F.col("n") > 0, F.col("bin_x") * bins + F.col("bin_y")))
-    shares = counts.groupBy("x", "y").agg((occupied / bins**2).alias("occupied_share"))
-    # The shares are one row per pair of columns.
-    return counts.join(F.broadcast(shares), ["x", "y"]).select(
-        name_at(names, "x").alias("var_x"),
-        name_at(names, "y").alias("var_y"),
-        "bin_x",
-        "bin_y",
-        column(label),
+    projected = binned.select(*by, *map(column, classes), F.expr(f"explode({planes}) AS _cell"))
+    counts = projected.groupBy(*map(column, projected.columns)).agg(F.count("*").alias("n"))
+    counts = materialize(counts.withColumn("_pair", F.expr(f"_cell div {bins**2}")))
+    shares = counts.groupBy(*by, "_pair").agg((F.count_distinct("_cell") / bins**2).alias("occupied_share"))
+    axes = {"_x": F.expr(f"int(_pair div {len(names)})"), "_y": F.expr(f"int(_pair % {len(names)})")}
+    return align_join(counts, shares, [*by, "_pair"]).withColumns(axes).select(
+        *by,
+        name_at(names, "_x").alias("var_x"),
+        name_at(names, "_y").alias("var_y"),
+        F.expr(f"int(_cell div {bins} % {bins}) AS bin_x"),
+        F.expr(f"int(_cell % {bins}) AS bin_y"),
+        *map(column, classes),
         "n",
         "occupied_share",
     )
@@ -204,17 +221,17 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.groupBy(*map(column, df.columns)).agg(F.count("*").alias("copies"))
 
 
-def missing_by_class(df: DataFrame, label: str) -> DataFrame:
+def missing_by_class(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Missing cells, incomplete rows and repeated rows of each class, leaving out wholly empty columns.
 
     ``class_lost`` warns that dropping incomplete rows would remove the class altogether.
     """
-    used = [name for name, count in present_counts(df)[1].items() if count]
-    rows = distinct_rows(nan_to_null(df).select(*map(column, dict.fromkeys([*used, label]))))
+    used = [name for name, count in present_counts(df.drop(*by))[1].items() if count]
+    rows = distinct_rows(nan_to_null(df).select(*map(column, dict.fromkeys([*by, *used, label]))))
     copies, gaps = F.col("copies"), F.col("_gaps")
     incomplete = F.sum(F.when(gaps > 0, copies).otherwise(0))
     class_value = F.coalesce(column(label).cast("string"), F.lit("(none)")).alias("class_value")
-    classes = rows.withColumn("_gaps", null_count(used)).groupBy(class_value)
+    classes = rows.withColumn("_gaps", null_count(used)).groupBy(*by, class_value)
     return classes.agg(
         F.lit(len(used)).alias("n_columns"),
         F.sum(copies).alias("n_rows"),
@@ -225,43 +242,6 @@ def missing_by_class(df: DataFrame, label: str) -> DataFrame:
     )
 
 
-def overview(df: DataFrame, target: str, top: int = 10) -> DataFrame:
-    """A first look at a table and its target, as rows ``(section, variable, item, amount)``."""
-    spark, df = df.sparkSession, non_finite_to_null(df)
-    numbers = numeric_columns(df, [target])
-    categories = categorical_columns(df)
-    labels = value_counts(df, [target]).select("value", "share")
-    (n_rows, present), n_different, summary, commonest, correlations, shares = run_concurrently(
-        spark,
-        lambda: present_counts(df),
-        lambda: df.distinct().count(),
-        lambda: materialize(Distribution.of_columns(df, numbers).describe()),
-        lambda: value_counts(df, categories, top=top).collect() if categories else [],
-        lambda: materialize(target_correlation(df, numbers, target)),
-        lambda: dict(collect_bounded(labels, MAX_CLASSES, f"classes of {target!r}")),
-    )
-    if target in columns_of_type(df, BooleanType):
-        shares = dict.fromkeys(("true", "false"), 0.0 if shares else None) | shares
-    n_distinct = {row.variable: row.n_distinct for row in commonest}
-    facts = [
-        ("shape", "*", "rows", n_rows),
-        ("shape", "*", "columns", len(df.columns)),
-        ("shape", "*", "duplicates", n_rows - n_different),
-        *[("target", target, label, share) for label, share in shares.items()],
-        *[("missing", name, "nulls", n_rows - count) for name, count in present.items() if count < n_rows],
-        *[("distinct", name, "count", n_distinct.get(name, 0)) for name in categories],
-        *[("top", row.variable, row.value, row.n) for row in commonest],
-    ]
-    items = {"n": "count", "min_value": "min", "q2": "median", "max_value": "max"}
-    figures = summary.drop("n_rows").withColumnsRenamed(items)
-    sections = {
-        "numeric": figures.unpivot("variable", None, "item", "amount"),
-        "correlation": correlations.unpivot("variable", "r", "item", "amount"),
-    }
-    listed = small_table(spark, facts, "section string, variable string, item string, amount double")
-    return listed.unionByName(stack(sections, "section"))
-
-
 def approximate_profile(df: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """Sketched distinct counts of all columns and quartiles of ``numbers``.
 

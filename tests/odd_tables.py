@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+LONG_COUNTER = 903
 NEVER_NULL = {
     "flights": ["flight_id"],
     "crashes": ["crash_id"],
@@ -33,7 +34,7 @@ ODD_LINES = [
 def write_odd_copy(source: Path, target: Path) -> None:
     """Add gaps, infinities, copies and a key that holds a third of the rows, and shuffle every table."""
     random = np.random.default_rng(7)
-    for name in (*NEVER_NULL, "flight_csv", "crash_features", "flight_features"):
+    for name in (*NEVER_NULL, "flight_csv", "crash_features", "flight_features", "new_crashes"):
         table = pq.read_table(source / f"{name}.parquet")
         rows = list({repr(row): row for row in table.to_pylist()}.values())
         if name in NEVER_NULL:
@@ -43,6 +44,18 @@ def write_odd_copy(source: Path, target: Path) -> None:
         pq.write_table(pa.Table.from_pylist(shuffled, table.schema), target / f"{name}.parquet")
 
 
+def write_long_counter(source: Path, target: Path, length: int = 19_000) -> None:
+    """The readings with one more counter, whose Train rows alone are more than a block of a series holds."""
+    table = pq.read_table(source / "counter_readings.parquet")
+    steps = np.arange(length)
+    times = np.datetime64("2023-06-01", "us") + steps * np.timedelta64(15, "m")
+    counts = np.random.default_rng(8).poisson(12 + 8 * np.sin(steps * 2 * np.pi / 96), (4, length))
+    columns = {"reading_id": 10**9 + steps, "counter_id": np.full(length, LONG_COUNTER), "total": counts.sum(axis=0)}
+    columns |= {"ts": times, "received_at": times}
+    columns |= dict(zip(("car_count", "bike_count", "bus_count", "truck_count"), counts))
+    pq.write_table(pa.concat_tables([table, pa.table(columns, table.schema)]), target / "counter_readings.parquet")
+
+
 def _punch_holes(rows: list[dict], protected: list[str], random: np.random.Generator) -> None:
     for row in rows:
         for name, value in row.items():

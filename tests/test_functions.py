@@ -71,10 +71,6 @@ def test_null_stays_null(evaluate):
     assert evaluate(lambda x: equal_width_bin(x, 0.0, 10.0, 5), [0.0, 2.0, 10.0, None], "double") == [0, 1, 4, None]
 
 
-def test_crossed_categories_name_their_gaps(evaluate):
-    assert evaluate(lambda x: features.cross_categories(F.lit("A"), x), ["B", None]) == ["A_B", "A_(none)"]
-
-
 def test_numbers_survive_being_written_as_sql(spark):
     values = [0.1 + 0.2, -1e-300, 5e300, math.inf, None]
     assert list(spark.range(1).selectExpr(*map(sql_number, values)).first()) == values

@@ -103,3 +103,40 @@ def test_the_approximate_profile_keeps_its_error_bounds(run):
         for p, estimate in zip((0.25, 0.5, 0.75), (row.q1, row.q2, row.q3)) if not np.isnan(row.q1) else ():
             assert (values < estimate).sum() <= (p + 0.001) * row.n + 1
             assert (values <= estimate).sum() >= (p - 0.001) * row.n - 1
+
+
+@pytest.mark.job("drop_id_like_columns", "odd")
+def test_identifying_numbers_are_dropped_from_every_table(run):
+    for dataset, rows in run.rows.groupby("dataset"):
+        table, saved = run.input(dataset), run.saved(f"{dataset}.parquet")
+        assert dict(zip(rows.variable, rows.n_distinct)) == table.nunique().to_dict()
+        assert list(saved) == rows.query("kept").variable.tolist() and len(saved) == len(table) == rows.n_rows.max()
+    assert set(run.rows.query("not kept").variable) == {"flight_id", "crash_id", "reading_id", "counter_id"}
+    assert set(run.rows.query("named_id and not nearly_unique").variable) == {"counter_id"}
+
+
+@pytest.mark.job("grouped_profile", "odd")
+def test_every_group_is_profiled_from_its_rows_alone(run):
+    flights = run.input("flights").drop(columns="flight_id").replace([np.inf, -np.inf], np.nan)
+    assert not run.rows.duplicated(["airline", "section", "variable", "item"]).any()
+    for airline, own in flights.groupby(flights.airline.fillna("(none)")):
+        found = run.rows[run.rows.airline == airline].set_index(["section", "variable", "item"]).amount.to_dict()
+        numbers = own.select_dtypes("number")
+        complete = numbers.dropna()
+        cells = (20 * (complete - complete.min()) / (complete.max() - complete.min())).fillna(0).clip(upper=19) // 1
+        expected = {
+            ("shape", "*", "rows"): len(own),
+            ("shape", "*", "columns"): own.shape[1],
+            ("shape", "*", "duplicates"): own.duplicated().sum(),
+            ("shape", "*", "incomplete"): own.isna().any(axis=1).sum(),
+            ("target", "cancelled", "true"): own.cancelled.dropna().astype(float).mean(),
+            ("distinct", "airline", "count"): own.airline.nunique(),
+            ("numeric", "distance", "median"): own.distance.median(),
+            ("top", "origin", own.origin.mode()[0]): own.origin.value_counts().max(),
+        }
+        for x, y in (("arr_delay", "dep_delay"), ("distance", "flight_year")):
+            expected["pair_r", x, y] = abs(numbers.corr()[x][y])
+            expected["sparsity", x, y] = len(cells[[x, y]].drop_duplicates()) / 400
+        assert {key: found[key] for key in expected} == pytest.approx(expected, nan_ok=True)
+        assert sum(found["histogram", "distance", str(number)] for number in range(20)) == own.distance.count()
+        assert {name: n for (section, name, _), n in found.items() if section == "kind"} == own.nunique().to_dict()
