@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column, named
 from tabwright.operators.cleaning import drop_incomplete_rows
-from tabwright.operators.joins import Lookup, union_all
+from tabwright.operators.joins import Lookup, stack, union_all
 from tabwright.operators.ordering import number_rows
 from tabwright.operators.sampling import TAG, TEST, TRAIN, exact_share
 from tabwright.runtime import materialize, task_count
@@ -95,6 +95,14 @@ class Series:
         rows = union_all(parts)
         return cls(rows.withColumn("n_train", F.col("n")), tuple(keys), tuple(values), block_rows, volume)
 
+    @classmethod
+    def of_sets(cls, train: DataFrame, test: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Series:
+        """Line up series that come already split. A series' Test rows follow its Train rows."""
+        rows = stack({TRAIN: train, TEST: test}, TAG).withColumn("_is_test", F.col(TAG) == TEST)
+        series = cls.of(rows, keys, values, order=["_is_test", "ts", *values])
+        series = series.with_summary({"_n_train": F.count_if(~F.col("_is_test"))})
+        return replace(series, rows=series.rows.withColumn("n_train", F.col("_n_train")).drop("_is_test", "_n_train"))
+
     @property
     def single_blocks(self) -> bool:
         """Whether every series is known to fit in one block."""
@@ -110,6 +118,10 @@ class Series:
         share = exact_share(train_share)
         return self.with_columns({"n_train": F.expr(f"n * {share.numerator} div {share.denominator}")})
 
+    def train_part(self, train_share: float = 0.9) -> Series:
+        """The Train rows alone and split again, so that choices can be made without looking at Test."""
+        return self.where(IS_TRAIN).with_columns({"n": F.col("n_train")}).split(train_share)
+
     def tagged(self) -> DataFrame:
         """The rows with their ``set_tag``."""
         return self.rows.withColumn(TAG, F.expr(SET_TAG))

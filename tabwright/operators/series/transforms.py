@@ -152,6 +152,20 @@ def _renumbered(series: Series, **formulas: str) -> Series:
     return replace(series, rows=rows.drop("_lost"))
 
 
+def with_future(series: Series, horizon: int, step_seconds: int) -> Series:
+    """Make all rows Train, and add ``horizon`` Test rows after each series' end that repeat its last values."""
+    if horizon < 1:
+        raise ValueError("The horizon must be at least one step.")
+    ahead = F.expr(f"explode(sequence(0, IF(row_index = n - 1, {horizon}, 0)))")
+    moved = {
+        "ts": F.col("ts") + F.make_dt_interval(secs=F.col("_ahead") * step_seconds),
+        "row_index": F.col("row_index") + F.col("_ahead"),
+        "n": F.col("n") + horizon,
+        "n_train": F.col("n"),
+    }
+    return replace(series, rows=series.rows.withColumn("_ahead", ahead).withColumns(moved).drop("_ahead"), volume=None)
+
+
 def with_lags(series: Series, lags: Sequence[int]) -> Series:
     """Add the target's value some rows earlier as ``lag_<rows>``."""
     return series.with_window(

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import position_in
-from tabwright.operators.choosing import is_first, is_leader
+from tabwright.operators.choosing import is_first
 from tabwright.operators.forecasting.arima import Arima
 from tabwright.operators.forecasting.autoregression import VectorAutoregression
 from tabwright.operators.forecasting.baselines import baseline_names, simple_forecasts, with_baselines, with_one_step
 from tabwright.operators.forecasting.errors import forecast_errors
+from tabwright.operators.forecasting.families import leads_clearly
 from tabwright.operators.forecasting.smoothing import ExponentialSmoothing
 from tabwright.operators.forecasting.study import ForecastStudy, has_highest_r2
 from tabwright.operators.joins import stack
@@ -23,8 +24,6 @@ from tabwright.sources.output import Output
 
 # The weights that simple exponential smoothing gives to a new value.
 SMOOTHING_WEIGHTS = (0.1, 0.2, 0.3, 0.5, 0.7, 0.9)
-# An R2 below this never leads a study.
-LOWEST_R2 = -100_000
 
 
 def baseline_forecasts(spark: SparkSession, source: str) -> DataFrame:
@@ -46,7 +45,7 @@ def forecast_leaderboard(spark: SparkSession, source: str, *, alphas: Sequence[f
 def exp_smoothing_study(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Compare simple, trend and seasonal exponential smoothing at six level weights, and save each best forecast."""
     study = ForecastStudy.run(traffic_series(spark, source).split(), ExponentialSmoothing())
-    scores = study.scores.withColumn("is_best", is_leader(COUNTER, "setting_no", "r2", start=LOWEST_R2))
+    scores = study.scores.withColumn("is_best", leads_clearly(COUNTER))
     scores = _deliver(study, scores, Output.of(spark, output_dir, "exp_smoothing_study"))
     return scores.select(*COUNTER, "model", "alpha_pct", "beta", "gamma", "train_sse", "r2", "is_best")
 
@@ -69,7 +68,7 @@ def arima_study(
 def wide_arima_study(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Search 72 ARIMA orders with long memories; a more complex order is chosen only for a clear gain in R2."""
     study = ForecastStudy.run(traffic_series(spark, source).split(), Arima.grid((1, 2, 3, 5, 7, 10), qs=(1, 3, 5, 7)))
-    scores = study.scores.withColumn("is_best", is_leader(COUNTER, "setting_no", "r2", start=LOWEST_R2))
+    scores = study.scores.withColumn("is_best", leads_clearly(COUNTER))
     return _arima_table(_deliver(study, scores, Output.of(spark, output_dir, "wide_arima_study")))
 
 

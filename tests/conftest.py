@@ -16,7 +16,8 @@ import pytest
 from tabwright.catalog import jobs
 from tabwright.runtime import small_table
 from tabwright.session import build_session
-from tests.odd_tables import write_odd_copy
+from tests.odd_tables import write_long_counter, write_odd_copy
+from tests.short_studies import JOB_OPTIONS
 
 
 @pytest.fixture(scope="session")
@@ -30,18 +31,21 @@ def spark(tmp_path_factory):
         # A zone with daylight saving and a half-hour offset, on which no result may depend.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(os.environ.get("TEST_MASTER", "local[*]"), settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
-    """The table sets by size, and an ``odd`` copy of the smallest with gaps, infinities, copies and hot keys."""
+    """The table sets by size, an ``odd`` copy with gaps, copies and hot keys, and one with a ``long`` counter."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the table sets sf0.001 and sf0.01.", pytrace=False)
     root = Path(os.environ["TEST_DATA_DIR"])
-    odd = tmp_path_factory.mktemp("odd")
+    odd, long = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("long")
     write_odd_copy(root / "sf0.001", odd)
-    return {"tiny": str(root / "sf0.001"), "small": str(root / "sf0.01"), "odd": str(odd)}
+    write_long_counter(root / "sf0.001", long)
+    return {"tiny": str(root / "sf0.001"), "small": str(root / "sf0.01"), "odd": str(odd), "long": str(long)}
 
 
 @pytest.fixture(scope="session")
@@ -84,7 +88,7 @@ def runs(request, spark, folders, tmp_path_factory):
     def execute(name: str, folder: str) -> Run:
         output = root / f"{name}-{folder}"
         options = {"output_dir": str(output)} if "output_dir" in inspect.signature(known[name]).parameters else {}
-        result = known[name](spark, folders[folder], **options)
+        result = known[name](spark, folders[folder], **options, **JOB_OPTIONS.get(name, {}))
         plan = result._jdf.queryExecution().executedPlan().toString()
         return Run(result.toArrow(), plan, folders[folder], output)
 
