@@ -70,8 +70,9 @@ def crash_cases(spark: SparkSession, source: str) -> Labelled:
 
 
 def flight_cases(spark: SparkSession, source: str) -> Labelled:
-    """The numeric modelling table of flights; label 1 is a cancellation."""
-    return Labelled.of(load(spark, source, "flight_features"), "cancelled", "case_id")
+    """The numeric modelling table of flights; label 1 is a cancellation. Freshly encoded flights do too."""
+    cases = load(spark, source, "flight_features")
+    return Labelled.of(cases, "cancelled", "case_id" if "case_id" in cases.columns else RAW_IDS["flights"])
 
 
 def modelling_tables(spark: SparkSession, source: str) -> dict[str, Labelled]:

@@ -1,17 +1,57 @@
-"""The two end-to-end jobs deliver usable results and resume from their finished stages."""
+"""The end-to-end jobs deliver usable results, hand files from stage to stage, and resume only what is current."""
 
+from functools import partial
+
+import numpy as np
+import pandas as pd
 import pytest
 
-from tabwright.plans.classification.workflow import classify_crashes, raw_crashes_to_best_classifier
-from tabwright.plans.forecasting.workflow import raw_sheets_to_best_forecast
+from tabwright.operators.series.recipes import undo_recipes
+from tabwright.plans.classification.workflow import (
+    SEVEN_STUDIES,
+    classify_crashes,
+    classify_new_crashes,
+    raw_crashes_to_best_classifier,
+)
+from tabwright.plans.datasets import CRASH_LABELS
+from tabwright.plans.forecasting.workflow import WINDOW_STUDIES, forecasts_in_vehicles, raw_sheets_to_best_forecast
+from tabwright.sources.output import Output
+from tests import brute_force
 from tests.comparison import assert_same_table
+from tests.short_studies import SHORT_STUDIES
 
 
 def assert_resumes(spark, run, job, unfinished: str) -> None:
-    """Without one stage's marker and without its input, the job redoes that stage alone."""
+    """Without one stage's marker, the job redoes that stage alone."""
     (run.output / unfinished / "_SUCCESS").unlink()
-    assert_same_table(job(spark, f"{run.source}/absent", str(run.output)).toArrow(), run.result)
-    assert (run.output / unfinished / "_SUCCESS").exists()
+    before = set(run.output.rglob("part-*"))
+    assert_same_table(job(spark, run.source, str(run.output)).toArrow(), run.result)
+    assert {path.parent for path in set(run.output.rglob("part-*")) - before} == {run.output / unfinished}
+
+
+def test_a_stage_is_redone_for_new_files_or_new_settings(spark, tmp_path):
+    path, computed = f"{tmp_path}/table.parquet", []
+
+    def count_rows(settings) -> int:
+        def compute():
+            computed.append(settings)
+            return spark.read.parquet(path)
+
+        return Output.resumable(spark, f"{tmp_path}/out", "job", path, settings).stage("copy.parquet", compute).count()
+
+    spark.range(3).write.parquet(path)
+    assert [count_rows({"depth": 1}), count_rows({"depth": 1}), len(computed)] == [3, 3, 1]
+    spark.range(4).write.mode("append").parquet(path)
+    assert [count_rows({"depth": 1}), len(computed)] == [7, 2]
+    for settings in ({"depth": 2}, lambda x: x + 1, lambda x: x + 2, lambda x: x + 2):
+        count_rows(settings)
+    assert len(computed) == 5
+
+
+def test_the_workflows_run_the_whole_grids_of_the_studies():
+    assert [len(grid) for _, grid in SEVEN_STUDIES.values()] == [3, 20, 24, 48, 60, 60, 96]
+    assert [SEVEN_STUDIES[name][1][-1]["n_trees"] for name in ("forest", "boosting")] == [1000, 1000]
+    assert [lengths for _, lengths, _ in WINDOW_STUDIES.values()] == [(4, 12, 24, 48, 96), (48, 96, 192), (48,)]
 
 
 @pytest.mark.job("raw_crashes_to_best_classifier", "small")
@@ -23,14 +63,105 @@ def test_the_saved_classifier_beats_chance_on_unseen_reports(spark, folders, run
     unlabelled = spark.read.parquet(f"{folders['odd']}/crashes.parquet").drop("crash_type", "damage")
     predictions = classify_crashes(unlabelled, str(run.output)).toPandas()
     assert len(predictions) == unlabelled.count() and set(predictions.prediction) == {0, 1}
-    assert_resumes(spark, run, raw_crashes_to_best_classifier, "leaderboard.parquet")
+    assert_resumes(spark, run, partial(raw_crashes_to_best_classifier, families=SHORT_STUDIES), "leaderboard.parquet")
+
+
+@pytest.mark.job("raw_crashes_to_best_classifier", "small")
+def test_new_reports_are_encoded_by_all_labelled_crashes_and_scored(spark, run):
+    scored = classify_new_crashes(spark, run.source, workflow_dir=str(run.output), families=SHORT_STUDIES).toPandas()
+    reports = run.input("new_crashes").merge(scored, on="report_id", how="outer", validate="1:1")
+    crashes = run.input("crashes").assign(label=lambda rows: rows.crash_type.map(CRASH_LABELS)).dropna(subset="label")
+    by_cause, overall = crashes.label.groupby(crashes.prim_contributory_cause.fillna("UNKNOWN")), crashes.label.mean()
+    risks = (by_cause.sum() + 10 * overall) / (by_cause.size() + 10)
+    expected = reports.prim_contributory_cause.fillna("UNKNOWN").map(risks).fillna(overall)
+    np.testing.assert_allclose(reports.prim_contributory_cause_enc, expected)
+    new, old = (pd.to_datetime(x.crash_date, format="%m/%d/%Y %I:%M:%S %p", errors="coerce") for x in (reports, crashes))
+    np.testing.assert_array_equal(reports.days_since_start, (new - old.min()).dt.days)
+    shares = reports.groupby("first_crash_type").prediction.mean()
+    assert set(reports.prediction) == {0, 1} and shares["STRUCK PEDESTRIAN"] > shares["REAR IMPACT"] + 0.2
+
+
+@pytest.mark.job("raw_flights_to_cancellation_model", "small")
+def test_every_labelled_flight_is_accounted_for(run):
+    rows, report = run.rows, run.saved("report.json").iloc[0]
+    assert len(rows) + report.unlabelled == len(run.input("flights"))
+    assert set(rows.query("set_tag == 'Test'").status) == {"used", "incomplete"}
+    train = rows.query("set_tag == 'Train' and status != 'incomplete'")
+    assert train.query("status == 'used'").cancelled.mean() == 0.5
+    assert (train.status == "outlier").mean() == pytest.approx(0.01, abs=0.002)
+    test = rows.query("set_tag == 'Test' and status == 'used'")
+    counts = {name[5:]: brute_force.confusion(test.cancelled, test[name]) for name in rows.filter(like="pred_")}
+    f1 = {name: 2 * tp / (2 * tp + fp + fn) for name, (tp, fp, fn, _) in counts.items()}
+    assert len(f1) == 7 and rows.filter(like="pred_").count().tolist() == [len(test)] * 7
+    assert set(rows.best_model) == {max(f1, key=f1.get)} and (run.output / "best_model/model.json").exists()
+    assert max(brute_force.balanced_accuracy(*own) for own in counts.values()) > 0.53
 
 
 @pytest.mark.job("raw_sheets_to_best_forecast", "odd")
-def test_every_sheet_gets_the_forecast_with_the_least_error(spark, run):
-    best = run.rows.query("is_best").set_index("sheet_id").rmse.to_dict()
-    assert run.rows.family.nunique() == 7 and set(best) == set(run.saved("recipes.parquet").sheet_id)
-    assert best == run.rows.query("not one_step").groupby("sheet_id").rmse.min().to_dict()
+def test_every_sheet_gets_the_forecast_that_validates_best_or_is_reported(spark, run):
+    best = run.rows.query("is_best").set_index("sheet_id")
+    reported = run.saved("sheets_without_forecast.parquet").sheet_id
+    assert run.rows.family.nunique() == 8 and len(run.saved("lines_set_aside.parquet")) > 0
+    assert sorted([*best.index, *reported]) == sorted(run.input("count_sheets").sheet_id.unique())
+    least = run.rows.query("not one_step").groupby("sheet_id").validation_rmse.min()
+    assert best.validation_rmse.to_dict() == pytest.approx(least.to_dict(), nan_ok=True)
     saved = run.saved("best_forecasts.parquet").eval("square = (actual - forecast) ** 2")
-    assert (saved.groupby("sheet_id").square.mean() ** 0.5).to_dict() == pytest.approx(best)
+    assert (saved.groupby("sheet_id").square.mean() ** 0.5).to_dict() == pytest.approx(best.rmse.to_dict())
     assert_resumes(spark, run, raw_sheets_to_best_forecast, "forecasts/var.parquet")
+
+
+@pytest.mark.job("raw_sheets_to_best_forecast", "odd")
+def test_forecasts_in_vehicles_lead_back_to_the_prepared_ones(spark, run):
+    rows = forecasts_in_vehicles(spark, run.source, str(run.output)).toPandas().sort_values("step")
+    assert len(rows) == len(run.saved("best_forecasts.parquet"))
+    for sheet_id, own in rows.groupby("sheet_id"):
+        lines = run.saved("series.parquet").query("sheet_id == @sheet_id").sort_values("row_index")
+        train, test = brute_force.split(lines.set_index("ts").total)
+        recipe, mean, std = own.iloc[0], train.mean(), train.std(ddof=0) or 1.0
+        assert own.actual.tolist() == brute_force.apply_step(train, test, recipe.grain)[1].tolist()[-len(own) :]
+        train, test = brute_force.apply_step((train - mean) / std, (test - mean) / std, recipe.grain)
+        test.iloc[-len(own) :] += ((own.forecast - own.actual) / std).to_numpy()
+        _, prepared = brute_force.apply_step(*brute_force.apply_step(train, test, recipe.differencing), recipe.smoothing)
+        np.testing.assert_allclose(prepared, own.prepared_forecast, atol=1e-7)
+
+
+def test_every_recipe_can_be_undone(table):
+    plain, rows = np.random.default_rng(4).normal(size=250), []
+    filters = {0: [1], 1: [1, -1], 2: [1, -2, 1], 96: [1, *[0] * 95, -1]}
+    for difference, window in ((code, size) for code in filters for size in (0, 25)):
+        changes = np.convolve(np.convolve(plain, filters[difference]), np.full(window or 1, 1 / (window or 1)))[:250]
+        rows += [(difference, window, step, change) for step, change in enumerate(changes.tolist(), 1)]
+    undone = undo_recipes(table(rows, "difference int, window int, step long, change double"), ["difference", "window"])
+    undone = undone.toPandas()
+    assert len(undone) == len(rows)
+    np.testing.assert_allclose(undone.change, plain[undone.step - 1], atol=1e-8)
+
+
+@pytest.mark.job("forecast_prepared_series", "odd")
+def test_the_files_of_the_preparation_job_are_forecast(run):
+    train, test = (run.saved(f"prepared/{name}.csv").sort_values("ts") for name in ("train", "test"))
+    assert {*run.rows.counter_id, *run.saved("skipped.csv").counter_id} == {*train.counter_id, *test.counter_id}
+    for (counter_id, family), rows in run.rows.sort_values("step").groupby(["counter_id", "family"]):
+        assert rows.actual.tolist() == test.query("counter_id == @counter_id").total.tolist()
+        assert rows.r2.iloc[0] == pytest.approx(brute_force.r2(rows.actual.to_numpy(), rows.forecast.to_numpy()))
+        if family == "var":
+            history = train.query("counter_id == @counter_id").iloc[:, 2:].to_numpy()
+            order = int(rows.setting.iloc[0].removeprefix("lags_"))
+            np.testing.assert_allclose(rows.forecast, brute_force.var_forecast(history, len(rows), order), atol=1e-6)
+    best = run.rows.query("is_best").groupby("counter_id").r2.min()
+    assert run.rows.family.nunique() == 4 and best.equals(run.rows.groupby("counter_id").r2.max())
+
+
+@pytest.mark.job("forecast_next_day", "odd")
+def test_every_counter_gets_a_day_beyond_its_last_reading(run):
+    series = brute_force.series_by_counter(run.input("counter_readings"))
+    assert set(run.rows.counter_id) == set(series) and run.rows.family.nunique() > 1
+    for counter_id, rows in run.rows.sort_values("step").groupby("counter_id"):
+        totals = series[counter_id].total
+        assert rows.ts.tolist() == list(pd.date_range(totals.index[-1], periods=97, freq="15min")[1:])
+        assert set(rows.n) == {len(totals)} and np.isfinite(rows.forecast).all()
+        if rows.family.iloc[0] == "persistence":
+            assert set(rows.forecast) == {totals.iloc[-1]} and rows.setting.isna().all()
+        elif rows.test_r2.iloc[0] > 0.5:
+            usual = totals.groupby(totals.index.time).mean()[rows.ts.dt.time]
+            assert np.corrcoef(rows.forecast, usual)[0, 1] > 0.5
