@@ -19,29 +19,38 @@ from tabwright.sources.tables import load
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with; drop texts far from all, or without a letter."""
+    """Learn the languages that the documents are labelled with; drop texts far from all, or without a letter.
+
+    A document without a label is judged like any other. If none has a label, no language is known and none stays.
+    """
     return keep_where(docs, LanguageModel.fit(docs).identify, ~F.col("rejected"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of exact and near copies, keep the document with the smallest id."""
+    """Of every group of exact and near copies, keep the document with the smallest id; null ids come last.
+
+    A repeated row stays once. Null and blank texts are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark."""
+    """Drop the documents that contain an item of the folder's benchmark. Null and empty texts stay."""
     items = load(spark, sf_dir, "benchmark")
     return keep_where(docs, lambda texts: find_leaks(texts, items), F.size("leaks") == 0)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the secrets and keep their documents, with ``n_chars`` brought up to date."""
+    """Mask the secrets and keep their documents, with ``n_chars`` brought up to date. A null text stays null."""
     masked = redact_secrets(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack the documents; returns every piece with its token ids and its place in a sequence."""
+    """Tokenise and pack the documents; returns every piece with its token ids and its place in a sequence.
+
+    Every row is packed, repeated ones too. A null or empty text is just the end id.
+    """
     return pack_documents(docs)
 
 

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.joins import align_join
+from tabwright.operators.ordering import expand_range
 from tabwright.runtime import fresh_folder
 
 IDENTITY = ("doc_id", "text_key")
 LAST_ID = (1 << 63) - 1
 TASK_BYTES = 32 << 20
+_ROW_BYTES = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -32,6 +35,35 @@ def identity() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key")]
 
 
+@dataclass(frozen=True)
+class Corpus:
+    """Each distinct document once, as its ``IDENTITY``, ``text`` and ``n_rows``, and the size of all rows.
+
+    Work that is dealt by identity would pile up in one task if a row were repeated very often. The identities are
+    therefore counted first, and the texts are reduced only if any repeats.
+    """
+
+    texts: DataFrame
+    n_bytes: int
+    has_repeats: bool
+
+    @classmethod
+    def of(cls, docs: DataFrame) -> Corpus:
+        """Measure the documents. Only their identities and sizes are shuffled."""
+        rows, n_rows = docs.select(*identity(), "text"), F.count("*").alias("n_rows")
+        sizes = rows.groupBy(*IDENTITY).agg(n_rows, _size().alias("n_bytes"))
+        n_bytes, most_rows = sizes.agg(F.sum("n_bytes"), F.max("n_rows")).first()
+        if (most_rows or 0) > 1:
+            return cls(rows.groupBy(*IDENTITY, "text").agg(n_rows), n_bytes, True)
+        return cls(rows.withColumn("n_rows", F.lit(1).cast("long")), n_bytes or 0, False)
+
+    def all_rows(self) -> DataFrame:
+        """Every row again, with a ``copy`` number that tells the repeats of a document apart."""
+        if self.has_repeats:
+            return expand_range(self.texts, F.col("n_rows"), "copy").drop("n_rows")
+        return self.texts.withColumn("copy", F.lit(0).cast("long")).drop("n_rows")
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that no column of the caller's table has."""
     taken = {column.lower() for column in df.columns}
@@ -77,9 +109,9 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def corpus_bytes(docs: DataFrame, row_bytes: int = 64) -> int:
-    """The size of all texts, with ``row_bytes`` added for each row so that empty ones count too."""
-    return docs.agg(F.sum(F.octet_length(text_or_empty()).cast("long") + row_bytes)).first()[0] or 0
+def corpus_bytes(docs: DataFrame) -> int:
+    """The size of all texts, with a little added for each row so that empty ones count too."""
+    return docs.agg(_size()).first()[0] or 0
 
 
 def parts_for(amount: float, per_part: int) -> int:
@@ -96,3 +128,7 @@ def count_leading(items: Column, size: int, holds: Callable[[Column], Column]) -
     """By binary search, how many of an array's ``size`` items satisfy a test that holds for its start only."""
     steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(max(size, 1).bit_length()))])
     return F.aggregate(steps, F.lit(0), lambda n, step: F.when(holds(F.get(items, n + step - 1)), n + step).otherwise(n))
+
+
+def _size() -> Column:
+    return F.sum(F.octet_length(text_or_empty()).cast("long") + _ROW_BYTES)

@@ -1,8 +1,9 @@
 """An exact Jaccard self-join on word shingles by prefix filtering (PPJoin+; Xiao, Wang, Lin and Yu 2008).
 
-With all sets in rare-first order, two similar sets must share a token of their short prefixes. The prefixes are
-joined on their tokens, matches are thinned by the length and the positional filter, and each remaining pair meets
-the suffix filter and is verified once. Equal sets enter the join as a single node.
+With all sets in rare-first order, the first token that two similar sets share lies in the larger one's probing
+prefix and in the smaller one's even shorter indexed prefix. The prefixes are joined on their tokens, matches are
+thinned by the length and the positional filter, and each remaining pair meets the suffix filter and is verified
+once. Equal sets enter the join as a single node.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from tabwright.llm.shingle_sets import SHARD_BYTES, TOKEN, shingle_sets
 
 POSTINGS_PER_SALT = 1024
 _SUFFIX_PIVOTS = 16
+_POSTING = ("token", "node", "size", "n_unique", "position", "indexed", "group")
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ class JaccardJoin:
         return self._verified(self._all_pairs(contested)).where("similarity IS NOT NULL")
 
     def components(self) -> DataFrame:
-        """Per row: ``IDENTITY``, ``n_shingles``, ``component_id``, ``component_size`` and ``is_first``.
+        """Per ``IDENTITY``: ``n_rows``, ``n_shingles``, ``component_id``, ``component_size`` and ``is_first``.
 
         ``component_id`` is the smallest id that links reach, or null if they reach none. ``is_first`` marks the
         component's document with that id; among several, the one whose text has the smallest hash.
@@ -67,12 +69,13 @@ class JaccardJoin:
         roots = self._roots()
         place = F.struct(F.col("doc_id").isNull().alias("last"), *IDENTITY)
         linkable = relabelled(self.rows.where("node IS NOT NULL"), "node", roots)
-        summaries = linkable.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("component_size"))
-        alone = self.rows.where("node IS NULL").withColumns({"first": place, "component_size": F.lit(1).cast("long")})
+        summaries = linkable.groupBy("node").agg(F.min(place).alias("first"), F.sum("n_rows").alias("component_size"))
+        alone = self.rows.where("node IS NULL").withColumns({"first": place, "component_size": F.col("n_rows")})
         # Staging hides how the summaries are partitioned, which lets Spark split a large component's rows.
         rows = linkable.join(stage(summaries, "components"), "node").unionByName(alone)
         return rows.select(
             *IDENTITY,
+            "n_rows",
             "n_shingles",
             F.col("first.doc_id").alias("component_id"),
             "component_size",
@@ -108,7 +111,8 @@ class JaccardJoin:
         postings = sets.withColumn("position", F.explode(F.sequence("n_unique", last)))
         first_byte = ((F.col("position") - F.col("n_unique")) * TOKEN.itemsize + 1).cast("int")
         token = F.xxhash64(F.substring("tokens", first_byte, TOKEN.itemsize))
-        return postings.select(token.alias("token"), "node", "size", "n_unique", "position", F.col("node").alias("group"))
+        indexed = F.col("size") - F.col("position") >= _share(F.col("size"), 2 * self.threshold / (1 + self.threshold))
+        return postings.withColumns({"token": token, "indexed": indexed, "group": F.col("node")}).select(*_POSTING)
 
     def _leader_pairs(self, contested: DataFrame, attempt: int) -> DataFrame:
         """A token's leader belongs to its largest group. Each node takes the best leader that it may link with."""
@@ -121,15 +125,15 @@ class JaccardJoin:
         return _distinct_pairs(matches.groupBy(F.struct("x.node").alias("x")).agg(F.min("y").alias("y")))
 
     def _all_pairs(self, contested: DataFrame) -> DataFrame:
-        """Postings outside a token's largest group meet all its postings. Frequent tokens are salted."""
+        """Postings outside a token's largest group meet its others, if one is indexed. Frequent tokens are salted."""
         n_salts = F.ceil(F.col("n_postings") / POSTINGS_PER_SALT)
-        outsiders = contested.where("group != largest_group").select(
-            "token", F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt"), _posting().alias("x")
-        )
-        everyone = contested.select(
-            "token", F.pmod(F.xxhash64("node"), n_salts).alias("salt"), _posting().alias("y"), "largest_group"
-        )
-        matches = outsiders.join(everyone, ["token", "salt"]).where("y.group = largest_group OR x.node > y.node")
+        partners = F.when(F.col("indexed"), F.lit([True, False])).otherwise(F.lit([True]))
+        outsiders = contested.where("group != largest_group").withColumn("salt", F.explode(F.sequence(F.lit(1), n_salts)))
+        outsiders = outsiders.select("token", "salt", F.explode(partners).alias("indexed"), _posting().alias("x"))
+        salt = F.pmod(F.xxhash64("node"), n_salts) + 1
+        everyone = contested.select("token", salt.alias("salt"), "indexed", _posting().alias("y"), "largest_group")
+        matches = outsiders.join(everyone, ["token", "salt", "indexed"])
+        matches = matches.where("y.group = largest_group OR x.node > y.node")
         return _distinct_pairs(matches.where(self._may_link()))
 
     def _may_link(self) -> Column:
@@ -159,30 +163,30 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     """Keep the first document of every component of a :class:`JaccardJoin`, and of repeated rows only one."""
     firsts = JaccardJoin.of(docs, shingle_words, threshold).components().where("is_first")
     repeats, key = unused_name(docs, "repeats"), unused_name(docs, "text_key")
-    kept = attach(docs, stage(firsts.groupBy(*IDENTITY).agg(F.count("*").alias(repeats)), "firsts"), "inner")
+    kept = attach(docs, stage(firsts.select(*IDENTITY, F.col("n_rows").alias(repeats)), "firsts"), "inner")
     # Only the rare repeated rows go through a second shuffle.
     repeated = kept.where(F.col(repeats) > 1).withColumn(key, text_key()).dropDuplicates(["doc_id", key]).drop(key)
     return kept.where(F.col(repeats) == 1).union(repeated).drop(repeats)
 
 
 def _contested(postings: DataFrame) -> DataFrame:
-    """The postings of the tokens that several groups have, with the sizes of those groups."""
-    postings = postings.select("token", "node", "size", "n_unique", "position", "group")
-    tokens = postings.groupBy("token", "group").count().groupBy("token").agg(
-        F.sum("count").alias("n_postings"), F.max(F.struct("count", "group")).alias("largest")
-    )
-    tokens = tokens.where("largest.count < n_postings").select(
-        "token", "n_postings", F.col("largest.group").alias("largest_group"), F.col("largest.count").alias("n_largest")
+    """The postings of the tokens that are indexed and that several groups have, with the sizes of those groups."""
+    postings = postings.select(*_POSTING)
+    groups = postings.groupBy("token", "group").agg(F.count("*").alias("n"), F.count_if("indexed").alias("n_indexed"))
+    tokens = groups.groupBy("token").agg(
+        F.sum("n").alias("n_postings"),
+        F.sum("n_indexed").alias("n_indexed"),
+        F.max("n").alias("n_largest"),
+        F.max(F.struct("n", "group"))["group"].alias("largest_group"),
     )
+    tokens = stage(tokens.where("n_largest < n_postings AND n_indexed > 0"), "prefix-tokens")
     group_postings = F.when(F.col("group") == F.col("largest_group"), F.col("n_largest")).otherwise(1)
-    return postings.join(stage(tokens, "prefix-tokens"), "token").withColumn("group_postings", group_postings).transform(
-        stage, "postings"
-    )
+    return stage(postings.join(tokens, "token").withColumn("group_postings", group_postings), "postings")
 
 
 def _workload(contested: DataFrame) -> tuple[int, int]:
     """The number of postings, and how many pairs of them a full join would look at."""
-    pairs = F.sum(F.when(F.col("group") != F.col("largest_group"), F.col("n_postings").cast("double")))
+    pairs = F.expr("sum(double(IF(indexed, n_postings, n_indexed))) FILTER (WHERE group != largest_group)")
     n_postings, n_pairs = contested.agg(F.count("*"), pairs).first()
     return n_postings, int(n_pairs or 0)
 

@@ -7,7 +7,7 @@ left is packed like any other document: longest first, each into the open sequen
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,8 +17,8 @@ from tabwright.llm.frames import unused_name
 from tabwright.llm.tokens import ID_TYPE
 
 
-def cut_windows(tokenized: DataFrame, window: int) -> DataFrame:
-    """Cut each row's ``ids`` into full windows and a rest: ``(doc_id, start, length, doc_tokens, ids)``.
+def cut_windows(tokenized: DataFrame, window: int, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Cut each row's ``ids`` into full windows and a rest: ``(keys..., start, length, doc_tokens, ids)``.
 
     Each id lies in exactly one piece. Rows with a null or repeated id are cut like any other; a row without
     any ids gives no piece.
@@ -28,10 +28,10 @@ def cut_windows(tokenized: DataFrame, window: int) -> DataFrame:
     n_tokens = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")
     starts = F.when(n_tokens > 0, F.sequence(F.lit(0).cast("long"), n_tokens - 1, F.lit(window)))
     # An outer explode keeps Spark from tokenising twice, once for an inferred filter and once for the result.
-    pieces = tokenized.select("doc_id", "ids", n_tokens.alias("doc_tokens"), F.explode_outer(starts).alias("start"))
+    pieces = tokenized.select(*keys, "ids", n_tokens.alias("doc_tokens"), F.explode_outer(starts).alias("start"))
     first_byte = (F.col("start") * ID_TYPE.itemsize + 1).cast("int")
     return pieces.where(F.col("start").isNotNull()).select(
-        "doc_id",
+        *keys,
         "start",
         F.least(F.col("doc_tokens") - F.col("start"), F.lit(window)).alias("length"),
         "doc_tokens",
@@ -42,7 +42,7 @@ def cut_windows(tokenized: DataFrame, window: int) -> DataFrame:
 def best_fit_decreasing(pieces: DataFrame, window: int, n_groups: int) -> DataFrame:
     """Add the ``sequence_id`` of each piece of :func:`cut_windows`, and its gapless ``offset`` there.
 
-    Pieces are dealt evenly to ``n_groups`` groups that are packed independently; a few thousand pieces per group
+    Pieces are dealt by their hash to ``n_groups`` groups that are packed independently; a few thousand per group
     leave almost no padding. A task streams its pieces and holds only the open sequences' ids. Equally long pieces
     go by id and start, repeated rows are all packed, and no pieces give no rows.
     """

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from functools import partial
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.credentials import STRONG_RULES, find_secrets
 from tabwright.llm.decontamination import find_leaks
-from tabwright.llm.frames import TASK_BYTES, corpus_bytes, parts_for, text_or_empty
+from tabwright.llm.frames import TASK_BYTES, Corpus, attach, parts_for, text_or_empty
 from tabwright.llm.jaccard import JaccardJoin
 from tabwright.llm.language import LanguageModel
 from tabwright.llm.packing import best_fit_decreasing, cut_windows
@@ -27,11 +28,13 @@ PACKED_END_ID = 2
 FILE_END_ID = 1
 N_SHARDS = 16
 GOOD_SCORE = 0.3
+NEAR_DUPLICATE_COMPONENTS_SQL = files(__package__).joinpath("near_duplicate_components.sql").read_text("utf-8")
 
 
 def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
-    components = JaccardJoin.of(load(spark, source, "documents")).components()
+    docs = load(spark, source, "documents")
+    components = attach(docs, JaccardJoin.of(docs).components())
     return components.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
@@ -81,9 +84,10 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None =
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, *, keep_ids: bool = True) -> DataFrame:
     """Tokenise, cut and pack any documents. Without ``keep_ids`` only the plan and the checksums are shuffled."""
-    tokenized = tokenize(docs, tokenizer_file(TOKENIZER, tokenizer_dir), PACKED_END_ID, by_words=True)
-    pieces = cut_windows(tokenized, WINDOW).withColumn("ids_crc32", F.crc32("ids"))
-    n_groups = parts_for(corpus_bytes(docs), TASK_BYTES)
+    corpus = Corpus.of(docs)
+    tokenized = tokenize(corpus.all_rows(), tokenizer_file(TOKENIZER, tokenizer_dir), PACKED_END_ID, by_words=True)
+    pieces = cut_windows(tokenized, WINDOW, ["doc_id", "copy"]).withColumn("ids_crc32", F.crc32("ids"))
+    n_groups = parts_for(corpus.n_bytes, TASK_BYTES)
     packed = best_fit_decreasing(pieces if keep_ids else pieces.drop("ids"), WINDOW, n_groups)
     plan = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     return packed.select([*plan, "ids"] if keep_ids else plan)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.llm.buffers import GOLDEN, binary_column, flat_bytes, mix, octets, offsets_of, ranges, run_starts
-from tabwright.llm.frames import IDENTITY, LAST_ID, attach, corpus_bytes, identity, parts_for, stage, tasks_for
+from tabwright.llm.frames import IDENTITY, LAST_ID, Corpus, attach, parts_for, stage, tasks_for
 from tabwright.llm.suffix_array import SuffixArray
 from tabwright.llm.tally import NO_HOST, REQUESTS, Tally
 
@@ -66,12 +66,13 @@ def repeated_spans(docs: DataFrame, width: int = 50, sharding: Sharding = Shardi
     """
     if width < 8:
         raise ValueError("A window has at least eight bytes.")
-    n_bytes = corpus_bytes(docs)
-    router = _Router.of(width, n_bytes, sharding)
-    n_tasks = tasks_for(docs.sparkSession, 2 * n_bytes)
+    corpus = Corpus.of(docs)
+    router = _Router.of(width, corpus.n_bytes, sharding)
+    n_tasks = tasks_for(docs.sparkSession, 2 * corpus.n_bytes)
     shard = F.pmod(F.xxhash64(*IDENTITY, "start"), F.lit(router.n_shards))
+    segments = _segments(corpus.texts, width, sharding.segment_bytes)
     # All three passes read this one shuffle of the texts.
-    segments = _segments(docs, width, sharding.segment_bytes).withColumn("shard", shard).repartition(n_tasks, "shard")
+    segments = segments.withColumn("shard", shard).repartition(n_tasks, "shard")
 
     def count(own: pa.Table) -> pa.Table:
         return router.request(own)
@@ -209,8 +210,8 @@ def _substring_hashes(data: np.ndarray, length: int, positions: np.ndarray | sli
     return hashes ^ (hashes >> 32)
 
 
-def _segments(docs: DataFrame, width: int, size: int) -> DataFrame:
-    texts = docs.select(*identity(), F.col("text").cast("binary").alias("bytes")).where(F.length("bytes") >= width)
+def _segments(texts: DataFrame, width: int, size: int) -> DataFrame:
+    texts = texts.select(*IDENTITY, F.col("text").cast("binary").alias("bytes")).where(F.length("bytes") >= width)
     starts = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("bytes") - width, F.lit(size))))
     segment = F.substring("bytes", F.col("start") + 1, size + width - 1)
     return starts.select(*IDENTITY, F.col("start").cast("long"), segment.alias("bytes"))

@@ -92,7 +92,9 @@ def assign_shards(
     placed = rows.select(
         F.struct("*").alias("row"), F.xxhash64(*map(column, keys)).alias("position"), F.xxhash64(*hashable).alias("tie")
     )
-    ranked = number_rows(ring.with_arcs(placed), ["arc"], ["position", "tie"], "rank")
+    # Full repeats are interchangeable, so ordering them by where they were read only spreads the work.
+    spread = ring.with_arcs(placed).withColumn("origin", F.spark_partition_id())
+    ranked = number_rows(spread, ["arc"], ["position", "tie", "origin"], "rank")
 
     # There is one count per virtual node, and at most one more stretch per shard.
     arc_rows = dict(ranked.groupBy("arc").count().collect())

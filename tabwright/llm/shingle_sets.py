@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.buffers import chunks, offsets_of, run_heads
-from tabwright.llm.frames import IDENTITY, corpus_bytes, identity, parts_for, stage, tasks_for
+from tabwright.llm.frames import IDENTITY, Corpus, parts_for, stage, tasks_for
 from tabwright.llm.tally import REQUESTS, Tally
 from tabwright.llm.words import Words
 
@@ -23,16 +23,16 @@ _WORD_BYTES = 6
 
 
 def shingle_sets(docs: DataFrame, size: int, min_shared: Fraction, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """A row per input row: its ``IDENTITY``, ``n_shingles`` and, if it can resemble another, ``node`` and ``tokens``.
+    """Per ``IDENTITY``: ``n_rows``, ``n_shingles`` and, if it can resemble another, ``node`` and ``tokens``.
 
     A document can resemble another only if the share ``min_shared`` of its shingles occurs elsewhere too. ``tokens``
     holds just those in ascending order; the unique ones would come before them. A token's high byte grows with the
     shingle's document frequency and the rest is its hash. Equal sets have the same 128-bit ``node``.
     """
-    n_bytes = corpus_bytes(docs)
-    tally, n_tasks = Tally.of(n_bytes / _WORD_BYTES), tasks_for(docs.sparkSession, n_bytes)
-    shard = F.pmod(F.xxhash64(*IDENTITY), F.lit(parts_for(n_bytes, shard_bytes)))
-    shards = docs.select(*identity(), "text").withColumn("shard", shard).repartition(n_tasks, "shard")
+    corpus = Corpus.of(docs)
+    tally, n_tasks = Tally.of(corpus.n_bytes / _WORD_BYTES), tasks_for(docs.sparkSession, corpus.n_bytes)
+    shard = F.pmod(F.xxhash64(*IDENTITY), F.lit(parts_for(corpus.n_bytes, shard_bytes)))
+    shards = corpus.texts.withColumn("shard", shard).repartition(n_tasks, "shard")
 
     def count(texts: pa.Table) -> pa.Table:
         return tally.request(texts["shard"][0].as_py(), np.concatenate(_distinct_shingles(texts, size)))
@@ -43,11 +43,11 @@ def shingle_sets(docs: DataFrame, size: int, min_shared: Fraction, shard_bytes:
         frequencies = np.split(tally.look_up(replies, np.concatenate(sets))[0], offsets_of(sizes)[1:-1])
         nodes, tokens = zip(*(_rare_first(*own, min_shared) for own in zip(sets, frequencies)))
         columns = {"n_shingles": sizes, "node": pa.array(nodes, pa.binary()), "tokens": pa.array(tokens, pa.binary())}
-        return pa.table({name: texts[name] for name in IDENTITY} | columns)
+        return pa.table({name: texts[name] for name in (*IDENTITY, "n_rows")} | columns)
 
     # Both passes read the same shuffle of the texts.
     replies = tally.replies(shards.groupBy("shard").applyInArrow(count, REQUESTS)).repartition(n_tasks, "shard")
-    schema = "doc_id long, text_key long, n_shingles long, node binary, tokens binary"
+    schema = "doc_id long, text_key long, n_rows long, n_shingles long, node binary, tokens binary"
     return stage(shards.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(order, schema), "shingles")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.buffers import binary_column, flat_bytes, offsets_of
-from tabwright.llm.frames import IDENTITY, corpus_bytes, identity, stage, tasks_for
+from tabwright.llm.frames import IDENTITY, Corpus, stage, tasks_for
 from tabwright.llm.planes import DOCUMENT, PlaneFormat, PlaneReader
 from tabwright.llm.tokens import ID_TYPE
 from tabwright.operators.ordering import running_sums, sorted_pieces
@@ -45,8 +45,8 @@ def write_token_files(
     spark = docs.sparkSession
     if is_folder(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder} already holds token files.")
-    order = [F.asc_nulls_last(name) for name in IDENTITY]
-    ordered = docs.select(*identity(), "text").repartitionByRange(tasks_for(spark, corpus_bytes(docs)), *order)
+    corpus, order = Corpus.of(docs), [F.asc_nulls_last(name) for name in (*IDENTITY, "copy")]
+    ordered = corpus.all_rows().repartitionByRange(tasks_for(spark, corpus.n_bytes), *order)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _locate(folder)

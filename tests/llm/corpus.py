@@ -20,7 +20,10 @@ ODD_ROWS = [
     (-5, "a negative id"),
 ]
 # Names that the operators use for their own columns.
-CLASHING = "text_key shard start end node group row rank position tie bytes spans secrets leaks score ids repeats".split()
+CLASHING = (
+    "bytes copy end group ids leaks n_rows node position rank rejected repeats row score secrets shard spans start "
+    "text_key tie"
+).split()
 
 
 def prose(rng: random.Random, n_words: int, vocabulary: int = 400) -> list[str]:

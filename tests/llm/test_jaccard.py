@@ -56,8 +56,8 @@ def test_components_equal_those_of_all_pairs(rows, join):
                 groups[member] = groups[i]
     smallest = [min((rows[i][0] for i in group if rows[i][0] is not None), default=None) for group in groups]
     expected = [(row[0], len(own), first, len(group)) for row, own, first, group in zip(rows, sets, smallest, groups)]
-    found = join.components().select("doc_id", "n_shingles", "component_id", "component_size").collect()
-    assert in_any_order(found) == in_any_order(expected)
+    found = join.components().select("n_rows", "doc_id", "n_shingles", "component_id", "component_size").collect()
+    assert in_any_order(row[1:] for row in found for _ in range(row.n_rows)) == in_any_order(expected)
 
 
 def test_every_link_between_distinct_sets_comes_once(rows, join):
@@ -78,6 +78,13 @@ def test_a_large_group_of_near_copies_needs_few_verifications(documents, monkeyp
     assert sum(verified) < 3 * 300
 
 
+def test_a_passage_that_is_too_small_a_part_of_its_documents_forms_no_pairs(documents):
+    rng = random.Random(3)
+    passage = prose(rng, 84)
+    join = JaccardJoin.of(documents([(i, " ".join(passage + prose(rng, 20, 10**6))) for i in range(200)]))
+    assert join.sets.count() == 200 and jaccard._contested(join._postings()).count() == 0
+
+
 def test_a_shuffled_path_is_one_component(table):
     nodes = random.Random(3).sample(range(30), 30)
     roots = connected_components(table([*zip(nodes, nodes[1:]), (70, 71)], "a long, b long"))
