@@ -73,7 +73,12 @@ def find_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, *, reach: int = REACH, scope_break: str = BLANK_LINE, mask: str = MASK
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    *,
+    reach: int = REACH,
+    scope_break: str = BLANK_LINE,
+    mask: str = MASK,
 ) -> DataFrame:
     """Put one ``mask`` in place of each stretch of text that :func:`find_secrets` reports. Nothing else changes."""
     spans = unused_name(docs, "secrets")

@@ -57,7 +57,7 @@ def find_leaks(
 def best_alignment(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     """The smallest edit distance from the pattern to any stretch of the text, and where the first such stretch ends.
 
-    Two integers hold a column of the edit matrix: bit i says whether row i is one more, or one less, than the row above.
+    Two integers hold a column of the edit matrix: bit i says whether row i is one more, or less, than the row above.
     """
     occurs = defaultdict(int)
     for row, symbol in enumerate(pattern):
@@ -106,7 +106,8 @@ class _PieceIndex:
 
         leaks = [[] for _ in range(len(texts))]
         for (row, item), places in beginnings.items():
-            distance, end = self._verify(item, words.hashes[words.offsets[row] : words.offsets[row + 1]], sorted(places))
+            text = words.hashes[words.offsets[row] : words.offsets[row + 1]]
+            distance, end = self._verify(item, text, sorted(places))
             if distance <= self.budgets[item]:
                 leaks[row].append((self.item_ids[item], distance, end))
         return pa.array(leaks, pa.list_(_LEAK))

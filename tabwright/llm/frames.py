@@ -127,7 +127,7 @@ def tasks_for(spark: SparkSession, n_bytes: int) -> int:
 def count_leading(items: Column, size: int, holds: Callable[[Column], Column]) -> Column:
     """By binary search, how many of an array's ``size`` items satisfy a test that holds for its start only."""
     steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(max(size, 1).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(holds(F.get(items, n + step - 1)), n + step).otherwise(n))
+    return F.aggregate(steps, F.lit(0), lambda n, by: F.when(holds(F.get(items, n + by - 1)), n + by).otherwise(n))
 
 
 def _size() -> Column:

@@ -128,7 +128,8 @@ class JaccardJoin:
         """Postings outside a token's largest group meet its others, if one is indexed. Frequent tokens are salted."""
         n_salts = F.ceil(F.col("n_postings") / POSTINGS_PER_SALT)
         partners = F.when(F.col("indexed"), F.lit([True, False])).otherwise(F.lit([True]))
-        outsiders = contested.where("group != largest_group").withColumn("salt", F.explode(F.sequence(F.lit(1), n_salts)))
+        outsiders = contested.where("group != largest_group")
+        outsiders = outsiders.withColumn("salt", F.explode(F.sequence(F.lit(1), n_salts)))
         outsiders = outsiders.select("token", "salt", F.explode(partners).alias("indexed"), _posting().alias("x"))
         salt = F.pmod(F.xxhash64("node"), n_salts) + 1
         everyone = contested.select("token", salt.alias("salt"), "indexed", _posting().alias("y"), "largest_group")

@@ -74,7 +74,8 @@ class LanguageModel:
 
         def cluster(texts: pa.Table) -> pa.Table:
             vectors = list(_Vectorizer(idf).vectors(texts["text"].combine_chunks().sort()))
-            return pa.table({"lang": texts["lang"][:1], "centroids": [_spherical_kmeans(vectors, n_centroids).tobytes()]})
+            centroids = _spherical_kmeans(vectors, n_centroids)
+            return pa.table({"lang": texts["lang"][:1], "centroids": [centroids.tobytes()]})
 
         found = dict(sample.groupBy("lang").applyInArrow(cluster, "lang string, centroids binary").collect())
         centroids = np.frombuffer(b"".join(found[lang] for lang in languages), np.float32).reshape(-1, _N_FEATURES)

@@ -71,7 +71,8 @@ class PlaneReader:
         end = source.size() - struct.calcsize(_TRAILER)
         if end < 0 or source.read_at(len(MAGIC), source.size() - len(MAGIC)) != MAGIC:
             raise ValueError("This is not a complete token file.")
-        n_frames, n_documents, block_size, plane_bits, _ = struct.unpack(_TRAILER, source.read_at(source.size() - end, end))
+        trailer = source.read_at(source.size() - end, end)
+        n_frames, n_documents, block_size, plane_bits, _ = struct.unpack(_TRAILER, trailer)
         index_bytes, document_bytes = 8 * (n_frames + 1), DOCUMENT.itemsize * n_documents
         footer = source.read_at(index_bytes + document_bytes, end - index_bytes - document_bytes)
         self._index = np.frombuffer(footer[:index_bytes], "<i8").tolist()

@@ -98,7 +98,8 @@ def token_file_round_trip(
 ) -> DataFrame:
     """Write the documents as token files; returns each document's place and checksum as read back from them."""
     folder = output_dir or fresh_folder(spark, "tokens")
-    encode = partial(tokenize, tokenizer_path=tokenizer_file(TOKENIZER, tokenizer_dir), end_id=FILE_END_ID, by_words=True)
+    path = tokenizer_file(TOKENIZER, tokenizer_dir)
+    encode = partial(tokenize, tokenizer_path=path, end_id=FILE_END_ID, by_words=True)
     write_token_files(load(spark, source, "documents"), folder, encode)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

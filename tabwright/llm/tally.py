@@ -86,7 +86,8 @@ class Tally:
         if self.max_guests is not None:
             # The same shards always choose the same host, and each of them is chosen equally often.
             chosen = order[starts + np.add.reduceat(shards[order], starts) % holders]
-            hosts[order] = np.repeat(np.where(sums - counts[chosen] <= self.max_guests, shards[chosen], NO_HOST), holders)
+            willing = np.where(sums - counts[chosen] <= self.max_guests, shards[chosen], NO_HOST)
+            hosts[order] = np.repeat(willing, holders)
 
         recurring = np.flatnonzero(totals > 1)
         firsts = run_starts(shards[recurring])

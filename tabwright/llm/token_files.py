@@ -62,7 +62,8 @@ def write_token_files(
 
     tokenized = encode(ordered.sortWithinPartitions(*order)).select("doc_id", "ids")
     files = stage(tokenized.mapInArrow(write, "part long, serial long, file string, n_tokens long"), "token-files")
-    summed = running_sums(sorted_pieces(files, [], ["part", "serial"]), [], ["part", "serial"], {"ids": F.col("n_tokens")})
+    place = ["part", "serial"]
+    summed = running_sums(sorted_pieces(files, [], place), [], place, {"ids": F.col("n_tokens")})
     manifest = summed.select("file", (F.col("running_ids") - F.col("n_tokens")).alias("start"), "n_tokens")
     manifest.write.parquet(f"{folder}/{MANIFEST}")
 

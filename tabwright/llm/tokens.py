@@ -90,7 +90,8 @@ class _Encoder:
         # When the memory is full its older half stays, since the frequent words were met first.
         if len(self.words) > REMEMBERED_WORDS or len(self.ids) > 8 * REMEMBERED_WORDS:
             half = len(self.words) // 2
-            self.words, self.ids, self.offsets = self.words[:half], self.ids[: self.offsets[half]], self.offsets[: half + 1]
+            self.words, self.offsets = self.words[:half], self.offsets[: half + 1]
+            self.ids = self.ids[: self.offsets[-1]]
         asked_as = pc.index_in(self.words, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)

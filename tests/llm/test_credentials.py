@@ -8,8 +8,8 @@ from tests.llm.corpus import ODD_ROWS, in_any_order
 
 ACCESS, HEX, KEY = "AKIA" + "EXAMPLE0" * 2, "0123456789abcdef", "MadeUp0Key" * 4
 FRAGMENTS = [
-    ACCESS, HEX, KEY, "AKIASHORT", "token=", "API_KEY': '", "password = short1", "user: alice", "https://db.example.test",
-    "\n\n", " ", " ", "🙂 é ", "some filler words, " * 2, "x",
+    ACCESS, HEX, KEY, "AKIASHORT", "token=", "API_KEY': '", "password = short1", "user: alice",
+    "https://db.example.test", "\n\n", " ", " ", "🙂 é ", "some filler words, " * 2, "x",
 ]
 
 
@@ -44,7 +44,8 @@ def test_spans_equal_brute_force_without_python_in_the_plan(documents):
     rows += [(None, HEX), (None, HEX), (1, f"{ACCESS} {KEY}"), (2, "long text " * 30_000 + f"{HEX} " * 3000)]
     found = find_secrets(documents(rows), reach=30).select("doc_id", "text", "secrets", "start")
     expected = [(doc_id, text, brute_force(text or "", 30), "mine") for doc_id, text in rows]
-    assert in_any_order((*row[:2], list(map(tuple, row[2])), row[3]) for row in found.collect()) == in_any_order(expected)
+    listed = [(*row[:2], list(map(tuple, row.secrets)), row.start) for row in found.collect()]
+    assert in_any_order(listed) == in_any_order(expected)
     assert not re.search("Python|Arrow|Pandas", found._jdf.queryExecution().executedPlan().toString())
 
 

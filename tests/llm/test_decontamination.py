@@ -33,7 +33,9 @@ def test_leaks_equal_brute_force(table, documents, error_rate, block_bytes):
     rng = random.Random(8)
     items = [prose(rng, n, vocabulary=rng.choice([4, 400])) for n in (8, 10, 14, 15, 25, 70)]
     texts = [
-        prose(rng, rng.randrange(9), 4) + edited(rng, item, rng.randrange(len(item) // 2)) + prose(rng, rng.randrange(9))
+        prose(rng, rng.randrange(9), 4)
+        + edited(rng, item, rng.randrange(len(item) // 2))
+        + prose(rng, rng.randrange(9))
         for item in items * 12
     ]
     texts += [prose(rng, 40), prose(rng, 3000) + items[2], items[0] + items[1]]

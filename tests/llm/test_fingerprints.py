@@ -23,7 +23,8 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(table):
     ]
     signatures = [signature for _, signature in sorted(weighted_signatures(table(rows, TERMS), 32).collect())]
     for pair, own in zip(pairs, np.reshape(signatures, (len(pairs), 100, 2, 32))):
-        assert (own[:, 0] == own[:, 1]).mean() == pytest.approx(np.minimum(*pair).sum() / np.maximum(*pair).sum(), abs=0.03)
+        similarity = np.minimum(*pair).sum() / np.maximum(*pair).sum()
+        assert (own[:, 0] == own[:, 1]).mean() == pytest.approx(similarity, abs=0.03)
 
 
 def test_texts_are_signed_by_their_word_counts(table, documents):

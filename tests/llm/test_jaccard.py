@@ -70,7 +70,12 @@ def test_a_large_group_of_near_copies_needs_few_verifications(documents, monkeyp
     rng, verified, verify = random.Random(2), [], JaccardJoin._verified
     base = prose(rng, 300)
     docs = documents([(i, " ".join(edited(rng, base, 2))) for i in range(300)] + ODD_ROWS)
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda self, pairs: verified.append(pairs.count()) or verify(self, pairs))
+
+    def counted(join, pairs):
+        verified.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counted)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [0, 9001, 9002, 9003, 9004, 9006, 9007, 9007, None, None, -5]

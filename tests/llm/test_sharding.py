@@ -14,10 +14,12 @@ def test_a_hot_key_overflows_clockwise_and_counts_stay_one_apart(spark, document
     assigned = assign_shards(documents(rows).withColumn("hash", F.xxhash64("doc_id")), 5, virtual_nodes=16)
     write_shards(assigned, str(tmp_path / "shards"))
     found = spark.read.parquet(str(tmp_path / "shards")).collect()
-    assert in_any_order((row.doc_id, row.text, row.rank) for row in found) == in_any_order((*row, "mine") for row in rows)
+    expected = [(*row, "mine") for row in rows]
+    assert in_any_order((row.doc_id, row.text, row.rank) for row in found) == in_any_order(expected)
     sizes = Counter(row.shard for row in found)
     assert len(sizes) == 5 and max(sizes.values()) - min(sizes.values()) <= 1
-    assert {(row.shard, row.slot) for row in found} == {(shard, slot) for shard in sizes for slot in range(sizes[shard])}
+    places = {(shard, slot) for shard in sizes for slot in range(sizes[shard])}
+    assert {(row.shard, row.slot) for row in found} == places
     ring = Ring.of(5, 16)
     assert all(ring.owners[(bisect.bisect_left(ring.points, row.hash) + row.hops) % 80] == row.shard for row in found)
 

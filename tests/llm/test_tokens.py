@@ -83,7 +83,7 @@ def test_packing_places_every_id_once_with_little_padding(rows, documents):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 2**32 - 1), max_size=70), st.sampled_from([1, 8]), st.integers(0, 80), st.integers(0, 80))
+@given(st.lists(st.integers(0, 2**32 - 1), max_size=70), st.sampled_from([1, 8]), *[st.integers(0, 80)] * 2)
 def test_any_range_of_a_file_can_be_read(ids, plane_bits, start, stop):
     layout = PlaneFormat(block_size=13, plane_bits=plane_bits)
     data = layout.encode(np.array(ids, ID_TYPE), np.array([(4, len(ids), True)], DOCUMENT))
