@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import melt_text, name_variables
@@ -24,19 +24,16 @@ def drift_report(old: DataFrame, new: DataFrame, categories: Sequence[str], numb
     """
     names = [*categories, *numbers]
     values = stack({"old": melt_text(old, names), "new": melt_text(new, names)}, "side").dropna()
-    counts = values.groupBy("variable", "value").agg(*(F.expr(f"count_if(side = '{s}') AS {s}") for s in ("old", "new")))
+    counts = values.groupBy("variable", "value").agg(*_for_both("count_if(side = '{s}') AS {s}"))
     x = F.when(F.col("variable") >= len(categories), F.col("value").cast("double"))
     counts = materialize(counts.select("variable", x.alias("x"), "old", "new"))
-
-    def for_both(*formulas: str) -> list:
-        return [F.expr(formula.format(s=side)) for formula in formulas for side in ("old", "new")]
-
-    totals = counts.groupBy("variable").agg(*for_both("sum({s}) AS n_{s}", "try_divide(sum({s} * x), sum({s})) AS mean_{s}"))
+    moments = _for_both("sum({s}) AS n_{s}", "try_divide(sum({s} * x), sum({s})) AS mean_{s}")
+    totals = counts.groupBy("variable").agg(*moments)
     # The totals are one row per variable.
     figures = counts.join(F.broadcast(totals), "variable").groupBy(totals.columns).agg(
         F.expr("try_divide(sum(IF(old = 0, new, 0)), n_new) AS unseen_share"),
         F.expr("sum(abs(try_divide(old, n_old) - try_divide(new, n_new))) / 2 AS share_distance"),
-        *for_both("sqrt(try_divide(sum({s} * pow(x - mean_{s}, 2)), n_{s} - 1)) AS std_{s}"),
+        *_for_both("sqrt(try_divide(sum({s} * pow(x - mean_{s}, 2)), n_{s} - 1)) AS std_{s}"),
     )
     every_variable = small_table(old.sparkSession, [(place,) for place in range(len(names))], "variable int")
     report = every_variable.join(figures, "variable", "left").fillna(0, ["n_old", "n_new"]).selectExpr(
@@ -51,3 +48,7 @@ def drift_report(old: DataFrame, new: DataFrame, categories: Sequence[str], numb
     )
     moved = ((F.col("mean_shift") > MEAN_LIMIT) | (F.col("std_shift") > STD_LIMIT)).eqNullSafe(True)
     return name_variables(report.withColumn("drift", F.when(F.col("variable") >= len(categories), moved)), names)
+
+
+def _for_both(*formulas: str) -> list[Column]:
+    return [F.expr(formula.format(s=side)) for formula in formulas for side in ("old", "new")]

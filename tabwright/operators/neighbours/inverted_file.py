@@ -63,7 +63,8 @@ class InvertedFile:
         """Each query once for every ``cell`` of the last level that it searches."""
         visitors = queries.selectExpr("bigint(id) AS id", "vector", "0L AS cell")
         for centroids in self.levels:
-            visitors = materialize(_best(_nearest_in_cell(visitors, centroids, probes), probes).select(visitors.columns))
+            children = _nearest_in_cell(visitors, centroids, probes)
+            visitors = materialize(_best(children, probes).select(visitors.columns))
         return visitors
 
     def search(self, queries: DataFrame, probes: int = PROBES) -> DataFrame:

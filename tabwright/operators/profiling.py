@@ -190,14 +190,16 @@ def pair_sparsity(
     names, classes = sorted(names), [label] if label else []
     rows = df.select(*[finite(name).alias(name) for name in names], *map(column, classes), *by)
     rows = rows.where(all_present([*names, *classes]))
+    lows, highs = F.col("_lows"), F.col("_highs")
     cells = [
-        F.coalesce(equal_width_bin(column(name), F.col("_lows")[i], F.col("_highs")[i], bins), F.lit(0)).alias(f"_bin_{i}")
+        F.coalesce(equal_width_bin(column(name), lows[i], highs[i], bins), F.lit(0)).alias(f"_bin_{i}")
         for i, name in enumerate(names)
     ]
     binned = _beside_group(rows, extremes(rows, names, by), by).select(*by, *map(column, classes), *cells)
     # One integer names a pair of columns and a cell of their plane.
     planes = sql_array(
-        f"({x * len(names) + y}L * {bins} + _bin_{x}) * {bins} + _bin_{y}" for x, y in combinations(range(len(names)), 2)
+        f"({x * len(names) + y}L * {bins} + _bin_{x}) * {bins} + _bin_{y}"
+        for x, y in combinations(range(len(names)), 2)
     )
     projected = binned.select(*by, *map(column, classes), F.expr(f"explode({planes}) AS _cell"))
     counts = projected.groupBy(*map(column, projected.columns)).agg(F.count("*").alias("n"))

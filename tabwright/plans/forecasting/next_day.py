@@ -43,6 +43,7 @@ def forecast_next_day(
     held = held.selectExpr(*COUNTER, "row_index - n_train + 1 AS step", "ts", "n_train AS known", "total AS forecast")
     modelled = refit.forecasts(winners.withColumn("known", F.col("n") - horizon), ["known", "setting", "test_r2"])
     rows = modelled.unionByName(held, allowMissingColumns=True).fillna("persistence", ["family"])
-    rows = rows.selectExpr(*COUNTER, "int(step) AS step", "ts", "known AS n", "family", "setting", "test_r2", "forecast")
+    model = ["family", "setting", "test_r2"]
+    rows = rows.selectExpr(*COUNTER, "int(step) AS step", "ts", "known AS n", *model, "forecast")
     output.write({"failures.parquet": trial.failures(), "refit_failures.parquet": refit.failures()})
     return output.keep("forecasts.parquet", rows)

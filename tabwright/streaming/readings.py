@@ -161,7 +161,8 @@ class OneStepErrors(_TotalsView):
         overnight = F.abs(F.col("first_total") - F.last("last_total", ignorenulls=True).over(earlier))
         passes_on = F.coalesce("touched", F.when(F.col("last_total").isNotNull(), False))
         changed = F.col("touched") | F.last(passes_on, ignorenulls=True).over(earlier)
-        linked = history.join(touched, list(self._DAY), "left").withColumns({"overnight": overnight, "changed": changed})
+        linked = history.join(touched, list(self._DAY), "left")
+        linked = linked.withColumns({"overnight": overnight, "changed": changed})
         linked = linked.join(linked.where("changed").select(*_CELL).distinct(), list(_CELL), "semi")
         return linked.withColumn("n", F.expr("n_errors + int(overnight IS NOT NULL)")).selectExpr(
             *self._DAY,

@@ -88,7 +88,8 @@ def test_a_model_read_off_a_larger_one_equals_one_grown_alone(data, name, smalle
 def test_a_fetched_forest_predicts_like_the_one_in_mllib(data):
     (model,) = fit_forests(data, [{"n_trees": 30, "max_depth": 6, "seed": 1}])
     forest = RandomForestClassifier(numTrees=30, maxDepth=6, featureSubsetStrategy="2", seed=1)
-    expected = forest.fit(training_frame(data)).transform(data.test.withColumn("features", array_to_vector(data.vector)))
+    test = data.test.withColumn("features", array_to_vector(data.vector))
+    expected = forest.fit(training_frame(data)).transform(test)
     found = model.predict(data.test, "id")
     assert dict(found.select("id", "prediction").collect()) == dict(expected.select("id", "prediction").collect())
     assert model.importances().ranking[2:].tolist() == [2, 3] and model.importances().share[3] == 0

@@ -75,7 +75,8 @@ def test_new_reports_are_encoded_by_all_labelled_crashes_and_scored(spark, run):
     risks = (by_cause.sum() + 10 * overall) / (by_cause.size() + 10)
     expected = reports.prim_contributory_cause.fillna("UNKNOWN").map(risks).fillna(overall)
     np.testing.assert_allclose(reports.prim_contributory_cause_enc, expected)
-    new, old = (pd.to_datetime(x.crash_date, format="%m/%d/%Y %I:%M:%S %p", errors="coerce") for x in (reports, crashes))
+    parse = partial(pd.to_datetime, format="%m/%d/%Y %I:%M:%S %p", errors="coerce")
+    new, old = parse(reports.crash_date), parse(crashes.crash_date)
     np.testing.assert_array_equal(reports.days_since_start, (new - old.min()).dt.days)
     shares = reports.groupby("first_crash_type").prediction.mean()
     assert set(reports.prediction) == {0, 1} and shares["STRUCK PEDESTRIAN"] > shares["REAR IMPACT"] + 0.2
@@ -121,7 +122,8 @@ def test_forecasts_in_vehicles_lead_back_to_the_prepared_ones(spark, run):
         assert own.actual.tolist() == brute_force.apply_step(train, test, recipe.grain)[1].tolist()[-len(own) :]
         train, test = brute_force.apply_step((train - mean) / std, (test - mean) / std, recipe.grain)
         test.iloc[-len(own) :] += ((own.forecast - own.actual) / std).to_numpy()
-        _, prepared = brute_force.apply_step(*brute_force.apply_step(train, test, recipe.differencing), recipe.smoothing)
+        train, test = brute_force.apply_step(train, test, recipe.differencing)
+        _, prepared = brute_force.apply_step(train, test, recipe.smoothing)
         np.testing.assert_allclose(prepared, own.prepared_forecast, atol=1e-7)
 
 
