@@ -35,7 +35,7 @@ class Sharding:
     ``fan_in`` shards at a time are reduced to one on their way, so that no shard receives one from all the others.
     """
 
-    shard_bytes: int = 1 << 20
+    shard_bytes: int = 1 << 19
     max_guests: int = 64
     salt_passages: int = 1 << 15
     fan_in: int = 1 << 12
@@ -123,10 +123,18 @@ class _Passages:
         """The passages that the chosen windows make up."""
         return _Passages(self.cut(chosen.astype(np.int8) + _STAYS), self.width)
 
+    def split_off_copies(self) -> tuple[_Passages, _Passages]:
+        """The earliest among equal passages, and the others, which are repeats from end to end."""
+        kinds = self.table["bytes"].combine_chunks().dictionary_encode().indices.to_numpy()
+        ids, earliest = self.table["doc_id"].fill_null(LAST_ID).to_numpy(), np.full(len(kinds), LAST_ID)
+        np.minimum.at(earliest, kinds, ids)
+        later = ids > earliest[kinds]
+        return _Passages(self.table.filter(~later), self.width), _Passages(self.table.filter(later), self.width)
+
     def spans(self) -> pa.Table:
         """Where each passage lies in its document."""
         ends = self.table["start"].to_numpy() + np.diff(self.offsets)
-        return self.table.select([*IDENTITY, "start"]).append_column("end", pa.array(ends))
+        return pa.table({**{name: self.table[name] for name in (*IDENTITY, "start")}, "end": ends})
 
 
 @dataclass(frozen=True)
@@ -177,27 +185,32 @@ class _Router:
         return mix(lowest[starts[real]]), starts[real], lengths[real]
 
 
-def _merge(own: _Passages, guests: _Passages) -> pa.Table:
+def _merge(own: _Passages, arrivals: _Passages) -> pa.Table:
     """The spans of a shard and of its guests whose windows an earlier document has among them."""
+    guests, copies = arrivals.split_off_copies()
     index = SuffixArray.of(own.data, own.width)
     groups = np.full(len(guests.data), -1)
     groups[guests.whole] = index.find(guests.data, np.flatnonzero(guests.whole))
-    found = groups >= 0
-    later = _not_earliest(np.append(index.group, groups[found]), np.append(own.doc_ids(), guests.doc_ids()[found]))
+    found, own_ids, guest_ids = groups >= 0, own.doc_ids(), guests.doc_ids()
+    earliest = _earliest(index.group, own_ids)
+    np.minimum.at(earliest, groups[found], guest_ids[found])
     later_guests = found.copy()
-    later_guests[found] = later[len(own.data) :]
+    later_guests[found] = guest_ids[found] > earliest[groups[found]]
 
     # Guests' windows that the shard does not have can still repeat each other.
     strays = guests.select(~found)
-    later_strays = _not_earliest(SuffixArray.of(strays.data, own.width).group, strays.doc_ids())
-    repeats = [own.select(later[: len(own.data)]), guests.select(later_guests), strays.select(later_strays)]
-    return pa.concat_tables([passages.spans() for passages in repeats])
+    stray_groups, stray_ids = SuffixArray.of(strays.data, own.width).group, strays.doc_ids()
+    later_strays = stray_ids > _earliest(stray_groups, stray_ids).take(stray_groups)
+    later_own = own_ids > earliest.take(index.group)
+    repeats = [own.select(later_own), guests.select(later_guests), strays.select(later_strays)]
+    return pa.concat_tables([passages.spans() for passages in (*repeats, copies)])
 
 
-def _not_earliest(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    earliest = np.full(groups.max(initial=0) + 1, LAST_ID)
-    np.minimum.at(earliest, groups, doc_ids)
-    return doc_ids > earliest[groups]
+def _earliest(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """The smallest id of each group, at the position that names the group."""
+    earliest, repeats = doc_ids.copy(), np.flatnonzero(groups != np.arange(len(groups), dtype=groups.dtype))
+    np.minimum.at(earliest, groups[repeats], doc_ids[repeats])
+    return earliest
 
 
 def _substring_hashes(data: np.ndarray, length: int, positions: np.ndarray | slice) -> np.ndarray:
@@ -233,7 +246,8 @@ def _thinned(guests: DataFrame, n_sources: int, fan_in: int) -> tuple[DataFrame,
 def _maximal(spans: DataFrame) -> DataFrame:
     in_document = Window.partitionBy(*IDENTITY).orderBy("start", "end")
     reached: Column = F.max("end").over(in_document.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = spans.withColumn("opens", F.col("start") > reached).withColumn("run", F.count_if("opens").over(in_document))
+    marked = spans.withColumn("opens", F.col("start") > reached)
+    numbered = marked.withColumn("run", F.count_if("opens").over(in_document))
     return numbered.groupBy(*IDENTITY, "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 

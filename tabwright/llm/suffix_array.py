@@ -9,12 +9,12 @@ import numpy as np
 from tabwright.llm.buffers import octets, run_heads
 
 _FIRST_BYTES = 5
-_LANE = 128
+_LANE = 16
 
 
 @dataclass(frozen=True)
 class SuffixArray:
-    """``order`` lists the positions of ``data`` by their windows; equal windows have the same ``group``."""
+    """``order`` lists the positions of ``data`` by their windows. A position's ``group`` is the first of its equals."""
 
     data: np.ndarray
     width: int
@@ -24,9 +24,11 @@ class SuffixArray:
     @classmethod
     def of(cls, data: np.ndarray, width: int) -> SuffixArray:
         """Windows that run past the end are filled with zeros."""
-        order = sort_suffixes(data, width)
-        group = np.empty(len(data), np.int32)
-        group[order] = np.cumsum((common_prefixes(data, order, width) < width)[order], dtype=np.int32) - 1
+        order, close = sort_suffixes(data, width)
+        repeats = close[common_prefixes(data, order, close, width) == width]
+        firsts = np.maximum.accumulate(repeats * (np.diff(repeats, prepend=-1) > 1)) - 1
+        group = np.arange(len(data), dtype=np.int32)
+        group[order[repeats]] = order[firsts]
         return cls(data, width, order, group)
 
     def find(self, data: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -41,11 +43,12 @@ class SuffixArray:
         return np.where(own[nearest] == wanted, self.group[nearest], -1)
 
 
-def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
+def sort_suffixes(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions ordered by their first ``depth`` bytes, by prefix doubling (Larsson and Sadakane 2007).
 
     A suffix's rank is the first slot of its group. Each pass sorts only the groups that are still tied, by the
-    rank of the suffix as many bytes on as are known to be equal.
+    rank of the suffix as many bytes on as are known to be equal. Also returns the slots that the last pass still had
+    to sort; all others differ from both neighbours before ``depth``.
     """
     n, bits = len(data), len(data).bit_length()
     order, rank = np.empty(n, np.int64), np.zeros(n + depth, np.uint32)
@@ -57,49 +60,55 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
         if known >= depth:
             break
         heads = run_heads(keys)
-        ranks = np.maximum.accumulate(slots * heads) + 1
+        ranks = slots * heads
+        np.maximum.accumulate(ranks, out=ranks)
+        ranks += 1
         rank[suffixes] = ranks
         tied = np.flatnonzero(~(heads & np.append(heads[1:], True)))
-        slots, suffixes, step = slots[tied], suffixes[tied], min(known, depth - known)
-        keys, key_bits, known = ranks[tied].view(np.uint64) << bits | rank[step:][suffixes], 2 * bits, known + step
-    return order
+        slots, suffixes, step = slots.take(tied), suffixes.take(tied), min(known, depth - known)
+        keys = ranks.take(tied).view(np.uint64)
+        keys <<= bits
+        keys |= rank[step:].take(suffixes)
+        key_bits, known = 2 * bits, known + step
+    return order, slots
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
-    """By position, how many bytes, up to ``depth``, its suffix shares with the one before it in ``order``.
+def common_prefixes(data: np.ndarray, order: np.ndarray, slots: np.ndarray, depth: int) -> np.ndarray:
+    """How many bytes, up to ``depth``, the suffix in each of these slots of ``order`` shares with the one before.
 
-    This is the scan of Kasai et al. (2001): the next position shares at least one byte fewer, so the comparison
-    resumes there. The text is cut into lanes that all advance together, eight bytes per comparison.
+    This is the scan of Kasai et al. (2001): in text order, a suffix k bytes on shares at most k bytes fewer, so
+    the comparison resumes there. The scan is cut into lanes that all advance together, eight bytes at a time.
     """
-    n, n_lanes = len(data), -(-len(data) // _LANE)
-    previous = np.zeros(n_lanes * _LANE, np.int32)
-    previous[order[1:]] = order[:-1]
-    previous, shared = previous.reshape(n_lanes, _LANE).T.copy(), np.empty((_LANE, n_lanes), np.int32)
-    words, starts = octets(data, _LANE + depth), np.arange(n_lanes) * _LANE
-    known = np.zeros(n_lanes, np.int64)
-    for step in range(_LANE if n else 0):
-        here, other = starts + step, previous[step]
-        equal = _equal_bytes(words[here + known], words[other + known])
-        known += equal
-        lanes = np.flatnonzero((equal == 8) & (known < depth))
+    in_text_order = np.argsort(order[slots])
+    positions, partners = order[slots[in_text_order]], order[slots[in_text_order] - 1]
+    words, shared = octets(data, depth), np.zeros(len(slots), np.int64)
+    reach = np.zeros(-(-len(slots) // _LANE), np.int64)
+    for step in range(min(_LANE, len(slots))):
+        here, other = positions[step::_LANE], partners[step::_LANE]
+        has_partner = here != order[0]
+        known, lanes = np.maximum(reach[: len(here)] - here, 0) * has_partner, np.flatnonzero(has_partner)
         while len(lanes):
-            equal = _equal_bytes(words[here[lanes] + known[lanes]], words[other[lanes] + known[lanes]])
-            known[lanes] += equal
-            lanes = lanes[(equal == 8) & (known[lanes] < depth)]
-        known[here == order[0]] = 0
-        shared[step] = known
+            reached = known[lanes]
+            equal = _equal_bytes(words[here[lanes] + reached], words[other[lanes] + reached])
+            known[lanes] = reached = reached + equal
+            lanes = lanes[(equal == 8) & (reached < depth)]
+        shared[in_text_order[step::_LANE]] = known
         # Suffixes that agree to the full depth are in no particular order, so nothing carries over from them.
-        known = (known - 1) * ((known > 0) & (known < depth))
-    return np.minimum(shared.T.ravel()[:n], depth)
+        reach = here + known * (known < depth)
+    return np.minimum(shared, depth)
 
 
 def _sort_by_key(keys: np.ndarray, key_bits: int, values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both arrays in key order. Where a key and a value fit one integer, ``keys`` is reused for them."""
     if key_bits + bits > 64:
         by_key = np.argsort(keys)
         return keys[by_key], values[by_key]
-    packed = keys << bits | values.view(np.uint64)
-    packed.sort()
-    return packed >> bits, (packed & ((1 << bits) - 1)).view(np.int64)
+    keys <<= bits
+    keys |= values.view(np.uint64)
+    keys.sort()
+    values = (keys & ((1 << bits) - 1)).view(np.int64)
+    keys >>= bits
+    return keys, values
 
 
 def _equal_bytes(words: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ def test_order_common_prefixes_and_search(half, other, width):
     ordered = [windows[i] for i in index.order]
     assert ordered == sorted(windows)
     shared = [len(os.path.commonprefix(pair)) for pair in zip([b"", *ordered], ordered)]
-    assert common_prefixes(data, index.order, width)[index.order].tolist() == shared
+    assert common_prefixes(data, index.order, np.arange(len(data)), width).tolist() == shared
     groups = dict(zip(windows, index.group))
     wanted = [groups.get(other[i : i + width].ljust(width, b"\0"), -1) for i in range(len(other))]
     assert index.find(np.frombuffer(other, np.uint8), np.arange(len(other))).tolist() == wanted
@@ -53,7 +53,8 @@ def test_removal_equals_brute_force(documents, sharding):
     for _ in range(25):
         base = prose(rng, rng.randrange(5, 90), vocabulary=rng.choice([2, 400]))
         texts += [base, edited(rng, base, 2), base[: len(base) // 2] + passage + prose(rng, 5)]
-    texts += [long := prose(rng, 15_000), edited(rng, long, 50), ["a" * 900], ["a" * 49], ["a" * 50], ["é" * 40], ["è" + "é" * 40]]
+    texts += [long := prose(rng, 15_000), edited(rng, long, 50)]
+    texts += [["a" * 900], ["a" * 49], ["a" * 50], ["é" * 40], ["è" + "é" * 40]]
     rng.shuffle(texts)
     rows = [(i, " ".join(words)) for i, words in enumerate(texts)] + ODD_ROWS
     found = remove_repeats(documents(rows), sharding=sharding).collect()
