@@ -111,9 +111,16 @@ def stationarity_screen(spark: SparkSession, source: str, output_dir: str | None
     return output.keep("tests.parquet", dickey_fuller(_at_all_grains(spark, source))).drop(*CRITICAL_VALUES)
 
 
-def split_drift_report(spark: SparkSession, source: str) -> DataFrame:
-    """Compare the Train and Test part of every series and warn of shifts in level or spread."""
-    return diagnostics.split_drift(traffic_series(spark, source).split())
+def split_drift_report(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+    """Compare the Train and Test part of every series and warn of shifts in level or spread.
+
+    The shift of the mean in units of the Train deviation is saved too.
+    """
+    output = Output.of(spark, output_dir, "split_drift_report")
+    report = output.keep("drift.parquet", diagnostics.split_drift(traffic_series(spark, source).split()))
+    shift = "try_divide(abs(test_mean - train_mean), train_std) AS shift_in_std"
+    output.write({"shift_in_std.csv": report.selectExpr(*COUNTER, shift)})
+    return report
 
 
 def series_head_tail(spark: SparkSession, source: str, *, n_rows: int = 5) -> DataFrame:
