@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from tabwright.catalog import jobs
 from tabwright.session import build_session
@@ -21,9 +21,9 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, known: Mapping[str, Callable] | None = None) -> None:
     """Run the named job and show its result, or save it beside the job's other outputs."""
-    known = jobs()
+    known = known or jobs()
     listing = "\n".join(f"  {name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in known.items())
     parser = argparse.ArgumentParser(
         "tabwright", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawTextHelpFormatter

@@ -23,10 +23,14 @@ _JOB_PACKAGES = (
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages that needs no more than ``spark`` and ``source``."""
+    """The jobs of all job packages."""
+    return {name: job for module in _job_modules() for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of a module that needs no more than ``spark`` and ``source``."""
     return {
         name: function
-        for module in _job_modules()
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
