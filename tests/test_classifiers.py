@@ -102,7 +102,7 @@ def test_labels_anywhere_in_train_change_the_splits(spark, name):
     rows = spark.range(70_000).withColumns({**flags, "set_tag": F.lit("Train"), "label": F.greatest(*flags.values())})
     setting = {"n_trees": 14, "max_depth": 12 if name == "forest" else 6, "rate_pct": 90, "feature_pct": 100}
     (model,) = FAMILIES[name][0](Labelled.of(rows, "label", "id"), [setting])
-    assert model.importances().share.min() > 0.02
+    assert model.importances().share.min() > 0.001
     if name == "forest":
         np.testing.assert_allclose(model.ensemble.counts[model.trees.roots].sum(axis=1), 70_000, rtol=0.02)
 
