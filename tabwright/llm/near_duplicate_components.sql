@@ -1,22 +1,28 @@
 -- Per document: its distinct five-word shingles, and the group that similarities of 0.75 or more connect it with.
-WITH RECURSIVE words AS (
+WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
 ),
-shingles AS (
-    SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i : i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))])
-               AS shingle
+words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
+),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word, 1) OVER own, lead(word, 2) OVER own, lead(word, 3) OVER own, lead(word, 4) OVER own
+    ) AS shingle
     FROM words
-    WHERE len(words) > 0
+    WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place < greatest(n_words - 4, 1)
 ),
 sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ),
 pairs AS (
-    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n_shared FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n_shared
+    FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY ALL
 ),
 links AS MATERIALIZED (
     SELECT a, b
