@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,7 @@ from tabwright.llm.quality import QualityModel
 from tabwright.llm.repeats import remove_repeats
 from tabwright.llm.sharding import assign_shards
 from tabwright.llm.token_files import read_token_files, write_token_files
-from tabwright.llm.tokens import tokenize, tokenizer_file
+from tabwright.llm.tokens import text_encoder, tokenize, tokenizer_file
 from tabwright.runtime import fresh_folder
 from tabwright.sources.tables import load
 
@@ -98,8 +97,7 @@ def token_file_round_trip(
 ) -> DataFrame:
     """Write the documents as token files; returns each document's place and checksum as read back from them."""
     folder = output_dir or fresh_folder(spark, "tokens")
-    path = tokenizer_file(TOKENIZER, tokenizer_dir)
-    encode = partial(tokenize, tokenizer_path=path, end_id=FILE_END_ID, by_words=True)
+    encode = text_encoder(spark, tokenizer_file(TOKENIZER, tokenizer_dir), FILE_END_ID, by_words=True)
     write_token_files(load(spark, source, "documents"), folder, encode)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

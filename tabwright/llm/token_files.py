@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tabwright.llm.buffers import binary_column, flat_bytes, offsets_of
 from tabwright.llm.frames import IDENTITY, Corpus, stage, tasks_for
 from tabwright.llm.planes import DOCUMENT, PlaneFormat, PlaneReader
-from tabwright.llm.tokens import ID_TYPE
+from tabwright.llm.tokens import ID_TYPE, TextEncoder
 from tabwright.operators.ordering import running_sums, sorted_pieces
 from tabwright.sources.files import is_folder
 
@@ -32,11 +32,11 @@ FILE_TOKENS = 1 << 22
 def write_token_files(
     docs: DataFrame,
     folder: str,
-    encode: Callable[[DataFrame], DataFrame],
+    encode: TextEncoder,
     layout: PlaneFormat = PlaneFormat(),
     file_tokens: int = FILE_TOKENS,
 ) -> None:
-    """Write the documents by ascending id. ``encode`` adds their ``ids``, as :func:`~.tokens.tokenize` does.
+    """Write the documents by ascending id, as the ids that a :func:`~.tokens.text_encoder` gives.
 
     A file holds whole documents and is closed once it has ``file_tokens`` ids. Every row is written: null ids come
     last, and rows that share an id follow a hash of their text. An empty table gives an empty manifest. A folder
@@ -51,7 +51,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _locate(folder)
         part = TaskContext.get().partitionId()
-        for serial, table in enumerate(_file_loads(batches, file_tokens * ID_TYPE.itemsize)):
+        for serial, table in enumerate(_file_loads(_encoded(batches, encode), file_tokens * ID_TYPE.itemsize)):
             data, offsets = flat_bytes(table["ids"])
             ids, name = data.view(ID_TYPE), f"tokens-{part:06d}-{serial:04d}-{uuid.uuid4().hex[:8]}.planes"
             columns = [table["doc_id"].fill_null(0), np.diff(offsets) // ID_TYPE.itemsize, table["doc_id"].is_valid()]
@@ -60,8 +60,8 @@ def write_token_files(
                 stream.write(layout.encode(ids, np.rec.fromarrays(columns, DOCUMENT)))
             yield pa.record_batch({"part": [part], "serial": [serial], "file": [name], "n_tokens": [len(ids)]})
 
-    tokenized = encode(ordered.sortWithinPartitions(*order)).select("doc_id", "ids")
-    files = stage(tokenized.mapInArrow(write, "part long, serial long, file string, n_tokens long"), "token-files")
+    texts = ordered.sortWithinPartitions(*order).select("doc_id", "text")
+    files = stage(texts.mapInArrow(write, "part long, serial long, file string, n_tokens long"), "token-files")
     place = ["part", "serial"]
     summed = running_sums(sorted_pieces(files, [], place), [], place, {"ids": F.col("n_tokens")})
     manifest = summed.select("file", (F.col("running_ids") - F.col("n_tokens")).alias("start"), "n_tokens")
@@ -96,6 +96,14 @@ def open_token_file(folder: str, name: str) -> pa.NativeFile:
     return file_system.open_input_file(f"{root}/{name}")
 
 
+def _encoded(batches: Iterable[pa.RecordBatch], encode: TextEncoder) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        doc_ids = batch["doc_id"]
+        for ids in encode(batch["text"]):
+            yield pa.record_batch({"doc_id": doc_ids[: len(ids)], "ids": ids})
+            doc_ids = doc_ids[len(ids) :]
+
+
 def _file_loads(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
     load = []
     for batch in filter(len, batches):

@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -24,6 +24,7 @@ _LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 _PROBE = " It's  Zoë's,\tNAÏVE café.\r\n\n12 Monkeys, (e.g. THIS one)... "
 
 Ragged = tuple[np.ndarray, np.ndarray]
+TextEncoder = Callable[[pa.Array], Iterator[pa.Array]]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,33 +36,39 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, *, by_words: bool = False) -> DataFrame:
-    """Add ``ids``: the whole text's token ids and then ``end_id``, as little-endian unsigned 32-bit integers.
+    """Add the ``ids`` that :func:`text_encoder` gives. Every row stays and its text alone decides."""
+    encode = text_encoder(docs.sparkSession, tokenizer_path, end_id, by_words=by_words)
+
+    @F.arrow_udf("binary")
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (ids for texts in batches for ids in encode(texts))
+
+    return docs.withColumn("ids", token_ids("text"))
 
-    ``by_words`` declares that the tokenizer lower-cases, drops white space and splits letters from punctuation.
-    Each distinct word is then encoded once per worker, which gives the same ids several times faster.
 
-    Every row stays and its text alone decides; a null or empty text gives just the end id. Only the Spark driver
-    needs the tokenizer's file.
+def text_encoder(spark: SparkSession, tokenizer_path: str, end_id: int, *, by_words: bool = False) -> TextEncoder:
+    """A function for tasks that encodes a batch of texts, a slice at a time. Only the Spark driver needs the file.
+
+    A text becomes all its token ids and then ``end_id``, as little-endian unsigned 32-bit integers; a null or empty
+    text gives just the end id. ``by_words`` declares that the tokenizer lower-cases, drops white space and splits
+    letters from punctuation. Each distinct word is then encoded once per worker, which is several times faster.
     """
     definition = Path(tokenizer_path).read_text("utf-8")
     if by_words and not _Encoder(definition).works_by_words():
         raise ValueError(f"{tokenizer_path} does not encode each word by itself.")
-    shipped = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    shipped = spark.sparkContext.broadcast({"definition": definition})
 
-    @F.arrow_udf("binary")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(texts: pa.Array) -> Iterator[pa.Array]:
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         # A worker keeps a broadcast value from task to task, and with it the words that it has met.
         if "encoder" not in shipped.value:
             shipped.value["encoder"] = _Encoder(shipped.value["definition"])
-        encode = shipped.value["encoder"].by_words if by_words else shipped.value["encoder"].directly
-        for texts in batches:
-            for chunk in chunks(texts, _CHUNK_BYTES):
-                ids, offsets = encode(chunk)
-                yield binary_column(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
+        encoder = shipped.value["encoder"]
+        for ids, offsets in map(encoder.by_words if by_words else encoder.directly, chunks(texts, _CHUNK_BYTES)):
+            yield binary_column(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
-    return docs.withColumn("ids", token_ids("text"))
+    return encode
 
 
 class _Encoder:

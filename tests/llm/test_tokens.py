@@ -1,7 +1,6 @@
 """Tokenising, packing and token files, against the tokenizer library and by round trips."""
 
 import random
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from tabwright.llm import tokens
 from tabwright.llm.packing import Packer, assemble_sequences, best_fit_decreasing, cut_windows
 from tabwright.llm.planes import DOCUMENT, PlaneFormat, PlaneReader
 from tabwright.llm.token_files import read_token_files, write_token_files
-from tabwright.llm.tokens import ID_TYPE, tokenize, tokenizer_file
+from tabwright.llm.tokens import ID_TYPE, text_encoder, tokenize, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, in_any_order, prose
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -99,7 +98,7 @@ def test_a_bit_plane_holds_one_bit_of_every_id():
 
 def test_token_files_return_the_corpus_in_id_order(spark, rows, documents, tmp_path, monkeypatch):
     monkeypatch.setattr(tokens, "_CHUNK_BYTES", 3000)
-    encode = partial(tokenize, tokenizer_path=tokenizer_file(WORDS), end_id=1, by_words=True)
+    encode = text_encoder(spark, tokenizer_file(WORDS), end_id=1, by_words=True)
     write_token_files(documents(rows), str(tmp_path), encode, PlaneFormat(block_size=500), file_tokens=300)
     found = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
     expected = zip([doc_id for doc_id, _ in rows], library_ids(WORDS, [text for _, text in rows], 1))
@@ -111,7 +110,8 @@ def test_token_files_return_the_corpus_in_id_order(spark, rows, documents, tmp_p
 
 
 def test_an_empty_table_gives_no_pieces_and_no_files(spark, documents, tmp_path):
-    encode = partial(tokenize, tokenizer_path=tokenizer_file(WORDS), end_id=1)
-    assert best_fit_decreasing(cut_windows(encode(documents([])), 8), 8, 1).collect() == []
+    encode = text_encoder(spark, tokenizer_file(WORDS), end_id=1)
+    pieces = cut_windows(tokenize(documents([]), tokenizer_file(WORDS), 1), 8)
+    assert best_fit_decreasing(pieces, 8, 1).collect() == []
     write_token_files(documents([]), str(tmp_path), encode)
     assert read_token_files(spark, str(tmp_path)).collect() == []
