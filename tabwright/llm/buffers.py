@@ -16,7 +16,8 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column end to end, and where each value starts. Null reads as empty."""
-    values = values.cast(pa.large_binary()).fill_null(b"")
+    values = values.cast(pa.large_binary())
+    values = values.fill_null(b"") if values.null_count else values
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
     if not len(values):
@@ -34,12 +35,19 @@ def binary_column(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES, row_bytes: int = 64) -> Iterator[pa.Array]:
     """Consecutive slices of about ``size`` bytes, which bound the working memory. Null reads as empty."""
-    texts = texts.fill_null("")
+    release_memory()
+    texts = texts.fill_null("") if texts.null_count else texts
     starts = flat_bytes(texts)[1][:-1] + row_bytes * np.arange(len(texts))
     for first, last in pairwise([*run_starts(starts // size), len(texts)]):
         yield texts[first:last]
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and each allocator would keep its own peak for good."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of the runs with these lengths starts, followed by their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

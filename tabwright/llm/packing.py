@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.llm.buffers import release_memory
 from tabwright.llm.frames import unused_name
 from tabwright.llm.tokens import ID_TYPE
 
@@ -52,6 +53,7 @@ def best_fit_decreasing(pieces: DataFrame, window: int, n_groups: int) -> DataFr
     ordered = grouped.repartition(n_groups, group).sortWithinPartitions(group, F.desc("length"), *pieces.columns)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         packers = defaultdict(lambda: Packer(window))
         for batch in batches:
             sequence_ids, offsets = [], []

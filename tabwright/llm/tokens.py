@@ -19,7 +19,7 @@ from tabwright.llm.buffers import binary_column, chunks, offsets_of, ranges
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 2_000_000
 _CHUNK_BYTES = 4 << 20
-_LIBRARY_CALL_BYTES = 1 << 20
+_LIBRARY_CALL_BYTES = 1 << 17
 _LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 _PROBE = " It's  Zoë's,\tNAÏVE café.\r\n\n12 Monkeys, (e.g. THIS one)... "
 
