@@ -74,16 +74,17 @@ def _draw(sample: int) -> Column:
     """Ioffe's ``a = c / exp(r * (t - beta + 1))`` with ``t = floor(ln(weight) / r + beta)``.
 
     ``r = -ln(u1 * u2)`` and ``c = -ln(u3 * u4)`` are Gamma(2, 1), and ``beta = -ln(u1) / r`` is uniform and
-    independent of r. Then ``a = c * u2 * (u1 * u2) ** t``, and t is 0 if ``weight * u2 < 1 <= weight``,
-    which spares most terms two logarithms.
+    independent of r. Then ``a = c * u2 * (u1 * u2) ** t``, where t is 0 for a weight of 1. A lower bound that needs
+    no logarithm turns most draws away.
     """
-    u1, u2, u3, u4 = (_uniform(4 * sample + stream) for stream in range(4))
+    first, second = (f"xxhash64(term ^ {2 * sample + stream})" for stream in range(2))
+    u1, u2, u3, u4 = _uniform(second, 0, 48), _uniform(first, 0, 32), _uniform(first, 32, 16), _uniform(first, 48, 16)
     c, t = f"-ln({u3} * {u4})", f"floor((ln({u1}) - log_weight) / ln({u1} * {u2}))"
     return F.expr(f"""
-        CASE WHEN weight * {u2} >= 1 OR weight < 1 THEN {c} * {u2} * pow({u1} * {u2}, {t})
-             WHEN (1 - {u3} * {u4}) * {u2} < ceiling THEN {c} * {u2} END
+        CASE WHEN (1 - {u3} * {u4}) * {u2} * IF(weight = 1, 1D, {u1}) < ceiling * weight
+             THEN float({c} * {u2} * IF(weight = 1, 1D, pow({u1} * {u2}, {t}))) END
     """)
 
 
-def _uniform(stream: int) -> str:
-    return f"((shiftrightunsigned(xxhash64(term ^ {stream}), 12) + 0.5D) * {sql_number(2.0**-52)})"
+def _uniform(hashed: str, first_bit: int, n_bits: int) -> str:
+    return f"(((shiftrightunsigned({hashed}, {first_bit}) & {(1 << n_bits) - 1}) + 0.5D) * {sql_number(2.0**-n_bits)})"
