@@ -54,7 +54,8 @@ def grow_trees(
     is_forest = isinstance(grower, RandomForestClassifier)
     max_leaves = max(max_nodes // (2 * (grower.getNumTrees() if is_forest else 1)), 2)
     leaf_share = 1 / max_leaves if 2 ** grower.getMaxDepth() > max_leaves else 0.0
-    model = grower.fit(train, {grower.minWeightFractionPerNode: leaf_share})
+    # Rows that remember their node spare every level's tasks a copy of all trees so far.
+    model = grower.fit(train, {grower.minWeightFractionPerNode: leaf_share, grower.cacheNodeIds: True})
 
     # Only the saved form shows Python the class counts of inner nodes, by which shallower trees are read off.
     spark = train.sparkSession
