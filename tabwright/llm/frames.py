@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from tabwright.operators.joins import align_join
 from tabwright.operators.ordering import expand_range
 from tabwright.runtime import fresh_folder
+from tabwright.sources.files import scratch_folder
 
 IDENTITY = ("doc_id", "text_key")
 LAST_ID = (1 << 63) - 1
@@ -92,23 +96,61 @@ def keep_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], conditi
     return judge(docs.select("doc_id", "text", F.struct("*").alias("row"))).where(condition).select("row.*")
 
 
+class _Writes:
+    """The staged writes under way in this process. Code that is shipped to a task takes none of them along."""
+
+    def __init__(self) -> None:
+        self.working_tables: ContextVar[ExitStack | None] = ContextVar("working_tables", default=None)
+        self._lock = threading.Lock()
+        self._own_settings: dict[SparkSession, list[str]] = {}
+
+    def __reduce__(self) -> tuple:
+        return object, ()
+
+    @contextmanager
+    def releasing_shuffles(self, spark: SparkSession) -> Iterator[None]:
+        """Have Spark delete the shuffle files of finished writes. The last thread to leave restores the setting."""
+        with self._lock:
+            waiting = self._own_settings.setdefault(spark, [])
+            waiting.append(waiting[0] if waiting else spark.conf.get(_SHUFFLE_CLEANUP))
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            yield
+        finally:
+            with self._lock:
+                own = waiting.pop()
+                if not waiting:
+                    spark.conf.set(_SHUFFLE_CLEANUP, own)
+                    del self._own_settings[spark]
+
+
+_WRITES = _Writes()
+
+
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and continue from that copy.
 
     This cuts the lineage and survives lost executors. Unlike a checkpoint, the copy can be read column by
     column, and the shuffle files behind it are released at once.
     """
-    spark = df.sparkSession
-    path = fresh_folder(spark, purpose)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    spark, working = df.sparkSession, _WRITES.working_tables.get()
+    path = working.enter_context(scratch_folder(spark, purpose)) if working else fresh_folder(spark, purpose)
+    with _WRITES.releasing_shuffles(spark):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stage_result(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """:func:`stage` what ``compute`` returns, and remove the tables that it staged on the way."""
+    with ExitStack() as working:
+        outer = _WRITES.working_tables.set(working)
+        try:
+            result = compute()
+        finally:
+            _WRITES.working_tables.reset(outer)
+        return stage(result, purpose)
+
+
 def corpus_bytes(docs: DataFrame) -> int:
     """The size of all texts, with a little added for each row so that empty ones count too."""
     return docs.agg(_size()).first()[0] or 0
