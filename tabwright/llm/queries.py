@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.credentials import STRONG_RULES, find_secrets
 from tabwright.llm.decontamination import find_leaks
+from tabwright.llm.divergence import SourceAudit
+from tabwright.llm.embedding_dedup import EmbeddingDedup
 from tabwright.llm.frames import TASK_BYTES, Corpus, attach, parts_for, text_or_empty
 from tabwright.llm.jaccard import JaccardJoin
 from tabwright.llm.language import LanguageModel
 from tabwright.llm.packing import best_fit_decreasing, cut_windows
 from tabwright.llm.quality import QualityModel
 from tabwright.llm.repeats import remove_repeats
+from tabwright.llm.resampling import HashedNgrams, ImportanceModel, draw
 from tabwright.llm.sharding import assign_shards
 from tabwright.llm.token_files import read_token_files, write_token_files
 from tabwright.llm.tokens import text_encoder, tokenize, tokenizer_file
+from tabwright.operators.joins import stack
 from tabwright.runtime import fresh_folder
 from tabwright.sources.tables import load
 
@@ -28,6 +32,8 @@ FILE_END_ID = 1
 N_SHARDS = 16
 GOOD_SCORE = 0.3
 NEAR_DUPLICATE_COMPONENTS_SQL = files(__package__).joinpath("near_duplicate_components.sql").read_text("utf-8")
+SOURCE_DIVERGENCE_SQL = files(__package__).joinpath("source_divergence.sql").read_text("utf-8")
+NEAR_DUPLICATE_VECTORS_SQL = files(__package__).joinpath("near_duplicate_vectors.sql").read_text("utf-8")
 
 
 def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
@@ -130,6 +136,28 @@ def shard_assignment(spark: SparkSession, source: str, n_shards: int = N_SHARDS)
     return assign_shards(digests, n_shards).select(*digests.columns, law, "shard", "slot", grown_shard, "hops")
 
 
+def importance_draw(spark: SparkSession, source: str, percent: int = 10, longest_ngram: int = 1) -> DataFrame:
+    """Draw a tenth of the documents towards the benchmark's words; returns every weight and score, and the ranks."""
+    docs = load(spark, source, "documents")
+    model = ImportanceModel.fit(docs, load(spark, source, "benchmark"), HashedNgrams(longest_ngram))
+    weighed = model.weigh(docs).select("doc_id", "n_words", "n_features", "weight")
+    return draw(weighed, percent).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_divergence(spark: SparkSession, source: str) -> DataFrame:
+    """For each source of a language, its distance to every other one and the fifty terms that it favours most."""
+    audit = SourceAudit.of(load(spark, source, "documents"))
+    names = ["lang", "source", "item", "value", "rank"]
+    parts = {"pair": audit.distances().toDF(*names), "term": audit.distinctive_terms().toDF(*names)}
+    return stack(parts, "part").select("lang", "source", "part", "item", "value", "rank")
+
+
+def near_duplicate_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """Group the embeddings that are linked by cosines of 0.95 or more, and keep the first of each group."""
+    vectors = load(spark, source, "embeddings").select("vec_id", "embedding")
+    return EmbeddingDedup().mark(vectors).select("vec_id", "n_links", "component_id", "kept")
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether the checksum of the id puts a row in this fold. A row without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
