@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tabwright.functions.arrays import to_matrix
 from tabwright.functions.columns import column
-from tabwright.operators.classifiers.ensembles import MAX_NODES, Ensemble
+from tabwright.operators.classifiers.ensembles import Ensemble
 from tabwright.operators.labelled import Labelled
 from tabwright.operators.sampling import TRAIN
 from tabwright.operators.trees import Trees
@@ -21,12 +21,16 @@ _MIN_TASK_ROWS = 4_096
 _SMALL_INPUT_TASKS = 8
 
 
-def training_tasks(data: Labelled) -> int:
-    """Into how many partitions to cut the Train rows for a fit that scans them many times."""
-    n_rows = data.require_classes().size(TRAIN)
+def tasks_for_fit(n_rows: int) -> int:
+    """Into how many partitions to cut the rows for a fit that scans them many times."""
     return max(min(math.ceil(n_rows / _MIN_TASK_ROWS), _SMALL_INPUT_TASKS), math.ceil(n_rows / ROWS_PER_TASK))
 
 
+def training_tasks(data: Labelled) -> int:
+    """:func:`tasks_for_fit` for the Train rows."""
+    return tasks_for_fit(data.require_classes().size(TRAIN))
+
+
 def training_frame(data: Labelled) -> DataFrame:
     """The Train rows as ``(label, features)``; labels must be small non-negative integers.
 
@@ -42,20 +46,14 @@ def training_frame(data: Labelled) -> DataFrame:
     return materialize(rows.select(label, array_to_vector(data.vector).alias("features", metadata=width)))
 
 
-def grow_trees(
-    train: DataFrame, grower: DecisionTreeClassifier | RandomForestClassifier, max_nodes: int = MAX_NODES
-) -> Ensemble:
-    """Fit on all rows of a :func:`training_frame`, and fetch the nodes with their class counts.
+def grow_trees(train: DataFrame, grower: DecisionTreeClassifier | RandomForestClassifier) -> Ensemble:
+    """Fit on all rows of a :func:`training_frame`, and fetch the nodes, which the depth must keep few.
 
     MLlib takes only the candidate thresholds from a sample, of 10,000 rows; every split is chosen on all rows.
-    Where the depth alone does not keep the trees within ``max_nodes``, every leaf must hold the share of the rows
-    that does. So the model, which travels to the driver and the tasks, has the same bound for any table.
     """
     is_forest = isinstance(grower, RandomForestClassifier)
-    max_leaves = max(max_nodes // (2 * (grower.getNumTrees() if is_forest else 1)), 2)
-    leaf_share = 1 / max_leaves if 2 ** grower.getMaxDepth() > max_leaves else 0.0
     # Rows that remember their node spare every level's tasks a copy of all trees so far.
-    model = grower.fit(train, {grower.minWeightFractionPerNode: leaf_share, grower.cacheNodeIds: True})
+    model = grower.fit(train, {grower.cacheNodeIds: True})
 
     # Only the saved form shows Python the class counts of inner nodes, by which shallower trees are read off.
     spark = train.sparkSession

@@ -44,11 +44,11 @@ class Lookup:
     is_small: bool
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> Lookup:
+    def of(cls, table: DataFrame, keys: Sequence[str], broadcast_bytes: int | None = None) -> Lookup:
         """Compute the table and weigh it against the limit for broadcasts."""
-        table = materialize(table)
+        table, limit = materialize(table), BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
         row_bytes = _size_in_bytes(F.struct("*"), table.schema) + _ROW_OVERHEAD_BYTES
-        return cls(table, keys, (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes)
+        return cls(table, keys, (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit)
 
     def join(self, rows: DataFrame, defaults: Mapping[str, object] | None = None) -> DataFrame:
         """Add the table's columns, with ``defaults`` for unknown keys: by broadcast, or with frequent keys salted."""
@@ -83,8 +83,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     # Fewer than SALTS keys can each hold more than one part in SALTS of the rows.
     frequent = F.broadcast(materialize(salts.where(F.col("_salts") > 1)))
     n_salts = F.coalesce("_salts", F.lit(1))
-    salted = align_join(rows, frequent, keys).withColumn(
-        "_salt", F.pmod(F.xxhash64(*map(column, rows.columns)), n_salts)
-    )
+    hashable = [column(name) for name, data_type in rows.dtypes if "map<" not in data_type]
+    salted = align_join(rows, frequent, keys).withColumn("_salt", F.pmod(F.xxhash64(*hashable), n_salts))
     copies = align_join(table, frequent, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return align_join(salted.drop("_salts"), copies.drop("_salts").hint("merge"), [*keys, "_salt"]).drop("_salt")
