@@ -16,7 +16,7 @@ class Block:
     """Points in order of id, cut into tiles. Among equally distant points the earlier one is nearer."""
 
     def __init__(self, points: np.ndarray):
-        self.points = points
+        self.points, self.n_compared = points, 0
         self.regions = Regions.fit(points, _TILE_POINTS)
         tile_of_point = self.regions.of_points(points)
         self.tiles = {tile: np.flatnonzero(tile_of_point == tile) for tile in np.unique(tile_of_point)}
@@ -51,6 +51,7 @@ class Block:
     ) -> None:
         """Merge the members that beat a visitor's k-th point into its list."""
         k, points = best.shape[1], self.points[members]
+        self.n_compared += len(visitors) * len(members)
         step = max(_STEP_CELLS // len(members), 1)
         for start in range(0, len(visitors), step):
             rows = visitors[start : start + step]

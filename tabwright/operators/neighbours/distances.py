@@ -106,3 +106,11 @@ DISTANCES = {
     "chebyshev": Chebyshev(),
     "euclidean_with_gaps": EuclideanWithGaps(),
 }
+# The distances that obey the triangle inequality.
+METRICS = ("manhattan", "euclidean", "chebyshev")
+
+
+def ball_bounds(to_centre: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By the triangle inequality, how near and how far a point within ``reach`` of a centre can be."""
+    slack = 100 * _RELATIVE_ERROR * (to_centre + reach)
+    return to_centre - reach - slack, to_centre + reach + slack

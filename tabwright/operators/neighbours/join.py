@@ -1,38 +1,31 @@
 """The k-nearest-neighbour join.
 
-The pool is cut into cells of space. Each query first searches its own cell, which bounds the distance of
-its k-th neighbour, and then only the cells whose bounding box lies within that distance. A task pairs one
-bounded slice of a cell with one bounded lane of its visitors and returns at most k neighbours for each.
+The pool is indexed as a tree of cells. Each query first searches its own cell, which bounds the distance of its
+k-th neighbour, and then only the cells that the index cannot put beyond that distance. A task pairs one cell with one
+bounded lane of its visitors and returns at most k neighbours for each.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tabwright.functions.arrays import apply_to_matrix, to_matrix
-from tabwright.functions.columns import sql_array
-from tabwright.functions.randomness import DEFAULT_SEED, random_below, random_fraction
+from tabwright.functions.randomness import DEFAULT_SEED, random_below
 from tabwright.operators.neighbours.distances import DISTANCES
-from tabwright.operators.neighbours.regions import Box, Regions, bounding_box
-from tabwright.operators.neighbours.tasks import route, search
-from tabwright.runtime import before_expanding, materialize, run_concurrently, small_table, spread
+from tabwright.operators.neighbours.index import CellIndex, Meeting, lane_rows, meet
+from tabwright.operators.neighbours.tasks import search
+from tabwright.runtime import materialize, run_concurrently, spread
 
 CELL_ROWS = 32_768
-MAX_CELLS = 4_096
-_SAMPLE_PER_CELL = 64
-# Cells are aimed a little below their limit, since a sample misjudges their sizes.
-_CELL_FILL = 0.8
-_MIN_LANE_ROWS = 512
 _QUERY = ["id", "metric"]
 
 
@@ -45,26 +38,27 @@ def knn_join(
     exclude_self: bool = False,
     sizes: tuple[int, int] | None = None,
     cell_rows: int = CELL_ROWS,
+    compared: Accumulator | None = None,
 ) -> DataFrame:
     """Give every query its ``k`` nearest pool rows under each metric.
 
     Both sides have a unique ``id`` and a ``vector``. The result has a row per query and ``metric``, with
     the query's other columns and ``neighbours``: an array, nearest first, of the pool's ``id``, its other
     columns and the ``distance``. Distances are compared at nine decimals, and ties go to the lower id.
-    ``sizes`` are the row counts of both sides, if already known.
+    ``sizes`` are the row counts of both sides, if already known, and ``compared`` counts the pairs looked at.
     """
     if unknown := set(metrics) - set(DISTANCES):
         raise ValueError(f"Unknown metrics {sorted(unknown)}.")
     n_queries, n_pool = sizes or run_concurrently(pool.sparkSession, queries.count, pool.count)
     kept = [*queries.drop("vector").columns, "metric"]
     asked = queries.withColumns({"metric": F.explode(F.lit(list(metrics))), "_radius": F.lit(math.inf)})
-    wanted = k + 1 if exclude_self else k
+    details = pool.select("id", *pool.drop("id", "vector").columns).schema
+    wanted = _Search(k + 1 if exclude_self else k, details, compared)
     if n_pool <= cell_rows:
-        one_cell = _Cells(pool.withColumn("_cell", F.lit(0)), {0: n_pool}, cell_rows, wanted)
-        found = one_cell.visit(asked.withColumn("_cell", F.lit(0)), {0: n_queries * len(metrics)}, kept)
+        found = wanted.in_one_cell(asked, n_queries * len(metrics), pool, kept)
     else:
-        pool = materialize(spread(without_surplus_copies(pool, wanted), n_pool))
-        found = _search_across_cells(spread(asked, n_queries), pool, kept, cell_rows, wanted)
+        pool = materialize(spread(without_surplus_copies(pool, wanted.k), n_pool))
+        found = wanted.across_cells(spread(asked, n_queries), CellIndex.of(pool, cell_rows), kept)
     neighbours = F.transform("neighbours", lambda neighbour: neighbour.dropFields("rounded"))
     if exclude_self:
         neighbours = F.slice(F.filter(neighbours, lambda neighbour: neighbour["id"] != F.col("id")), 1, k)
@@ -72,81 +66,43 @@ def knn_join(
 
 
 @dataclass(frozen=True)
-class _Cells:
-    """The pool with each row's ``_cell``, and the number of rows of each cell."""
+class _Search:
+    """Lists of the ``k`` nearest pool rows with their ``details``."""
 
-    pool: DataFrame
-    sizes: Mapping[int, int]
-    slice_rows: int
     k: int
-
-    def visit(self, visitors: DataFrame, counts: Mapping[int, int], kept: Sequence[str]) -> DataFrame:
-        """Search each visitor's ``_cell`` within its ``_radius``; every slice of the cell gives it a list."""
-        layout, n_tasks = self._layout(counts)
-        lanes = _deal(visitors, layout, n_tasks, own="_lane", other="_slice")
-        slices = _deal(self.pool, layout, n_tasks, own="_slice", other="_lane")
-        details = self.pool.select("id", *self.pool.drop("id", "vector", "_cell").columns).schema
-        entry = StructType([StructField("rounded", DoubleType()), *details, StructField("distance", DoubleType())])
+    details: StructType
+    compared: Accumulator | None
+
+    def in_one_cell(self, asked: DataFrame, n_asked: int, pool: DataFrame, kept: Sequence[str]) -> DataFrame:
+        """Deal the queries evenly to lanes, and copy the few pool rows to each."""
+        (function, schema), n_lanes = self._task(asked, kept), max(math.ceil(n_asked / lane_rows(asked, n_asked)), 1)
+        lanes = asked.withColumn("_lane", random_below(n_lanes, "lane", DEFAULT_SEED, "id").cast("int"))
+        copies = pool.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+
+        def search_lane(lane: pa.Table, points: pa.Table) -> pa.Table:
+            return function(lane, points).cast(to_arrow_schema(schema))
+
+        # Fresh column identities let a table be paired with itself.
+        lanes, copies = (side.toDF(*side.columns).repartitionById(n_lanes, "_lane") for side in (lanes, copies))
+        return lanes.groupBy("_lane").cogroup(copies.groupBy("_lane")).applyInArrow(search_lane, schema)
+
+    def across_cells(self, asked: DataFrame, index: CellIndex, kept: Sequence[str]) -> DataFrame:
+        """Search the home cells, then the other cells in reach, and merge the lists."""
+        asked = index.at_home(asked, self.k)
+        at_home = materialize(meet(asked, index.pool, *self._task(asked, [*kept, "vector", "_cell"])))
+        radius = F.coalesce(F.get("neighbours", self.k - 1)["rounded"], F.lit(math.inf))
+        bounded = at_home.select(*_QUERY, "vector", F.col("_cell").alias("_home"), radius.alias("_radius"))
+        visitors = index.in_reach(bounded, self.k).where("_cell != _home")
+        abroad = _merge_lists(meet(visitors, index.pool, *self._task(visitors, _QUERY)), self.k)
+        both = at_home.join(abroad.withColumnRenamed("neighbours", "_abroad"), _QUERY, "left")
+        entries = F.flatten(F.array_compact(F.array("neighbours", "_abroad")))
+        return both.withColumn("neighbours", F.slice(F.sort_array(entries), 1, self.k))
+
+    def _task(self, visitors: DataFrame, kept: Sequence[str]) -> tuple[Meeting, StructType]:
+        """The search of one cell within each visitor's ``_radius``, and the schema of its lists."""
+        entry = StructType([StructField("rounded", DoubleType()), *self.details, StructField("distance", DoubleType())])
         schema = StructType([*visitors.select(*kept).schema, StructField("neighbours", ArrayType(entry))]).toNullable()
-        k = self.k
-
-        def search_slice(lane: pa.Table, points: pa.Table) -> pa.Table:
-            return search(lane, points, k, kept, details.names).cast(to_arrow_schema(schema))
-
-        return lanes.groupBy("_task").cogroup(slices.groupBy("_task")).applyInArrow(search_slice, schema)
-
-    def _layout(self, visitor_counts: Mapping[int, int]) -> tuple[DataFrame, int]:
-        """Give every cell a task for each pair of a lane of its visitors and a slice of its rows."""
-        spark = self.pool.sparkSession
-        per_core = math.ceil(sum(visitor_counts.values()) / spark.sparkContext.defaultParallelism)
-        lane_rows = min(max(per_core, _MIN_LANE_ROWS), CELL_ROWS)
-        cells, n_tasks = [], 0
-        for cell, count in sorted(visitor_counts.items()):
-            lanes = max(math.ceil(count / lane_rows), 1)
-            slices = max(math.ceil(self.sizes[cell] / self.slice_rows), 1)
-            cells.append((cell, lanes, slices, n_tasks))
-            n_tasks += lanes * slices
-        return small_table(spark, cells, "_cell int, _lanes int, _slices int, _first_task int"), max(n_tasks, 1)
-
-
-def _deal(rows: DataFrame, layout: DataFrame, n_tasks: int, own: str, other: str) -> DataFrame:
-    """Put each row in one random share of its ``own`` kind, and copy it to every share of the ``other`` kind."""
-    shares = {
-        own: random_below(F.col(f"{own}s"), own, DEFAULT_SEED, "id"),
-        other: F.expr(f"explode(sequence(0, {other}s - 1))"),
-    }
-    # The layout is one row per cell, and the cells come from a sample of bounded size.
-    copies = rows.join(F.broadcast(layout), "_cell").withColumns(shares)
-    tasks = copies.select(*rows.columns, F.expr("int(_first_task + _lane * _slices + _slice) AS _task"))
-    # Fresh column identities let a table be paired with itself.
-    return tasks.toDF(*tasks.columns).repartitionById(n_tasks, "_task")
-
-
-def _search_across_cells(asked: DataFrame, pool: DataFrame, kept: Sequence[str], cell_rows: int, k: int) -> DataFrame:
-    """Search the home cells, then the other cells in reach, and merge the lists."""
-    regions = _sample_regions(pool, cell_rows)
-    pool, asked = run_concurrently(
-        pool.sparkSession,
-        lambda: materialize(pool.withColumn("_cell", apply_to_matrix(regions.of_points, F.col("vector"), "int"))),
-        lambda: materialize(asked.withColumn("_cell", apply_to_matrix(regions.of_queries, F.col("vector"), "int"))),
-    )
-    sizes, boxes = _measure_cells(pool, len(regions.centre))
-    cells = _Cells(pool, sizes, cell_rows, k)
-    if max(sizes.values()) <= cell_rows:
-        at_home = materialize(cells.visit(asked, _count_by_cell(asked), asked.columns))
-    else:
-        lists = _merge_lists(cells.visit(asked, _count_by_cell(asked), _QUERY), k)
-        at_home = materialize(before_expanding(asked, _QUERY).join(lists, _QUERY, "left"))
-
-    radius = F.coalesce(F.get("neighbours", k - 1)["rounded"], F.lit(math.inf))
-    bounded = at_home.select(*_QUERY, "vector", "_cell", radius.alias("_radius"))
-    schema = StructType([*bounded.schema, *StructType.fromDDL("_in_reach array<int>")])
-    routed = materialize(bounded.mapInArrow(partial(route, boxes=boxes), schema))
-    visitors = routed.withColumn("_cell", F.explode("_in_reach")).drop("_in_reach")
-    abroad = _merge_lists(cells.visit(visitors, _count_by_cell(visitors), _QUERY), k)
-    both = at_home.join(abroad.withColumnRenamed("neighbours", "_abroad"), _QUERY, "left")
-    entries = F.flatten(F.array_compact(F.array("neighbours", "_abroad")))
-    return both.withColumn("neighbours", F.slice(F.sort_array(entries), 1, k))
+        return partial(search, k=self.k, kept=kept, details=self.details.names, compared=self.compared), schema
 
 
 def without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
@@ -156,26 +112,6 @@ def without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
     return pool.withColumn("_copy", copy_no).where(F.col("_copy") <= k).drop("_copy")
 
 
-def _sample_regions(pool: DataFrame, cell_rows: int) -> Regions:
-    """Cut space into cells by a sample of at most ``MAX_CELLS * _SAMPLE_PER_CELL`` rows, give or take chance."""
-    n_pool = pool.count()
-    target_rows = max(_CELL_FILL * cell_rows, n_pool / MAX_CELLS)
-    share = min(_SAMPLE_PER_CELL / min(target_rows, n_pool), 1.0)
-    sample = pool.where(random_fraction("cells", DEFAULT_SEED, "id") < share).select("id", "vector").toArrow()
-    return Regions.fit(to_matrix(sample.sort_by("id")["vector"]), share * target_rows)
-
-
-def _measure_cells(pool: DataFrame, width: int) -> tuple[dict[int, int], dict[int, Box]]:
-    corners = [F.expr(sql_array(f"{end}(vector[{axis}])" for axis in range(width))) for end in ("min", "max")]
-    cells = pool.groupBy("_cell").agg(F.count("*"), *corners).collect()
-    boxes = {cell: bounding_box(np.array(low), np.array(high)) for cell, _, low, high in cells}
-    return {cell: size for cell, size, _, _ in cells}, boxes
-
-
-def _count_by_cell(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy("_cell").count().collect())
-
-
 def _merge_lists(lists: DataFrame, k: int) -> DataFrame:
     """The ``k`` nearest of all ``neighbours`` lists of each query that has any."""
     entries = lists.select(*_QUERY, F.explode("neighbours").alias("_entry"))

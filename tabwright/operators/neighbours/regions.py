@@ -32,9 +32,7 @@ class Regions:
             axis = np.where(np.ptp(rows, axis=0) > 0, np.abs(rows - mean).mean(axis=0), 0).argmax()
             return axis, mean[axis]
 
-        present = np.isfinite(points)
-        centre = np.where(present, points, 0).sum(axis=0) / np.maximum(present.sum(axis=0), 1)
-        return cls(Trees.grow(np.where(present, points, _FAR_OUT), widest_cut), centre)
+        return cls(Trees.grow(np.where(np.isfinite(points), points, _FAR_OUT), widest_cut), centre_of(points))
 
     def of_points(self, points: np.ndarray) -> np.ndarray:
         """The region that holds each point."""
@@ -45,6 +43,12 @@ class Regions:
         return self.cuts.leaves(np.where(np.isfinite(queries), queries, self.centre))[:, 0]
 
 
+def centre_of(points: np.ndarray) -> np.ndarray:
+    """The mean of each coordinate over the points that have it, or 0."""
+    present = np.isfinite(points)
+    return np.where(present, points, 0).sum(axis=0) / np.maximum(present.sum(axis=0), 1)
+
+
 def bounding_box(low: np.ndarray, high: np.ndarray) -> Box:
     """A box from extremes in which NaN counts as the largest value.
 

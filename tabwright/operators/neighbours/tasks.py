@@ -2,32 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from typing import TypeVar
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 
 from tabwright.functions.arrays import to_matrix
-from tabwright.operators.neighbours.block_search import Block, within_reach
+from tabwright.operators.neighbours.block_search import Block
 from tabwright.operators.neighbours.distances import DECIMALS, DISTANCES
-from tabwright.operators.neighbours.regions import Box
 
-Rows = TypeVar("Rows", pa.Table, pa.RecordBatch)
 
-
-def route(batches: Iterator[pa.RecordBatch], boxes: Mapping[int, Box]) -> Iterator[pa.RecordBatch]:
-    """Add ``_in_reach``: the cells other than the query's own whose box lies within its ``_radius``."""
-    cells = np.array(list(boxes), np.int32)
-    for metric, rows in (part for batch in batches for part in _by_metric(batch)):
-        queries, radii = to_matrix(rows["vector"]), rows["_radius"].to_numpy()
-        wanted = np.array([within_reach(DISTANCES[metric].to_box(queries, *box), radii) for box in boxes.values()]).T
-        wanted &= cells != rows["_cell"].to_numpy()[:, None]
-        offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
-        yield rows.append_column("_in_reach", pa.ListArray.from_arrays(offsets, cells[wanted.nonzero()[1]]))
-
-
-def search(lane: pa.Table, points: pa.Table, k: int, kept: Sequence[str], details: Sequence[str]) -> pa.Table:
+def search(
+    lane: pa.Table, points: pa.Table, k: int, kept: Sequence[str], details: Sequence[str], compared: Accumulator | None
+) -> pa.Table:
     """The ``kept`` columns of a lane of queries, with the ``details`` of their ``neighbours`` among the points."""
     if not len(lane) or not len(points):
         nothing = np.zeros(0, dtype=int)
@@ -35,11 +23,13 @@ def search(lane: pa.Table, points: pa.Table, k: int, kept: Sequence[str], detail
     points = points.sort_by("id")
     block = Block(to_matrix(points["vector"]))
     answers = []
-    for metric, rows in _by_metric(lane):
+    for metric, rows in by_metric(lane):
         queries = to_matrix(rows["vector"])
         query_no, point_no = block.nearest(queries, rows["_radius"].to_numpy(), k, DISTANCES[metric])
         distances = DISTANCES[metric].between(queries[query_no], block.points[point_no])
         answers.append(_with_neighbours(rows.select(kept), query_no, points.select(details).take(point_no), distances))
+    if compared is not None:
+        compared.add(block.n_compared)
     return pa.concat_tables(answers)
 
 
@@ -51,6 +41,7 @@ def _with_neighbours(queries: pa.Table, query_no: np.ndarray, found: pa.Table, d
     return queries.append_column("neighbours", pa.ListArray.from_arrays(offsets, entries))
 
 
-def _by_metric(rows: Rows) -> list[tuple[str, Rows]]:
+def by_metric(rows: pa.Table) -> list[tuple[str, pa.Table]]:
+    """Each metric that occurs, with its rows."""
     metrics = rows["metric"].to_numpy(zero_copy_only=False)
     return [(metric, rows.filter(metrics == metric)) for metric in sorted(set(metrics))]

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tabwright.operators.imputation import nearest_fills
 from tabwright.operators.neighbours.block_search import Block
 from tabwright.operators.neighbours.distances import DISTANCES
+from tabwright.operators.neighbours.index import CellIndex
 from tabwright.operators.neighbours.inverted_file import InvertedFile
 from tabwright.operators.neighbours.join import knn_join
 from tests.brute_force import NORMS, Cases, nearest
@@ -37,16 +38,35 @@ def as_pool(table, points):
     return table(enumerate(points.tolist()), "id long, vector array<double>")
 
 
-@pytest.mark.parametrize("max_cells", [2, 100], ids=["cells cut into slices", "cells of one slice"])
-def test_the_join_across_cells_is_exact(table, points, monkeypatch, max_cells):
-    monkeypatch.setattr("tabwright.operators.neighbours.join.MAX_CELLS", max_cells)
+@pytest.mark.parametrize("fan_out", [2, 64], ids=["several levels", "one level"])
+def test_the_join_across_cells_is_exact(table, points, monkeypatch, fan_out):
+    monkeypatch.setattr("tabwright.operators.neighbours.index.FAN_OUT", fan_out)
     pool = as_pool(table, points)
-    found = knn_join(pool, pool, 4, list(NORMS), exclude_self=True, cell_rows=100).collect()
+    found = knn_join(pool, pool, 4, list(NORMS), exclude_self=True, cell_rows=50).collect()
     assert len(found) == 3 * len(points)
     expected = {metric: nearest(points, points, 4, metric, skip_self=True)[0] for metric in NORMS}
     assert all([other.id for other in row.neighbours] == expected[row.metric][row.id].tolist() for row in found)
 
 
+def test_the_index_gains_levels_and_its_boxes_and_balls_hold_their_rows(table, monkeypatch):
+    monkeypatch.setattr("tabwright.operators.neighbours.index.FAN_OUT", 8)
+    points = np.random.default_rng(4).lognormal(size=(4_000, 3))
+    index = CellIndex.of(as_pool(table, points), cell_rows=64)
+    leaves = {cell.child: cell for level in index.levels for cell in level.where("is_leaf").collect()}
+    members = index.pool.toPandas().groupby("_cell").id
+    assert len(index.levels) > 1 and members.size().sum() == 4_000 and members.size().max() <= 96
+    for cell, own in ((leaves[child], points[ids]) for child, ids in members):
+        assert (cell.n_rows, cell.low, cell.high) == (len(own), own.min(axis=0).tolist(), own.max(axis=0).tolist())
+        assert cell.reach == pytest.approx([np.linalg.norm(own - cell.centre, p, axis=1).max() for p in NORMS.values()])
+
+    # Queries that know no radius yet get one from the balls alone.
+    queries = as_pool(table, points[:100]).selectExpr("*", "'euclidean' AS metric", "double('inf') AS _radius")
+    visits = index.in_reach(queries, k=5).join(index.pool.selectExpr("_cell", "id AS member"), "_cell")
+    met = set(map(tuple, visits.select("id", "member").toPandas().to_numpy()))
+    assert met >= {(query, member) for query, own in enumerate(nearest(points[:100], points, 5)[0]) for member in own}
+    assert len(met) < 0.75 * 100 * 4_000
+
+
 def test_the_inverted_file_keeps_its_recall_and_its_cost_at_ten_times_the_rows(table):
     candidates = []
     for n_pool in (1_500, 15_000):
