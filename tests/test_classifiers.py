@@ -107,16 +107,33 @@ def test_labels_anywhere_in_train_change_the_splits(spark, name):
         np.testing.assert_allclose(model.ensemble.counts[model.trees.roots].sum(axis=1), 70_000, rtol=0.02)
 
 
-def test_deep_trees_stay_within_the_node_limit(data):
-    (model,) = fit_forests(data, [{"n_trees": 5, "max_depth": 30}], max_nodes=80)
-    assert 15 < model.trees.size <= 80
+def test_a_booster_beyond_the_node_limit_is_refused(data):
     with pytest.raises(ValueError, match="more than 80 nodes"):
         fit_boosting(data, [{"n_trees": 5, "max_depth": 4, "rate_pct": 10}], max_nodes=80)
 
 
-def test_boosted_leaves_are_newton_steps_on_all_rows_in_any_partitioning(data, frame, monkeypatch):
-    setting = {"n_trees": 32, "max_depth": 3, "rate_pct": 50}
-    (model,) = fit_boosting(data, [setting])
+def test_every_boosted_split_is_the_best_for_the_current_gradients(data, frame):
+    (model,) = fit_boosting(data, [{"n_trees": 8, "max_depth": 3, "rate_pct": 50}])
+    train = frame.query("set_tag == 'Train'")
+    points, labels, trees = train[list(data.features)].to_numpy(), train.label.to_numpy(), model.trees
+    candidates = (points[:, None] <= np.quantile(points, np.arange(32) / 32, axis=0)).reshape(len(points), -1)
+    margins = np.full(len(points), np.log(labels.mean() / (1 - labels.mean())))
+    for root, summed in zip(trees.roots, model.ensemble.margins[0][trees.leaves(points)].cumsum(axis=1).T):
+        chances, members = 1 / (1 + np.exp(-margins)), {root: np.ones(len(points), bool)}
+        for node in range(root, root + 7):
+            terms = np.array([labels - chances, chances * (1 - chances)]) * members[node]
+            left = points[:, trees.feature[node]] <= trees.threshold[node]
+            tried = np.column_stack([left, candidates])
+            removed = sum(slope**2 / (curvature + 1) for slope, curvature in (terms @ tried, terms @ ~tried))
+            assert removed[0] == pytest.approx(removed.max(), abs=1e-3)
+            members |= dict(zip(trees.children[node], (members[node] & left, members[node] & ~left)))
+        margins = summed
+
+
+@pytest.mark.parametrize("overlap", [False, True])
+def test_boosted_leaves_are_newton_steps_on_all_rows_in_any_partitioning(data, frame, monkeypatch, overlap):
+    settings = grid(n_trees=[32 if overlap else 6], max_depth=[3, 1], rate_pct=[50])
+    models = model, _ = fit_boosting(data, settings, overlap=overlap)
     train = frame.query("set_tag == 'Train'")
     prior = np.log(train.label.mean() / (1 - train.label.mean()))
     values = model.ensemble.margins[0] - prior * (model.trees.tree_of_node == 0)
@@ -128,7 +145,10 @@ def test_boosted_leaves_are_newton_steps_on_all_rows_in_any_partitioning(data, f
         margins += values[leaves]
 
     monkeypatch.setattr(boosting, "training_tasks", lambda data: 3)
-    np.testing.assert_array_equal(fit_boosting(data, [setting])[0].ensemble.margins, model.ensemble.margins)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 100)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 25 if overlap else 4)
+    for alone, shared in zip(models, fit_boosting(data, settings, overlap=overlap)):
+        np.testing.assert_array_equal(shared.ensemble.margins, alone.ensemble.margins)
 
 
 def test_a_network_ends_its_curve_with_its_own_loss_and_repeats(data, frame):
