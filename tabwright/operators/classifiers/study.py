@@ -10,6 +10,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import quoted
 from tabwright.operators.choosing import MIN_GAIN, leader
 from tabwright.operators.classifiers.model import Family, Model, Setting
 from tabwright.operators.labelled import Labelled
@@ -29,10 +30,11 @@ VALIDATION_METRICS = ("accuracy", "weighted_precision", "weighted_recall")
 
 Scores = Mapping[str, float]
 _NO_ROWS: Scores = dict.fromkeys(("n", "tp", "fp", "fn", "tn"), 0) | dict.fromkeys(BINARY_METRICS, 0.0)
-_SQL_TYPES = {int: "int", float: "double", str: "string"}
+_SQL_TYPES = {bool: "boolean", int: "int", float: "double", str: "string"}
 
 
-def _confusions(data: Labelled, models: Sequence[Model], sets: Sequence[str]) -> DataFrame:
+def confusions(data: Labelled, models: Sequence[Model], sets: Sequence[str]) -> DataFrame:
+    """The confusion counts of each model of one fit on each set."""
     rows = data.rows.where(F.col(TAG).isin(*sets))
     predictions = type(models[0]).predict_all(models, rows, data.id_column, sum(map(data.size, sets)))
     return confusion_counts(predictions, data.label, by=["model_no", TAG])
@@ -40,11 +42,26 @@ def _confusions(data: Labelled, models: Sequence[Model], sets: Sequence[str]) ->
 
 def evaluate(data: Labelled, models: Sequence[Model], sets: Sequence[str] = (TRAIN, TEST)) -> list[dict[str, Scores]]:
     """The confusion counts and binary metrics of each model of one fit on each set."""
-    rows = binary_metrics(_confusions(data, models, sets), ["model_no", TAG]).collect()
+    rows = binary_metrics(confusions(data, models, sets), ["model_no", TAG]).collect()
     found = {(row.model_no, row[TAG]): {name: row[name] for name in _NO_ROWS} for row in rows}
     return [{tag: found.get((number, tag), _NO_ROWS) for tag in sets} for number in range(len(models))]
 
 
+def settings_table(spark: SparkSession, rows: Sequence[tuple[Mapping, Mapping]], figures: str) -> DataFrame:
+    """Settings beside their figures, with a column per parameter. Values of other or mixed types are shown as text."""
+    keys = list(dict.fromkeys(key for setting, _ in rows for key in setting))
+    names = [getattr(key, "name", key) for key in keys]
+    records, columns = [dict(scores) for _, scores in rows], []
+    for key, name in zip(keys, names):
+        name, values = name if names.count(name) == 1 else str(key), [setting.get(key) for setting, _ in rows]
+        types = {_SQL_TYPES.get(type(value), "string") for value in values if value is not None}
+        sql_type = "double" if types == {"int", "double"} else types.pop() if len(types) == 1 else "string"
+        columns.append(f"{quoted(name)} {sql_type}")
+        for record, value in zip(records, values):
+            record[name] = str(value) if sql_type == "string" and value is not None else value
+    return small_table(spark, records, ", ".join([*columns, figures]))
+
+
 @dataclass(frozen=True)
 class Study:
     """The models of a grid with their scores by set. ``best`` is the place of the leading one, if any leads.
@@ -100,7 +117,6 @@ class Study:
         """One row per setting with the set sizes, the Test counts and F1, the Train F1 and ``is_best``."""
         rows = [
             {
-                **setting,
                 **score[TEST],
                 "n_train": self.data.size(TRAIN),
                 "n_test": score[TEST]["n"],
@@ -108,22 +124,22 @@ class Study:
                 "train_f1": score.get(TRAIN, {}).get("f1"),
                 "is_best": place == self.best,
             }
-            for place, (setting, score) in enumerate(zip(self.settings, self.scores))
+            for place, score in enumerate(self.scores)
         ]
-        return self._table(rows, f"n_train long, n_test long, n_positive long, {COUNTS}, f1 double, train_f1 double")
+        figures = f"n_train long, n_test long, n_positive long, {COUNTS}, f1 double, train_f1 double"
+        return self._table(list(zip(self.settings, rows)), figures)
 
     def evaluation(self, places: Sequence[int] | None = None) -> DataFrame:
         """The confusion counts and five metrics on each set, for some settings or for all."""
         rows = [
-            {**self.settings[place], TAG: tag, **score, "is_best": place == self.best}
+            (self.settings[place], {TAG: tag, **score, "is_best": place == self.best})
             for place in (range(len(self.settings)) if places is None else places)
             for tag, score in self.scores[place].items()
         ]
         return self._table(rows, f"{TAG} string, {EVALUATION}")
 
-    def _table(self, rows: Sequence[Mapping], figures: str) -> DataFrame:
-        parameters = ", ".join(f"{name} {_SQL_TYPES[type(value)]}" for name, value in self.settings[0].items())
-        return small_table(self.data.rows.sparkSession, rows, f"{parameters}, {figures}, is_best boolean")
+    def _table(self, rows: Sequence[tuple[Setting, Mapping]], figures: str) -> DataFrame:
+        return settings_table(self.data.rows.sparkSession, rows, f"{figures}, is_best boolean")
 
 
 @dataclass(frozen=True)
@@ -154,7 +170,7 @@ def cross_validate(
     ]
 
     def test_scores(split: Labelled, family: Family, settings: Sequence[Setting]) -> list[Scores]:
-        rows = averaged_metrics(_confusions(split, family(split, settings), [TEST]), ["model_no"]).collect()
+        rows = averaged_metrics(confusions(split, family(split, settings), [TEST]), ["model_no"]).collect()
         return [row.asDict() for row in sorted(rows)]
 
     def search(entry: tuple[Family, Sequence[Setting]]) -> Search:

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +42,15 @@ class Labelled:
     """Rows ``(id_column, set_tag, label, features...)`` with unique ids and finite features.
 
     Preparation steps take and return one of these. They learn from Train alone and never add or drop a
-    Test row. ``formulas`` records, step by step, the SQL by which features were derived or rescaled, so
-    that the same preparation can be applied to new rows.
+    Test row. ``history`` records, step by step, the SQL or the fitted stages by which features were derived or
+    rescaled, so that the same preparation can be applied to new rows.
     """
 
     rows: DataFrame
     features: tuple[str, ...]
     label: str
     id_column: str
-    formulas: tuple[Mapping[str, str], ...] = field(default=(), repr=False)
+    history: tuple[Mapping[str, str] | PipelineModel, ...] = field(default=(), repr=False)
 
     @classmethod
     def of(cls, df: DataFrame, label: str, id_column: str, features: Collection[str] | None = None) -> Labelled:
@@ -81,6 +82,13 @@ class Labelled:
         """The features as one array."""
         return vector(self.features)
 
+    @property
+    def formulas(self) -> tuple[Mapping[str, str], ...]:
+        """The history, if all of it is SQL."""
+        if not all(isinstance(step, Mapping) for step in self.history):
+            raise ValueError("Fitted stages have no formulas; export the preparation as a model instead.")
+        return self.history
+
     @cached_property
     def sizes(self) -> dict[tuple[str, int], int]:
         """The number of rows of each set and class."""
@@ -119,13 +127,13 @@ class Labelled:
     def derive(self, formulas: Mapping[str, str]) -> Labelled:
         """Add or replace features by SQL expressions over the present ones."""
         features = tuple(dict.fromkeys([*self.features, *formulas]))
-        return self._with_columns(apply_formulas(self.rows, formulas), features, (*self.formulas, dict(formulas)))
+        return self._with_columns(apply_formulas(self.rows, formulas), features, (*self.history, dict(formulas)))
 
     def select(self, names: Collection[str]) -> Labelled:
         """Keep these features, in their present order."""
         features = tuple(name for name in self.features if name in names)
         rows = self.rows.selectExpr(*map(quoted, (self.id_column, TAG, self.label, *features)))
-        return self._with_columns(rows, features, self.formulas)
+        return self._with_columns(rows, features, self.history)
 
     def drop(self, names: Collection[str]) -> Labelled:
         """Drop these features from both sets; the label is never dropped."""
@@ -133,11 +141,11 @@ class Labelled:
 
     def materialized(self) -> Labelled:
         """The same table, computed once."""
-        return self._with_columns(materialize(self.rows), self.features, self.formulas)
+        return self._with_columns(materialize(self.rows), self.features, self.history)
 
-    def _with_columns(self, rows: DataFrame, features: tuple[str, ...], formulas: tuple) -> Labelled:
+    def _with_columns(self, rows: DataFrame, features: tuple[str, ...], history: tuple) -> Labelled:
         """The same cases with other columns, so the sizes need not be counted again."""
-        changed = replace(self, rows=rows, features=features, formulas=formulas)
+        changed = replace(self, rows=rows, features=features, history=history)
         if "sizes" in vars(self):
             vars(changed)["sizes"] = self.sizes
         return changed

@@ -8,6 +8,8 @@ from dataclasses import fields, is_dataclass
 from functools import partial
 from types import CodeType, FunctionType
 
+from pyspark.ml import Model
+from pyspark.ml.param import Params
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ def _described(value: object) -> object:
     """Plain data that is the same for equal settings in any process. Functions count by their code."""
     if is_dataclass(value) and not isinstance(value, type):
         return type(value).__name__, _described([getattr(value, field.name) for field in fields(value)])
+    if isinstance(value, Params) and not isinstance(value, Model):
+        chosen = {param.name: value.getOrDefault(param) for param in value.params if value.isSet(param)}
+        return type(value).__qualname__, _described(chosen)
     if isinstance(value, partial):
         return _described([value.func, value.args, value.keywords])
     if isinstance(value, FunctionType):
