@@ -1,4 +1,4 @@
-"""Choosing and adding rows: samples, holdouts, class balancing and outlier removal."""
+"""Choosing and adding rows: samples, holdouts, class balancing and the treatment of outliers."""
 
 from __future__ import annotations
 
@@ -7,10 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import name_at, sql_array
 from tabwright.functions.randomness import DEFAULT_SEED
 from tabwright.operators.balancing import synthetic_cases, undersampling_mask, with_synthetic_cases
 from tabwright.operators.joins import stack
-from tabwright.operators.outliers import Screening, capped_zscore_screen, isolation_forest_screen, zscore_screen
+from tabwright.operators.outliers import (
+    OUTSIDE,
+    REPLACED,
+    TRUNCATED,
+    Fences,
+    Screening,
+    capped_zscore_screen,
+    isolation_forest_screen,
+    zscore_screen,
+)
 from tabwright.operators.sampling import TAG, folds, holdout, nested_samples
 from tabwright.plans.datasets import crash_cases, flight_cases
 from tabwright.runtime import materialize, run_concurrently
@@ -83,3 +93,16 @@ def _deliver(screening: Screening, output: Output, score_name: str) -> DataFrame
     output.write({"filtered.parquet": screening.filtered().rows})
     output.report("report.json", screening.report())
     return screening.rows.select(screening.data.id_column, F.col("score").alias(score_name), "kept")
+
+
+def truncate_or_replace_outliers(
+    spark: SparkSession, source: str, output_dir: str | None = None, *, rule: str = "std", factor: float = 2.0
+) -> DataFrame:
+    """Move extreme flight values to their Train bounds, or to the median, and save both tables; returns every cell."""
+    data = flight_cases(spark, source)
+    fences = Fences.fit(data, rule, factor)
+    treated = {"truncated.parquet": fences.truncate(data).rows, "replaced.parquet": fences.replace(data).rows}
+    Output.of(spark, output_dir, "truncate_or_replace_outliers").write(treated)
+    cell = f"struct({OUTSIDE} AS is_outlier, {TRUNCATED} AS truncated_value, {REPLACED} AS replaced_value)"
+    cells = data.rows.selectExpr(data.id_column, TAG, f"posexplode({sql_array(fences.formulas(cell).values())})")
+    return cells.select(data.id_column, name_at(data.features, "pos").alias("feature"), TAG, "col.*")

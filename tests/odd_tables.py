@@ -34,7 +34,7 @@ ODD_LINES = [
 def write_odd_copy(source: Path, target: Path) -> None:
     """Add gaps, infinities, copies and a key that holds a third of the rows, and shuffle every table."""
     random = np.random.default_rng(7)
-    for name in (*NEVER_NULL, "flight_csv", "crash_features", "flight_features", "new_crashes"):
+    for name in (*NEVER_NULL, "flight_csv", "crash_features", "flight_features", "new_crashes", "new_flights"):
         table = pq.read_table(source / f"{name}.parquet")
         rows = list({repr(row): row for row in table.to_pylist()}.values())
         if name in NEVER_NULL:

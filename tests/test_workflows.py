@@ -7,18 +7,19 @@ import pandas as pd
 import pytest
 
 from tabwright.operators.series.recipes import undo_recipes
+from tabwright.plans.classification.cancellations import score_new_flights
 from tabwright.plans.classification.workflow import (
     SEVEN_STUDIES,
     classify_crashes,
     classify_new_crashes,
     raw_crashes_to_best_classifier,
 )
-from tabwright.plans.datasets import CRASH_LABELS
+from tabwright.plans.datasets import CRASH_LABELS, FLIGHT_CYCLES
 from tabwright.plans.forecasting.workflow import WINDOW_STUDIES, forecasts_in_vehicles, raw_sheets_to_best_forecast
 from tabwright.sources.output import Output
 from tests import brute_force
 from tests.comparison import assert_same_table
-from tests.short_studies import SHORT_STUDIES
+from tests.short_studies import JOB_OPTIONS, SHORT_STUDIES
 
 
 def assert_resumes(spark, run, job, unfinished: str) -> None:
@@ -98,6 +99,33 @@ def test_every_labelled_flight_is_accounted_for(run):
     assert max(brute_force.balanced_accuracy(*own) for own in counts.values()) > 0.53
 
 
+@pytest.mark.job("raw_flights_to_cancellation_model", "small")
+def test_new_flights_are_scored_by_the_saved_workflow_alone(spark, run, tmp_path):
+    """The labelled Test flights are filed again among the new ones, and must get the predictions that they had."""
+    known, new = (spark.read.parquet(f"{run.source}/{name}.parquet") for name in ("flights", "new_flights"))
+    filings = new.unionByName(known.withColumn("filing_id", -1 - known.flight_id).select(new.columns))
+    filings.write.parquet(f"{tmp_path}/new.parquet")
+    before = {path: path.stat().st_mtime_ns for path in run.output.rglob("*")}
+    places = {"workflow_dir": str(run.output), "flights_path": f"{tmp_path}/new.parquet"}
+    options = JOB_OPTIONS["raw_flights_to_cancellation_model"]
+    rows = score_new_flights(spark, run.source, f"{tmp_path}/out", **places, **options).toPandas()
+    assert before == {path: path.stat().st_mtime_ns for path in run.output.rglob("*")}
+
+    rows, filings = (frame.set_index("filing_id").sort_index() for frame in (rows, filings.toPandas()))
+    numbers = filings[[*FLIGHT_CYCLES, "crs_elapsed_time", "distance"]]
+    assert rows.status.eq("scored").equals(np.isfinite(numbers).all(axis=1))
+    assert rows.prediction.notna().equals(rows.status.eq("scored")) and set(rows.model) == set(run.rows.best_model)
+    test = run.rows.query("set_tag == 'Test'")
+    np.testing.assert_array_equal(rows.prediction[-1 - test.flight_id], test[f"pred_{rows.model.iloc[0]}"])
+
+    train = run.input("flights").merge(run.rows.query("set_tag == 'Train'").flight_id).astype({"cancelled": float})
+    routes, prior = train.groupby(["origin", "dest"], dropna=False).cancelled, train.cancelled.mean()
+    rates = prior + (routes.mean() - prior) / (1 + np.exp(2 - routes.size() / 10))
+    expected = filings.merge(rates.rename("rate").reset_index(), how="left").rate
+    np.testing.assert_allclose(rows.route_enc, expected.fillna(prior))
+    assert expected.isna().any()
+
+
 @pytest.mark.job("raw_sheets_to_best_forecast", "odd")
 def test_every_sheet_gets_the_forecast_that_validates_best_or_is_reported(spark, run):
     best = run.rows.query("is_best").set_index("sheet_id")
