@@ -173,6 +173,17 @@ def with_lags(series: Series, lags: Sequence[int]) -> Series:
     )
 
 
+def with_history(series: Series, length: int, variables: Sequence[Column]) -> Series:
+    """Add the ``previous`` target, and as ``window`` the last rows' variables, end to end from ``window_start``."""
+
+    def history(window: WindowSpec) -> dict[str, Column]:
+        rows = F.collect_list(F.array(*variables).cast("array<double>")).over(window.rowsBetween(-length, -1))
+        ends = {"window_start": F.lag("ts", length).over(window), "previous": F.lag(series.target).over(window)}
+        return {"window": F.flatten(rows), **ends}
+
+    return series.with_window(history, length)
+
+
 def supervised_examples(series: Series, length: int) -> DataFrame:
     """One example per row with ``length`` earlier rows in its set, oldest first in every array.
 

@@ -16,6 +16,7 @@ from tabwright.operators.forecasting.errors import forecast_errors
 from tabwright.operators.forecasting.families import leads_clearly
 from tabwright.operators.forecasting.smoothing import ExponentialSmoothing
 from tabwright.operators.forecasting.study import ForecastStudy, has_highest_r2
+from tabwright.operators.forecasting.vector_arima import VectorArima
 from tabwright.operators.joins import stack
 from tabwright.operators.sampling import TAG, TEST
 from tabwright.plans.datasets import COUNTER, COUNTS, traffic_series
@@ -72,8 +73,8 @@ def wide_arima_study(spark: SparkSession, source: str, output_dir: str | None =
     return _arima_table(_deliver(study, scores, Output.of(spark, output_dir, "wide_arima_study")))
 
 
-def _arima_table(scores: DataFrame) -> DataFrame:
-    fitted = [f"IF(status = 'ok', {name}, NULL) AS {name}" for name in ("ar", "ma", "process_mean")]
+def _arima_table(scores: DataFrame, parameters: Sequence[str] = ("ar", "ma", "process_mean")) -> DataFrame:
+    fitted = [f"IF(status = 'ok', {name}, NULL) AS {name}" for name in parameters]
     return scores.selectExpr(*COUNTER, "p", "d", "q", "n_train", "n_test", "status", *fitted, "r2", "is_best")
 
 
@@ -91,6 +92,31 @@ def var_study(
     return scores.select(*COUNTER, "p", "n_train", "n_test", "mse", "mae", "r2", "is_best")
 
 
+def multivariate_arima_study(
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    *,
+    variables: Sequence[str] = COUNTS,
+    target: str = COUNTS[0],
+    ps: Sequence[int] = (1, 2, 4, 6),
+    ds: Sequence[int] = (0, 1, 2),
+    qs: Sequence[int] = (0, 1, 2),
+) -> DataFrame:
+    """Search ARIMA orders for the counts modelled jointly, and save the forecast that does best on the target.
+
+    ``ar`` and ``ma`` list their coefficients by lag, predicted variable and predictor, in the order of ``variables``.
+    """
+    if target not in variables:
+        raise ValueError(f"The target {target!r} is not among the variables {list(variables)}.")
+    values = list(dict.fromkeys([target, *variables]))
+    forecaster = VectorArima(Arima.grid(ps, ds, qs).orders, listed=[values.index(name) for name in variables])
+    study = ForecastStudy.run(traffic_series(spark, source, values).split(), forecaster)
+    scores = study.scores.withColumn("is_best", has_highest_r2(COUNTER, "d", "q", "p"))
+    scores = _deliver(study, scores, Output.of(spark, output_dir, "multivariate_arima_study"))
+    return _arima_table(scores, ("intercept", "ar", "ma"))
+
+
 def _deliver(study: ForecastStudy, scores: DataFrame, output: Output) -> DataFrame:
     """Save each series' best forecast, its errors on both sets and the fits that failed."""
     scores = materialize(scores)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from pathlib import PurePosixPath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +96,30 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a new file of a few bytes."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme of the file system on which Spark would look for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def ship_file(spark: SparkSession, path: str) -> str:
+    """Have every executor fetch a file as it is now. Returns the unique name by which ``SparkFiles`` finds it."""
+    copy = fresh_folder(spark, "shipped") + PurePosixPath(path).suffix
+    if not exists(spark, path):
+        raise FileNotFoundError(f"Input not found: {path}")
+    copier = spark._jvm.org.apache.hadoop.fs.FileUtil
+    copier.copy(*_locate(spark, path), *_locate(spark, copy), False, spark._jsc.hadoopConfiguration())
+    spark.sparkContext.addFile(copy)
+    return PurePosixPath(copy).name
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new, uniquely named path in the shared folder, which is removed again when the block ends."""

@@ -13,6 +13,7 @@ from tabwright.operators.forecasting.arima_model import Order
 from tabwright.operators.forecasting.autoregression import VectorAutoregression
 from tabwright.operators.forecasting.smoothing import ExponentialSmoothing
 from tabwright.operators.forecasting.study import ForecastStudy
+from tabwright.operators.forecasting.vector_arima import VectorArima
 from tabwright.operators.forecasting.windows import WindowLearner
 from tabwright.operators.series.frame import Series
 from tabwright.operators.series.stationarity import dickey_fuller, p_value
@@ -25,6 +26,7 @@ FORECASTERS = {
     "smoothing": ExponentialSmoothing(alpha_pcts=[30], season=12),
     "arima": Arima([Order(1, 0, 1), Order(2, 1, 2), Order(1, 2, 0), Order(1, 0, 1, 1, 1)], season=12),
     "autoregression": VectorAutoregression([1, 3]),
+    "vector_arima": VectorArima([Order(1, 0, 1), Order(2, 1, 2), Order(1, 2, 0), Order(0, 1, 1)]),
 }
 
 
