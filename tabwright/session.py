@@ -17,6 +17,11 @@ RECOMMENDED_SETTINGS = {
     # The JVM does not compile methods above 8000 bytes; wide rows run faster in split methods.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream's state stays on disk, and a batch checkpoints only the keys that it changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,6 +1,6 @@
 """Tables kept current from feeds.
 
-No row is ever too late, so there is no watermark, and state would grow without end. Instead each batch is
-stored in a log by period, and the periods that it touches are rebuilt from the log. Both writes replace
-whole partitions, so a batch that is run again after a failure changes nothing.
+No row is ever too late, so there is no watermark. The counter tables keep their messages in Spark's keyed state and
+append only the rows that a batch revises. That state grows with the history, so on a cluster it belongs in RocksDB,
+as in the recommended session settings. A batch that is run again after a failure changes nothing.
 """

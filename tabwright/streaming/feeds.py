@@ -16,9 +16,9 @@ from tabwright.sources.origin import origin_of
 from tabwright.sources.output import Output
 from tabwright.sources.tables import SCHEMAS, load, table_path
 
-PERIOD, BUCKET = "period", "bucket"
-_PARTITION_TYPES = {PERIOD: "date", BUCKET: "int"}
-_MAX_CELLS = 1_000_000
+PERIOD = "period"
+# There are fewer dates than this up to the year 9999.
+_MAX_CELLS = 4_000_000
 _ARCHIVE = "archive.parquet"
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -50,38 +50,39 @@ def stream_table(spark: SparkSession, source: str, name: str, arrival: str, outp
 def drain(stream: DataFrame, handle: BatchHandler, output: Output) -> None:
     """Handle all that has arrived and stop. The next call with the same ``output`` goes on from there."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", output.path("progress"))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    writer.outputMode("update").trigger(availableNow=True).start().awaitTermination()
 
 
 @dataclass(frozen=True)
 class CellTable:
-    """A Parquet table of the given ``columns`` with a folder per cell, which is a value of the ``partitions``."""
+    """A Parquet table of the given ``columns`` with a folder per cell, which is a value of the date ``period``."""
 
     output: Output
     name: str
     columns: str
-    partitions: Sequence[str] = (PERIOD,)
 
     def cells_of(self, df: DataFrame) -> list[Row]:
         """The cells for which ``df`` has rows."""
-        return sorted(collect_bounded(df.select(*self.partitions).distinct(), _MAX_CELLS, "partitions in one batch"))
+        return sorted(collect_bounded(df.select(PERIOD).distinct(), _MAX_CELLS, "dates"))
+
+    def append(self, df: DataFrame) -> None:
+        """Add rows to their cells. A large cell's share is split into even files."""
+        df.hint("rebalance", PERIOD).write.partitionBy(PERIOD).parquet(self.output.path(self.name), mode="append")
 
     def replace(self, df: DataFrame) -> None:
-        """Overwrite the cells for which ``df`` has rows, and no others. A large cell is split into even files."""
-        self._overwrite(df.hint("rebalance", *self.partitions), self.partitions)
+        """Overwrite the cells for which ``df`` has rows, and no others."""
+        self._overwrite(df.hint("rebalance", PERIOD), [PERIOD])
 
     def log(self, df: DataFrame, batch_id: int) -> list[Row]:
         """Store one batch under its number, and return the cells that it touches."""
-        self._overwrite(df.selectExpr("*", f"{batch_id}L AS batch_id"), [*self.partitions, "batch_id"])
+        self._overwrite(df.selectExpr("*", f"{batch_id}L AS batch_id"), [PERIOD, "batch_id"])
         return self.cells_of(df)
 
     def read(self, cells: Sequence[Sequence] | None = None) -> DataFrame:
-        """The whole table, or some cells without listing the others. ``*`` in a cell stands for any value."""
-        spark = self.output.spark
-        path = self.output.path(self.name)
-        schema = ", ".join([self.columns, *(f"{name} {_PARTITION_TYPES[name]}" for name in self.partitions)])
-        wanted = [[path, *map("{}={}".format, self.partitions, cell)] for cell in ([()] if cells is None else cells)]
-        folders = [folder for folder in map("/".join, wanted) if exists(spark, folder)]
+        """The whole table, or some cells without listing the others."""
+        spark, path, schema = self.output.spark, self.output.path(self.name), f"{self.columns}, {PERIOD} date"
+        wanted = [path] if cells is None else [f"{path}/{PERIOD}={period}" for (period,) in cells]
+        folders = [folder for folder in wanted if exists(spark, folder)]
         if not folders:
             return small_table(spark, [], schema)
         return spark.read.schema(schema).option("basePath", path).parquet(*folders).drop("batch_id")

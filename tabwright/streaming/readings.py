@@ -2,232 +2,221 @@
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tabwright.functions.times import period_start
-from tabwright.operators.series.frame import Series, latest_versions
+from tabwright.operators.series.frame import Series
 from tabwright.plans.datasets import COUNTER, COUNTS, TOTAL
-from tabwright.runtime import run_concurrently
+from tabwright.runtime import map_concurrently
+from tabwright.sources.files import scratch_folder
 from tabwright.sources.output import Output
-from tabwright.sources.tables import SCHEMAS
-from tabwright.streaming.feeds import BUCKET, PERIOD, CellTable, drain, stream_table
+from tabwright.streaming.changelog import ChangeLog
+from tabwright.streaming.feeds import PERIOD, drain, stream_table
+from tabwright.streaming.state import latest_messages, revised_days
 
-CELL_ROWS = 1_000_000
-_CELL = (PERIOD, BUCKET)
-_INTERVAL = (*_CELL, *COUNTER, "ts")
+COMPACT_EVERY = 64
+_DAY = [*COUNTER, PERIOD]
+_INTERVAL = "counter_id long, ts timestamp_ntz"
 _LAYOUT = "layout.json"
 
 
 class ReadingsView(ABC):
-    """A stored table that follows from the messages so far.
+    """A stored table of ``keys`` and ``values`` that follows from the messages so far.
 
-    It is cut into cells by ``period`` of ``ts`` and by ``buckets`` of counters, and a batch rewrites only the cells
-    that it changes. By default the first batch sets as many buckets as keep its cells at ``CELL_ROWS`` messages.
+    A batch appends the rows that it revises; one that no longer ``exists`` is stored as such. Every ``compact_every``
+    batches, the days that at least a quarter as many batches have touched are merged.
     """
 
     name: str
-    columns: str
-    message_columns: str
-
-    def __init__(self, output: Output, period: str = "day", buckets: int | None = None):
-        if period not in ("day", "week", "month"):
-            raise ValueError(f"Cannot partition by {period!r}.")
-        if output.has(_LAYOUT):
-            layout = output.read_report(_LAYOUT)
-            buckets = buckets or layout["buckets"]
-            if layout != {"period": period, "buckets": buckets}:
-                raise ValueError(f"{output.folder} is laid out as {layout}; another layout needs a new folder.")
-        self.output, self.period, self.buckets = output, period, buckets
-        self.messages = CellTable(output, "messages", self.message_columns, _CELL)
-        self.table = CellTable(output, self.name, self.columns, _CELL)
-
-    def follow(self, stream: DataFrame) -> DataFrame:
+    keys: str
+    values: str
+    exists: str = "true"
+    resolve: Callable[[DataFrame], DataFrame] = staticmethod(revised_days)
+
+    def __init__(self, output: Output, compact_every: int = COMPACT_EVERY):
+        layout = {"name": self.name, "keys": self.keys, "values": self.values}
+        if not output.has(_LAYOUT):
+            output.report(_LAYOUT, layout)
+        elif (stored := output.read_report(_LAYOUT)) != layout:
+            raise ValueError(f"{output.folder} is laid out as {stored}; another layout needs a new folder.")
+        self.output, self.compact_every = output, compact_every
+        self.table = ChangeLog(output, self.name, self.keys, self.values)
+        self.logs = [self.table]
+
+    def follow(self, messages: DataFrame) -> DataFrame:
         """Take in what a stream of messages has delivered since the last call, and return the current table."""
-        drain(stream, self.absorb, self.output)
+        drain(self.resolve(messages), self.absorb, self.output)
         return self.current()
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch into the stored messages and bring the table up to date.
-
-        The merged cells are saved under the batch's number before any is overwritten, so a retry loses nothing.
-        """
-        if batch.isEmpty():
-            return
-        placed = self._placed(batch)
-        cells = self.messages.cells_of(placed)
-
-        def merge() -> DataFrame:
-            stored = self.messages.read(cells)
-            return self.compact(stored.unionByName(placed.select(stored.columns)))
-
-        merged = replace(self.output, origin=f"batch-{batch_id}").stage("pending.parquet", merge)
-        run_concurrently(
-            self.output.spark,
-            lambda: self.messages.replace(merged),
-            lambda: self.table.replace(self.rebuild(merged, cells)),
-        )
+        """Store what one batch of resolved messages changes."""
+        spark = self.output.spark
+        if batch_id and batch_id % self.compact_every == 0:
+            map_concurrently(spark, lambda log: log.compact(batch_id - 1, max(self.compact_every // 4, 2)), self.logs)
+        with scratch_folder(spark, "batch") as folder:
+            # The state must move on only once, and the stream's own session plans without adapting to sizes.
+            scratch = Output(spark, folder)
+            changes = self.changes(scratch.keep("revised.parquet", batch), scratch)
+            map_concurrently(spark, lambda log: log.append(changes[log], batch_id), changes)
 
     def current(self) -> DataFrame:
         """The table as it stands."""
-        return self.table.read().drop(*_CELL)
+        return self.table.read().where(self.exists).drop(PERIOD)
 
     @abstractmethod
-    def compact(self, messages: DataFrame) -> DataFrame:
-        """As few of the messages as the table needs, now and after any later message."""
-
-    @abstractmethod
-    def rebuild(self, messages: DataFrame, cells: Sequence[Row]) -> DataFrame:
-        """The new rows of every cell that changes, given the compacted messages of the touched ``cells``."""
-
-    def _placed(self, batch: DataFrame) -> DataFrame:
-        dated = batch.withColumn(PERIOD, period_start(F.col("ts"), self.period).cast("date"))
-        if not self.output.has(_LAYOUT):
-            busiest = dated.groupBy(PERIOD).count().agg(F.max("count"))
-            self.buckets = self.buckets or math.ceil(busiest.first()[0] / CELL_ROWS)
-            self.output.report(_LAYOUT, {"period": self.period, "buckets": self.buckets})
-        return dated.withColumn(BUCKET, F.pmod(F.hash(*COUNTER), F.lit(self.buckets)))
+    def changes(self, revised: DataFrame, scratch: Output) -> Mapping[ChangeLog, DataFrame]:
+        """The rows that a batch adds to each log. What is kept in ``scratch`` goes when the batch ends."""
 
 
 class CurrentReadings(ReadingsView):
     """The latest message of each counter and interval, and how many different ones there were."""
 
-    name = "readings"
-    columns = "counter_id long, ts timestamp_ntz, reading_id long, received_at timestamp_ntz, " + ", ".join(
-        f"{name} long" for name in (*COUNTS, "n_versions")
-    )
-    message_columns = SCHEMAS["counter_readings"]
+    name, keys = "readings", _INTERVAL
+    values = ", ".join(["reading_id long, received_at timestamp_ntz", *(f"{n} long" for n in (*COUNTS, "n_versions"))])
+    resolve = staticmethod(latest_messages)
 
-    def compact(self, messages: DataFrame) -> DataFrame:
-        return messages.distinct()
+    def changes(self, revised: DataFrame, scratch: Output) -> Mapping[ChangeLog, DataFrame]:
+        return {self.table: revised}
 
-    def rebuild(self, messages: DataFrame, cells: Sequence[Row]) -> DataFrame:
-        latest = [F.max_by(name, "reading_id").alias(name) for name in ("reading_id", "received_at", *COUNTS)]
-        return messages.groupBy(*_INTERVAL).agg(*latest, F.count_distinct("reading_id").alias("n_versions"))
 
+class HourlyTotals(ReadingsView):
+    """The number, sum and mean of each counter's totals per clock hour."""
 
-class _TotalsView(ReadingsView):
-    """A summary of the current totals. Rows with ``n`` = 0 are stored, so that withdrawn values get overwritten."""
+    name, keys = "hourly", "counter_id long, hour_start timestamp_ntz"
+    values, exists = "n long, total_sum long, total_mean double", "n > 0"
 
-    message_columns = "counter_id long, ts timestamp_ntz, reading_id long, total long"
+    def changes(self, revised: DataFrame, scratch: Output) -> Mapping[ChangeLog, DataFrame]:
+        hours = revised.groupBy(*_DAY, period_start(F.col("ts"), "hour").alias("hour_start"))
+        figures = ["count(total) AS n", "sum(total) AS total_sum", "avg(total) AS total_mean", "any(changed) AS stale"]
+        return {self.table: hours.agg(*map(F.expr, figures)).where("stale")}
 
-    def current(self) -> DataFrame:
-        return super().current().where("n > 0")
 
-    def compact(self, messages: DataFrame) -> DataFrame:
-        """The latest total of each interval, even if it is null."""
-        return latest_versions(messages, _INTERVAL, "reading_id")
+class _SlidingView(ReadingsView):
+    """A table in which a total bears on the ``reach`` values after it, however many days later they come.
 
+    Beside it lie the current totals, and how many of them each counter has per day. Those counts give every value its
+    position in its series, and tell which other days a batch has to read.
+    """
 
-class HourlyTotals(_TotalsView):
-    """The number, sum and mean of each counter's totals per clock hour."""
+    def __init__(self, output: Output, reach: int, compact_every: int = COMPACT_EVERY):
+        super().__init__(output, compact_every)
+        self.reach = reach
+        self.totals = ChangeLog(output, "totals", _INTERVAL, "total long")
+        self.days = ChangeLog(output, "days", "counter_id long", "n_values long")
+        self.logs += [self.totals, self.days]
 
-    name = "hourly"
-    columns = "counter_id long, hour_start timestamp_ntz, n long, total_sum long, total_mean double"
+    @abstractmethod
+    def over_window(self, window: WindowSpec) -> dict[str, Column]:
+        """Columns over ranges of positions that go back at most ``reach``. Null totals may lie within them."""
 
-    def rebuild(self, messages: DataFrame, cells: Sequence[Row]) -> DataFrame:
-        hours = messages.groupBy(*_CELL, *COUNTER, period_start(F.col("ts"), "hour").alias("hour_start"))
-        return hours.agg(
-            F.count("total").alias("n"), F.sum("total").alias("total_sum"), F.avg("total").alias("total_mean")
-        )
+    @abstractmethod
+    def revise(self, rows: DataFrame) -> DataFrame:
+        """The table's new rows, from whole days of values with those columns and whether they are ``stale``."""
 
+    def changes(self, revised: DataFrame, scratch: Output) -> Mapping[ChangeLog, DataFrame]:
+        counts = revised.groupBy(*_DAY).agg(F.count("total").alias("n_values"))
+        days = scratch.keep("days.parquet", self._days_in_reach(counts))
+        around = days.where("NOT touched")
+        context = self.totals.read(self.totals.files.cells_of(around)).join(around, _DAY, "semi")
+        rows = revised.unionByName(context.withColumn("changed", F.lit(False))).join(days, _DAY)
+        # A withdrawn value shares the position of the next one, which is the first that its going affects.
+        earlier = Window.partitionBy(*_DAY).orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+        rows = rows.withColumn("row_index", F.col("start") + F.count("total").over(earlier))
 
-class OneStepErrors(_TotalsView):
-    """Each counter's daily errors of forecasting every total by the one before it.
+        def slide(window: WindowSpec) -> dict[str, Column]:
+            return {"stale": F.max("changed").over(window.rangeBetween(-self.reach, 0)), **self.over_window(window)}
 
-    A day's first error depends on an earlier day. So each day is first summarised on its own, with its
-    first and last total; the days of the touched buckets are then linked through these summaries. Besides
-    the touched days, only each counter's next day with a value can change.
-    """
+        series = Series(rows.withColumn("n", F.col("row_index") + self.reach + 1), COUNTER, TOTAL)
+        table = self.revise(series.with_window(slide, self.reach).rows)
+        return {self.table: table, self.totals: revised.where("changed"), self.days: counts}
+
+    def _days_in_reach(self, counts: DataFrame) -> DataFrame:
+        """The ``touched`` days and those with a value within reach of one, each with the position of its ``start``."""
+        stored = self.days.read().join(counts, list(COUNTER), "semi").withColumn("touched", F.lit(False))
+        days = stored.unionByName(counts.withColumn("touched", F.lit(True))).groupBy(*_DAY)
+        days = days.agg(F.max_by("n_values", "touched").alias("n_values"), F.max("touched").alias("touched"))
+        # A counter has one row per calendar day, so these windows are small however many messages it sends.
+        forwards, backwards = (Window.partitionBy(*COUNTER).orderBy(order(PERIOD)) for order in (F.asc, F.desc))
+        days = days.withColumn("end", F.sum("n_values").over(forwards)).withColumn("start", F.expr("end - n_values"))
+        since = F.col("start") - F.max(F.expr("IF(touched, end, NULL)")).over(forwards)
+        until = F.min(F.expr("IF(touched, start, NULL)")).over(backwards) - F.col("end")
+        near = days.withColumn("gap", F.least(since, until)).where(f"touched OR n_values > 0 AND gap < {self.reach}")
+        return near.select(*_DAY, "touched", "start")
+
+
+class RollingMeans(_SlidingView):
+    """Every current total with its trailing mean over each of some ``lengths``, null until that window is full."""
+
+    name, keys, exists = "smoothed", _INTERVAL, "total IS NOT NULL"
+
+    def __init__(self, output: Output, lengths: Sequence[int], compact_every: int = COMPACT_EVERY):
+        if min(lengths, default=0) < 1:
+            raise ValueError("There must be a window, and each needs at least one value.")
+        self.lengths = list(dict.fromkeys(lengths))
+        self.values = ", ".join(["total long", *(f"smooth_{length} double" for length in self.lengths)])
+        super().__init__(output, max(lengths) - 1, compact_every)
+
+    def over_window(self, window: WindowSpec) -> dict[str, Column]:
+        means = {length: F.avg("total").over(window.rangeBetween(1 - length, 0)) for length in self.lengths}
+        return {f"smooth_{length}": F.when(F.col("row_index") >= length - 1, mean) for length, mean in means.items()}
+
+    def revise(self, rows: DataFrame) -> DataFrame:
+        return rows.where("changed OR stale AND total IS NOT NULL")
+
+
+class OneStepErrors(_SlidingView):
+    """Each counter's daily errors of forecasting every total by the one before it."""
 
-    name = "errors"
-    columns = "counter_id long, reading_date date, n long, mae double, rmse double, max_abs_error long"
-
-    _DAY = (*_CELL, *COUNTER, "reading_date")
-    _SUMMARY = "first_total long, last_total long, n_errors long, sizes double, squares double, largest long"
-
-    def rebuild(self, messages: DataFrame, cells: Sequence[Row]) -> DataFrame:
-        days = CellTable(self.output, "days", f"counter_id long, reading_date date, {self._SUMMARY}", _CELL)
-        days.replace(self._summarise_days(messages))
-        history = days.read([("*", bucket) for bucket in sorted({cell[BUCKET] for cell in cells})])
-        touched = days.read(cells).select(*self._DAY, F.lit(True).alias("touched"))
-        # A counter has one summary per calendar day, so this window is small however many messages it sends.
-        earlier = Window.partitionBy(*COUNTER).orderBy("reading_date").rowsBetween(Window.unboundedPreceding, -1)
-        overnight = F.abs(F.col("first_total") - F.last("last_total", ignorenulls=True).over(earlier))
-        passes_on = F.coalesce("touched", F.when(F.col("last_total").isNotNull(), False))
-        changed = F.col("touched") | F.last(passes_on, ignorenulls=True).over(earlier)
-        linked = history.join(touched, list(self._DAY), "left")
-        linked = linked.withColumns({"overnight": overnight, "changed": changed})
-        linked = linked.join(linked.where("changed").select(*_CELL).distinct(), list(_CELL), "semi")
-        return linked.withColumn("n", F.expr("n_errors + int(overnight IS NOT NULL)")).selectExpr(
-            *self._DAY,
-            "n",
-            "try_divide(sizes + coalesce(overnight, 0), n) AS mae",
-            "sqrt(try_divide(squares + pow(coalesce(overnight, 0), 2), n)) AS rmse",
-            "greatest(largest, overnight) AS max_abs_error",
-        )
-
-    def _summarise_days(self, messages: DataFrame) -> DataFrame:
-        totals = messages.withColumn("reading_date", F.col("ts").cast("date"))
-        series = Series.of(totals, self._DAY, TOTAL)
-        errors = series.with_window(lambda window: {"error": F.abs(F.col("total") - F.lag("total").over(window))}, 1)
-        withdrawn = totals.where("total IS NULL").select(*self._DAY)
-        days = errors.rows.unionByName(withdrawn, allowMissingColumns=True).groupBy(*self._DAY)
-        return days.agg(
-            F.expr("max(IF(row_index = 0, total, NULL)) AS first_total"),
-            F.expr("max(IF(row_index = n - 1, total, NULL)) AS last_total"),
-            F.expr("count(error) AS n_errors"),
-            F.expr("coalesce(sum(double(error)), 0) AS sizes"),
-            F.expr("coalesce(sum(pow(error, 2)), 0) AS squares"),
-            F.expr("max(error) AS largest"),
-        )
+    name, keys = "errors", "counter_id long, reading_date date"
+    values, exists = "n long, mae double, rmse double, max_abs_error long", "n > 0"
+
+    def __init__(self, output: Output, compact_every: int = COMPACT_EVERY):
+        super().__init__(output, 1, compact_every)
+
+    def over_window(self, window: WindowSpec) -> dict[str, Column]:
+        return {"error": F.abs(F.col("total") - F.max("total").over(window.rangeBetween(-1, -1)))}
+
+    def revise(self, rows: DataFrame) -> DataFrame:
+        figures = ["count(error) AS n", "avg(error) AS mae", "sqrt(avg(pow(error, 2))) AS rmse"]
+        figures += ["max(error) AS max_abs_error", "any(changed OR stale AND total IS NOT NULL) AS stale"]
+        return rows.groupBy(*_DAY, F.col(PERIOD).alias("reading_date")).agg(*map(F.expr, figures)).where("stale")
 
 
 def stream_upsert_readings(
-    spark: SparkSession,
-    source: str,
-    output_dir: str | None = None,
-    *,
-    batches: int = 3,
-    period: str = "day",
-    buckets: int | None = None,
+    spark: SparkSession, source: str, output_dir: str | None = None, *, batches: int = 3
 ) -> DataFrame:
     """Keep a clean series table current from the feed, merging late rows, corrections and repeated deliveries."""
-    view = CurrentReadings(Output.of(spark, output_dir, "stream_upsert_readings"), period, buckets)
-    return _backfill(view, source, batches)
+    return _backfill(CurrentReadings(Output.of(spark, output_dir, "stream_upsert_readings")), source, batches)
 
 
 def stream_hourly_totals(
-    spark: SparkSession,
-    source: str,
-    output_dir: str | None = None,
-    *,
-    batches: int = 3,
-    period: str = "day",
-    buckets: int | None = None,
+    spark: SparkSession, source: str, output_dir: str | None = None, *, batches: int = 3
 ) -> DataFrame:
     """Keep hourly sums per counter current from the feed, revising hours when late rows or corrections come."""
-    view = HourlyTotals(Output.of(spark, output_dir, "stream_hourly_totals"), period, buckets)
-    return _backfill(view, source, batches)
+    return _backfill(HourlyTotals(Output.of(spark, output_dir, "stream_hourly_totals")), source, batches)
 
 
-def stream_one_step_errors(
+def stream_rolling_means(
     spark: SparkSession,
     source: str,
     output_dir: str | None = None,
     *,
+    lengths: Sequence[int] = (25, 50),
     batches: int = 3,
-    period: str = "day",
-    buckets: int | None = None,
+) -> DataFrame:
+    """Keep every counter's trailing means current from the feed, revising the windows that a late row shifts."""
+    return _backfill(RollingMeans(Output.of(spark, output_dir, "stream_rolling_means"), lengths), source, batches)
+
+
+def stream_one_step_errors(
+    spark: SparkSession, source: str, output_dir: str | None = None, *, batches: int = 3
 ) -> DataFrame:
     """Monitor the feed by the daily errors of the previous-value forecast, revised as late rows come."""
-    view = OneStepErrors(Output.of(spark, output_dir, "stream_one_step_errors"), period, buckets)
-    return _backfill(view, source, batches)
+    return _backfill(OneStepErrors(Output.of(spark, output_dir, "stream_one_step_errors")), source, batches)
 
 
 def _backfill(view: ReadingsView, source: str, batches: int) -> DataFrame:

@@ -2,15 +2,19 @@
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabwright.sources.output import Output
 from tabwright.sources.tables import SCHEMAS
-from tabwright.streaming.feeds import drain, read_feed
+from tabwright.streaming.changelog import ChangeLog
+from tabwright.streaming.feeds import CellTable, drain, read_feed
 from tabwright.streaming.flights import stream_daily_flight_quality, stream_score_cancellations
-from tabwright.streaming.readings import CurrentReadings, HourlyTotals, OneStepErrors
+from tabwright.streaming.readings import CurrentReadings, HourlyTotals, OneStepErrors, RollingMeans
+from tests.brute_force import series_by_counter
 
 
 def day(number: int) -> dt.datetime:
@@ -44,15 +48,17 @@ def test_a_batch_that_fails_after_its_writes_is_repeated_without_harm(deliver, o
         raise RuntimeError("made up for the test")
 
     with pytest.raises(StreamingQueryException):
-        drain(feed, fail_at_the_end, output)
+        drain(view.resolve(feed), fail_at_the_end, output)
     rows = CurrentReadings(output).follow(feed).select("ts", "total", "n_versions")
     assert sorted(rows.collect()) == [(day(1), 50, 2), (day(2), 60, 1)]
 
 
 def test_corrections_replace_and_withdraw_hourly_values(deliver, output):
-    view = HourlyTotals(output)
+    view = HourlyTotals(output, compact_every=2)
     assert view.follow(deliver((1, day(1), 10), (2, day(2), 20))).count() == 2
     assert view.follow(deliver((3, day(1), None), (4, day(2), 25))).collect() == [(1, day(2), 1, 25, 25.0)]
+    assert view.follow(deliver((2, day(2), 20))).collect() == [(1, day(2), 1, 25, 25.0)]
+    assert view.table.files.read().count() == 2
 
 
 def test_a_late_or_withdrawn_value_changes_its_successors_error(deliver, output):
@@ -72,22 +78,40 @@ def test_a_job_on_a_folder_picks_up_files_that_land_later(spark, table, tmp_path
         assert (profile.n, profile.cancelled_share) == (flight_id, 1 / flight_id)
 
 
-def test_a_late_message_rewrites_only_its_own_bucket_and_leaves_a_compact_log(deliver, output, tmp_path):
-    def files() -> set:
-        return {path.relative_to(output.folder).parts for path in (tmp_path / "out").glob("*/period=*/*/*.parquet")}
-
-    view = OneStepErrors(output, buckets=3)
-    view.follow(deliver((1, day(1), 10), (2, day(3), 20), (3, day(4), 50), counters=range(12)))
-    before = files()
-    errors = view.follow(deliver((4, day(1), 15), (4, day(1), 15), (1, day(1), 10)))
-    assert {row.counter_id for row in errors.where("mae = 5").collect()} == {1} and errors.count() == 24
-    rewritten = files() - before
-    assert len({bucket for _, _, bucket, _ in before}) == 3 and len({bucket for _, _, bucket, _ in rewritten}) == 1
-    days = sorted((name, int(period[-2:])) for name, period, _, _ in rewritten)
-    assert days == [("days", 1), ("errors", 1), ("errors", 3), ("messages", 1)]
-    assert len(files()) == len(before) and view.messages.read().count() == 36
+def test_rolling_means_equal_the_batch_result_and_a_batch_writes_only_what_it_revises(deliver, output, tmp_path):
+    def written(*messages, counters=(1,)) -> int:
+        """Follow with a new view, as after a restart, and count the versions that this adds."""
+        view = RollingMeans(output, [2, 5])
+        n_versions = view.table.files.read().count()
+        found = view.follow(deliver(*messages, counters=counters)).toPandas().sort_values(["counter_id", "ts"])
+        totals = [rows.total for rows in series_by_counter(pd.read_parquet(tmp_path / "feed")).values()]
+        expected = pd.concat(pd.concat([own, own.rolling(2).mean(), own.rolling(5).mean()], axis=1) for own in totals)
+        np.testing.assert_allclose(found[["total", "smooth_2", "smooth_5"]], expected)
+        assert found.ts.tolist() == expected.index.tolist()
+        return view.table.files.read().count() - n_versions
+
+    busy = [day(number) + dt.timedelta(minutes=15 * step) for number in (1, 20) for step in range(96)]
+    times = [*busy, day(4), day(9), day(15)]
+    assert written(*((10, ts, place**2 % 31) for place, ts in enumerate(times)), counters=(1, 2, 3)) == 3 * len(times)
+    # Withdrawing a day's only value shifts four windows on two later days. Repeats and outdated messages do nothing.
+    assert written((11, day(9), None), (10, busy[0], 0), (9, busy[1], 99)) == 1 + 5
+    assert written((12, busy[94], 7), (1, day(21) - dt.timedelta(minutes=20), 3), (10, day(9), 5)) == 5 + 2
     with pytest.raises(ValueError, match="laid out"):
-        OneStepErrors(output, buckets=4)
+        RollingMeans(output, [2, 6])
+
+
+def test_compaction_keeps_one_version_of_busy_days_and_survives_a_failure(table, output, monkeypatch):
+    log, first, second = ChangeLog(output, "log", "key long", "value long"), day(1).date(), day(2).date()
+    for revision, rows in enumerate([[(first, 1, 10), (first, 2, 20), (second, 1, 30)], [(first, 1, None)]]):
+        log.append(table(rows, "period date, key long, value long"), revision)
+    expected, overwrite = [(first, 1, None), (first, 2, 20), (second, 1, 30)], CellTable.replace
+    with monkeypatch.context() as patch:
+        # An overwrite that loses a row is made up to stand for one that is cut short.
+        patch.setattr(CellTable, "replace", lambda files, rows: overwrite(files, rows.where("key = 1")))
+        log.compact(1, min_revisions=2)
+    log.compact(1, min_revisions=2)
+    assert sorted(log.read().collect()) == expected
+    assert sorted(log.files.read().select("period", "revision").collect()) == [(first, 1), (first, 1), (second, 0)]
 
 
 def test_a_stream_refuses_to_resume_from_a_changed_archive(spark, table, tmp_path):
