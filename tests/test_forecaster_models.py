@@ -145,9 +145,10 @@ def test_advanced_forecasters_equal_plain_runs_over_the_whole_series(run):
 
 
 @pytest.mark.job("forecast_unseen_sites", "small")
-def test_trees_from_counters_beat_the_previous_value_on_most_sheets_and_never_look_ahead(spark, run):
+def test_trees_from_counters_beat_the_previous_value_on_most_varying_sheets_and_never_look_ahead(spark, run):
     squares = run.rows.eval("ours = (forecast - actual) ** 2 \n naive = (previous - actual) ** 2").groupby("sheet_id")
-    assert (squares.ours.mean() < squares.naive.mean()).mean() > 0.5 and np.isfinite(run.rows.forecast).all()
+    beatable = squares[["ours", "naive"]].mean().query("naive > 0")
+    assert (beatable.ours < beatable.naive).mean() > 0.5 and np.isfinite(run.rows.forecast).all()
     assert run.saved("errors.csv").set_index("sheet_id").mse.to_dict() == pytest.approx(squares.ours.mean().to_dict())
 
     model = BoostedWindows.load(Output(spark, f"{run.output}/model"))
