@@ -21,8 +21,8 @@ from tabwright.llm.frames import corpus_bytes, parts_for, stage
 from tabwright.llm.words import Words, ngram_hashes
 
 BLOCK_BYTES = 16 << 20
-LEAKS_TYPE = "array<struct<item_id: bigint, distance: int, end_word: bigint>>"
-_LEAK = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "end_word": pa.int64()})
+LEAKS_TYPE = "array<struct<item_id: bigint, distance: int, end_word: bigint, n_words: bigint>>"
+_LEAK = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "end_word": pa.int64(), "n_words": pa.int64()})
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _KEY_WORDS = 4
 _SIEVE_BITS = 22
@@ -35,7 +35,8 @@ def find_leaks(
 
     ``items`` has an ``item_id`` and a ``text``. Words are runs of letters and digits in lower case, or single Chinese
     and Japanese characters. An item of n words may have ``error_rate * n`` of them inserted, dropped or replaced.
-    Items under ``min_words``, null and empty ones included, would occur by chance and match nothing.
+    Items under ``min_words`` must occur unchanged. Very short ones do so by chance, so each leak has its item's
+    ``n_words`` for the caller to judge by. Null items and those without a word match nothing.
 
     The items are broadcast in blocks of about ``block_bytes``, with one scan of the documents per block. Every row
     stays and its whole text alone decides; null and empty texts have no leaks, and neither has any text if there
@@ -81,10 +82,11 @@ class _PieceIndex:
 
     def __init__(self, items: pa.Table, error_rate: float, min_words: int) -> None:
         self.item_ids, self.items = items["item_id"].to_pylist(), _words(items["text"].combine_chunks())
-        self.budgets = np.floor(self.items.counts * error_rate + 1e-9).astype(np.int64)
-        n_pieces = np.where(self.items.counts >= min_words, self.budgets + 1, 0)
+        self.n_words = self.items.counts
+        self.budgets = np.floor(self.n_words * error_rate + 1e-9).astype(np.int64) * (self.n_words >= min_words)
+        n_pieces = np.where(self.n_words > 0, self.budgets + 1, 0)
         owners, serials = np.repeat(np.arange(len(n_pieces)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
-        starts, ends = (self.items.counts[owners] * (serials + side) // n_pieces[owners] for side in (0, 1))
+        starts, ends = (self.n_words[owners] * (serials + side) // n_pieces[owners] for side in (0, 1))
 
         key_words, keys = np.minimum(ends - starts, _KEY_WORDS), np.zeros(len(owners), np.uint64)
         self.key_sizes = np.unique(key_words).tolist()
@@ -109,7 +111,7 @@ class _PieceIndex:
             text = words.hashes[words.offsets[row] : words.offsets[row + 1]]
             distance, end = self._verify(item, text, sorted(places))
             if distance <= self.budgets[item]:
-                leaks[row].append((self.item_ids[item], distance, end))
+                leaks[row].append((self.item_ids[item], distance, end, self.n_words[item]))
         return pa.array(leaks, pa.list_(_LEAK))
 
     def _exact_hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:

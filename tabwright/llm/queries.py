@@ -54,16 +54,20 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
-    """Flag the documents that contain a benchmark item, and name the closest item with its distance in words."""
+def benchmark_leaks(spark: SparkSession, source: str, telling_words: int = 1) -> DataFrame:
+    """Flag the documents that contain a benchmark item, and name the closest item with its distance in words.
+
+    Items of any length are searched and counted. A document is flagged if its longest has ``telling_words``.
+    """
     closest = F.array_min(F.transform("leaks", lambda leak: F.struct(leak.distance, leak.item_id)))
     closest = closest.cast("struct<distance: int, item_id: bigint>")
     return find_leaks(load(spark, source, "documents"), load(spark, source, "benchmark")).select(
         "doc_id",
-        (F.size("leaks") > 0).alias("contaminated"),
+        F.exists("leaks", lambda leak: leak.n_words >= telling_words).alias("contaminated"),
         F.size("leaks").cast("long").alias("n_items"),
         closest.item_id.alias("item_id"),
         closest.distance.alias("distance"),
+        F.array_max("leaks.n_words").alias("longest_item_words"),
     )
 
 

@@ -31,22 +31,23 @@ def test_the_bit_parallel_distance_equals_the_matrix(pattern, text):
 @pytest.mark.parametrize(("error_rate", "block_bytes"), [(0.2, 1 << 20), (0.4, 700)])
 def test_leaks_equal_brute_force(table, documents, error_rate, block_bytes):
     rng = random.Random(8)
-    items = [prose(rng, n, vocabulary=rng.choice([4, 400])) for n in (8, 10, 14, 15, 25, 70)]
+    items = [prose(rng, n, vocabulary=rng.choice([4, 400])) for n in (7, 8, 10, 14, 15, 25, 70)]
     texts = [
         prose(rng, rng.randrange(9), 4)
         + edited(rng, item, rng.randrange(len(item) // 2))
         + prose(rng, rng.randrange(9))
         for item in items * 12
     ]
-    texts += [prose(rng, 40), prose(rng, 3000) + items[2], items[0] + items[1]]
+    texts += [prose(rng, 40), prose(rng, 3000) + items[3], items[0] + items[1] + items[2]]
     rows = [(i, rng.choice([" ", ",\n", " – "]).join(words).upper()) for i, words in enumerate(texts)] + ODD_ROWS
     benchmark = [(i, " ".join(item)) for i, item in enumerate(items)]
     benchmark += [benchmark[0], (90, None), (91, ""), (None, "two words")]
     found = find_leaks(documents(rows), table(benchmark, ITEMS), error_rate, block_bytes=block_bytes).collect()
 
     def leaks(text):
-        alignments = [(i, *by_matrix(item, re.findall(r"\w+", (text or "").lower()))) for i, item in enumerate(items)]
-        return [leak for leak in alignments if leak[1] <= error_rate * len(items[leak[0]])]
+        words, numbered = re.findall(r"\w+", (text or "").lower()), [(None, ["two", "words"]), *enumerate(items)]
+        alignments = [(i, *by_matrix(item, words), len(item)) for i, item in numbered]
+        return [leak for leak in alignments if leak[1] <= (error_rate * leak[3] if leak[3] >= 8 else 0)]
 
     expected = [(doc_id, leaks(text)) for doc_id, text in rows]
     assert 30 < sum(bool(own) for _, own in expected) < len(texts)
