@@ -22,6 +22,7 @@ BLANK_LINE = r"\n[ \t\r]*\n"
 REACH = 200
 MASK = "[REDACTED]"
 _SCOPE_BREAK = -1
+_CHUNK = 512
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,13 @@ def find_secrets(
     Every row stays, and its text alone decides: null and empty texts have no spans, texts of any length are read
     whole, and null or repeated ids change nothing. An empty table stays empty.
     """
-    found = attach(docs, _reported_spans(docs, rules, reach, scope_break))
+    in_order = F.array_sort(F.collect_set(F.struct("start", "rule", "end", "weak")))
+    kinds = F.lit([rule.kind for rule in rules])
+    spans = F.transform(in_order, lambda span: F.struct(kinds[span.rule], span.start, span.end, span.weak))
+
+    only_weak = F.min("weak").over(Window.partitionBy(*IDENTITY, "start", "end"))
+    reported = _reported(docs, rules, reach, scope_break).withColumn("only_weak", only_weak).where("weak = only_weak")
+    found = attach(docs, reported.groupBy(*IDENTITY).agg(spans.cast(SPANS_TYPE).alias("secrets")))
     return found.withColumn("secrets", F.coalesce("secrets", F.array().cast(SPANS_TYPE)))
 
 
@@ -81,37 +88,41 @@ def redact_secrets(
     mask: str = MASK,
 ) -> DataFrame:
     """Put one ``mask`` in place of each stretch of text that :func:`find_secrets` reports. Nothing else changes."""
-    spans = unused_name(docs, "secrets")
-    found = attach(docs, _reported_spans(docs, rules, reach, scope_break).withColumnRenamed("secrets", spans))
-    return found.withColumn("text", _redacted(F.col("text"), F.col(spans), mask)).drop(spans)
+    earlier = Window.partitionBy(*IDENTITY).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    spans = _reported(docs, rules, reach, scope_break).withColumn("covered", F.max("end").over(earlier))
+    gap = F.expr("IF(start <= covered, NULL, struct(coalesce(covered, 0) AS start, start AS end))")
+    rest = F.struct(F.max("end").alias("start"), F.lit(None).cast("long").alias("end"))
+    clear = unused_name(docs, "clear")
+    gaps = spans.groupBy(*IDENTITY).agg(F.array_append(F.array_sort(F.collect_list(gap)), rest).alias(clear))
+    return attach(docs, gaps).withColumn("text", _redacted(F.col("text"), F.col(clear), mask)).drop(clear)
 
 
-def _reported_spans(docs: DataFrame, rules: Sequence[Rule], reach: int, scope_break: str) -> DataFrame:
+def _reported(docs: DataFrame, rules: Sequence[Rule], reach: int, scope_break: str) -> DataFrame:
+    """The strong parts and the linked weak ones, some of them repeatedly."""
     if reach < 1:
         raise ValueError("The reach must be at least one code point.")
     parts = stage(_parts(docs, rules, scope_break), "credential-parts")
-    reported = parts.where(~F.col("weak")).unionByName(_linked(parts.where("weak"), parts, reach))
-    in_order = F.array_sort(F.collect_set(F.struct("start", "rule", "end", "weak")))
-    kinds = F.lit([rule.kind for rule in rules])
-    spans = F.transform(in_order, lambda span: F.struct(kinds[span.rule], span.start, span.end, span.weak))
+    return parts.where(~F.col("weak")).unionByName(_linked(parts.where("weak"), parts, reach))
 
-    only_weak = F.min("weak").over(Window.partitionBy(*IDENTITY, "start", "end"))
-    found = reported.withColumn("only_weak", only_weak).where(F.col("weak") == F.col("only_weak"))
-    return found.groupBy(*IDENTITY).agg(spans.cast(SPANS_TYPE).alias("secrets"))
 
+def _redacted(text: Column, gaps: Column, mask: str) -> Column:
+    """The clear stretches joined by masks.
+
+    Spark finds a code point by counting from a string's start. So the text is cut into chunks once, and each stretch
+    is taken from the few that it spans, which keeps the work in proportion to the text.
+    """
 
-def _redacted(text: Column, spans: Column, mask: str) -> Column:
-    def step(state: Column, span: Column) -> Column:
-        clear = F.substring(text, (state.end + 1).cast("int"), (span.start - state.end).cast("int"))
-        apart = (span.start > state.end) | (state.end == 0)
-        done = F.when(apart, F.concat(state.done, clear, F.lit(mask))).otherwise(state.done)
-        return F.struct(done.alias("done"), F.greatest(state.end, span.end).alias("end"))
+    def joined(chunks: Column) -> Column:
+        def stretch(gap: Column) -> Column:
+            start, end = gap.start.cast("int"), F.coalesce(gap.end, F.size(chunks) * _CHUNK).cast("int")
+            first, last = ((edge / _CHUNK).cast("int") for edge in (start, end))
+            spanned = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+            return F.substring(spanned, start % _CHUNK + 1, end - start)
 
-    def finish(state: Column) -> Column:
-        return F.concat(state.done, F.substr(text, (state.end + 1).cast("int")))
+        return F.array_join(F.transform(gaps, stretch), mask)
 
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("end"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+    chunked = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0))
+    return F.when(gaps.isNotNull(), F.transform(chunked, joined)[0]).otherwise(text)
 
 
 def _parts(docs: DataFrame, rules: Sequence[Rule], scope_break: str) -> DataFrame:

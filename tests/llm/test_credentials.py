@@ -67,3 +67,11 @@ def test_redaction_masks_weak_parts_only_in_company(documents):
 
 def test_an_empty_table_stays_empty(documents):
     assert find_secrets(documents([])).collect() == []
+
+
+def test_twenty_thousand_spans_in_one_text_are_masked(documents):
+    # These commit hashes are made up for the test. The wide characters shift every span against the chunks.
+    lines = [(f"{n:040x}", " 🙂é" * (n % 3) + "\r\n" + "z" * 1500 * (n == 7)) for n in range(20_000)]
+    log = "".join(digest + rest for digest, rest in lines) + "f" * 16
+    (row,) = redact_secrets(documents([(1, log)]), mask="#").collect()
+    assert row.text.split("#") == ["", *(rest for _, rest in lines), ""]
