@@ -23,7 +23,7 @@ from tabwright.llm.frames import IDENTITY, Corpus, stage, tasks_for
 from tabwright.llm.planes import DOCUMENT, PlaneFormat, PlaneReader
 from tabwright.llm.tokens import ID_TYPE, TextEncoder
 from tabwright.operators.ordering import running_sums, sorted_pieces
-from tabwright.sources.files import is_folder
+from tabwright.sources.files import is_folder, qualified
 
 MANIFEST = "manifest.parquet"
 FILE_TOKENS = 1 << 22
@@ -43,6 +43,7 @@ def write_token_files(
     that already has a manifest is refused.
     """
     spark = docs.sparkSession
+    folder = qualified(spark, folder)
     if is_folder(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder} already holds token files.")
     corpus, order = Corpus.of(docs), [F.asc_nulls_last(name) for name in (*IDENTITY, "copy")]
@@ -70,6 +71,7 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """A row per document: ``doc_id``, the ``start`` of its ids in the whole corpus, ``n_tokens`` and the ``ids``."""
+    folder = qualified(spark, folder)
     manifest = spark.read.parquet(f"{folder}/{MANIFEST}")
     n_tokens = manifest.agg(F.sum("n_tokens")).first()[0] or 0
 
