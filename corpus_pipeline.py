@@ -6,24 +6,38 @@ repeated and very long rows get the results that the operators' docstrings state
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.credentials import redact_secrets
 from tabwright.llm.decontamination import find_leaks
-from tabwright.llm.frames import keep_where, stage
+from tabwright.llm.frames import keep_where, stage_result
 from tabwright.llm.jaccard import drop_near_duplicates
 from tabwright.llm.language import LanguageModel
 from tabwright.llm.queries import pack_documents
 from tabwright.sources.tables import load
 
+log = logging.getLogger(__name__)
+
+# A shorter benchmark item, such as "none of these", is a common phrase that says nothing about a document.
+TELLING_WORDS = 4
+
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with; drop texts far from all, or without a letter.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the texts without a letter, and those far from all languages that the ``model`` or the labels teach.
 
-    A document without a label is judged like any other. If none has a label, no language is known and none stays.
+    A document without a label is judged like any other. If no language is known at all, there is nothing to be far
+    from: that is logged, and every text with a letter stays.
     """
-    return keep_where(docs, LanguageModel.fit(docs).identify, ~F.col("rejected"))
+    model = model or LanguageModel.fit(docs)
+    if not model.languages:
+        log.warning("No document teaches a language, so none is dropped for its language.")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_where(docs, model.identify, ~F.col("rejected"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +49,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop the documents that contain an item of the folder's benchmark of ``TELLING_WORDS`` or more.
+
+    Null and empty texts stay.
+    """
     items = load(spark, sf_dir, "benchmark")
-    return keep_where(docs, lambda texts: find_leaks(texts, items), F.size("leaks") == 0)
+    leaks = F.exists("leaks", lambda leak: leak.n_words >= TELLING_WORDS)
+    return keep_where(docs, lambda texts: find_leaks(texts, items), ~leaks)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +82,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next."""
-    docs = load(spark, sf_dir, "documents")
-    for name, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next.
+
+    A stage's own tables, and that of the stage before it, are removed once its result is written.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return load(spark, sf_dir, "documents")
+        name, step = STAGES[n_stages - 1]
+        return stage_result(lambda: step(spark, after(n_stages - 1), sf_dir), name)
+
+    return after(len(STAGES))
