@@ -1,12 +1,15 @@
 """Every stage's decisions take effect, and odd rows pass through. All texts and credentials here are made up."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
 from tabwright.llm.frames import Corpus, stage
 from tabwright.llm.queries import TOKENIZER
+from tabwright.runtime import map_concurrently, shared_folder
 from tests.llm.corpus import in_any_order
 from tests.llm.test_models import babble
 from tests.llm.test_tokens import as_list, library_ids
@@ -58,8 +61,26 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents, corpus, s
     assert packed == [token for ids in library_ids(TOKENIZER, texts, 2) for token in ids]
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, source):
+def test_an_empty_corpus_gives_no_pieces_and_leaves_only_its_result(spark, source):
+    def stage_tables() -> set:
+        shared = Path(urlparse(shared_folder(spark)).path)
+        return {path for name, _ in corpus_pipeline.STAGES for path in shared.glob(f"{name}-*")}
+
+    before = stage_tables()
     assert corpus_pipeline.run(spark, source).collect() == []
+    assert [path.name.split("-")[0] for path in stage_tables() - before] == ["packing"]
+
+
+def test_a_corpus_without_labels_keeps_its_texts(spark, table, source):
+    docs = table([(i, text, None, None, None) for i, text in enumerate(["some words", "12", None])], SCHEMA)
+    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, source).collect()] == [0]
+
+
+def test_writes_in_several_threads_leave_the_session_as_it_was(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    assert map_concurrently(spark, lambda n: stage(spark.range(n), "numbers").count(), range(6)) == list(range(6))
+    assert spark.conf.get(setting) == before
 
 
 def test_a_row_that_fills_the_table_is_one_text_with_numbered_copies(documents):
