@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.classifiers.decision_trees import fit_trees
-from tabwright.operators.classifiers.growing import NODE
+from tabwright.operators.classifiers.pages import NODE
 from tabwright.operators.classifiers.storage import load_model, save_model
 from tabwright.plans.datasets import flight_cases
 from tabwright.runtime import run_concurrently
