@@ -8,7 +8,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tabwright.functions.times import period_start
 from tabwright.operators.series.frame import Series
 from tabwright.plans.datasets import COUNTER, COUNTS, TOTAL
 from tabwright.runtime import map_concurrently
@@ -16,7 +15,7 @@ from tabwright.sources.files import scratch_folder
 from tabwright.sources.output import Output
 from tabwright.streaming.changelog import ChangeLog
 from tabwright.streaming.feeds import PERIOD, drain, stream_table
-from tabwright.streaming.state import latest_messages, revised_days
+from tabwright.streaming.state import hourly_totals, latest_messages, revised_days
 
 COMPACT_EVERY = 64
 _DAY = [*COUNTER, PERIOD]
@@ -27,15 +26,16 @@ _LAYOUT = "layout.json"
 class ReadingsView(ABC):
     """A stored table of ``keys`` and ``values`` that follows from the messages so far.
 
-    A batch appends the rows that it revises; one that no longer ``exists`` is stored as such. Every ``compact_every``
-    batches, the days that at least a quarter as many batches have touched are merged.
+    ``resolve`` passes the messages through keyed state. A batch then appends the rows that it revises; one that no
+    longer ``exists`` is stored as such. Every ``compact_every`` batches, the days that at least a quarter as many
+    batches have touched are merged.
     """
 
     name: str
     keys: str
     values: str
     exists: str = "true"
-    resolve: Callable[[DataFrame], DataFrame] = staticmethod(revised_days)
+    resolve: Callable[[DataFrame], DataFrame]
 
     def __init__(self, output: Output, compact_every: int = COMPACT_EVERY):
         layout = {"name": self.name, "keys": self.keys, "values": self.values}
@@ -67,9 +67,9 @@ class ReadingsView(ABC):
         """The table as it stands."""
         return self.table.read().where(self.exists).drop(PERIOD)
 
-    @abstractmethod
     def changes(self, revised: DataFrame, scratch: Output) -> Mapping[ChangeLog, DataFrame]:
         """The rows that a batch adds to each log. What is kept in ``scratch`` goes when the batch ends."""
+        return {self.table: revised}
 
 
 class CurrentReadings(ReadingsView):
@@ -79,20 +79,13 @@ class CurrentReadings(ReadingsView):
     values = ", ".join(["reading_id long, received_at timestamp_ntz", *(f"{n} long" for n in (*COUNTS, "n_versions"))])
     resolve = staticmethod(latest_messages)
 
-    def changes(self, revised: DataFrame, scratch: Output) -> Mapping[ChangeLog, DataFrame]:
-        return {self.table: revised}
-
 
 class HourlyTotals(ReadingsView):
     """The number, sum and mean of each counter's totals per clock hour."""
 
     name, keys = "hourly", "counter_id long, hour_start timestamp_ntz"
     values, exists = "n long, total_sum long, total_mean double", "n > 0"
-
-    def changes(self, revised: DataFrame, scratch: Output) -> Mapping[ChangeLog, DataFrame]:
-        hours = revised.groupBy(*_DAY, period_start(F.col("ts"), "hour").alias("hour_start"))
-        figures = ["count(total) AS n", "sum(total) AS total_sum", "avg(total) AS total_mean", "any(changed) AS stale"]
-        return {self.table: hours.agg(*map(F.expr, figures)).where("stale")}
+    resolve = staticmethod(hourly_totals)
 
 
 class _SlidingView(ReadingsView):
@@ -102,6 +95,8 @@ class _SlidingView(ReadingsView):
     position in its series, and tell which other days a batch has to read.
     """
 
+    resolve = staticmethod(revised_days)
+
     def __init__(self, output: Output, reach: int, compact_every: int = COMPACT_EVERY):
         super().__init__(output, compact_every)
         self.reach = reach

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tabwright.functions.times import period_start
 from tabwright.plans.datasets import COUNTER, COUNTS
 from tabwright.streaming.feeds import PERIOD
 
@@ -25,6 +26,19 @@ def latest_messages(messages: DataFrame) -> DataFrame:
     return _with_day(distinct.agg(*latest, F.count("*").alias("n_versions")))
 
 
+def hourly_totals(messages: DataFrame) -> DataFrame:
+    """A stream of the counter hours that each batch touches, with the ``n``, sum and mean of their current totals.
+
+    The state of an hour is its distinct messages: four readings and the corrections to them.
+    """
+    hours = _with_day(messages).groupBy(*COUNTER, PERIOD, period_start(F.col("ts"), "hour").alias("hour_start"))
+    hours = hours.agg(F.sort_array(F.collect_set(F.struct("ts", "reading_id", "total"))).alias("seen"))
+    totals = "array_compact(filter(seen, (message, place) -> NOT message.ts <=> get(seen, place + 1).ts).total)"
+    figures = {"n": F.size("totals").cast("long"), "total_sum": F.expr("aggregate(totals, 0L, (sum, x) -> sum + x)")}
+    summed = hours.withColumn("totals", F.expr(totals)).withColumns(figures)
+    return summed.withColumn("total_mean", F.try_divide("total_sum", "n")).drop("seen", "totals")
+
+
 def revised_days(messages: DataFrame) -> DataFrame:
     """A stream of the current ``total`` of every interval of the counter days that each batch changes.
 

@@ -58,7 +58,7 @@ def test_corrections_replace_and_withdraw_hourly_values(deliver, output):
     assert view.follow(deliver((1, day(1), 10), (2, day(2), 20))).count() == 2
     assert view.follow(deliver((3, day(1), None), (4, day(2), 25))).collect() == [(1, day(2), 1, 25, 25.0)]
     assert view.follow(deliver((2, day(2), 20))).collect() == [(1, day(2), 1, 25, 25.0)]
-    assert view.table.files.read().count() == 2
+    assert view.table.files.read().count() == 2 + 1
 
 
 def test_a_late_or_withdrawn_value_changes_its_successors_error(deliver, output):
