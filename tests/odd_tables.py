@@ -45,7 +45,7 @@ def write_odd_copy(source: Path, target: Path) -> None:
 
 
 def write_long_counter(source: Path, target: Path, length: int = 19_000) -> None:
-    """The readings with one more counter, whose Train rows alone are more than a block of a series holds."""
+    """The sheets, and the readings with one more counter, whose Train rows alone are more than a block holds."""
     table = pq.read_table(source / "counter_readings.parquet")
     steps = np.arange(length)
     times = np.datetime64("2023-06-01", "us") + steps * np.timedelta64(15, "m")
@@ -54,6 +54,7 @@ def write_long_counter(source: Path, target: Path, length: int = 19_000) -> None
     columns |= {"ts": times, "received_at": times}
     columns |= dict(zip(("car_count", "bike_count", "bus_count", "truck_count"), counts))
     pq.write_table(pa.concat_tables([table, pa.table(columns, table.schema)]), target / "counter_readings.parquet")
+    pq.write_table(pq.read_table(source / "count_sheets.parquet"), target / "count_sheets.parquet")
 
 
 def _punch_holes(rows: list[dict], protected: list[str], random: np.random.Generator) -> None:
