@@ -86,7 +86,7 @@ def repeated_spans(docs: DataFrame, width: int = 50, sharding: Sharding = Shardi
     def beside(messages: DataFrame):
         return segments.groupBy("shard").cogroup(messages.repartition(n_tasks, "shard").groupBy("shard"))
 
-    replies = router.tally.replies(segments.groupBy("shard").applyInArrow(count, REQUESTS))
+    replies = router.tally.replies(segments.groupBy("shard").applyInArrow(count, REQUESTS), router.n_shards)
     guests, spans = _thinned(beside(replies).applyInArrow(send, _PASSAGES), router.n_shards, sharding.fan_in)
     return stage(_maximal(spans.unionByName(beside(guests).applyInArrow(merge, _SPANS))), "repeated-spans")
 

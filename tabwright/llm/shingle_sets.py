@@ -30,8 +30,9 @@ def shingle_sets(docs: DataFrame, size: int, min_shared: Fraction, shard_bytes:
     shingle's document frequency and the rest is its hash. Equal sets have the same 128-bit ``node``.
     """
     corpus = Corpus.of(docs)
+    n_shards = parts_for(corpus.n_bytes, shard_bytes)
     tally, n_tasks = Tally.of(corpus.n_bytes / _WORD_BYTES), tasks_for(docs.sparkSession, corpus.n_bytes)
-    shard = F.pmod(F.xxhash64(*IDENTITY), F.lit(parts_for(corpus.n_bytes, shard_bytes)))
+    shard = F.pmod(F.xxhash64(*IDENTITY), F.lit(n_shards))
     shards = corpus.texts.withColumn("shard", shard).repartition(n_tasks, "shard")
 
     def count(texts: pa.Table) -> pa.Table:
@@ -46,7 +47,8 @@ def shingle_sets(docs: DataFrame, size: int, min_shared: Fraction, shard_bytes:
         return pa.table({name: texts[name] for name in (*IDENTITY, "n_rows")} | columns)
 
     # Both passes read the same shuffle of the texts.
-    replies = tally.replies(shards.groupBy("shard").applyInArrow(count, REQUESTS)).repartition(n_tasks, "shard")
+    requests = shards.groupBy("shard").applyInArrow(count, REQUESTS)
+    replies = tally.replies(requests, n_shards).repartition(n_tasks, "shard")
     schema = "doc_id long, text_key long, n_rows long, n_shingles long, node binary, tokens binary"
     return stage(shards.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(order, schema), "shingles")
 

@@ -3,6 +3,9 @@
 Most n-grams of a corpus occur once, so their exchange is made as small as can be. A hash's high half chooses its
 bucket and only its low half travels, packed with the shard's other hashes for that bucket. About one hash in two
 thousand then shares its key with another, so a count can be too high but never too low.
+
+A hash that every shard has would bring a row from each to its bucket. So shards ask in teams of ``FAN_IN``, and those
+in teams again, and the answers are passed back down the same tree. No group ever has more rows than that.
 """
 
 from __future__ import annotations
@@ -11,14 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from tabwright.llm.buffers import binary_column, flat_bytes, run_starts, value_counts
-from tabwright.llm.frames import parts_for, tasks_for
+from tabwright.llm.frames import parts_for, stage, tasks_for
 
 BUCKET_HASHES = 1 << 21
+FAN_IN = 4_096
 REQUESTS = "bucket long, shard long, tags binary, counts binary"
 NO_HOST = -1
+# A team also proposes a host for each hash, and says how often that shard has it.
+_TEAM_REQUESTS = f"{REQUESTS}, hosts binary, hosted binary"
 _REPLIES = "shard long, bucket long, tags binary, totals binary, hosts binary"
 _MAX_COUNT = np.iinfo(np.uint32).max
 
@@ -47,14 +54,21 @@ class Tally:
             "counts": binary_column(counts.astype(np.uint32), offsets),
         })
 
-    def replies(self, requests: DataFrame) -> DataFrame:
+    def replies(self, requests: DataFrame, n_shards: int) -> DataFrame:
         """Add up all shards' requests. The rows for one ``shard`` are the input of :meth:`look_up`."""
+        n_tasks, max_guests = tasks_for(requests.sparkSession, 8 * BUCKET_HASHES * self.n_buckets), self.max_guests
 
-        def reply(asked: pa.Table) -> pa.Table:
-            return self._reply(asked.sort_by("shard"))
+        def grouped(rows: DataFrame, *keys: str) -> GroupedData:
+            return rows.repartition(n_tasks, *keys).groupBy(*keys)
 
-        n_tasks = tasks_for(requests.sparkSession, 8 * BUCKET_HASHES * self.n_buckets)
-        return requests.repartition(n_tasks, "bucket").groupBy("bucket").applyInArrow(reply, _REPLIES)
+        if n_shards <= FAN_IN:
+            return grouped(requests, "bucket").applyInArrow(lambda rows: _Asked(rows).reply(max_guests), _REPLIES)
+        requests = stage(requests.withColumn("team", F.expr(f"shard div {FAN_IN}")), "requests")
+        teams = grouped(requests, "bucket", "team")
+        merged = teams.applyInArrow(lambda rows: _Asked(rows).as_team(), _TEAM_REQUESTS)
+        answers = stage(self.replies(merged, parts_for(n_shards, FAN_IN)).withColumnRenamed("shard", "team"), "answers")
+        answered = teams.cogroup(grouped(answers, "bucket", "team"))
+        return answered.applyInArrow(lambda rows, answer: _Asked(rows).pass_on(answer), _REPLIES)
 
     def look_up(self, replies: pa.Table, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The corpus-wide count and the host of each of the hashes that a shard asked about."""
@@ -73,29 +87,63 @@ class Tally:
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> 32) * np.uint64(self.n_buckets) >> 32 << 32) | (hashes & 0xFFFFFFFF)
 
-    def _reply(self, asked: pa.Table) -> pa.Table:
-        tags, lengths = _unpack(asked["tags"], np.uint32)
-        counts, shards = _unpack(asked["counts"], np.uint32)[0], np.repeat(asked["shard"].to_numpy(), lengths)
-        by_tag = np.sort(tags.astype(np.uint64) << 32 | np.arange(len(tags), dtype=np.uint64))
-        order, starts = by_tag.astype(np.uint32), run_starts(by_tag >> 32)
-        holders = np.diff(starts, append=len(tags))
-        sums = np.add.reduceat(counts[order], starts, dtype=np.int64)
 
-        totals, hosts = np.empty(len(tags), np.uint32), np.full(len(tags), NO_HOST, np.int32)
-        totals[order] = np.repeat(np.minimum(sums, _MAX_COUNT), holders)
-        if self.max_guests is not None:
-            # The same shards always choose the same host, and each of them is chosen equally often.
-            chosen = order[starts + np.add.reduceat(shards[order], starts) % holders]
-            willing = np.where(sums - counts[chosen] <= self.max_guests, shards[chosen], NO_HOST)
-            hosts[order] = np.repeat(willing, holders)
+class _Asked:
+    """Some requests for one bucket, as an entry per asker and tag."""
+
+    def __init__(self, requests: pa.Table) -> None:
+        self.requests = requests.sort_by("shard")
+        self.tags, lengths = _unpack(self.requests["tags"], np.uint32)
+        self.askers = np.repeat(self.requests["shard"].to_numpy(), lengths)
+
+    def reply(self, max_guests: int | None) -> pa.Table:
+        """The replies, if these are all the bucket's requests."""
+        order, holders, sums, proposed, hosted = self._by_tag()
+        totals, hosts = np.empty(len(self.tags), np.uint32), np.full(len(self.tags), NO_HOST, np.int32)
+        totals[order] = np.repeat(sums, holders)
+        if max_guests is not None:
+            hosts[order] = np.repeat(np.where(sums - hosted <= max_guests, proposed, NO_HOST), holders)
+        return self._addressed(totals, hosts)
+
+    def as_team(self) -> pa.Table:
+        """One request in the name of all askers."""
+        order, holders, sums, proposed, hosted = self._by_tag()
+        packed = {"tags": self.tags[order[holders.cumsum() - 1]], "counts": sums, "hosts": proposed, "hosted": hosted}
+        packed = {name: [values.astype(np.uint32).tobytes()] for name, values in packed.items()}
+        return pa.table({"bucket": self.requests["bucket"][:1], "shard": self.requests["team"][:1], **packed})
+
+    def pass_on(self, answer: pa.Table) -> pa.Table:
+        """The replies, from the one that their team got, if any."""
+        totals, hosts = np.ones(len(self.tags), np.uint32), np.full(len(self.tags), NO_HOST, np.int32)
+        known = _unpack(answer["tags"], np.uint32)[0]
+        recurs = np.isin(self.tags, known)
+        entries = known.searchsorted(self.tags[recurs])
+        totals[recurs] = _unpack(answer["totals"], np.uint32)[0][entries]
+        hosts[recurs] = _unpack(answer["hosts"], np.int32)[0][entries]
+        return self._addressed(totals, hosts)
+
+    def _by_tag(self) -> tuple[np.ndarray, ...]:
+        """The entries' order by tag. For each tag, its entries, their sum, and a shard that has it with its count."""
+        counts = hosted = _unpack(self.requests["counts"], np.uint32)[0]
+        hosts = self.askers
+        if "hosts" in self.requests.column_names:
+            hosts, hosted = _unpack(self.requests["hosts"], np.int32)[0], _unpack(self.requests["hosted"], np.uint32)[0]
+        by_tag = np.sort(self.tags.astype(np.uint64) << 32 | np.arange(len(self.tags), dtype=np.uint64))
+        order, starts = by_tag.astype(np.uint32), run_starts(by_tag >> 32)
+        holders = np.diff(starts, append=len(self.tags))
+        sums = np.minimum(np.add.reduceat(counts[order], starts, dtype=np.int64), _MAX_COUNT)
+        # The same shards always choose the same host, and each of them is chosen equally often.
+        chosen = order[starts + np.add.reduceat(hosts[order], starts, dtype=np.int64) % holders]
+        return order, holders, sums, hosts[chosen], hosted[chosen]
 
+    def _addressed(self, totals: np.ndarray, hosts: np.ndarray) -> pa.Table:
         recurring = np.flatnonzero(totals > 1)
-        firsts = run_starts(shards[recurring])
+        firsts = run_starts(self.askers[recurring])
         offsets = np.append(firsts, len(recurring))
         return pa.table({
-            "shard": shards[recurring[firsts]],
-            "bucket": np.full(len(firsts), asked["bucket"][0].as_py()),
-            "tags": binary_column(tags[recurring], offsets),
+            "shard": self.askers[recurring[firsts]],
+            "bucket": np.full(len(firsts), self.requests["bucket"][0].as_py()),
+            "tags": binary_column(self.tags[recurring], offsets),
             "totals": binary_column(totals[recurring], offsets),
             "hosts": binary_column(hosts[recurring], offsets),
         })

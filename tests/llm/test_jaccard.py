@@ -42,6 +42,7 @@ def rows():
 def join(rows, documents):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tally, "BUCKET_HASHES", 10_000)
+        patch.setattr(tally, "FAN_IN", 4)
         patch.setattr(jaccard, "POSTINGS_PER_SALT", 8)
         yield JaccardJoin.of(documents(rows), shard_bytes=50_000)
 

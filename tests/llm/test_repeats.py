@@ -47,7 +47,8 @@ def brute_force(rows, width=50):
 
 
 @pytest.mark.parametrize("sharding", [Sharding(), Sharding(shard_bytes=6000, max_guests=3, salt_passages=8, fan_in=8)])
-def test_removal_equals_brute_force(documents, sharding):
+def test_removal_equals_brute_force(documents, sharding, monkeypatch):
+    monkeypatch.setattr("tabwright.llm.tally.FAN_IN", 8)
     rng, texts = random.Random(4), []
     passage = prose(rng, 30)
     for _ in range(25):
