@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ class Rule:
     """Leftmost non-overlapping matches of a Java pattern. The span is ``group``, which must end the match.
 
     A match is dropped if its span is shorter than ``min_length`` or lacks one of the ``required`` patterns.
+    If every match holds one of some lower-case ``keywords``, naming them spares most texts the pattern.
     """
 
     kind: str
@@ -39,18 +42,22 @@ class Rule:
     min_length: int = 1
     weak: bool = False
     required: Sequence[str] = ()
+    keywords: Sequence[str] = ()
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _BASE64 = "[A-Za-z0-9+/]"
+_ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"
+_PASSPHRASE = rf"""(?i)(?:pass(?:word|wd)?|pwd|secret|token|_key){_IS}([^\s"',;]+)"""
+_SECRET_NAMES = ("pass", "pwd", "secret", "token", "key")
 STRONG_RULES = (
-    Rule("assign", SECRET, rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", 2, 12),
+    Rule("assign", SECRET, _ASSIGNMENT, 2, 12, keywords=_SECRET_NAMES),
     Rule("access", IDENTIFIER, "AKIA[A-Z0-9]{14,}"),
     Rule("hex", SECRET, "[0-9a-f]{16,}"),
 )
 WEAK_RULES = (
     Rule("login", IDENTIFIER, rf"(?i)(?:user(?:_?name|_?id)?|login|(?:client|key)_?id){_IS}([\w.@-]+)", 1, 3, True),
-    Rule("passphrase", SECRET, rf"""(?i)(?:pass(?:word|wd)?|pwd|secret|token|_key){_IS}([^\s"',;]+)""", 1, 4, True),
+    Rule("passphrase", SECRET, _PASSPHRASE, 1, 4, True, keywords=_SECRET_NAMES),
     Rule("key", SECRET, f"{_BASE64}{{32,}}={{0,2}}", weak=True, required=("[a-z]", "[A-Z]", "[0-9]")),
     Rule("endpoint", ENDPOINT, rf"""(?i)(?:://|(?:host(?:name)?|server|endpoint){_IS})([^\s"'<>,;]+)""", 1, 3, True),
 )
@@ -67,15 +74,18 @@ def find_secrets(
     repeats a strong one exactly is left out.
 
     Every row stays, and its text alone decides: null and empty texts have no spans, texts of any length are read
-    whole, and null or repeated ids change nothing. An empty table stays empty.
+    whole, and null or repeated ids change nothing. An empty table stays empty. Texts with neither a strong match nor
+    a candidate secret go through no shuffle.
     """
     in_order = F.array_sort(F.collect_set(F.struct("start", "rule", "end", "weak")))
     kinds = F.lit([rule.kind for rule in rules])
     spans = F.transform(in_order, lambda span: F.struct(kinds[span.rule], span.start, span.end, span.weak))
 
     only_weak = F.min("weak").over(Window.partitionBy(*IDENTITY, "start", "end"))
-    reported = _reported(docs, rules, reach, scope_break).withColumn("only_weak", only_weak).where("weak = only_weak")
-    found = attach(docs, reported.groupBy(*IDENTITY).agg(spans.cast(SPANS_TYPE).alias("secrets")))
+    suspects, others = _triage(docs, rules)
+    reported = _reported(suspects, rules, reach, scope_break).withColumn("only_weak", only_weak)
+    listed = reported.where("weak = only_weak").groupBy(*IDENTITY).agg(spans.cast(SPANS_TYPE).alias("secrets"))
+    found = attach(suspects, listed).unionByName(others.withColumn("secrets", F.lit(None).cast(SPANS_TYPE)))
     return found.withColumn("secrets", F.coalesce("secrets", F.array().cast(SPANS_TYPE)))
 
 
@@ -89,12 +99,28 @@ def redact_secrets(
 ) -> DataFrame:
     """Put one ``mask`` in place of each stretch of text that :func:`find_secrets` reports. Nothing else changes."""
     earlier = Window.partitionBy(*IDENTITY).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    spans = _reported(docs, rules, reach, scope_break).withColumn("covered", F.max("end").over(earlier))
+    suspects, others = _triage(docs, rules)
+    spans = _reported(suspects, rules, reach, scope_break).withColumn("covered", F.max("end").over(earlier))
     gap = F.expr("IF(start <= covered, NULL, struct(coalesce(covered, 0) AS start, start AS end))")
     rest = F.struct(F.max("end").alias("start"), F.lit(None).cast("long").alias("end"))
     clear = unused_name(docs, "clear")
     gaps = spans.groupBy(*IDENTITY).agg(F.array_append(F.array_sort(F.collect_list(gap)), rest).alias(clear))
-    return attach(docs, gaps).withColumn("text", _redacted(F.col("text"), F.col(clear), mask)).drop(clear)
+    masked = attach(suspects, gaps).withColumn("text", _redacted(F.col("text"), F.col(clear), mask))
+    return masked.drop(clear).union(others)
+
+
+def _triage(docs: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
+    """The documents that match a strong rule or one for secrets, and the others, in which nothing can be reported."""
+    text, telling = text_or_empty(), [rule for rule in rules if not rule.weak or rule.role == SECRET]
+
+    def matches(rule: Rule, lowered: Column) -> Column:
+        return reduce(or_, map(lowered.contains, rule.keywords), F.lit(not rule.keywords)) & text.rlike(rule.pattern)
+
+    def matches_any(lowered: Column) -> Column:
+        return reduce(or_, (matches(rule, lowered) for rule in telling), F.lit(False))
+
+    is_suspect = F.exists(F.array(F.lower(text)), matches_any)
+    return docs.where(is_suspect), docs.where(~is_suspect)
 
 
 def _reported(docs: DataFrame, rules: Sequence[Rule], reach: int, scope_break: str) -> DataFrame:

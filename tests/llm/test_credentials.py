@@ -3,7 +3,9 @@
 import random
 import re
 
-from tabwright.llm.credentials import BLANK_LINE, RULES, SECRET, find_secrets, redact_secrets
+from tabwright.llm import credentials
+from tabwright.llm.credentials import BLANK_LINE, REACH, RULES, SECRET, find_secrets, redact_secrets
+from tabwright.llm.frames import attach
 from tests.llm.corpus import ODD_ROWS, in_any_order
 
 ACCESS, HEX, KEY = "AKIA" + "EXAMPLE0" * 2, "0123456789abcdef", "MadeUp0Key" * 4
@@ -65,6 +67,26 @@ def test_redaction_masks_weak_parts_only_in_company(documents):
     assert [row.text for row in masked.orderBy("doc_id").collect()] == list(cases.values())
 
 
+def test_keywords_lose_no_finding_in_any_spelling(documents):
+    names = ["password", "PassWd", "SECRET", "Token", "apiKey", "API_KEY", "pass", "PWD", "my_KEY", "nothing"]
+    texts = [f"İ user=alice {name} = {value}" for name in names for value in ("short1", "Made.Up.For.The.Test")]
+    found = find_secrets(documents(list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [list(map(tuple, row.secrets)) for row in found] == [brute_force(text, REACH) for text in texts]
+    assert [row.text.split()[2] for row in found if not row.secrets] == ["apiKey", "nothing", "nothing"]
+
+
+def test_only_suspect_texts_enter_the_join(documents, monkeypatch):
+    def watched(docs, facts):
+        joined.extend(row.doc_id for row in docs.collect())
+        return attach(docs, facts)
+
+    joined = []
+    monkeypatch.setattr(credentials, "attach", watched)
+    texts = ["plain words", "user=alice at https://db.example.test", f"see {HEX}", None]
+    masked = redact_secrets(documents(list(enumerate(texts))), mask="#").orderBy("doc_id").collect()
+    assert [row.text for row in masked] == [*texts[:2], "see #", None] and joined == [2]
+
+
 def test_an_empty_table_stays_empty(documents):
     assert find_secrets(documents([])).collect() == []
 
