@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.buffers import chunks, value_counts
-from tabwright.llm.frames import with_fields
+from tabwright.llm.frames import stage, with_fields
 from tabwright.runtime import collect_bounded, small_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
+N_CENTROIDS = 4
 SAMPLE_BYTES = 2 << 20
+REJECT_RATIO = 0.5
+REJECT_DEVIATIONS = 4.0
 _FEATURE_BITS = 16
 _N_FEATURES = 1 << _FEATURE_BITS
 _LONGEST_NGRAM = 3
@@ -49,10 +52,10 @@ class LanguageModel:
         cls,
         labelled: DataFrame,
         *,
-        n_centroids: int = 4,
+        n_centroids: int = N_CENTROIDS,
         sample_bytes: int = SAMPLE_BYTES,
-        reject_ratio: float = 0.5,
-        reject_deviations: float = 4.0,
+        reject_ratio: float = REJECT_RATIO,
+        reject_deviations: float = REJECT_DEVIATIONS,
     ) -> LanguageModel:
         """Learn from ``text`` and ``lang``. Rows without a language or a letter are passed over.
 
@@ -60,7 +63,16 @@ class LanguageModel:
         Document frequencies and rejection floors come from all rows. A floor lies at ``reject_ratio`` of the mean
         cosine, or ``reject_deviations`` standard deviations below that mean if that is lower.
         """
-        labelled = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        model = cls.clustered(labelled, n_centroids, sample_bytes)
+        scored = with_fields(labelled.select("text", "lang").where(_teaches()), model._verdict(labelled))
+        return replace(model, floors=model._floors(scored, reject_ratio, reject_deviations))
+
+    @classmethod
+    def clustered(
+        cls, labelled: DataFrame, n_centroids: int = N_CENTROIDS, sample_bytes: int = SAMPLE_BYTES
+    ) -> LanguageModel:
+        """:meth:`fit` without the pass that finds the floors, which are all zero."""
+        labelled = labelled.select("text", "lang").where(_teaches())
         draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
         sizes = labelled.groupBy("lang").agg(F.count("*"), F.sum(F.octet_length("text")), F.min(draw))
         sizes = sorted(collect_bounded(sizes, MAX_LANGUAGES, "languages"))
@@ -79,8 +91,7 @@ class LanguageModel:
         found = dict(sample.groupBy("lang").applyInArrow(cluster, "lang string, centroids binary").collect())
         centroids = np.frombuffer(b"".join(found[lang] for lang in languages), np.float32).reshape(-1, _N_FEATURES)
         owners = np.repeat(np.arange(len(languages)), [len(found[lang]) // (4 * _N_FEATURES) for lang in languages])
-        model = cls(languages, idf, centroids.T.copy(), owners, np.zeros((len(languages), _LENGTH_CLASSES)))
-        return replace(model, floors=model._calibrated(labelled, reject_ratio, reject_deviations))
+        return cls(languages, idf, centroids.T.copy(), owners, np.zeros((len(languages), _LENGTH_CLASSES)))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its cosine as ``score``, and whether the text is ``rejected`` as too far from it.
@@ -90,6 +101,21 @@ class LanguageModel:
         """
         return with_fields(docs, self._verdict(docs).dropFields("length_class"))
 
+    def keep_typical(
+        self, docs: DataFrame, reject_ratio: float = REJECT_RATIO, reject_deviations: float = REJECT_DEVIATIONS
+    ) -> DataFrame:
+        """The rows, unchanged, that :meth:`identify` accepts under floors found from the labelled ones among them.
+
+        Each text is scored once, and the stored scores serve both to find the floors and to apply them. Texts without
+        a letter go, a row without a label is judged like any other, and an empty table stays empty.
+        """
+        rows = docs.select("text", F.when(_teaches(), F.col("lang")).alias("lang"), F.struct("*").alias("row"))
+        scored = stage(with_fields(rows, self._verdict(docs)).drop("text"), "language-scores")
+        floors = np.ndenumerate(self._floors(scored, reject_ratio, reject_deviations))
+        floors = [(self.languages[language], length_class, floor) for (language, length_class), floor in floors]
+        floors = small_table(docs.sparkSession, floors, "lang_pred string, length_class long, floor double")
+        return scored.join(F.broadcast(floors), ["lang_pred", "length_class"]).where("score > floor").select("row.*")
+
     def _verdict(self, docs: DataFrame) -> Column:
         # At most MAX_LANGUAGES times a few centroids of a fixed length.
         shipped = docs.sparkSession.sparkContext.broadcast(vars(self))
@@ -113,12 +139,12 @@ class LanguageModel:
         language, score = self.owners[best], min(round(float(cosines[best]), 5), 1.0)
         return self.languages[language], score, bool(score <= self.floors[language, length_class]), length_class
 
-    def _calibrated(self, labelled: DataFrame, ratio: float, deviations: float) -> np.ndarray:
+    def _floors(self, scored: DataFrame, ratio: float, deviations: float) -> np.ndarray:
         # The verdict is aggregated unfiltered, since Spark would compute it a second time for a filter.
         own = F.when(F.col("lang") == F.col("lang_pred"), F.col("score"))
         floor = F.least(ratio * F.avg(own), F.avg(own) - deviations * F.stddev_pop(own))
-        classes = with_fields(labelled, self._verdict(labelled)).groupBy("lang", "length_class").agg(F.round(floor, 4))
-        seen = [row for row in sorted(classes.collect()) if row[2] is not None]
+        classes = scored.groupBy("lang", "length_class").agg(F.round(floor, 4))
+        seen = sorted(row for row in classes.collect() if row[2] is not None)
         floors = np.zeros_like(self.floors)
         for number, language in enumerate(self.languages):
             known = [(0, 0.0), *((length_class, floor) for lang, length_class, floor in seen if lang == language)]
@@ -156,6 +182,10 @@ class _Vectorizer:
             yield features, weights / np.sqrt(weights @ weights)
 
 
+def _teaches() -> Column:
+    return F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+
+
 def _document_frequencies(labelled: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectorizer, documents = _Vectorizer(), np.zeros(_N_FEATURES, np.int64)

@@ -6,12 +6,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from tabwright.llm.frames import keep_where
 from tabwright.llm.language import LanguageModel
 from tabwright.llm.quality import Boosting, QualityModel
 from tabwright.llm.queries import language_predictions, quality_scores
 from tabwright.llm.text_statistics import STATISTICS, measure
-from tests.llm.corpus import ODD_ROWS
+from tests.llm.corpus import ODD_ROWS, in_any_order
 
 LABELLED = "doc_id long, text string, lang string"
 LABELS = "doc_id long, quality int"
@@ -43,6 +45,23 @@ def test_a_language_with_two_scripts_is_kept_and_a_stranger_rejected(documents):
     assert {verdicts[text] for text in (texts[3], None, "", " \t\n ")} == {("und", True)}
 
 
+def test_one_scoring_pass_keeps_what_a_fitted_model_accepts(documents):
+    rng = random.Random(10)
+    styles = [("aeiklmn", "one"), ("oupqrst", "two"), ("aeiklmn", None)] * 40 + [("aαβγδεζη", None)] * 3
+    rows = [(i, babble(rng, letters, rng.randrange(20, 90)), lang) for i, (letters, lang) in enumerate(styles)]
+    docs = documents(rows + [(*row, "one") for row in ODD_ROWS], LABELLED)
+    kept = LanguageModel.clustered(docs).keep_typical(docs)
+    accepted = keep_where(docs, LanguageModel.fit(docs).identify, ~F.col("rejected"))
+    assert kept.dtypes == docs.dtypes and in_any_order(kept.collect()) == in_any_order(accepted.collect())
+    assert {row.doc_id for row in kept.collect()} & set(range(len(rows))) == set(range(120))
+
+
+def test_equally_near_languages_go_by_name(documents):
+    docs = documents([(1, "the same words", "zulu"), (2, "the same words", "akan")], LABELLED)
+    found = LanguageModel.fit(docs).identify(docs).collect()
+    assert {(row.lang_pred, row.start) for row in found} == {("akan", "mine")}
+
+
 def test_models_without_training_rows_are_undecided(table, documents):
     languages = LanguageModel.fit(documents([], LABELLED))
     assert {(row.lang_pred, row.score) for row in languages.identify(documents(ODD_ROWS)).collect()} == {("und", 0.0)}
