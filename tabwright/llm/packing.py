@@ -9,14 +9,19 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.buffers import release_memory
-from tabwright.llm.frames import unused_name
+from tabwright.llm.buffers import binary_column, offsets_of, release_memory
+from tabwright.llm.frames import parts_for, unused_name
 from tabwright.llm.tokens import ID_TYPE
 
+_SEQUENCE = "sequence_id long, n_tokens long, doc_ids array<long>, starts array<long>, offsets array<long>, ids binary"
+# Several groups per task even out the chance by which they are dealt.
+_GROUPS_PER_TASK = 4
+
 
 def cut_windows(tokenized: DataFrame, window: int, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Cut each row's ``ids`` into full windows and a rest: ``(keys..., start, length, doc_tokens, ids)``.
@@ -49,7 +54,7 @@ def best_fit_decreasing(pieces: DataFrame, window: int, n_groups: int) -> DataFr
     """
     pieces = pieces.drop("sequence_id", "offset")
     group = unused_name(pieces, "group")
-    grouped = pieces.withColumn(group, F.pmod(F.xxhash64("*"), F.lit(n_groups)))
+    grouped = pieces.withColumn(group, _group_of_piece(n_groups))
     ordered = grouped.repartition(n_groups, group).sortWithinPartitions(group, F.desc("length"), *pieces.columns)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,22 +73,48 @@ def best_fit_decreasing(pieces: DataFrame, window: int, n_groups: int) -> DataFr
     return ordered.mapInArrow(pack, pieces.withColumns(placement).schema)
 
 
-def assemble_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
-    """A row per sequence: ``n_tokens``, the ``offsets`` at which attention must restart, and the padded ``ids``.
+def padded_sequences(pieces: DataFrame, window: int, n_groups: int, pad_id: int = 0) -> DataFrame:
+    """The sequences that :func:`best_fit_decreasing` plans, each with its ``n_tokens`` and its padded ``ids``.
 
-    Sequences are padded to the window, unless their length is a power of two already.
+    ``doc_ids`` and ``starts`` say where its pieces come from, and ``offsets`` where attention must restart. Sequences
+    are padded to the window, unless their length is a power of two already. They are put together in the task that
+    packs them, so the ids are shuffled once; that task holds one group at a time. Repeated rows and null ids are
+    packed like any other, and no pieces give no rows.
     """
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
-    ids = F.aggregate("pieces.ids", F.lit(b""), lambda done, piece: F.concat(done, piece))
-    n_bytes = (padded_length(F.col("n_tokens"), window) * ID_TYPE.itemsize).cast("int")
-    padded = F.call_function("rpad", ids, n_bytes, F.lit(pad_id.to_bytes(ID_TYPE.itemsize, "little")))
-    return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
-
+    group = unused_name(pieces, "group")
+    order = [("length", "descending"), *((name, "ascending") for name in pieces.columns if name != "length")]
 
-def padded_length(n_tokens: Column, window: int) -> Column:
-    """How long a sequence is after padding."""
-    return F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(window)
+    def pack(own: pa.Table) -> pa.Table:
+        release_memory()
+        own, packer = own.sort_by(order, null_placement="at_start").combine_chunks(), Packer(window)
+        lengths = own["length"].to_numpy()
+        sequences, offsets = np.array([packer.place(length) for length in lengths.tolist()]).T
+        n_tokens = np.bincount(sequences, lengths).astype(np.int64)
+        bounds = offsets_of(np.where(np.bitwise_count(n_tokens) == 1, n_tokens, window))
+        ids = np.full(bounds[-1], pad_id, ID_TYPE)
+        for first, length, piece in zip(bounds[sequences] + offsets, lengths, own["ids"]):
+            ids[first : first + length] = np.frombuffer(piece.as_buffer(), ID_TYPE)
+
+        def by_sequence(values: pa.Array) -> pa.Array:
+            in_order = values.cast(pa.int64()).take(np.argsort(sequences, kind="stable"))
+            return pa.ListArray.from_arrays(offsets_of(np.bincount(sequences)).astype(np.int32), in_order)
+
+        return pa.table({
+            "sequence_id": np.arange(packer.n_sequences) * n_groups + own[group][0].as_py(),
+            "n_tokens": n_tokens,
+            "doc_ids": by_sequence(own["doc_id"].chunk(0)),
+            "starts": by_sequence(own["start"].chunk(0)),
+            "offsets": by_sequence(pa.array(offsets)),
+            "ids": binary_column(ids, bounds),
+        })
+
+    n_tasks = max(pieces.sparkSession.sparkContext.defaultParallelism, parts_for(n_groups, _GROUPS_PER_TASK))
+    grouped = pieces.withColumn(group, _group_of_piece(n_groups)).repartition(n_tasks, group)
+    return grouped.groupBy(group).applyInArrow(pack, _SEQUENCE)
+
+
+def _group_of_piece(n_groups: int) -> Column:
+    return F.pmod(F.xxhash64("*"), F.lit(n_groups))
 
 
 class Packer:

@@ -14,11 +14,11 @@ from tabwright.llm.embedding_dedup import EmbeddingDedup
 from tabwright.llm.frames import TASK_BYTES, Corpus, attach, parts_for, text_or_empty
 from tabwright.llm.jaccard import JaccardJoin
 from tabwright.llm.language import LanguageModel
-from tabwright.llm.packing import best_fit_decreasing, cut_windows
+from tabwright.llm.packing import best_fit_decreasing, cut_windows, padded_sequences
 from tabwright.llm.quality import QualityModel
 from tabwright.llm.repeats import remove_repeats
 from tabwright.llm.resampling import HashedNgrams, ImportanceModel, draw
-from tabwright.llm.sharding import assign_shards
+from tabwright.llm.sharding import assign_shards, write_shards
 from tabwright.llm.token_files import read_token_files, write_token_files
 from tabwright.llm.tokens import text_encoder, tokenize, tokenizer_file
 from tabwright.operators.joins import stack
@@ -27,6 +27,8 @@ from tabwright.sources.tables import load
 
 TOKENIZER = "word_bpe_49k.json"
 WINDOW = 4096
+# So much text, a few thousand documents, is packed and padded together in memory.
+PADDED_GROUP_BYTES = 8 << 20
 PACKED_END_ID = 2
 FILE_END_ID = 1
 N_SHARDS = 16
@@ -88,18 +90,16 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents into sequences of 4,096 tokens; returns where each piece lies, with its checksum."""
-    return pack_documents(load(spark, source, "documents"), tokenizer_dir, keep_ids=False)
+    corpus = Corpus.of(load(spark, source, "documents"))
+    pieces = _token_pieces(corpus, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    packed = best_fit_decreasing(pieces, WINDOW, parts_for(corpus.n_bytes, TASK_BYTES))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, *, keep_ids: bool = True) -> DataFrame:
-    """Tokenise, cut and pack any documents. Without ``keep_ids`` only the plan and the checksums are shuffled."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenise, cut and pack any documents into :func:`padded_sequences` of 4,096 tokens."""
     corpus = Corpus.of(docs)
-    tokenized = tokenize(corpus.all_rows(), tokenizer_file(TOKENIZER, tokenizer_dir), PACKED_END_ID, by_words=True)
-    pieces = cut_windows(tokenized, WINDOW, ["doc_id", "copy"]).withColumn("ids_crc32", F.crc32("ids"))
-    n_groups = parts_for(corpus.n_bytes, TASK_BYTES)
-    packed = best_fit_decreasing(pieces if keep_ids else pieces.drop("ids"), WINDOW, n_groups)
-    plan = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    return packed.select([*plan, "ids"] if keep_ids else plan)
+    return padded_sequences(_token_pieces(corpus, tokenizer_dir), WINDOW, parts_for(corpus.n_bytes, PADDED_GROUP_BYTES))
 
 
 def token_file_round_trip(
@@ -140,6 +140,15 @@ def shard_assignment(spark: SparkSession, source: str, n_shards: int = N_SHARDS)
     return assign_shards(digests, n_shards).select(*digests.columns, law, "shard", "slot", grown_shard, "hops")
 
 
+def shard_files(spark: SparkSession, source: str, output_dir: str | None = None, n_shards: int = N_SHARDS) -> DataFrame:
+    """Write the documents as a Parquet folder per shard; returns each shard's rows and bytes of text, as read back."""
+    folder = output_dir or fresh_folder(spark, "shards")
+    assigned = assign_shards(load(spark, source, "documents"), n_shards)
+    write_shards(assigned, folder)
+    written = spark.read.schema(assigned.schema).parquet(folder).groupBy("shard")
+    return written.agg(F.count("*").alias("n_rows"), F.sum(F.octet_length(text_or_empty())).alias("n_bytes"))
+
+
 def importance_draw(spark: SparkSession, source: str, percent: int = 10, longest_ngram: int = 1) -> DataFrame:
     """Draw a tenth of the documents towards the benchmark's words; returns every weight and score, and the ranks."""
     docs = load(spark, source, "documents")
@@ -162,6 +171,11 @@ def near_duplicate_vectors(spark: SparkSession, source: str) -> DataFrame:
     return EmbeddingDedup().mark(vectors).select("vec_id", "n_links", "component_id", "kept")
 
 
+def _token_pieces(corpus: Corpus, tokenizer_dir: str | None) -> DataFrame:
+    tokenized = tokenize(corpus.all_rows(), tokenizer_file(TOKENIZER, tokenizer_dir), PACKED_END_ID, by_words=True)
+    return cut_windows(tokenized, WINDOW, ["doc_id", "copy"])
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether the checksum of the id puts a row in this fold. A row without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

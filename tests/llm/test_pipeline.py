@@ -1,6 +1,7 @@
 """Every stage's decisions take effect, and odd rows pass through. All texts and credentials here are made up."""
 
 import random
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -56,12 +57,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents, corpus, s
     kept = docs.orderBy("doc_id").collect()
     texts = [text.replace(PASSWORD, "[REDACTED]") for _, text, *_ in corpus[0][:42]]
     assert [(row.text, row.n_chars, row.score) for row in kept] == [(text, len(text), "mine") for text in texts]
-    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, source).orderBy("doc_id", "start").collect()
-    packed = [token for piece in pieces for token in as_list(piece.ids)]
+    pieces = [
+        (doc_id, start, as_list(row.ids)[first:last])
+        for row in corpus_pipeline.STAGES[-1][1](spark, docs, source).collect()
+        for doc_id, start, (first, last) in zip(row.doc_ids, row.starts, pairwise([*row.offsets, row.n_tokens]))
+    ]
+    packed = [token for *_, ids in sorted(pieces) for token in ids]
     assert packed == [token for ids in library_ids(TOKENIZER, texts, 2) for token in ids]
 
 
-def test_an_empty_corpus_gives_no_pieces_and_leaves_only_its_result(spark, source):
+def test_an_empty_corpus_gives_no_sequences_and_leaves_only_its_result(spark, source):
     def stage_tables() -> set:
         shared = Path(urlparse(shared_folder(spark)).path)
         return {path for name, _ in corpus_pipeline.STAGES for path in shared.glob(f"{name}-*")}

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tabwright.llm import tokens
-from tabwright.llm.packing import Packer, assemble_sequences, best_fit_decreasing, cut_windows
+from tabwright.llm.packing import Packer, best_fit_decreasing, cut_windows, padded_sequences
 from tabwright.llm.planes import DOCUMENT, PlaneFormat, PlaneReader
 from tabwright.llm.token_files import read_token_files, write_token_files
 from tabwright.llm.tokens import ID_TYPE, text_encoder, tokenize, tokenizer_file
@@ -64,8 +64,8 @@ def test_the_tree_finds_the_tightest_sequence(lengths):
 
 def test_packing_places_every_id_once_with_little_padding(rows, documents):
     pieces = cut_windows(tokenize(documents(rows), tokenizer_file(WORDS), 2, by_words=True), 128)
-    packed = best_fit_decreasing(pieces, 128, n_groups=3).checkpoint()
-    found, sequences = packed.collect(), {row.sequence_id: row for row in assemble_sequences(packed, 128, 9).collect()}
+    found = best_fit_decreasing(pieces, 128, n_groups=3).collect()
+    sequences = {row.sequence_id: row for row in padded_sequences(pieces, 128, n_groups=3, pad_id=9).collect()}
     all_ids = library_ids(WORDS, [text for _, text in rows], 2)
     expected = [
         (doc_id, start, len(ids), ids[start : start + 128])
@@ -79,6 +79,15 @@ def test_packing_places_every_id_once_with_little_padding(rows, documents):
         padding = 0 if sequence.n_tokens.bit_count() == 1 else 128 - sequence.n_tokens
         assert sequence.n_tokens <= 128 and as_list(sequence.ids)[sequence.n_tokens :] == [9] * padding
     assert 128 * len(sequences) < 1.01 * sum(map(len, all_ids))
+    listed = [(s.sequence_id, *piece) for s in sequences.values() for piece in zip(s.doc_ids, s.starts, s.offsets)]
+    assert in_any_order(listed) == in_any_order((p.sequence_id, p.doc_id, p.start, p.offset) for p in found)
+
+
+@pytest.mark.parametrize(("n_tokens", "n_padded"), [(1, 1), (4, 4), (5, 12), (12, 12)])
+def test_only_a_power_of_two_stays_unpadded(table, n_tokens, n_padded):
+    tokenized = table([(None, np.ones(n_tokens, ID_TYPE).tobytes())], "doc_id long, ids binary")
+    (sequence,) = padded_sequences(cut_windows(tokenized, 12), 12, n_groups=2).collect()
+    assert as_list(sequence.ids) == [1] * n_tokens + [0] * (n_padded - n_tokens) and sequence.doc_ids == [None]
 
 
 @settings(deadline=None)
