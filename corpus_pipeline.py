@@ -33,11 +33,11 @@ def keep_known_languages(
     A document without a label is judged like any other. If no language is known at all, there is nothing to be far
     from: that is logged, and every text with a letter stays.
     """
-    model = model or LanguageModel.fit(docs)
-    if not model.languages:
+    learnt = model or LanguageModel.clustered(docs)
+    if not learnt.languages:
         log.warning("No document teaches a language, so none is dropped for its language.")
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return keep_where(docs, model.identify, ~F.col("rejected"))
+    return keep_where(docs, model.identify, ~F.col("rejected")) if model else learnt.keep_typical(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack the documents; returns every piece with its token ids and its place in a sequence.
+    """Tokenise and pack the documents; returns the padded sequences, each with the documents that it holds.
 
     Every row is packed, repeated ones too. A null or empty text is just the end id.
     """
