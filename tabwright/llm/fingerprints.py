@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column, sql_number
-from tabwright.llm.frames import text_key, text_or_empty
+from tabwright.llm.frames import stage, text_key, text_or_empty
+from tabwright.llm.succession import Succession
 
 N_SAMPLES = 64
 # The winning draw times the total weight is exponential, so it exceeds this once in 2e17 samples.
@@ -60,6 +61,26 @@ def weighted_signatures(terms: DataFrame, n_samples: int = N_SAMPLES, total_weig
     return winners.select("document", samples.alias("signature"))
 
 
+def compare_revisions(revised: DataFrame, order: Succession, n_samples: int = N_SAMPLES) -> DataFrame:
+    """How much of each ``text`` its ``edited`` version keeps, with the next document as the measure of a stranger.
+
+    ``revised`` has one row for each ``IDENTITY`` of the ``order``. Both texts give way to their ``signature`` and
+    ``edited_signature``, and the :func:`likeness` of the first to the second and to the next document's are added as
+    ``near_edited`` and ``near_next``. Null texts are empty, a single document is its own next, and an empty table
+    stays empty.
+    """
+    added = ("signature", "edited_signature", "near_edited", "near_next")
+    about = F.struct(*map(column, revised.drop("text", "edited", *added).columns)).alias("about")
+    versions = revised.select(about, F.posexplode_outer(F.array("text", "edited")).alias("version", "text"))
+    signed = fingerprint_texts(versions, ["about", "version"], n_samples).groupBy("about").agg(
+        F.min_by("signature", "version").alias("signature"), F.max_by("signature", "version").alias("edited_signature")
+    )
+    signed = stage(signed, "fingerprints").select("*", "about.doc_id", "about.text_key")
+    others = {"near_edited": "edited_signature", "near_next": "next"}
+    near = {name: likeness(F.col("signature"), F.col(other)) for name, other in others.items()}
+    return order.with_next(signed, "signature").withColumns(near).select("about.*", *added)
+
+
 def likeness(signature: Column, other: Column) -> Column:
     """The share of samples in which two signatures agree, which estimates the generalised Jaccard similarity."""
     return F.size(F.filter(F.zip_with(signature, other, lambda a, b: a == b), lambda same: same)) / F.size(signature)

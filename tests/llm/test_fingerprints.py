@@ -6,8 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tabwright.llm.fingerprints import fingerprint_texts, weighted_signatures
-from tests.llm.corpus import ODD_ROWS, in_any_order, prose
+from tabwright.llm.fingerprints import compare_revisions, fingerprint_texts, weighted_signatures
+from tabwright.llm.frames import Corpus, text_key
+from tabwright.llm.succession import Succession
+from tests.llm.corpus import ODD_ROWS, edited, in_any_order, prose
 
 TERMS = "document long, term string, weight double"
 
@@ -39,5 +41,21 @@ def test_texts_are_signed_by_their_word_counts(table, documents):
     assert in_any_order(fingerprint_texts(documents(rows), n_samples=16).collect()) == in_any_order(expected)
 
 
+def test_the_likeness_of_revisions_estimates_their_weighted_similarity(documents):
+    def similarity(ours, theirs):
+        return (Counter(ours) & Counter(theirs)).total() / (Counter(ours) | Counter(theirs)).total()
+
+    rng = random.Random(8)
+    texts = [prose(rng, 100, vocabulary=150) for _ in range(60)]
+    edits = [edited(rng, words, n_edits) for n_edits, words in enumerate(texts)]
+    rows = [(i, " ".join(words), " ".join(changed)) for i, (words, changed) in enumerate(zip(texts, edits))]
+    docs = documents([*rows, (None, None, "")], "doc_id long, text string, edited string")
+    compared = compare_revisions(docs.withColumn("text_key", text_key()), Succession.of(Corpus.of(docs), block_rows=8))
+    blank, *found = compared.orderBy("doc_id").collect()
+    assert (blank.near_edited, blank.near_next, blank.start, found[0].near_edited) == (1, 0, "mine", 1)
+    for name, others in (("near_edited", edits), ("near_next", [*texts[1:], []])):
+        assert np.mean([abs(row[name] - similarity(*pair)) for row, *pair in zip(found, texts, others)]) < 0.06
+
+
 def test_an_empty_table_gives_no_rows(documents):
     assert fingerprint_texts(documents([]), n_samples=16).collect() == []
