@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.buffers import chunks, value_counts
-from tabwright.llm.frames import stage, with_fields
+from tabwright.llm.frames import identity, stage, text_key, unused_name, with_fields
+from tabwright.operators.joins import lookup_join
 from tabwright.runtime import collect_bounded, small_table
 
 UNDETERMINED = "und"
@@ -106,15 +107,21 @@ class LanguageModel:
     ) -> DataFrame:
         """The rows, unchanged, that :meth:`identify` accepts under floors found from the labelled ones among them.
 
-        Each text is scored once, and the stored scores serve both to find the floors and to apply them. Texts without
+        Each text is scored once. Only the scores are stored, to find the floors and to apply them. Texts without
         a letter go, a row without a label is judged like any other, and an empty table stays empty.
         """
-        rows = docs.select("text", F.when(_teaches(), F.col("lang")).alias("lang"), F.struct("*").alias("row"))
+        rows = docs.select(*identity(), "text", F.when(_teaches(), F.col("lang")).alias("lang"))
         scored = stage(with_fields(rows, self._verdict(docs)).drop("text"), "language-scores")
         floors = np.ndenumerate(self._floors(scored, reject_ratio, reject_deviations))
         floors = [(self.languages[language], length_class, floor) for (language, length_class), floor in floors]
         floors = small_table(docs.sparkSession, floors, "lang_pred string, length_class long, floor double")
-        return scored.join(F.broadcast(floors), ["lang_pred", "length_class"]).where("score > floor").select("row.*")
+        judged = scored.join(F.broadcast(floors), ["lang_pred", "length_class"], "left")
+
+        key, flag = unused_name(docs, "text_key"), unused_name(docs, "rejected")
+        rejected = judged.where("score <= coalesce(floor, 0)").select("doc_id", F.col("text_key").alias(key))
+        rejected = rejected.distinct().withColumn(flag, F.lit(True))
+        marked = lookup_join(docs.withColumn(key, text_key()), rejected, ["doc_id", key])
+        return marked.where(F.col(flag).isNull()).drop(key, flag)
 
     def _verdict(self, docs: DataFrame) -> Column:
         # At most MAX_LANGUAGES times a few centroids of a fixed length.
