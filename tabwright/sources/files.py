@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from pathlib import PurePosixPath
 
+from pyspark import RDD, StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabwright.functions.columns import column
-from tabwright.runtime import fresh_folder
+from tabwright.runtime import fresh_folder, shared_folder
 
 # RFC 4180 quoting with nothing trimmed or rounded, so a table survives the round trip.
 _CSV_OPTIONS = {
@@ -131,6 +132,34 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def rolling_checkpoint(spark: SparkSession) -> Iterator[Callable[[RDD], RDD]]:
+    """A function that caches and checkpoints each new state of a loop, and then removes its copy of the one before.
+
+    The last copy is removed when the block ends.
+    """
+    copies: list[RDD] = []
+
+    def release(n_kept: int) -> None:
+        while len(copies) > n_kept:
+            file_system, location = _locate(spark, copies.pop(0).unpersist().getCheckpointFile())
+            file_system.delete(location, True)
+
+    def store(state: RDD) -> RDD:
+        copy = state.mapPartitions(iter).persist(StorageLevel.MEMORY_AND_DISK)
+        copy.checkpoint()
+        copy.count()
+        copies.append(copy)
+        release(1)
+        return copy
+
+    shared_folder(spark)
+    try:
+        yield store
+    finally:
+        release(0)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
