@@ -16,7 +16,7 @@ from tabwright.streaming.feeds import PERIOD, CellTable
 
 
 class ChangeLog:
-    """Versions of rows, in a folder per day. Of each key, the row with the highest ``revision`` counts.
+    """Versions of rows, in a folder per day or month. Of each key, the row with the highest ``revision`` counts.
 
     A batch's number is its revision, and a batch that is repeated appends the same rows again, which does no harm.
     """

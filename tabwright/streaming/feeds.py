@@ -71,12 +71,8 @@ class CellTable:
 
     def replace(self, df: DataFrame) -> None:
         """Overwrite the cells for which ``df`` has rows, and no others."""
-        self._overwrite(df.hint("rebalance", PERIOD), [PERIOD])
-
-    def log(self, df: DataFrame, batch_id: int) -> list[Row]:
-        """Store one batch under its number, and return the cells that it touches."""
-        self._overwrite(df.selectExpr("*", f"{batch_id}L AS batch_id"), [PERIOD, "batch_id"])
-        return self.cells_of(df)
+        writer = df.hint("rebalance", PERIOD).write.option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD)
+        writer.parquet(self.output.path(self.name), mode="overwrite")
 
     def read(self, cells: Sequence[Sequence] | None = None) -> DataFrame:
         """The whole table, or some cells without listing the others."""
@@ -85,8 +81,4 @@ class CellTable:
         folders = [folder for folder in wanted if exists(spark, folder)]
         if not folders:
             return small_table(spark, [], schema)
-        return spark.read.schema(schema).option("basePath", path).parquet(*folders).drop("batch_id")
-
-    def _overwrite(self, df: DataFrame, partitions: Sequence[str]) -> None:
-        writer = df.write.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
-        writer.parquet(self.output.path(self.name), mode="overwrite")
+        return spark.read.schema(schema).option("basePath", path).parquet(*folders)

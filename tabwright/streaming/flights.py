@@ -10,10 +10,10 @@ from tabwright.operators.classifiers.bayes import fit_bayes
 from tabwright.operators.classifiers.storage import MANIFEST, load_model, save_model
 from tabwright.operators.sampling import TAG, TEST
 from tabwright.plans.datasets import flight_cases
-from tabwright.runtime import materialize
 from tabwright.sources.files import read_table
 from tabwright.sources.output import Output
-from tabwright.streaming.feeds import PERIOD, CellTable, drain, stream_table
+from tabwright.streaming.feeds import PERIOD, stream_table
+from tabwright.streaming.views import KeyedView
 
 _QUALITY_COUNTS = {
     "n": "count(*)",
@@ -24,35 +24,21 @@ _QUALITY_COUNTS = {
 }
 
 
-class DailyQuality:
-    """A stored profile per flight date and airline, partitioned by month. Only each batch's counts are logged."""
+class DailyQuality(KeyedView):
+    """A profile per flight date and airline, stored by month. The state of a key is its five running counts."""
 
-    _KEYS = (PERIOD, "flight_date", "airline")
+    name, keys = "quality", "flight_date date, airline string"
+    values = (
+        "n long, n_labelled long, n_cancelled long, cancelled_share double, missing_cells long, incomplete_rows long"
+    )
 
-    def __init__(self, output: Output):
-        volume = "flight_date date, airline string, n long, n_labelled long, n_cancelled long"
-        gaps = "missing_cells long, incomplete_rows long"
-        self.output = output
-        self.increments = CellTable(output, "increments", f"{volume}, {gaps}")
-        self.table = CellTable(output, "quality", f"{volume}, cancelled_share double, {gaps}")
-
-    def follow(self, stream: DataFrame) -> DataFrame:
-        """Take in what a stream of flights has delivered since the last call, and return the current table."""
-        drain(stream, self.absorb, self.output)
-        return self.current()
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the table up to date with one batch."""
-        flights = nan_to_null(batch.dropna(subset=["flight_date", "airline"]))
+    @staticmethod
+    def resolve(records: DataFrame) -> DataFrame:
+        flights = nan_to_null(records.dropna(subset=["flight_date", "airline"]))
         marked = flights.withColumns({"gaps": null_count(flights.columns), PERIOD: F.trunc("flight_date", "month")})
-        counts = marked.groupBy(*self._KEYS).agg(*[F.expr(f"{sql} AS {name}") for name, sql in _QUALITY_COUNTS.items()])
-        touched = self.increments.read(self.increments.log(materialize(counts.hint("rebalance", PERIOD)), batch_id))
-        totals = touched.groupBy(*self._KEYS).agg(*[F.sum(name).alias(name) for name in _QUALITY_COUNTS])
-        self.table.replace(totals.withColumn("cancelled_share", F.try_divide("n_cancelled", "n_labelled")))
-
-    def current(self) -> DataFrame:
-        """The table as it stands."""
-        return self.table.read().drop(PERIOD)
+        figures = [F.expr(f"{sql} AS {name}") for name, sql in _QUALITY_COUNTS.items()]
+        counts = marked.groupBy(PERIOD, "flight_date", "airline").agg(*figures)
+        return counts.withColumn("cancelled_share", F.try_divide("n_cancelled", "n_labelled"))
 
 
 def stream_daily_flight_quality(

@@ -2,77 +2,25 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from abc import abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tabwright.operators.series.frame import Series
 from tabwright.plans.datasets import COUNTER, COUNTS, TOTAL
-from tabwright.runtime import map_concurrently
-from tabwright.sources.files import scratch_folder
 from tabwright.sources.output import Output
 from tabwright.streaming.changelog import ChangeLog
-from tabwright.streaming.feeds import PERIOD, drain, stream_table
+from tabwright.streaming.feeds import PERIOD, stream_table
 from tabwright.streaming.state import hourly_totals, latest_messages, revised_days
+from tabwright.streaming.views import COMPACT_EVERY, KeyedView
 
-COMPACT_EVERY = 64
 _DAY = [*COUNTER, PERIOD]
 _INTERVAL = "counter_id long, ts timestamp_ntz"
-_LAYOUT = "layout.json"
 
 
-class ReadingsView(ABC):
-    """A stored table of ``keys`` and ``values`` that follows from the messages so far.
-
-    ``resolve`` passes the messages through keyed state. A batch then appends the rows that it revises; one that no
-    longer ``exists`` is stored as such. Every ``compact_every`` batches, the days that at least a quarter as many
-    batches have touched are merged.
-    """
-
-    name: str
-    keys: str
-    values: str
-    exists: str = "true"
-    resolve: Callable[[DataFrame], DataFrame]
-
-    def __init__(self, output: Output, compact_every: int = COMPACT_EVERY):
-        layout = {"name": self.name, "keys": self.keys, "values": self.values}
-        if not output.has(_LAYOUT):
-            output.report(_LAYOUT, layout)
-        elif (stored := output.read_report(_LAYOUT)) != layout:
-            raise ValueError(f"{output.folder} is laid out as {stored}; another layout needs a new folder.")
-        self.output, self.compact_every = output, compact_every
-        self.table = ChangeLog(output, self.name, self.keys, self.values)
-        self.logs = [self.table]
-
-    def follow(self, messages: DataFrame) -> DataFrame:
-        """Take in what a stream of messages has delivered since the last call, and return the current table."""
-        drain(self.resolve(messages), self.absorb, self.output)
-        return self.current()
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Store what one batch of resolved messages changes."""
-        spark = self.output.spark
-        if batch_id and batch_id % self.compact_every == 0:
-            map_concurrently(spark, lambda log: log.compact(batch_id - 1, max(self.compact_every // 4, 2)), self.logs)
-        with scratch_folder(spark, "batch") as folder:
-            # The state must move on only once, and the stream's own session plans without adapting to sizes.
-            scratch = Output(spark, folder)
-            changes = self.changes(scratch.keep("revised.parquet", batch), scratch)
-            map_concurrently(spark, lambda log: log.append(changes[log], batch_id), changes)
-
-    def current(self) -> DataFrame:
-        """The table as it stands."""
-        return self.table.read().where(self.exists).drop(PERIOD)
-
-    def changes(self, revised: DataFrame, scratch: Output) -> Mapping[ChangeLog, DataFrame]:
-        """The rows that a batch adds to each log. What is kept in ``scratch`` goes when the batch ends."""
-        return {self.table: revised}
-
-
-class CurrentReadings(ReadingsView):
+class CurrentReadings(KeyedView):
     """The latest message of each counter and interval, and how many different ones there were."""
 
     name, keys = "readings", _INTERVAL
@@ -80,7 +28,7 @@ class CurrentReadings(ReadingsView):
     resolve = staticmethod(latest_messages)
 
 
-class HourlyTotals(ReadingsView):
+class HourlyTotals(KeyedView):
     """The number, sum and mean of each counter's totals per clock hour."""
 
     name, keys = "hourly", "counter_id long, hour_start timestamp_ntz"
@@ -88,7 +36,7 @@ class HourlyTotals(ReadingsView):
     resolve = staticmethod(hourly_totals)
 
 
-class _SlidingView(ReadingsView):
+class _SlidingView(KeyedView):
     """A table in which a total bears on the ``reach`` values after it, however many days later they come.
 
     Beside it lie the current totals, and how many of them each counter has per day. Those counts give every value its
@@ -214,5 +162,5 @@ def stream_one_step_errors(
     return _backfill(OneStepErrors(Output.of(spark, output_dir, "stream_one_step_errors")), source, batches)
 
 
-def _backfill(view: ReadingsView, source: str, batches: int) -> DataFrame:
+def _backfill(view: KeyedView, source: str, batches: int) -> DataFrame:
     return view.follow(stream_table(view.output.spark, source, "counter_readings", "received_at", view.output, batches))
