@@ -31,19 +31,24 @@ def training_tasks(data: Labelled) -> int:
     return tasks_for_fit(data.require_classes().size(TRAIN))
 
 
+def labelled_vectors(data: Labelled, rows: DataFrame) -> DataFrame:
+    """Some of the table's rows as ``(label, features)``; labels must be small non-negative integers."""
+    # Declaring the sizes saves MLlib the scans by which it would find them.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(data.require_classes().class_sizes()) + 1}}
+    width = {"ml_attr": {"num_attrs": len(data.features)}}
+    label = column(data.label).cast("double").alias("label", metadata=classes)
+    return rows.select(label, array_to_vector(data.vector).alias("features", metadata=width))
+
+
 def training_frame(data: Labelled) -> DataFrame:
-    """The Train rows as ``(label, features)``; labels must be small non-negative integers.
+    """The :func:`labelled_vectors` of Train, for a fit that draws samples.
 
     MLlib draws its samples partition by partition, so the layout here depends on nothing but the ids:
     the same seed then gives the same model on any cluster.
     """
     ids = column(data.id_column)
     rows = data.train.repartition(training_tasks(data), ids).sortWithinPartitions(ids)
-    # Declaring the sizes saves MLlib the scans by which it would find them.
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(data.class_sizes()) + 1}}
-    width = {"ml_attr": {"num_attrs": len(data.features)}}
-    label = column(data.label).cast("double").alias("label", metadata=classes)
-    return materialize(rows.select(label, array_to_vector(data.vector).alias("features", metadata=width)))
+    return materialize(labelled_vectors(data, rows))
 
 
 def grow_trees(train: DataFrame, grower: DecisionTreeClassifier | RandomForestClassifier) -> Ensemble:
