@@ -9,8 +9,9 @@ from tabwright.operators.labelled import Labelled
 from tabwright.operators.metrics import roc_curves
 from tabwright.operators.outliers import capped_zscore_screen
 from tabwright.operators.selection import chi2_scores
+from tabwright.plans.datasets import CRASH_CONDITIONS
 from tabwright.plans.forecasting.horizon import forecast_leaderboard
-from tabwright.plans.profiling.structure import profile_correlation
+from tabwright.plans.profiling.structure import new_crash_drift, profile_correlation
 from tabwright.plans.series.profiles import kernel_density, seasonal_decomposition, split_drift_report
 from tabwright.sources.files import read_table
 from tabwright.sources.tables import SCHEMAS
@@ -80,3 +81,18 @@ def test_a_text_target_is_correlated_by_its_codes(spark, table, tmp_path):
     table(rows, "id long, x double, kind string").write.parquet(f"{tmp_path}/mine.parquet")
     matrix = profile_correlation(spark, str(tmp_path), targets={"mine": "kind"})
     assert matrix.select("n", "abs_r").collect() == [(3, pytest.approx(1))] * 4
+
+
+def test_drift_tells_unseen_values_from_shifted_ones(spark, table, tmp_path):
+    old = [("RAIN", 1, 0), ("RAIN", 2, 0), ("CLEAR", 3, 0), (None, None, 0)]
+    new = [("RAIN", 1, 0), ("rain", 3, 0), ("CLEAR", 5, 0), ("CLEAR", None, None)]
+    texts = [f"{name} string" for name in (*CRASH_CONDITIONS, "prim_contributory_cause", "intersection_related_i")]
+    schema = ", ".join([*texts, "num_units int, crash_hour int, crash_day_of_week int, crash_month int"])
+    for name, reports in {"crashes": old, "new_crashes": new}.items():
+        rows = [dict(zip(("weather_condition", "num_units", "crash_hour"), report)) for report in reports]
+        table(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {row.variable: row[1:] for row in new_crash_drift(spark, str(tmp_path)).collect()}
+    assert found["weather_condition"] == pytest.approx((3, 4, 1 / 4, 5 / 12, None, None, None, None))
+    assert found["num_units"] == pytest.approx((3, 3, 1 / 3, 1 / 3, 0.5, 1.0, 1.0, True))
+    assert found["crash_hour"] == (4, 3, 0.0, 0.0, None, None, None, False)
+    assert found["alignment"] == (0, 0, *[None] * 6) and len(found) == 14

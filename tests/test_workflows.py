@@ -14,7 +14,7 @@ from tabwright.plans.classification.workflow import (
     classify_new_crashes,
     raw_crashes_to_best_classifier,
 )
-from tabwright.plans.datasets import CRASH_LABELS, FLIGHT_CYCLES
+from tabwright.plans.datasets import CRASH_CONDITIONS, CRASH_LABELS, FLIGHT_CYCLES
 from tabwright.plans.forecasting.workflow import WINDOW_STUDIES, forecasts_in_vehicles, raw_sheets_to_best_forecast
 from tabwright.sources.output import Output
 from tests import brute_force
@@ -22,6 +22,15 @@ from tests.comparison import assert_same_table
 from tests.short_studies import JOB_OPTIONS, SHORT_STUDIES
 
 
+def indicator_names(old: pd.Series, new: pd.Series) -> list[str | None]:
+    """Each new value's indicator. Rare and unseen values are OTHER, and the first old value has none."""
+    old, new = old.fillna("UNKNOWN"), new.fillna("UNKNOWN")
+    shares = old.value_counts(normalize=True)
+    common = shares.index[shares >= 0.005]
+    levels = sorted(set(old.where(old.isin(common), "OTHER")))[1:]
+    return [f"{new.name}_{value}" if value in levels else None for value in new.where(new.isin(common), "OTHER")]
+
+
 def assert_resumes(spark, run, job, unfinished: str) -> None:
     """Without one stage's marker, the job redoes that stage alone."""
     (run.output / unfinished / "_SUCCESS").unlink()
@@ -79,6 +88,8 @@ def test_new_reports_are_encoded_by_all_labelled_crashes_and_scored(spark, run):
     parse = partial(pd.to_datetime, format="%m/%d/%Y %I:%M:%S %p", errors="coerce")
     new, old = parse(reports.crash_date), parse(crashes.crash_date)
     np.testing.assert_array_equal(reports.days_since_start, (new - old.min()).dt.days)
+    names = zip(*(indicator_names(crashes[name], reports[name]) for name in CRASH_CONDITIONS))
+    assert list(map(list, reports.indicators)) == [sorted(filter(None, own)) for own in names]
     shares = reports.groupby("first_crash_type").prediction.mean()
     assert set(reports.prediction) == {0, 1} and shares["STRUCK PEDESTRIAN"] > shares["REAR IMPACT"] + 0.2
 
