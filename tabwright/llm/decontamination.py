@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.buffers import chunks, ranges
-from tabwright.llm.frames import corpus_bytes, parts_for, stage
+from tabwright.llm.frames import corpus_bytes, parts_for, stage, stage_result, unused_name
 from tabwright.llm.words import Words, ngram_hashes
+from tabwright.operators.joins import lookup_join, union_all
 
 BLOCK_BYTES = 16 << 20
 LEAKS_TYPE = "array<struct<item_id: bigint, distance: int, end_word: bigint, n_words: bigint>>"
@@ -38,21 +39,30 @@ def find_leaks(
     Items under ``min_words`` must occur unchanged. Very short ones do so by chance, so each leak has its item's
     ``n_words`` for the caller to judge by. Null items and those without a word match nothing.
 
-    The items are broadcast in blocks of about ``block_bytes``, with one scan of the documents per block. Every row
-    stays and its whole text alone decides; null and empty texts have no leaks, and neither has any text if there
-    are no items. Repeated items count once, and of equally good occurrences the first is reported.
+    The items are broadcast in blocks of about ``block_bytes``. Each block takes one scan of the documents, of which
+    only the leaks are kept. Every row stays and its whole text alone decides; null and empty texts have no leaks, and
+    neither has any text if there are no items. Repeated items count once, and of equally good occurrences the first
+    is reported.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("The error rate lies from 0 to below 1, and items need at least one word.")
     items = items.select(F.col("item_id").cast("long"), "text").distinct()
     n_blocks = parts_for(corpus_bytes(items), block_bytes)
-    docs = docs.withColumn("leaks", F.array().cast(LEAKS_TYPE))
-    for number in range(n_blocks):
+
+    def in_block(number: int) -> Column:
         block = items.where(F.pmod(F.xxhash64("*"), F.lit(n_blocks)) == number).toArrow()
-        docs = stage(docs, "leaks") if number else docs
-        found = _search(docs, block, error_rate, min_words)
-        docs = docs.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
-    return docs
+        return F.sort_array(_search(docs, block, error_rate, min_words))
+
+    def by_text() -> DataFrame:
+        hits = union_all([_hits(docs, in_block(number)) for number in range(n_blocks)])
+        return hits.groupBy("digest").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
+
+    if n_blocks == 1:
+        return docs.withColumn("leaks", in_block(0))
+    key = unused_name(docs, "digest")
+    leaks = stage_result(by_text, "leaks").withColumnRenamed("digest", key)
+    found = lookup_join(docs.drop("leaks").withColumn(key, _digest()), leaks, [key]).drop(key)
+    return found.withColumn("leaks", F.coalesce("leaks", F.array().cast(LEAKS_TYPE)))
 
 
 def best_alignment(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -152,6 +162,16 @@ def _search(docs: DataFrame, items: pa.Table, error_rate: float, min_words: int)
     return leaks("text")
 
 
+def _hits(docs: DataFrame, leaks: Column) -> DataFrame:
+    """A stored row per distinct text and leak. The outer generator keeps Spark from searching twice for the filter."""
+    hits = docs.select(_digest().alias("digest"), F.posexplode_outer(leaks).alias("place", "leak"))
+    return stage(hits.where("place IS NOT NULL").distinct(), "hits")
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
 def _words(texts: pa.Array) -> Words:
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
     return Words.of(pc.replace_substring_regex(texts, r"([\p{Han}\p{Hiragana}\p{Katakana}])", r" \1 "), _SEPARATORS)

@@ -2,12 +2,16 @@
 
 import random
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tabwright.llm.decontamination import best_alignment, find_leaks
+from tabwright.runtime import shared_folder
 from tests.llm.corpus import ODD_ROWS, edited, in_any_order, prose
 
 ITEMS = "item_id long, text string"
@@ -57,3 +61,16 @@ def test_leaks_equal_brute_force(table, documents, error_rate, block_bytes):
 def test_empty_tables_leak_nothing(table, documents):
     assert [row.leaks for row in find_leaks(documents(ODD_ROWS), table([], ITEMS)).collect()] == [[]] * len(ODD_ROWS)
     assert find_leaks(documents([]), table([(1, "a b c d e f g h")], ITEMS)).collect() == []
+
+
+def test_many_blocks_store_only_their_leaks_and_keep_clashing_columns(spark, table):
+    items = table([(i, f"item {i} is asked in these words") for i in range(3)], ITEMS)
+    rows = [(1, "So item 2 is asked in these words. Item 0 is asked in these words.", "d", "p"), (2, None, "e", "q")]
+    docs = table(rows + rows, "doc_id long, text string, digest string, place string")
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.glob("leaks-*"))
+    in_blocks = find_leaks(docs, items, block_bytes=100).collect()
+    assert in_any_order(in_blocks) == in_any_order(find_leaks(docs, items).collect())
+    assert sorted((*row[:4], len(row.leaks)) for row in in_blocks) == [(*rows[0], 2)] * 2 + [(*rows[1], 0)] * 2
+    (stored,) = set(shared.glob("leaks-*")) - before
+    assert pq.read_table(stored).shape == (1, 2) and not list(shared.glob("hits-*"))
