@@ -11,7 +11,7 @@ from tabwright.llm.credentials import STRONG_RULES, find_secrets
 from tabwright.llm.decontamination import find_leaks
 from tabwright.llm.divergence import SourceAudit
 from tabwright.llm.embedding_dedup import EmbeddingDedup
-from tabwright.llm.frames import TASK_BYTES, Corpus, attach, parts_for, text_or_empty
+from tabwright.llm.frames import TASK_BYTES, Corpus, attach, parts_for, stage_result, text_or_empty
 from tabwright.llm.jaccard import JaccardJoin
 from tabwright.llm.language import LanguageModel
 from tabwright.llm.packing import best_fit_decreasing, cut_windows, padded_sequences
@@ -41,7 +41,7 @@ NEAR_DUPLICATE_VECTORS_SQL = files(__package__).joinpath("near_duplicate_vectors
 def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
     docs = load(spark, source, "documents")
-    components = attach(docs, JaccardJoin.of(docs).components())
+    components = attach(docs, stage_result(lambda: JaccardJoin.of(docs).components(), "near-duplicates"))
     return components.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
