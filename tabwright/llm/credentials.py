@@ -33,6 +33,7 @@ class Rule:
 
     A match is dropped if its span is shorter than ``min_length`` or lacks one of the ``required`` patterns.
     If every match holds one of some lower-case ``keywords``, naming them spares most texts the pattern.
+    With ``whole``, the group still decides whether a match is dropped, but all of the match is reported.
     """
 
     kind: str
@@ -43,6 +44,7 @@ class Rule:
     weak: bool = False
     required: Sequence[str] = ()
     keywords: Sequence[str] = ()
+    whole: bool = False
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -181,7 +183,8 @@ def _matches(number: int, rule: Rule) -> Column:
         passes = F.length(span) >= rule.min_length
         for pattern in rule.required:
             passes &= span.rlike(pattern)
-        return F.struct(F.length(match).alias("length"), F.length(span).alias("span_length"), passes.alias("passes"))
+        span_length = F.length(match if rule.whole else span)
+        return F.struct(F.length(match).alias("length"), span_length.alias("span_length"), passes.alias("passes"))
 
     def measure_all(whole: Column) -> Column:
         spans = F.regexp_extract_all("text", F.lit(rule.pattern), rule.group) if rule.group else whole
