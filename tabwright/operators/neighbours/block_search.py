@@ -9,7 +9,8 @@ from tabwright.operators.neighbours.regions import Regions, bounding_box
 
 UNIT = 10.0**-DECIMALS
 _TILE_POINTS = 512
-_STEP_CELLS = 131_072
+_STEP_CELLS = 262_144
+_STEP_PAIRS = 512
 
 
 class Block:
@@ -22,13 +23,17 @@ class Block:
         self.tiles = {tile: np.flatnonzero(tile_of_point == tile) for tile in np.unique(tile_of_point)}
         # Many copies of one point end up in a tile of their own, of which only the first k can matter.
         self.of_copies = {tile for tile, members in self.tiles.items() if _all_equal(points[members])}
+        self.lows, self.highs = np.empty((2, self.regions.cuts.size, points.shape[1]))
+        for node, children in reversed(list(enumerate(self.regions.cuts.children))):
+            ends = [points[self.tiles[node]]] * 2 if node in self.tiles else (self.lows[children], self.highs[children])
+            self.lows[node], self.highs[node] = np.fmin.reduce(ends[0]), ends[1].max(axis=0)
 
     def nearest(
         self, queries: np.ndarray, radii: np.ndarray, k: int, distance: Distance
     ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of query and point numbers: each query's up to ``k`` nearest within its radius, nearest first.
 
-        A query starts in its own tile and skips every tile whose box lies beyond its k-th point so far.
+        A query starts in its own tile and skips every branch of tiles whose box lies beyond its k-th point so far.
         """
         # A complex number holds a rounded distance and a point number, and sorts by both in that order.
         best = np.empty((len(queries), k), dtype=complex)
@@ -38,11 +43,17 @@ class Block:
         tiles = {tile: members[:k] if tile in self.of_copies else members for tile, members in self.tiles.items()}
         for tile, members in tiles.items():
             self._improve(best, queries, np.flatnonzero(home == tile), members, distance)
-        for tile, members in tiles.items():
-            points = self.points[members]
-            bound = distance.to_box(queries, *bounding_box(np.fmin.reduce(points), points.max(axis=0)))
-            visitors = (home != tile) & within_reach(bound, best[:, -1].real)
-            self._improve(best, queries, np.flatnonzero(visitors), members, distance)
+        pending = [(0, np.arange(len(queries)))]
+        while pending:
+            node, visitors = pending.pop()
+            box = bounding_box(self.lows[node], self.highs[node])
+            steps = np.array_split(visitors, len(visitors) // _STEP_PAIRS + 1)
+            bound = np.concatenate([distance.to_box(queries.take(rows, axis=0), *box) for rows in steps])
+            visitors = visitors[within_reach(bound, best[visitors, -1].real)]
+            if node in tiles:
+                self._improve(best, queries, visitors[home[visitors] != node], tiles[node], distance)
+            elif len(visitors):
+                pending += [(child, visitors) for child in self.regions.cuts.children[node]]
         query_no, place = np.nonzero(best.imag < len(self.points))
         return query_no, best.imag[query_no, place].astype(int)
 
@@ -55,21 +66,33 @@ class Block:
         step = max(_STEP_CELLS // len(members), 1)
         for start in range(0, len(visitors), step):
             rows = visitors[start : start + step]
-            screened = distance.screen(queries[rows], points)
-            worst = best[rows, -1]
+            own, worst = queries[rows], best[rows, -1]
             radius = worst.real.copy()
             unbounded = np.flatnonzero(np.isinf(radius))
             if len(unbounded) and len(members) > k:
-                likeliest = np.argpartition(screened[unbounded], k - 1, axis=1)[:, :k]
-                exact = distance.between(queries[rows[unbounded]].repeat(k, axis=0), points[likeliest.ravel()])
+                likeliest = np.argpartition(distance.screen(own[unbounded], points), k - 1, axis=1)[:, :k]
+                exact = _exact(distance, own, unbounded.repeat(k), points, likeliest.ravel())
                 radius[unbounded] = exact.reshape(-1, k).max(axis=1) + UNIT
-            row, member = np.divmod(np.flatnonzero(screened < radius[:, None] + UNIT), len(members))
-            # A point that can at best tie with the k-th only counts if it comes earlier.
-            promising = (screened[row, member] < worst.real[row] - 0.4 * UNIT) | (members[member] < worst.imag[row])
-            row, member = row[promising], member[promising]
-            if len(row):
-                found = np.round(distance.between(queries[rows[row]], points[member]), DECIMALS) + 1j * members[member]
-                _merge(best, rows[row], found)
+            near = distance.within(own, points, radius + UNIT)
+            if np.count_nonzero(near) > k * len(rows):
+                # A point that can at best tie with the k-th only counts if it comes earlier.
+                near &= (members < worst.imag[:, None]) | distance.within(own, points, worst.real - 0.4 * UNIT)
+            row, member = np.divmod(np.flatnonzero(near), len(members))
+            found = np.round(_exact(distance, own, row, points, member), DECIMALS) + 1j * members[member]
+            better = np.isfinite(found) & (found < worst[row])
+            if better.any():
+                _merge(best, rows[row[better]], found[better])
+
+
+def _exact(
+    distance: Distance, queries: np.ndarray, rows: np.ndarray, points: np.ndarray, members: np.ndarray
+) -> np.ndarray:
+    """The distances of some pairs, a few at a time, since each takes a copy of both its vectors."""
+    found = np.empty(len(rows))
+    for start in range(0, len(rows), _STEP_PAIRS):
+        pairs = slice(start, start + _STEP_PAIRS)
+        found[pairs] = distance.between(queries.take(rows[pairs], axis=0), points.take(members[pairs], axis=0))
+    return found
 
 
 def within_reach(bound: np.ndarray, radius: np.ndarray) -> np.ndarray:

@@ -6,6 +6,9 @@ import numpy as np
 
 DECIMALS = 9
 _RELATIVE_ERROR = 1e-14
+_SINGLE_ERROR = float(np.finfo(np.float32).eps)
+# Single precision holds the squares of coordinates and radii up to this size, and their sums.
+_SINGLE_RANGE = 1e15
 
 
 class Distance:
@@ -19,9 +22,13 @@ class Distance:
         """A fast matrix of queries by points that is at most rounding error above the exact distances."""
         raise NotImplementedError
 
+    def within(self, queries: np.ndarray, points: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """Flags of queries by points, set at least wherever the point is nearer than the query's radius."""
+        return self.screen(queries, points) < radii[:, None]
+
     def to_box(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """A lower bound of each query's distance to any point of a bounding box."""
-        return self.between(queries, np.clip(queries, low, high))
+        return self.between(queries, np.minimum(np.maximum(queries, low), high))
 
 
 class Manhattan(Distance):
@@ -31,14 +38,29 @@ class Manhattan(Distance):
         return np.abs(a - b).sum(axis=1)
 
     def screen(self, queries, points):
+        ours, theirs, overlap = self._terms(queries, points)
+        return np.maximum(ours[:, None] + theirs - 2 * overlap, 0)
+
+    def within(self, queries, points, radii):
+        ours, theirs, overlap = self._terms(queries, points)
+        overlap -= (theirs / 2).astype(np.float32)
+        return overlap >= -_rounded_up((radii - ours) / 2)[:, None]
+
+    @staticmethod
+    def _terms(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
         queries, points = (np.clip(side - points[0], -1e30, 1e30) for side in (queries, points))
-        overlap = np.zeros((len(queries), len(points)), dtype=np.float32)
+        a, b = queries.astype(np.float32), points.astype(np.float32)
+        low, high = b.min(axis=0), b.max(axis=0)
+        # One matrix product serves all axes on which the points take at most two values.
+        flags = ((b == low) | (b == high)).all(axis=0)
+        is_low, ends = (b == low)[:, flags], [np.minimum(a, end)[:, flags] for end in (low, high)]
+        overlap = np.hstack(ends) @ np.hstack([is_low, ~is_low]).T.astype(np.float32)
         least = np.empty_like(overlap)
-        for ours, theirs in zip(queries.T.astype(np.float32), points.T.astype(np.float32, order="C")):
+        for ours, theirs in zip(a.T[~flags], np.ascontiguousarray(b.T[~flags])):
             overlap += np.minimum(ours[:, None], theirs, out=least)
-        allowance = 2 * (points.shape[1] + 1) * float(np.finfo(np.float32).eps)
+        allowance = 2 * (points.shape[1] + 3) * _SINGLE_ERROR
         ours, theirs = ((side - allowance * np.abs(side)).sum(axis=1) for side in (queries, points))
-        return np.maximum(ours[:, None] + theirs - 2 * overlap, 0)
+        return ours, theirs, overlap
 
 
 class Chebyshev(Distance):
@@ -55,6 +77,17 @@ class Chebyshev(Distance):
             np.maximum(largest, np.abs(gap, out=gap), out=largest)
         return largest
 
+    def within(self, queries, points, radii):
+        """On each axis, the points within reach are a run of its sorted values. Sets of points are kept as bits."""
+        reach = radii[:, None] + _RELATIVE_ERROR * (np.abs(queries) + radii[:, None])
+        inside = np.full((len(queries), (len(points) + 7) // 8), 255, np.uint8)
+        for low, high, theirs in zip((queries - reach).T, (queries + reach).T, np.ascontiguousarray(points.T)):
+            levels = np.unique(theirs)
+            below = np.packbits(theirs < np.append(levels, np.inf)[:, None], axis=1)
+            inside &= below.take(levels.searchsorted(high, "right"), axis=0)
+            inside &= ~below.take(levels.searchsorted(low), axis=0)
+        return np.unpackbits(inside, axis=1, count=len(points)).view(bool)
+
 
 class Euclidean(Distance):
     """The straight-line distance, screened by one matrix product."""
@@ -72,6 +105,17 @@ class Euclidean(Distance):
         squares = left @ np.column_stack([points, np.ones(len(points)), theirs]).T
         return np.sqrt(np.maximum(squares, 0, out=squares), out=squares)
 
+    def within(self, queries, points, radii):
+        """Compares squares in single precision, which spares most of the product and all the roots."""
+        a, b, width = queries - points[0], points - points[0], points.shape[1]
+        shrunk = 1 - 2 * (width + 4) * _SINGLE_ERROR
+        ours, theirs = (shrunk * np.einsum("ij,ij->i", side, side) for side in (a, b))
+        if not ours.max() + theirs.max() < _SINGLE_RANGE**2:
+            return super().within(queries, points, radii)
+        left, right = np.ones((len(a), width + 1), np.float32), np.empty((len(b), width + 1), np.float32)
+        left[:, :width], right[:, :width], right[:, width] = a, -2 * b, theirs
+        return left @ right.T <= _rounded_up(radii * radii - ours)[:, None]
+
 
 class EuclideanWithGaps(Distance):
     """The Euclidean distance over the coordinates both rows have, scaled up to all of them (Dixon 1979).
@@ -110,6 +154,11 @@ DISTANCES = {
 METRICS = ("manhattan", "euclidean", "chebyshev")
 
 
+def _rounded_up(limits: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return np.nextafter(limits.astype(np.float32), np.float32(np.inf))
+
+
 def ball_bounds(to_centre: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """By the triangle inequality, how near and how far a point within ``reach`` of a centre can be."""
     slack = 100 * _RELATIVE_ERROR * (to_centre + reach)
