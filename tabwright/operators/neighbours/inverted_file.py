@@ -7,20 +7,23 @@ a table per level; no part of it is collected or broadcast whole.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tabwright.functions.arrays import to_lists, to_matrix
 from tabwright.functions.randomness import DEFAULT_SEED, random_below, random_fraction
 from tabwright.operators.joins import Lookup
 from tabwright.operators.neighbours.distances import DECIMALS, Euclidean
 from tabwright.operators.neighbours.join import without_surplus_copies
-from tabwright.runtime import before_expanding, materialize
+from tabwright.runtime import MAX_TASKS, before_expanding, materialize
 
 CELL_ROWS = 128
 PROBES = 32
@@ -29,12 +32,18 @@ _SAMPLE_PER_CHILD = 32
 _CLUSTERING_PASSES = 8
 # Clusters are uneven, so only a cell this many times too large calls for another level.
 _OVERFULL = 8
-_LANE_ROWS = 4_096
+_LANE_ROWS, _TASK_VISITS = 16_384, 65_536
+_STEP_PAIRS = 131_072
+_CENTROIDS = "cell long, parent long, child long, vector array<double>"
+_NEAREST = "nearest array<struct<rounded: double, id: long, cell: long, distance: double>>"
 
 
 @dataclass(frozen=True)
 class InvertedFile:
-    """Each of the ``levels`` has the ``id`` and ``vector`` of every ``cell``'s children; ``rows`` lie in the last."""
+    """Each of the ``levels`` has the ``id`` and ``vector`` of every ``cell``'s children; ``rows`` lie in the last.
+
+    All tables also name the ``parent`` of their cell. A query visits all its cells of one parent at once.
+    """
 
     levels: Sequence[DataFrame]
     rows: DataFrame
@@ -47,7 +56,8 @@ class InvertedFile:
         Centroids are fitted on a hashed sample of a few dozen rows each.
         """
         cell_rows, levels = max(cell_rows, k), []
-        rows = materialize(without_surplus_copies(pool, k).selectExpr("bigint(id) AS id", "vector", "0L AS cell"))
+        rows = without_surplus_copies(pool, k).selectExpr("bigint(id) AS id", "vector", "0L AS cell", "0L AS parent")
+        rows = materialize(rows)
         while True:
             sizes = Lookup.of(rows.groupBy("cell").count(), ["cell"])
             if sizes.table.where(F.col("count") > _OVERFULL * cell_rows).isEmpty():
@@ -55,51 +65,94 @@ class InvertedFile:
             sized = sizes.join(rows).withColumn("n", F.least(F.ceil(F.col("count") / cell_rows), F.lit(max_children)))
             drawn = random_fraction(f"level {len(levels)}", DEFAULT_SEED, "id") * F.col("count")
             sample = sized.where(drawn < _SAMPLE_PER_CHILD * F.col("n"))
-            children = sample.groupBy("cell").applyInArrow(_centroids, "cell long, child long, vector array<double>")
-            levels.append(materialize(children.select(F.xxhash64("cell", "child").alias("id"), "vector", "cell")))
-            rows = materialize(_nearest_in_cell(rows, levels[-1], 1).drop("distance"))
+            children = sample.groupBy("cell").applyInArrow(_centroids, _CENTROIDS)
+            children = children.select(F.xxhash64("cell", "child").alias("id"), "vector", "cell", "parent")
+            levels.append(materialize(children))
+            visits = rows.selectExpr("id", "vector", "parent", "array(cell) AS cells")
+            moved = _nearest_in_cells(visits, levels[-1], 1, ["id", "vector"])
+            rows = materialize(moved.selectExpr("id", "vector", "nearest[0].id AS cell", "nearest[0].cell AS parent"))
 
     def probed(self, queries: DataFrame, probes: int = PROBES) -> DataFrame:
         """Each query once for every ``cell`` of the last level that it searches."""
-        visitors = queries.selectExpr("bigint(id) AS id", "vector", "0L AS cell")
-        for centroids in self.levels:
-            children = _nearest_in_cell(visitors, centroids, probes)
-            visitors = materialize(_best(children, probes).select(visitors.columns))
-        return visitors
+        return self._visits(queries, probes).selectExpr("id", "vector", "explode(cells) AS cell")
 
     def search(self, queries: DataFrame, probes: int = PROBES) -> DataFrame:
         """``(id, rank_no, neighbour_id, distance)`` of the nearest rows found. Distances are exact, ties go by id."""
-        found = _best(_nearest_in_cell(self.probed(queries, probes), self.rows, self.k).drop("vector"), self.k)
-        return found.selectExpr("id", "rank_no", "cell AS neighbour_id", "distance")
+        found = _best(_nearest_in_cells(self._visits(queries, probes), self.rows, self.k, ["id"]), self.k)
+        ranked = found.selectExpr("id", "posexplode_outer(nearest) AS (place, near)")
+        return ranked.selectExpr("id", "place + 1 AS rank_no", "near.id AS neighbour_id", "near.distance AS distance")
+
+    def _visits(self, queries: DataFrame, probes: int) -> DataFrame:
+        """Each query once for every ``parent`` of the ``cells`` of the last level that it searches."""
+        queries = queries.selectExpr("bigint(id) AS id", "vector")
+        visits = queries.selectExpr("*", "0L AS parent", "array(0L) AS cells")
+        of_parent = "filter(cells, (cell, place) -> parents[place] = parent)"
+        for centroids in self.levels:
+            chosen = _best(_nearest_in_cells(visits, centroids, probes, ["id"]), probes)
+            chosen = chosen.selectExpr("id", "nearest.id AS cells", "nearest.cell AS parents")
+            visits = materialize(queries.join(chosen.hint("merge"), "id"))
+            visits = visits.withColumn("parent", F.explode(F.array_distinct("parents")))
+            visits = visits.selectExpr("id", "vector", "parent", f"{of_parent} AS cells")
+        return visits
 
 
-def _nearest_in_cell(visitors: DataFrame, hosts: DataFrame, count: int) -> DataFrame:
-    """Send each visitor on to the nearest hosts of its cell, whose id becomes its ``cell``. Crowds come in lanes."""
+def _nearest_in_cells(visits: DataFrame, hosts: DataFrame, count: int, kept: list[str]) -> DataFrame:
+    """The ``kept`` columns of each visit, and a list of the ``nearest`` hosts of its cells. Crowds come in lanes."""
+    schema = StructType([*visits.select(kept).schema, *StructType.fromDDL(_NEAREST)]).toNullable()
 
     def meet(lane: pa.Table, members: pa.Table) -> pa.Table:
         if not len(lane) or not len(members):
-            return lane.select(["id", "vector", "cell"])[:0].append_column("distance", pa.array([], pa.float64()))
-        members = members.sort_by("id")
-        queries, points = to_matrix(lane["vector"]), to_matrix(members["vector"])
-        nearest = Euclidean().screen(queries, points).argsort(axis=1, kind="stable")[:, :count]
-        asking = np.arange(len(lane)).repeat(nearest.shape[1])
-        distances = Euclidean().between(queries[asking], points[nearest.ravel()])
-        moved = lane.select(["id", "vector"]).take(asking).append_column("cell", members["id"].take(nearest.ravel()))
-        return moved.append_column("distance", pa.array(distances))
-
-    def by_lane(rows: DataFrame):
-        return before_expanding(rows.toDF(*rows.columns), ["cell", "lane"]).groupBy("cell", "lane")
-
-    lanes = Lookup.of(visitors.groupBy("cell").agg(F.ceil(F.count("*") / _LANE_ROWS).alias("lanes")), ["cell"])
-    dealt = lanes.join(visitors).withColumn("lane", random_below(F.col("lanes"), "lane", DEFAULT_SEED, "id"))
-    copies = lanes.join(hosts).withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
-    schema = "id long, vector array<double>, cell long, distance double"
-    return by_lane(dealt).cogroup(by_lane(copies)).applyInArrow(meet, schema)
-
-
-def _best(candidates: DataFrame, count: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.round("distance", DECIMALS), "cell"))
-    return candidates.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
+            return to_arrow_schema(schema).empty_table()
+        return lane.select(kept).append_column("nearest", _lists(lane, members, count)).cast(to_arrow_schema(schema))
+
+    def by_lane(rows: DataFrame) -> GroupedData:
+        return rows.toDF(*rows.columns).repartition(n_tasks, "parent", "lane").groupBy("parent", "lane")
+
+    lanes = Lookup.of(visits.groupBy("parent").count(), ["parent"])
+    n_visits = lanes.table.agg(F.sum("count")).first()[0] or 0
+    n_tasks = min(visits.sparkSession.sparkContext.defaultParallelism + n_visits // _TASK_VISITS, MAX_TASKS)
+    n_lanes = F.ceil(F.col("count") / _LANE_ROWS)
+    dealt = lanes.join(visits).withColumn("lane", random_below(n_lanes, "lane", DEFAULT_SEED, "id"))
+    copies = lanes.join(hosts).withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), n_lanes - 1)))
+    return by_lane(dealt.drop("count")).cogroup(by_lane(copies.drop("count"))).applyInArrow(meet, schema)
+
+
+def _lists(lane: pa.Table, members: pa.Table, count: int) -> pa.ListArray:
+    """For each visit, its ``count`` nearest among the members of its cells."""
+    members, cells = members.sort_by("id"), lane["cells"].combine_chunks()
+    queries, points, homes = to_matrix(lane["vector"]), to_matrix(members["vector"]), members["cell"].to_numpy()
+    visitors, visited = cells.value_parent_indices().to_numpy(), cells.flatten().to_numpy()
+    # A complex number holds a rounded distance and a member's number, and sorts by both in that order.
+    best = np.full((len(lane), count), complex(np.inf, len(points)))
+    for cell in np.intersect1d(visited, homes):
+        own, asking = np.flatnonzero(homes == cell), visitors[visited == cell]
+        for rows in np.array_split(asking, min(math.ceil(len(asking) * len(own) / _STEP_PAIRS), len(asking))):
+            near = own[_smallest(Euclidean().screen(queries[rows], points[own]), count)]
+            distances = Euclidean().between(queries[rows.repeat(near.shape[1])], points[near.ravel()])
+            found = np.fmin(distances.round(DECIMALS), np.inf).reshape(near.shape) + 1j * near
+            best[rows] = np.sort(np.hstack([best[rows], found]), axis=1, kind="stable")[:, :count]
+    row, place = np.nonzero(best.imag < len(points))
+    near = best.imag[row, place].astype(int)
+    fields = [best.real[row, place], members["id"].to_numpy()[near], homes[near]]
+    fields.append(Euclidean().between(queries[row], points[near]))
+    entries = pa.StructArray.from_arrays(fields, ["rounded", "id", "cell", "distance"])
+    return pa.ListArray.from_arrays(row.searchsorted(np.arange(len(lane) + 1)).astype(np.int32), entries)
+
+
+def _smallest(distances: np.ndarray, count: int) -> np.ndarray:
+    """The places of each row's ``count`` smallest distances, the first ones on ties."""
+    distances, count = np.fmin(distances, np.inf), min(count, distances.shape[1])
+    if count == 1:
+        return distances.argmin(axis=1)[:, None]
+    last = np.partition(distances, count - 1, axis=1)[:, count - 1, None]
+    nearer, tied = distances < last, distances == last
+    chosen = nearer | tied & (tied.cumsum(axis=1) <= count - nearer.sum(axis=1, keepdims=True))
+    return chosen.nonzero()[1].reshape(-1, count)
+
+
+def _best(lists: DataFrame, count: int) -> DataFrame:
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, count)
+    return before_expanding(lists, ["id"]).groupBy("id").agg(merged.alias("nearest"))
 
 
 def _centroids(sample: pa.Table) -> pa.Table:
@@ -110,4 +163,5 @@ def _centroids(sample: pa.Table) -> pa.Table:
         owners = Euclidean().screen(points, centroids).argmin(axis=1)
         centroids = np.array([points[owners == owner].mean(axis=0) for owner in np.unique(owners)])
     children = np.arange(len(centroids))
-    return pa.table({"cell": sample["cell"][: len(children)], "child": children, "vector": to_lists(centroids)})
+    home = {name: sample[name][: len(children)] for name in ("cell", "parent")}
+    return pa.table({**home, "child": children, "vector": to_lists(centroids)})

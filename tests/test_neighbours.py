@@ -81,6 +81,12 @@ def test_the_inverted_file_keeps_its_recall_and_its_cost_at_ten_times_the_rows(t
     assert len(index.levels) > 1 and candidates[1] < 1.5 * candidates[0]
 
 
+def test_a_query_travels_once_to_all_its_cells_of_one_parent(table):
+    queries, pool = np.split(np.random.default_rng(3).normal(size=(420, 3)), [20])
+    index = InvertedFile.of(as_pool(table, pool), 5, cell_rows=16)
+    assert [len(row.cells) for row in index._visits(as_pool(table, queries), 12).collect()] == [12] * 20
+
+
 @pytest.mark.parametrize("n_pool", [0, 2])
 def test_a_small_inverted_file_gives_all_it_has(table, points, n_pool):
     assert InvertedFile.of(as_pool(table, points[:n_pool]), 5).search(as_pool(table, points[:3])).count() == 3 * n_pool
