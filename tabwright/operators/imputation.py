@@ -23,7 +23,7 @@ from tabwright.functions.columns import (
     sql_array,
     sql_number,
 )
-from tabwright.operators.neighbours.join import CELL_ROWS, knn_join
+from tabwright.operators.neighbours.join import knn_join
 
 
 class Fill(NamedTuple):
@@ -70,7 +70,7 @@ class Imputer:
 
 
 def nearest_fills(
-    df: DataFrame, id_column: str, names: Sequence[str], k: int = 5, cell_rows: int = CELL_ROWS
+    df: DataFrame, id_column: str, names: Sequence[str], k: int = 5, cell_rows: int | None = None
 ) -> DataFrame:
     """For each missing cell, the mean of the ``k`` nearest rows that have it (Troyanskaya et al. 2001).
 
