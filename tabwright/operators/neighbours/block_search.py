@@ -71,20 +71,20 @@ class Block:
             unbounded = np.flatnonzero(np.isinf(radius))
             if len(unbounded) and len(members) > k:
                 likeliest = np.argpartition(distance.screen(own[unbounded], points), k - 1, axis=1)[:, :k]
-                exact = _exact(distance, own, unbounded.repeat(k), points, likeliest.ravel())
+                exact = pair_distances(distance, own, unbounded.repeat(k), points, likeliest.ravel())
                 radius[unbounded] = exact.reshape(-1, k).max(axis=1) + UNIT
             near = distance.within(own, points, radius + UNIT)
             if np.count_nonzero(near) > k * len(rows):
                 # A point that can at best tie with the k-th only counts if it comes earlier.
                 near &= (members < worst.imag[:, None]) | distance.within(own, points, worst.real - 0.4 * UNIT)
             row, member = np.divmod(np.flatnonzero(near), len(members))
-            found = np.round(_exact(distance, own, row, points, member), DECIMALS) + 1j * members[member]
+            found = np.round(pair_distances(distance, own, row, points, member), DECIMALS) + 1j * members[member]
             better = np.isfinite(found) & (found < worst[row])
             if better.any():
                 _merge(best, rows[row[better]], found[better])
 
 
-def _exact(
+def pair_distances(
     distance: Distance, queries: np.ndarray, rows: np.ndarray, points: np.ndarray, members: np.ndarray
 ) -> np.ndarray:
     """The distances of some pairs, a few at a time, since each takes a copy of both its vectors."""

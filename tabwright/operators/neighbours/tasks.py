@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import Accumulator
 
 from tabwright.functions.arrays import to_matrix
-from tabwright.operators.neighbours.block_search import Block
+from tabwright.operators.neighbours.block_search import Block, pair_distances
 from tabwright.operators.neighbours.distances import DECIMALS, DISTANCES
 
 
@@ -26,7 +26,7 @@ def search(
     for metric, rows in by_metric(lane):
         queries = to_matrix(rows["vector"])
         query_no, point_no = block.nearest(queries, rows["_radius"].to_numpy(), k, DISTANCES[metric])
-        distances = DISTANCES[metric].between(queries[query_no], block.points[point_no])
+        distances = pair_distances(DISTANCES[metric], queries, query_no, block.points, point_no)
         answers.append(_with_neighbours(rows.select(kept), query_no, points.select(details).take(point_no), distances))
     if compared is not None:
         compared.add(block.n_compared)

@@ -3,9 +3,12 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
+from tabwright.functions.arrays import to_lists
 from tabwright.operators.neighbours.block_search import Block
 from tabwright.operators.neighbours.distances import DISTANCES
+from tabwright.operators.neighbours.tasks import search
 
 
 def test_ties_do_not_copy_their_vectors_all_at_once():
@@ -17,3 +20,18 @@ def test_ties_do_not_copy_their_vectors_all_at_once():
     finally:
         tracemalloc.stop()
     assert found.tolist() == [0, 1] * 300 and peak < 40 << 20
+
+
+def test_a_lane_does_not_copy_the_vectors_of_all_its_neighbours_at_once():
+    queries, pool = np.split(np.random.default_rng(0).normal(size=(2_100, 200)), [2_000])
+    lane = pa.table({"vector": to_lists(queries), "metric": ["euclidean"] * 2_000, "_radius": [np.inf] * 2_000})
+    points = pa.table({"id": np.arange(100), "vector": to_lists(pool)})
+    tracemalloc.start()
+    try:
+        found = search(lane, points, 25, ["metric"], ["id"], None)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    distances = [entry["distance"] for entry in found["neighbours"][-1].as_py()]
+    np.testing.assert_allclose(distances, np.sort(np.linalg.norm(pool - queries[-1], axis=1))[:25])
+    assert peak < 40 << 20
