@@ -29,3 +29,13 @@ def test_a_few_parcels_hold_all_rows_of_their_cell(spark):
 def test_thinning_keeps_the_lowest_ids_of_every_vector(spark):
     pool = spark.range(900).selectExpr("id", "array(double(id % 7), double('nan')) AS vector").repartition(3)
     np.testing.assert_array_equal(sorted(row.id for row in join.with_fewer_copies(pool, 900, 2).collect()), range(14))
+
+
+def test_lists_are_merged_in_more_tasks_as_the_neighbours_grow(spark, monkeypatch):
+    n_tasks = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(join, "MERGED_NEIGHBOURS", 60, raising=False)
+    pool = spark.range(20 * n_tasks).selectExpr("id", "array(double(id), 0D) AS vector")
+    found = join.knn_join(pool, pool, 3, cell_rows=64).selectExpr("id", "neighbours.id", "spark_partition_id()")
+    ids, neighbours, tasks = zip(*sorted(found.collect()))
+    assert list(neighbours[1:-1]) == [[own, own - 1, own + 1] for own in ids[1:-1]]
+    assert len(ids) == 20 * n_tasks and len(set(tasks)) == n_tasks
